@@ -12,6 +12,8 @@ from crewledger.schema import MONEY, MONEY_TOTAL
 
 # Wide enough for any count, any total and the difference of two totals.
 _OPERAND = "decimal(29,2)"
+_BILLION = 10**9
+_CENT = Decimal("0.01")
 
 
 def total(amount: ColumnOrName, where: Column | None = None) -> Column:
@@ -24,6 +26,20 @@ def total_or_zero(amount: ColumnOrName, where: Column | None = None) -> Column:
     return F.coalesce(total(amount, where), F.lit(0))
 
 
+def total_paid(where: Column | None = None) -> Column:
+    """Aggregate: ``total`` of the payroll's ``amount``, at about half the cost.
+
+    Spark keeps a sum of more than 18 digits in a BigDecimal, which then dominates a scan of the
+    payroll. The upper and lower nine digits of the cents are summed as longs instead, and
+    neither sum can overflow before a group has nine billion of the very largest amounts.
+    """
+    cents = F.expr("CAST(amount * 100 AS bigint)")
+    if where is not None:
+        cents = F.when(where, cents)
+    upper, lower = F.sum(whole_quotient(cents, F.lit(_BILLION))), F.sum(cents % _BILLION)
+    return ((upper * F.lit(Decimal(_BILLION)) + lower) * F.lit(_CENT)).cast(MONEY_TOTAL)
+
+
 def whole_units(amount: ColumnOrName) -> Column:
     """An amount without its cents, cut toward zero."""
     return as_column(amount).try_cast("bigint")
@@ -37,7 +53,7 @@ def whole_quotient(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
 def percent_of(amount: ColumnOrName, percent: ColumnOrName) -> Column:
     """A percentage in cents, halves away from zero; null if it is too large for a money column."""
     hundredfold = as_column(amount) * as_column(percent)
-    return (hundredfold * F.lit(Decimal("0.01"))).try_cast(MONEY)
+    return (hundredfold * F.lit(_CENT)).try_cast(MONEY)
 
 
 def ratio(part: ColumnOrName, whole: ColumnOrName, places: int = 2, digits: int = 10) -> Column:

@@ -42,8 +42,8 @@ def compact(spark: SparkSession, source: Source, target: str | None = None) -> D
     """
 
     def merge(draft: Draft) -> None:
-        draft.add_report("runs", merge_equal_versions(draft["salary_history"]))
-        draft.replace("salary_history", draft.report("runs").drop("versions"))
+        runs = merge_equal_versions(draft["salary_history"])
+        draft.replace("salary_history", runs, report="runs")
 
     return open_warehouse(spark, source, target).run("compact history", merge).reports["runs"]
 

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.people import fits_history
 from crewledger.history.versions import open_versions
-from crewledger.operators.numbering import last_id, number_rows
-from crewledger.operators.updates import update_from
+from crewledger.operators.updates import column_types, update_from
 from crewledger.schema import SALARY_HISTORY
 from crewledger.sources.draft import Draft
 from crewledger.sources.warehouse import Source, open_warehouse
@@ -19,15 +18,13 @@ def initial_load(spark: SparkSession, source: Source, target: str | None = None)
 
     People whose terms do not fit the history go to the step's ``misfits`` report.
     """
-    warehouse = open_warehouse(spark, source, target)
-    after_id = last_id(warehouse.tables["salary_history"])
 
     def load_missing(draft: Draft) -> None:
         recorded = draft["salary_history"].select(F.col("employee_id").alias("id")).distinct()
-        _load(draft, draft["employees"].join(recorded, "id", "left_anti"), after_id)
+        _load(draft, draft["employees"].join(recorded, "id", "left_anti"))
 
-    warehouse.run("load missing history", load_missing)
-    return warehouse.tables["salary_history"].filter(F.col("id") > after_id)
+    outcome = open_warehouse(spark, source, target).run("load missing history", load_missing)
+    return outcome.reports["first_versions"].select(*SALARY_HISTORY.columns)
 
 
 def rebuild(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -40,14 +37,15 @@ def rebuild(spark: SparkSession, source: Source, target: str | None = None) -> D
 def reload_history(draft: Draft) -> None:
     """Replace the history with one open version per employee. Reports the ``misfits``."""
     draft.create("salary_history", SALARY_HISTORY.types)
-    _load(draft, draft["employees"], after_id=0)
+    _load(draft, draft["employees"])
 
 
-def _load(draft: Draft, people: DataFrame, after_id: int) -> None:
+def _load(draft: Draft, people: DataFrame) -> None:
     misfits = people.filter(~fits_history()).select("id", "salary", "bonus_percent")
     draft.add_report("misfits", misfits)
     versions = open_versions(people, F.col("hire_date"))
-    draft.append("salary_history", number_rows(versions, ["employee_id"], "id", after_id))
+    versions = draft.with_new_ids("salary_history", versions, ["employee_id"])
+    draft.append("salary_history", versions, report="first_versions")
 
 
 def backfill_position(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -59,7 +57,9 @@ def backfill_position(spark: SparkSession, source: Source, target: str | None =
     """
 
     def load_older_layout(draft: Draft) -> None:
-        draft.replace("salary_history", draft["salary_history"].drop("position_id"))
+        older = draft["salary_history"].drop("position_id")
+        draft.create("salary_history", column_types(older))
+        draft.append("salary_history", older)
 
     def add_column(draft: Draft) -> None:
         draft.add_column("salary_history", "position_id", SALARY_HISTORY.types["position_id"])

@@ -31,10 +31,11 @@ INVALID_TERMS = "invalid_terms"
 DAY_TAKEN = "not_after_last_version"
 
 _DAY = ("employee_id", "date_from")
+_ORDER = ("changed_at", "id")
 
 
 def assigns(column: str) -> Column:
-    return F.coalesce(F.array_contains("assigned", column), F.lit(False))
+    return F.expr(f"array_contains(assigned, '{column}') IS TRUE")
 
 
 def is_tracked() -> Column:
@@ -76,62 +77,59 @@ def screen(changes: DataFrame, staff: DataFrame, tables: Tables) -> DataFrame:
 
 
 def contenders(screened: DataFrame) -> DataFrame:
-    """The faultless tracked changes, in the form that ``first_of_each_day`` reduces."""
-    # Wrapping a value in a struct tells "set to null" from "not set".
-    settings = (F.when(assigns(name), F.struct(name)).alias(name) for name in TRACKED)
-    change = F.struct("changed_at", "id", *settings, "stored")
-    salary, percent = (
-        F.when(assigns(name), F.col(name)).otherwise(F.col("stored")[name])
-        for name in ("salary", "bonus_percent")
-    )
-    return screened.filter(F.col("fault").isNull() & is_tracked()).select(
-        "employee_id",
-        "date_from",
-        change.alias("first_change"),
-        F.when(fits_history(salary, percent), change).alias("first_repair"),
-    )
+    """The few screened changes that could make a version, whichever others are still to come.
 
-
-def first_of_each_day(candidates: DataFrame) -> DataFrame:
-    """Per employee and day, the first change, and the first that is sound on the stored values.
-
-    Reducing partial results again gives the same, and repeated rows do not matter, so this is
-    all that a stream needs to remember.
+    Per employee and day these are the first faultless tracked change that is sound on the stored
+    values, and the first that is not. Reducing contenders again gives the same, and repeated
+    rows do not matter, so they are all that a stream needs to remember.
     """
-    return candidates.groupBy(*_DAY).agg(
-        *(F.min(name).alias(name) for name in candidates.columns if name not in _DAY)
+    rest = [name for name in screened.columns if name not in (*_DAY, *_ORDER)]
+    return (
+        screened.filter(F.col("fault").isNull() & is_tracked())
+        .groupBy(*_DAY, _sound_on_stored())
+        .agg(F.min(F.struct(*_ORDER, *rest)).alias("first"))
+        .select(*_DAY, "first.*")
     )
 
 
-def accepted_versions(candidates: DataFrame) -> DataFrame:
-    """A version for each accepted tracked change, with an ``id`` only if the candidates have one.
+def accepted_versions(screened: DataFrame) -> DataFrame:
+    """The accepted tracked changes, each with the terms and dates of the version it makes.
 
-    It also has the change's ``change_id`` and ``changed_at``, and whether it ``is_first`` among
-    the employee's new versions.
+    The change's ``id`` becomes ``change_id``, and ``is_first`` marks an employee's earliest.
     """
-    in_time = Window.partitionBy("employee_id").orderBy("date_from")
-    earlier_days = in_time.rowsBetween(Window.unboundedPreceding, -1)
-    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    repaired = F.count("first_repair").over(earlier_days) > 0
-    change = F.when(repaired, F.col("first_change")).otherwise(F.col("first_repair"))
-    accepted = first_of_each_day(candidates).withColumn("change", change).dropna(subset="change")
+    in_order = Window.partitionBy("employee_id").orderBy(*_ORDER)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    accepted = (
+        contenders(screened)
+        .withColumn("repaired", F.max(_sound_on_stored()).over(so_far))
+        .filter("repaired")
+        .withColumn("last_day", F.lag("date_from").over(in_order))
+        .filter(~F.equal_null("last_day", "date_from"))
+    )
 
     def term(name: str) -> Column:
-        last_set = F.last(F.col("change")[name], ignorenulls=True).over(so_far)
-        stored = F.struct(F.col("change.stored")[name].alias(name))
-        recorded_as = TRACKED[name]
-        value = F.coalesce(last_set, stored)[name]
-        return value.try_cast(SALARY_HISTORY.types[recorded_as]).alias(recorded_as)
-
-    return accepted.select(
-        *candidates.drop("first_change", "first_repair").columns,
-        *(term(name) for name in TRACKED),
-        F.date_sub(F.lead("date_from").over(in_time), 1).alias("date_to"),
-        "change.changed_at",
-        F.col("change.id").alias("change_id"),
-        (F.row_number().over(in_time) == 1).alias("is_first"),
+        # Wrapping a value in a struct tells "set to null" from "not set".
+        last_set = F.last(F.when(assigns(name), F.struct(name)), ignorenulls=True).over(so_far)
+        value = F.coalesce(last_set, F.struct(f"stored.{name}"))[name]
+        return value.try_cast(SALARY_HISTORY.types[TRACKED[name]])
+
+    version = {recorded_as: term(name) for name, recorded_as in TRACKED.items()}
+    version["date_to"] = F.date_sub(F.lead("date_from").over(in_order), 1)
+    version["is_first"] = F.col("last_day").isNull()
+    return (
+        accepted.withColumns(version)
+        .drop("salary", "stored", "fault", "repaired", "last_day")
+        .withColumnRenamed("id", "change_id")
+    )
+
+
+def _sound_on_stored() -> Column:
+    """Whether a change, were it the employee's first, would leave terms that fit the history."""
+    salary, percent = (
+        F.when(assigns(name), F.col(name)).otherwise(F.col(f"stored.{name}"))
+        for name in ("salary", "bonus_percent")
     )
+    return fits_history(salary, percent)
 
 
 def with_rejection(screened: DataFrame, versions: DataFrame) -> DataFrame:
@@ -139,7 +137,7 @@ def with_rejection(screened: DataFrame, versions: DataFrame) -> DataFrame:
     winners = versions.select(
         *_DAY, F.struct("changed_at", F.col("change_id").alias("id")).alias("winner")
     )
-    place, winner = F.struct("changed_at", "id"), F.col("winner")
+    place, winner = F.struct(*_ORDER), F.col("winner")
     reason = (
         F.when(F.col("fault").isNotNull() | ~is_tracked() | (place == winner), F.col("fault"))
         .when(place > winner, DAY_TAKEN)

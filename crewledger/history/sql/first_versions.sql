@@ -1,5 +1,6 @@
 SELECT
-    (SELECT coalesce(max(id), 0) FROM salary_history) + row_number() OVER (ORDER BY person.id) AS id,
+    (SELECT coalesce(max(id), 0) FROM salary_history)
+        + row_number() OVER (ORDER BY person.id) AS id,
     person.id AS employee_id,
     salary AS salary_amount,
     bonus_percent::DECIMAL(5, 2) AS bonus_percent,

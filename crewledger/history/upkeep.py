@@ -6,18 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.history import replay
-from crewledger.history.versions import TRACKED
-from crewledger.operators.joins import not_yet_seen
-from crewledger.operators.numbering import last_id, number_rows
-from crewledger.operators.updates import conform, update_from
+from crewledger.history.versions import TERMS, TRACKED
+from crewledger.operators.joins import not_yet_seen, union_all
+from crewledger.operators.updates import update_where
 from crewledger.schema import SALARY_HISTORY
 from crewledger.sources.draft import Draft
 from crewledger.sources.scratch import materialize
 from crewledger.sources.warehouse import Source, open_tables, open_warehouse
 
-# The history's columns once it has taken changes: each version names the one that made it.
-TRACED_HISTORY_TYPES = {**SALARY_HISTORY.types, "change_id": "bigint"}
-
 
 def apply_changes(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Bring the salary history up to date from ``employee_changes``, and return all of it.
@@ -40,33 +36,44 @@ def merge_changes(draft: Draft, changes: DataFrame) -> None:
     employees, history = draft["employees"], draft["salary_history"]
     fresh = not_yet_seen(changes, draft.get("judged_changes"))
     screened = materialize(replay.screen(fresh, replay.starting_points(draft), draft))
-    versions = number_rows(
-        replay.accepted_versions(replay.contenders(screened)),
-        ["changed_at", "change_id"],
-        "id",
-        last_id(history),
+    versions = draft.with_new_ids(
+        "salary_history", replay.accepted_versions(screened), ["changed_at", "change_id"]
     )
+    draft.add_column("salary_history", "change_id", "bigint")
     draft.replace("salary_history", replay.extend_history(history, versions))
-    judged = replay.with_rejection(screened, versions)
-    draft.append("judged_changes", judged)
+    draft.append("judged_changes", replay.with_rejection(screened, versions))
+    draft.replace("employees", _with_final_values(employees, screened, versions))
+
 
-    employee = F.col("employee_id").alias("id")
-    terms = versions.filter(F.col("date_to").isNull()).select(
-        employee, *(F.col(recorded_as).alias(name) for name, recorded_as in TRACKED.items())
+def _with_final_values(employees: DataFrame, screened: DataFrame, versions: DataFrame) -> DataFrame:
+    """The employees with the terms of their last version and the last manager they were given."""
+    untracked = screened.filter(F.col("fault").isNull() & ~replay.is_tracked())
+    manager = F.when(
+        replay.assigns("manager_id"), F.struct("changed_at", "change_id", "manager_id")
+    ).alias("manager")
+    terms = F.when(F.col("date_to").isNull(), F.struct(*TERMS)).alias("terms")
+    accepted = [
+        versions.select("employee_id", manager, terms),
+        untracked.withColumnRenamed("id", "change_id").select("employee_id", manager),
+    ]
+    final = (
+        union_all(accepted)
+        .groupBy(F.col("employee_id").alias("id"))
+        .agg(F.max("manager").alias("manager"), F.max("terms").alias("terms"))
     )
-    managers = (
-        judged.filter(F.col("reason").isNull() & replay.assigns("manager_id"))
-        .groupBy("employee_id")
-        .agg(F.max_by("manager_id", F.struct("changed_at", "id")).alias("manager_id"))
-        .select(employee, "manager_id")
+    merged = update_where(
+        employees.join(final, "id", "left"),
+        F.col("terms").isNotNull(),
+        {name: F.col("terms")[recorded_as] for name, recorded_as in TRACKED.items()},
     )
-    draft.replace("employees", update_from(update_from(employees, terms, "id"), managers, "id"))
+    has_manager = F.col("manager").isNotNull()
+    return update_where(merged, has_manager, {"manager_id": F.col("manager.manager_id")})
 
 
 def versions_by_origin(history: DataFrame) -> DataFrame:
-    """The history keyed by where each version came from: a ``stored`` row or a ``change``."""
+    """A history that has taken changes, keyed by each version's ``stored`` row or ``change``."""
     origin = F.when(F.col("change_id").isNull(), "stored").otherwise("change")
-    return conform(history, TRACED_HISTORY_TYPES).select(
+    return history.select(
         origin.alias("origin"),
         F.coalesce("change_id", "id").alias("origin_id"),
         *SALARY_HISTORY.columns[1:],

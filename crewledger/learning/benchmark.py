@@ -108,7 +108,9 @@ def fit_benchmark(examples: DataFrame) -> DataFrame:
     )
     departments = levels.groupBy("department_id").agg(F.max("department_level").alias("level"))
     whole = examples.sparkSession.range(1, numPartitions=1).select(
-        F.lit("company").alias("scope"), F.lit(company).alias("level"), F.lit(slopes).alias("slopes")
+        F.lit("company").alias("scope"),
+        F.lit(company).alias("level"),
+        F.lit(slopes).alias("slopes"),
     )
     return positions.union(departments.select(F.lit("department"), "*")).unionByName(
         whole, allowMissingColumns=True

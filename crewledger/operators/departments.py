@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.functions.money import total
+from crewledger.functions.money import total, total_paid
 from crewledger.sources.snapshot import Tables
 
 
@@ -38,7 +38,7 @@ def pay_by_employee(payments: DataFrame, tables: Tables, period: Column) -> Data
     """
     return (
         payments.groupBy("employee_id", period.alias("period"))
-        .agg(F.count("*").alias("payments"), total("amount").alias("amount"))
+        .agg(F.count("*").alias("payments"), total_paid().alias("amount"))
         .join(employee_departments(tables), "employee_id")
     )
 

@@ -1,23 +1,28 @@
 """Walks over reporting lines of any depth, which may dangle or loop.
 
-Every operator takes rows of a unique ``id`` and a ``manager_id``, and works by pointer jumping:
-each pass replaces "whom I point at" with "whom they point at", doubling the distance covered.
-A chain of n links needs about log2(n) passes, and each pass keeps one row per person; pairs of
-a person and their ancestors are never listed. Passes are written to shared storage, so plans
-stay short and a lost executor repeats at most one.
+Every operator takes rows of a unique ``id`` and a ``manager_id``, and works by pointer jumping.
+Everyone points ``up`` at the person ``reach`` links above them. A pass follows those pointers
+a few times over, which multiplies the reach, so a chain of n links needs about log(n) passes.
+Each pass keeps at most one row per person; pairs of a person and all their ancestors are never
+listed. Passes are written to shared storage, so plans stay short and a lost executor repeats at
+most one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.operators.joins import lookup
+from crewledger.operators.joins import lookup, union_all
 from crewledger.operators.updates import column_types
 from crewledger.sources.scratch import materialize_measured
 
+# How many times the reach grows per pass. Four halves the writes of plain doubling.
+_GROWTH = 4
+
 
 def chain_ends(links: DataFrame) -> DataFrame:
     """For each ``id`` whose chain ends: the last person on it and the links up to them.
@@ -25,103 +30,99 @@ def chain_ends(links: DataFrame) -> DataFrame:
     Returns ``id``, ``root_id``, ``depth`` and ``exit_id``, which is the root's own manager: null,
     or an id that is not among ``links``. People on a loop, or leading into one, are left out.
     """
-    state = links.select(
-        "id",
-        F.col("id").alias("root_id"),
-        F.lit(0).cast("bigint").alias("depth"),
-        F.col("manager_id").alias("up"),
-        F.col("manager_id").isNull().alias("ended"),
-    )
-    ended = F.col("ended")
-    jumped = [
-        F.col("id"),
-        F.coalesce("above.root_id", "root_id"),
-        F.col("depth") + F.coalesce(F.col("above.depth") + 1, F.lit(0)),
-        F.when(F.col("above").isNull(), F.col("up")).otherwise(F.col("above.up")),
-        F.coalesce("above.ended", F.lit(True)),
-    ]
-    climbing = None
-    while True:
+    climbing = links.selectExpr("id", "id AS root_id", "0L AS depth", "manager_id AS up")
+    ended: list[DataFrame] = []
+    for passes in count(1):
+        everyone = _as_above(union_all([climbing, *ended]))
+        for _ in range(_GROWTH - 1):
+            climbing = lookup(climbing, everyone, "up").selectExpr(
+                "id",
+                "coalesce(above.root_id, root_id) AS root_id",
+                "depth + coalesce(above.depth + 1, 0) AS depth",
+                "if(above IS NULL, up, above.up) AS up",
+            )
+        # Whoever fell short of the full reach has met the end of their chain.
+        full_depth = _GROWTH**passes - 1
+        has_ended = F.col("depth") < full_depth
         state, measured = materialize_measured(
-            state.filter(ended).union(_with_above(state.filter(~ended), state).select(*jumped)),
-            climbing=F.count_if(~ended),
+            climbing, deepest=F.max(F.when(has_ended, F.col("depth")))
         )
-        # While any unfinished chain has an end, the person nearest to it finishes in each pass.
-        if measured["climbing"] in (0, climbing):
+        ended.append(state.filter(has_ended))
+        climbing = state.filter(~has_ended)
+        # Depths have no gaps. If the last one possible is missing, only loops are left.
+        if measured["deepest"] != full_depth - 1:
             break
-        climbing = measured["climbing"]
-    return state.filter(ended).select("id", "root_id", "depth", F.col("up").alias("exit_id"))
+    return union_all(ended).withColumnRenamed("up", "exit_id")
 
 
 def subtree_totals(people: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Sum the non-null ``measures`` over each person and everyone below them, at any depth.
 
-    Returns ``id``, ``levels_below`` and the measures. Before the pass that looks ``reach`` links
-    up, a person holds the sum of those fewer than ``reach`` links below; adding what the people
-    exactly ``reach`` links below hold doubles that. People on a loop, or leading into one, are
-    left out.
+    Returns ``id``, ``levels_below`` and the measures. A person holds the sum of those fewer than
+    ``reach`` links below them. In a pass they hand it to the few people a multiple of ``reach``
+    links above, whose sums then cover the longer reach. People on a loop, or leading into one,
+    are left out.
     """
     types = column_types(people)
-    state = people.select(
-        "id", F.col("manager_id").alias("up"), F.lit(0).alias("levels_below"), *measures
-    )
-    has_up = F.col("up").isNotNull()
-    gathered = F.struct(
-        F.max("levels_below").alias("levels"), *(F.sum(name).alias(name) for name in measures)
-    )
-    added = [
-        F.coalesce(F.col(name) + F.col("below")[name], name).cast(types[name]).alias(name)
-        for name in measures
-    ]
-    reach, climbing = 1, None
-    while True:
-        below = state.filter(has_up).groupBy(F.col("up").alias("id")).agg(gathered.alias("below"))
-        jumped = _with_above(state.filter(has_up), state.select("id", "up"))
-        everyone = jumped.unionByName(state.filter(~has_up), allowMissingColumns=True)
-        state, measured = materialize_measured(
-            everyone.join(below, "id", "left").select(
-                "id",
-                F.col("above.up").alias("up"),
-                F.greatest("levels_below", F.col("below.levels") + reach).alias("levels_below"),
-                *added,
-            ),
-            climbing=F.count("up"),
+    working = people.selectExpr("id", "manager_id AS up", "0L AS levels_below", *measures)
+    sums = [F.sum(name).cast(types[name]).alias(name) for name in measures]
+    complete: list[DataFrame] = []
+    for passes in count(1):
+        stride, reach = _GROWTH ** (passes - 1), _GROWTH**passes
+        pointers = _as_above(working.select("id", "up"))
+        walked = working.selectExpr("*", "array(id) AS path")
+        for _ in range(_GROWTH - 1):
+            walked = lookup(walked, pointers, "up").selectExpr(
+                "concat(path, array(up)) AS path", "above.up", "levels_below", *measures
+            )
+        is_own = F.col("hop") == 0
+        gathered = (
+            walked.select("*", F.posexplode("path").alias("hop", "id"))
+            .filter(F.col("id").isNotNull())
+            .groupBy("id")
+            .agg(
+                F.max(F.when(is_own, F.col("up"))).alias("up"),
+                F.max(F.col("levels_below") + F.col("hop") * stride).alias("levels_below"),
+                *sums,
+                F.max(is_own).alias("known"),
+            )
+            .filter("known")
+            .drop("known")
         )
-        if measured["climbing"] in (0, climbing):
+        at_top, has_deeper = F.col("up").isNull(), F.col("levels_below") == reach - 1
+        state, measured = materialize_measured(gathered, growing=F.count_if(at_top & has_deeper))
+        complete.append(state.filter(at_top & ~has_deeper))
+        working = state.filter(~at_top | has_deeper)
+        if not measured["growing"]:
             break
-        reach, climbing = reach * 2, measured["climbing"]
-    return state.filter(~has_up).drop("up")
+    return union_all(complete).drop("up")
 
 
 def loop_members(links: DataFrame) -> DataFrame:
     """``id`` of everyone on a loop, with the loop's lowest id as ``cycle_id``.
 
-    Each pass drops the people who point at nobody or at whom nobody points, which never happens
-    on a loop, and spreads the lowest id seen. When a pass changes neither, only loops are left.
+    Each pass drops the people whose walk ends or at whom nobody points, which never happens on
+    a loop, and spreads the lowest id seen. When a pass changes neither, only loops are left.
     """
-    state = links.filter(F.col("manager_id").isNotNull()).select(
-        "id", F.col("manager_id").alias("up"), F.col("id").alias("cycle_id")
-    )
+    state = links.selectExpr("id", "manager_id AS up", "id AS cycle_id").dropna()
     remaining = None
     while True:
-        pointed_at = state.join(state.select(F.col("up").alias("id")).distinct(), "id", "left_semi")
-        state, measured = materialize_measured(
-            _with_above(pointed_at, state, "inner").select(
-                "id",
-                F.col("above.up").alias("up"),
-                F.least("cycle_id", "above.cycle_id").alias("cycle_id"),
-                (F.col("above.cycle_id") < F.col("cycle_id")).alias("lowered"),
-            ),
-            remaining=F.count("*"),
-            lowered=F.count_if("lowered"),
+        everyone = _as_above(state)
+        walked = state.join(state.selectExpr("up AS id").distinct(), "id", "left_semi")
+        walked = walked.selectExpr("*", "cycle_id AS before")
+        for _ in range(_GROWTH - 1):
+            walked = lookup(walked, everyone, "up", "inner").selectExpr(
+                "id", "above.up", "least(cycle_id, above.cycle_id) AS cycle_id", "before"
+            )
+        walked, measured = materialize_measured(
+            walked, remaining=F.count("*"), lowered=F.count_if(F.col("cycle_id") < F.col("before"))
         )
+        state = walked.drop("before")
         if measured["remaining"] in (0, remaining) and not measured["lowered"]:
-            break
+            return state.drop("up")
         remaining = measured["remaining"]
-    return state.select("id", "cycle_id")
 
 
-def _with_above(rows: DataFrame, state: DataFrame, how: str = "left") -> DataFrame:
-    """Add ``above``, the state of the person that ``up`` points at; null if there is none."""
-    above = state.select(F.col("id").alias("up"), F.struct("*").alias("above"))
-    return lookup(rows, above, "up", how)
+def _as_above(state: DataFrame) -> DataFrame:
+    """Each person's state as the struct ``above``, keyed for those who point ``up`` at them."""
+    return state.selectExpr("id AS up", "struct(* EXCEPT (id)) AS above")

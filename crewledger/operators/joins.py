@@ -12,8 +12,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_of
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matching columns by name; a missing column is null."""
@@ -35,14 +33,17 @@ def lookup(
     through ``greatest(key, key)`` keeps their values but gives the join shuffles of its own.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    opaque = {key: F.greatest(key, key) for key in keys}
-    theirs = {key: f"_table_{key}" for key in keys}
-    table = table.withColumns({theirs[key]: opaque[key] for key in keys}).drop(*keys)
-    matches = all_of(
-        F.equal_null(key, theirs[key]) if match_nulls else F.col(key) == F.col(theirs[key])
-        for key in keys
+    equals = "<=>" if match_nulls else "="
+    matches = " AND ".join(f"{key} {equals} greatest(_their_{key}, _their_{key})" for key in keys)
+    theirs = {key: f"_their_{key}" for key in keys}
+    joined = rows.join(table.withColumnsRenamed(theirs), F.expr(matches), how)
+    return joined.selectExpr(
+        *(
+            f"greatest({name}, {name}) AS {name}" if name in keys else f"`{name}`"
+            for name in joined.columns
+            if name not in theirs.values()
+        )
     )
-    return rows.join(table, matches, how).drop(*theirs.values()).withColumns(opaque)
 
 
 def flag_unknown(rows: DataFrame, column: str, parent: DataFrame, flag: str) -> DataFrame:
@@ -53,6 +54,7 @@ def flag_unknown(rows: DataFrame, column: str, parent: DataFrame, flag: str) ->
 
 def not_yet_seen(feed: DataFrame, seen: DataFrame | None, seen_id: str = "id") -> DataFrame:
     """One copy of each feed row whose ``id`` is not among those already ``seen``."""
-    if seen is not None:
-        feed = lookup(feed, seen.select(F.col(seen_id).alias("id")), "id", "left_anti")
-    return feed.dropDuplicates(["id"])
+    distinct = feed.dropDuplicates(["id"])
+    if seen is None:
+        return distinct
+    return distinct.join(seen.select(F.col(seen_id).alias("id")), "id", "left_anti")

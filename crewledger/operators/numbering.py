@@ -18,11 +18,6 @@ from crewledger.sources.scratch import materialize_measured
 _INDEX_BITS = 33
 
 
-def last_id(table: DataFrame) -> int:
-    """The highest ``id`` of a table, 0 if it is empty."""
-    return table.agg(F.max("id")).first()[0] or 0
-
-
 def number_rows(
     rows: DataFrame, order: Sequence[ColumnOrName], name: str, after: int = 0
 ) -> DataFrame:

@@ -34,21 +34,20 @@ def running_totals(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], amounts: Mapping[str, Column]
 ) -> DataFrame:
     """Add the sum of each named amount over the group's rows up to and including this one."""
-    sliced, was_cut = _slice_large_groups(rows, group, order)
+    sliced, cut_rows = _slice_large_groups(rows, group, order)
     so_far = (
         Window.partitionBy(*group, _SLICE)
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     totals = sliced.withColumns({name: F.sum(part).over(so_far) for name, part in amounts.items()})
-    if was_cut is None:
+    if cut_rows is None:
         return totals.drop(_SLICE)
 
     earlier = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carry = F.struct(*(F.sum(name).over(earlier).alias(name) for name in amounts))
     carried = (
-        sliced.filter(was_cut)
-        .groupBy(*group, _SLICE)
+        cut_rows.groupBy(*group, _SLICE)
         .agg(*(F.sum(part).alias(name) for name, part in amounts.items()))
         .select(*group, _SLICE, carry.alias("_carry"))
     )
@@ -71,20 +70,19 @@ def with_neighbours(
 
     A struct is null only where there is no such row. The order must have no ties.
     """
-    sliced, was_cut = _slice_large_groups(rows, group, order)
+    sliced, cut_rows = _slice_large_groups(rows, group, order)
     value = F.struct(*columns)
     in_slice = Window.partitionBy(*group, _SLICE).orderBy(*order)
     adjacent = sliced.withColumns(
         {"previous": F.lag(value).over(in_slice), "next": F.lead(value).over(in_slice)}
     )
-    if was_cut is None:
+    if cut_rows is None:
         return adjacent.drop(_SLICE)
 
     by_slice = Window.partitionBy(*group).orderBy(_SLICE)
     place = F.struct(*order)
     across_cuts = (
-        sliced.filter(was_cut)
-        .groupBy(*group, _SLICE)
+        cut_rows.groupBy(*group, _SLICE)
         .agg(F.min_by(value, place).alias("_first"), F.max_by(value, place).alias("_last"))
         .select(
             *group,
@@ -107,27 +105,27 @@ def _with_summaries(rows: DataFrame, summaries: DataFrame, group: Sequence[str])
 
 def _slice_large_groups(
     rows: DataFrame, group: Sequence[str], order: Sequence[str]
-) -> tuple[DataFrame, Column | None]:
-    """The rows with their slice, and a test for the groups that were cut, if any were."""
+) -> tuple[DataFrame, DataFrame | None]:
+    """All rows with their slice, and the rows of the groups that were cut, if any were."""
     group_hash = F.xxhash64(*group)
     key = F.struct(group_hash.alias("_group"), *order)
     cuts = _cut_points(rows.select(key.alias("key")))
+    rows = rows.withColumn(_SLICE, F.lit(0))
     if not cuts:
-        return rows.withColumn(_SLICE, F.lit(0)), None
+        return rows, None
 
     points = F.from_json(
         F.lit(f"[{','.join(point for _, point in cuts)}]"),
         ArrayType(rows.select(key).schema[0].dataType),
     )
-    # A binary search for the number of cut points at or before the row's key.
-    strides = [2**bit for bit in reversed(range(len(cuts).bit_length()))]
-    passed = F.aggregate(
-        F.lit(strides),
-        F.lit(0),
-        lambda at, stride: F.when(key >= F.get(points, at + stride - 1), at + stride).otherwise(at),
-    )
-    was_cut = group_hash.isin(sorted({hashed for hashed, _ in cuts}))
-    return rows.withColumn(_SLICE, F.when(was_cut, passed).otherwise(0)), was_cut
+    # A binary search for the number of cut points at or before the row's key. Each step is a
+    # projection of its own, which keeps the search inside generated code.
+    sliced = rows.withColumn("_was_cut", group_hash.isin(sorted({hashed for hashed, _ in cuts})))
+    for bit in reversed(range(len(cuts).bit_length())):
+        further = F.col(_SLICE) + 2**bit
+        reached = F.col("_was_cut") & (key >= F.get(points, further - 1))
+        sliced = sliced.withColumn(_SLICE, F.when(reached, further).otherwise(F.col(_SLICE)))
+    return sliced.drop("_was_cut"), sliced.filter("_was_cut")
 
 
 def _cut_points(keys: DataFrame) -> list[tuple[int, str]]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from crewledger import policy
 from crewledger.functions.columns import any_of, first_match
 from crewledger.functions.dates import calendar_period, each_day, within
-from crewledger.functions.money import total
+from crewledger.functions.money import total_paid
 from crewledger.functions.people import employed_on
 from crewledger.operators.joins import lookup
 from crewledger.operators.timeline import versions_on
@@ -97,7 +97,7 @@ def salary_reconciliation(
         tables["payroll"]
         .filter((F.col("payment_type") == SALARY) & any_of(test for test, _ in in_month))
         .groupBy("employee_id", first_match(in_month).alias("pay_date"))
-        .agg(F.count("*").alias("payments"), total("amount").alias("paid_amount"))
+        .agg(F.count("*").alias("payments"), total_paid().alias("paid_amount"))
     )
     finding = (
         F.when(F.col("expected_amount").isNull(), "no_version")

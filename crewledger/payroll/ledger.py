@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.money import total
-from crewledger.operators.joins import not_yet_seen
+from crewledger.operators.id_sets import rows_not_stored
 from crewledger.sources.warehouse import Source, Warehouse, open_tables, open_warehouse
 
 LEDGER = "payment_ledger"
@@ -20,20 +20,18 @@ def update_ledger(spark: SparkSession, source: Source, target: str | None = None
 
 
 def append_delivery(warehouse: Warehouse, payments: DataFrame) -> None:
-    """Append the payments whose id is not stored yet, all or none.
+    """Append those rows of a payroll extract whose id is not stored yet, all or none.
 
     Late rows can have any date, so it is the id and no watermark that decides. The ledger is
     partitioned by ``payment_month``; ``initial`` marks the rows of the very first delivery.
     """
     with warehouse.change() as draft:
-        fresh = not_yet_seen(payments, draft.get(LEDGER)).withColumns(
-            {
-                "initial": F.lit(LEDGER not in draft),
-                "payment_month": F.trunc("payment_date", "month"),
-            }
-        )
+        initial = LEDGER not in draft
+        fresh = payments if initial else rows_not_stored(payments, draft[LEDGER])
+        month = F.trunc("payment_date", "month")
+        fresh = fresh.withColumns({"initial": F.lit(initial), "payment_month": month})
         # Unlike repartitioning, rebalancing splits a heavy month into files of even size.
-        draft.append(LEDGER, fresh.hint("rebalance", "payment_month"), "payment_month")
+        draft.append(LEDGER, fresh.hint("rebalance", "payment_month"), partition_by="payment_month")
 
 
 def monthly_totals(ledger: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from crewledger.functions.parsing import parse_amount, parse_date
 from crewledger.operators.constraints import refuse_violations
 from crewledger.operators.joins import flag_unknown, lookup, not_yet_seen
-from crewledger.operators.numbering import last_id, number_rows
 from crewledger.policy import Award
 from crewledger.schema import BONUS, PAYMENT_REQUESTS, PAYROLL
 from crewledger.sources.draft import Draft
@@ -45,7 +44,7 @@ def post_payment_requests(
         verdict = F.coalesce("fault", "block", F.lit(POSTED))
         judged = lookup(screened, blocked, "batch_id").withColumn("verdict", verdict)
         posted = F.col("verdict") == POSTED
-        judged = number_rows(judged, [~posted, "id"], "number", last_id(draft["payroll"]))
+        judged = draft.with_new_ids("payroll", judged, [~posted, "id"], "number")
 
         draft.append("payroll", judged.filter(posted).withColumn("id", F.col("number")))
         draft.append("refused_payment_requests", as_typed(judged.filter(~posted), "verdict"))
@@ -95,7 +94,7 @@ def as_typed(screened: DataFrame, *extra: str) -> DataFrame:
 def pay_awards(draft: Draft, awards: Sequence[Award]) -> None:
     """Append hand-picked bonuses to ``payroll``, all or none."""
     columns = ["id", "payment_type", *(field.name for field in fields(Award))]
-    numbered = enumerate(awards, start=last_id(draft["payroll"]) + 1)
+    numbered = enumerate(awards, start=draft.last_id("payroll") + 1)
     payments = inline_rows(
         draft.spark,
         [(number, BONUS, *astuple(award)) for number, award in numbered],

@@ -18,7 +18,6 @@ from crewledger.functions.dates import each_day
 from crewledger.functions.money import percent_of
 from crewledger.functions.people import employed_on
 from crewledger.operators.joins import union_all
-from crewledger.operators.numbering import last_id, number_rows
 from crewledger.schema import BONUS, MONTHLY_BONUS, PAYROLL, SALARY
 from crewledger.sources.draft import Draft
 from crewledger.sources.warehouse import Source, open_warehouse, step_name
@@ -70,15 +69,13 @@ class PayRun:
         payments = self.payments(draft["employees"])
         payable = F.coalesce(F.col("amount") > 0, F.lit(False))
         if payments.filter(~payable).isEmpty():
-            order = ["payment_date", "employee_id"]
-            payments = number_rows(payments, order, "id", last_id(draft["payroll"]))
-            status = F.lit("posted")
-            draft.append("payroll", payments)
+            posted = draft.with_new_ids("payroll", payments, ["payment_date", "employee_id"])
+            draft.append("payroll", posted.withColumn("status", F.lit("posted")), report="payments")
         else:
-            payments = payments.withColumn("id", F.lit(None).cast("bigint"))
             status = F.when(payable, "blocked").otherwise("invalid")
+            unposted = payments.withColumns({"id": F.lit(None).cast("bigint"), "status": status})
+            draft.add_report("payments", unposted)
             draft.refuse("some amounts are null or not positive")
-        draft.add_report("payments", payments.withColumn("status", status))
 
 
 def salary_run(

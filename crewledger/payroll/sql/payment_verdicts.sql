@@ -1,6 +1,7 @@
 WITH parsed AS (
     SELECT DISTINCT * REPLACE (
-        if(amount SIMILAR TO '[0-9]+(\.[0-9]+)?', try_cast(amount AS DECIMAL(18, 2)), NULL) AS amount,
+        if(amount SIMILAR TO '[0-9]+(\.[0-9]+)?', try_cast(amount AS DECIMAL(18, 2)), NULL)
+            AS amount,
         if(
             payment_date SIMILAR TO '[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{8}'
                 AND payment_date NOT LIKE '0000%',

@@ -6,7 +6,7 @@ WITH due AS (
         'Salary' AS payment_type,
         salary AS amount,
         coalesce(salary, 0) <= 0 AS invalid
-    FROM (SELECT *, make_date(2026, unnest(generate_series(1, 7)), 5) AS payment_date FROM employees)
+    FROM (SELECT *, make_date(2026, unnest(range(1, 8)), 5) AS payment_date FROM employees)
     WHERE payment_date BETWEEN hire_date AND coalesce(dismiss_date, payment_date)
 ), judged AS (
     SELECT

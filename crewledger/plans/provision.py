@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.operators.constraints import null_values
+from crewledger.operators.id_sets import id_census
 from crewledger.operators.joins import union_all
 from crewledger.quality.checks import offending_ids
 from crewledger.schema import STORED_TABLES, Table
@@ -37,17 +38,19 @@ def load_tables(draft: Draft, delivery: Tables, loaded: Sequence[Table] = STORED
     for table in loaded:
         draft.append(table.name, delivery[table.name])
 
-    bad_ids = offending_ids({table.name: delivery[table.name] for table in loaded}).select(
-        "table_name", F.col("id").alias("row_id"), F.lit("id").alias("column_name")
-    )
-    nulls = (
-        null_values(delivery[table.name], table.required).withColumn("table_name", F.lit(table.name))
+    rows = {table.name: delivery[table.name] for table in loaded}
+    census = id_census(rows)
+    if not all(counted.is_key for counted in census.values()):
+        draft.add_report("offending_ids", offending_ids(rows, census))
+        draft.refuse("ids are null or repeated")
+        return
+    missing = union_all(
+        null_values(rows[table.name], table.required).withColumn("table_name", F.lit(table.name))
         for table in loaded
     )
-    faults = union_all([bad_ids, *nulls])
-    if count := faults.count():
-        draft.add_report("violations", faults)
-        draft.refuse(f"{count} repeated ids or missing required values")
+    if count := missing.count():
+        draft.add_report("missing_values", missing)
+        draft.refuse(f"{count} required values are null")
 
 
 def _profile(table: Table, rows: DataFrame) -> DataFrame:

@@ -40,7 +40,8 @@ WITH overrides (id, fixed_salary) AS (
 ), runs AS (
     SELECT id, half, 'salary' AS run, base AS amount FROM due
     UNION ALL
-    SELECT id, half, 'bonus', try_cast(base::DECIMAL(38, 2) * bonus_percent * 0.01 AS DECIMAL(18, 2))
+    SELECT
+        id, half, 'bonus', try_cast(base::DECIMAL(38, 2) * bonus_percent * 0.01 AS DECIMAL(18, 2))
     FROM due
     UNION ALL
     SELECT 3, 1, 'award', 3000

@@ -18,6 +18,7 @@ from crewledger.operators.constraints import (
     null_values,
     oversized_values,
 )
+from crewledger.operators.id_sets import IdCensus, id_census
 from crewledger.operators.joins import union_all
 from crewledger.schema import (
     EMPLOYEES,
@@ -39,35 +40,47 @@ def check_primary_key(spark: SparkSession, source: Source, target: str | None =
     """
     tables = open_tables(spark, source)
     keyed = {t.name: tables[t.name] for t in (*STORED_TABLES, *FEEDS) if t.name in tables}
+    census = id_census(keyed)
     warehouse = open_warehouse(spark, source, target)
     with warehouse.change() as draft:
-        draft.replace("primary_key_offenders", offending_ids(keyed))
-
-    rows, is_null = F.col("row_count"), F.col("id").isNull()
-    faults = warehouse.tables["primary_key_offenders"].select(
-        "table_name",
-        F.when(is_null, rows).alias("null_ids"),
-        F.when(~is_null, 1).alias("repeated_ids"),
-        F.when(~is_null, rows - 1).alias("surplus_rows"),
+        draft.replace("primary_key_offenders", offending_ids(keyed, census))
+
+    sizes = inline_rows(
+        spark,
+        [(name, counted.rows) for name, counted in census.items()],
+        {"table_name": "string", "row_count": "bigint"},
     )
-    sizes = _by_table({n: table.select(F.lit(1).alias("row_count")) for n, table in keyed.items()})
-    every_table = inline_rows(spark, [(name,) for name in keyed], {"table_name": "string"})
-    counts = ("row_count", "null_ids", "repeated_ids", "surplus_rows")
-    return (
-        union_all([every_table, sizes, faults])
+    copies, is_null = F.col("copies"), F.col("id").isNull()
+    faults = (
+        warehouse.tables["primary_key_offenders"]
         .groupBy("table_name")
-        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
+        .agg(
+            F.sum(F.when(is_null, copies)).alias("null_ids"),
+            F.count("id").alias("repeated_ids"),
+            F.sum(F.when(~is_null, copies - 1)).alias("surplus_rows"),
+        )
+    )
+    return (
+        sizes.join(faults, "table_name", "left")
+        .fillna(0)
         .withColumn("passed", F.col("null_ids") + F.col("repeated_ids") == 0)
     )
 
 
-def offending_ids(tables: Tables) -> DataFrame:
-    """``table_name``, ``id`` and ``row_count`` of each id that is repeated or null."""
+def offending_ids(tables: Tables, census: Mapping[str, IdCensus]) -> DataFrame:
+    """``table_name``, ``id`` and number of ``copies`` of each id that is repeated or null.
+
+    Tables that the ``census`` found sound are not read again.
+    """
+    ids = {
+        name: table.select("id").filter(F.lit(not census[name].is_key))
+        for name, table in tables.items()
+    }
     return (
-        _by_table({name: table.select("id") for name, table in tables.items()})
+        _by_table(ids)
         .groupBy("table_name", "id")
-        .agg(F.count("*").alias("row_count"))
-        .filter((F.col("row_count") > 1) | F.col("id").isNull())
+        .agg(F.count("*").alias("copies"))
+        .filter((F.col("copies") > 1) | F.col("id").isNull())
     )
 
 

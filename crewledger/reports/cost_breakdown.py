@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger import policy, schema
 from crewledger.functions.columns import clamp, first_match
 from crewledger.functions.dates import calendar_years, quarter_number, quarter_start, within
-from crewledger.functions.money import growth, total, total_or_zero
+from crewledger.functions.money import growth, total, total_or_zero, total_paid
 from crewledger.functions.people import is_active
 from crewledger.operators.departments import employee_departments, with_department
 from crewledger.operators.timeline import covers, of_latest_version, with_version_in_force
@@ -42,7 +42,7 @@ def bonus_mix_by_department(spark: SparkSession, source: Source) -> DataFrame:
         tables["payroll"]
         .withColumn("part", part)
         .groupBy("employee_id", F.year("payment_date").alias("pay_year"))
-        .agg(*(total("amount", F.col("part") == at).alias(name) for at, name in enumerate(parts)))
+        .agg(*(total_paid(F.col("part") == at).alias(name) for at, name in enumerate(parts)))
         .join(employee_departments(tables), "employee_id")
         .groupBy("department_name", "pay_year")
         .agg(
@@ -66,15 +66,19 @@ def cost_change_bridge(
     """
     tables = open_tables(spark, source)
     in_q1, in_q2 = within("payment_date", previous), within("payment_date", current)
-    signed = F.when(in_q2, F.col("amount")).otherwise(-F.col("amount"))
+
+    def salaries(in_period: Column) -> Column:
+        is_salary = F.col("payment_type") == schema.SALARY
+        return F.coalesce(total_paid(in_period & is_salary), F.lit(0))
+
     people = (
         tables["payroll"]
         .filter(in_q1 | in_q2)
         .groupBy("employee_id")
         .agg(
-            total("amount", in_q1).alias("q1"),
-            total("amount", in_q2).alias("q2"),
-            total_or_zero(signed, F.col("payment_type") == schema.SALARY).alias("salary_change"),
+            total_paid(in_q1).alias("q1"),
+            total_paid(in_q2).alias("q2"),
+            (salaries(in_q2) - salaries(in_q1)).alias("salary_change"),
         )
     )
     q1, q2, salary_change = F.col("q1"), F.col("q2"), F.col("salary_change")
@@ -103,7 +107,7 @@ def cost_by_historical_department(spark: SparkSession, source: Source) -> DataFr
     paydays = (
         tables["payroll"]
         .groupBy("employee_id", F.col("payment_date").alias("day"))
-        .agg(F.count("*").alias("payments"), total("amount").alias("amount"))
+        .agg(F.count("*").alias("payments"), total_paid().alias("amount"))
     )
     today = employee_departments(tables).withColumnRenamed("department_name", "current_name")
     placed = with_version_in_force(paydays, tables["salary_history"], ["position_id"])

@@ -15,7 +15,7 @@ from crewledger.functions.dates import (
     quarter_start,
     within,
 )
-from crewledger.functions.money import growth, ratio, total, whole_units
+from crewledger.functions.money import growth, ratio, total_paid, whole_units
 from crewledger.functions.people import full_name, is_active
 from crewledger.operators.departments import with_department
 from crewledger.operators.joins import lookup
@@ -50,8 +50,8 @@ def accrual_by_employee(
     earned = (
         payments.groupBy("employee_id")
         .agg(
-            total("amount", in_current).alias("now"),
-            F.coalesce(total("amount", in_previous), total("amount", ~in_current)).alias("before"),
+            total_paid(in_current).alias("now"),
+            F.coalesce(total_paid(in_previous), total_paid(~in_current)).alias("before"),
         )
         .withColumn("quarter_total", whole_units("now"))
         .filter(F.col("quarter_total") > 0)
@@ -99,7 +99,7 @@ def salary_segment_migration(
     earned = (
         open_tables(spark, source)["payroll"]
         .groupBy("employee_id", accrual_quarter_number("payment_date").alias("quarter"))
-        .agg(whole_units(total("amount")).alias("earned"))
+        .agg(whole_units(total_paid()).alias("earned"))
         .filter(F.col("earned") > 0)
     )
     ranked = number_within(earned, ["quarter"], [F.desc("earned"), "employee_id"], "place")

@@ -42,6 +42,7 @@ def employee_preview(
     employees = tables["employees"]
     first = employees.orderBy("id").limit(count)
     their_managers = employees.join(first.select(F.col("manager_id").alias("id")), "id", "semi")
+    # They cannot have more managers than that; the limit tells the planner so.
     return _describe(first, their_managers.limit(count), tables, today).orderBy("employee_id")
 
 

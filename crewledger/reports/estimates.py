@@ -16,7 +16,7 @@ from crewledger.functions.dates import (
     quarter_start,
     within,
 )
-from crewledger.functions.money import total, whole_units
+from crewledger.functions.money import total_paid, whole_units
 from crewledger.operators.departments import employee_departments, pay_by_employee
 from crewledger.operators.joins import lookup
 from crewledger.policy import Period
@@ -113,7 +113,7 @@ def approx_salary_segments(
         tables["payroll"]
         .filter(within("payment_date", period))
         .groupBy("employee_id")
-        .agg(whole_units(total("amount")).alias("quarter_total"))
+        .agg(whole_units(total_paid()).alias("quarter_total"))
         .filter(F.col("quarter_total") > 0)
         .join(tables["employees"].select(F.col("id").alias("employee_id")), "employee_id")
     )

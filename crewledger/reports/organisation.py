@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from crewledger import policy
 from crewledger.functions.dates import within
-from crewledger.functions.money import ratio, total, total_or_zero
+from crewledger.functions.money import ratio, total_or_zero, total_paid
 from crewledger.functions.people import is_active
 from crewledger.operators.hierarchy import chain_ends, loop_members, subtree_totals
 from crewledger.operators.joins import lookup
 from crewledger.policy import Period
+from crewledger.sources.scratch import materialize
 from crewledger.sources.warehouse import Source, open_tables
 
 
@@ -74,7 +75,7 @@ def subtree_rollup(
         tables["payroll"]
         .filter(within("payment_date", period))
         .groupBy(F.col("employee_id").alias("id"))
-        .agg(total("amount").alias("cost"))
+        .agg(total_paid().alias("cost"))
     )
     own = {
         "people": F.lit(1).cast("bigint"),
@@ -82,8 +83,12 @@ def subtree_rollup(
         "quarter_cost": F.coalesce("cost", F.lit(0)),
     }
     people = tables["employees"].join(costs, "id", "left").withColumns(own)
-    return subtree_totals(people, list(own)).select(
-        F.col("id").alias("employee_id"), "people", "active_people", "levels_below", "quarter_cost"
+    return subtree_totals(materialize(people.select("id", "manager_id", *own)), list(own)).select(
+        F.col("id").alias("employee_id"),
+        "people",
+        "active_people",
+        F.col("levels_below").cast("int"),
+        "quarter_cost",
     )
 
 

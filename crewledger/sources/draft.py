@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import Executor, Future
+from dataclasses import replace
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
+from crewledger.functions.columns import ColumnOrName
+from crewledger.operators.numbering import number_rows
 from crewledger.operators.updates import column_types, conform
 from crewledger.sources.snapshot import Part, Snapshot, StoredTable, Tables
 
-# Every upsert adds an anti-join to each read, so after this many the table is rewritten.
-MAX_UPSERT_PARTS = 8
+# Readers must sift out the rows that upserts superseded, so after this many a table is rewritten.
+MAX_UPSERT_PARTS = 16
 
 
 class Draft(Tables):
@@ -21,6 +25,10 @@ class Draft(Tables):
 
     Rows always go to a new folder, so nothing that is being read is ever overwritten. Writes
     start at once and run side by side; reading a table waits only for its own.
+
+    A change can leave *reports*: rows that explain it, and that are kept even if it is refused.
+    Where a method takes a ``report`` name, the rows are written once and serve as both: the table
+    shows its own columns, and the report any further ones too.
     """
 
     def __init__(self, root: str, before: Snapshot, writers: Executor) -> None:
@@ -32,7 +40,7 @@ class Draft(Tables):
         self._writers = writers
         self._tables = dict(before.stored)
         self._reports: dict[str, StoredTable] = {}
-        self._writes: dict[Part, Future] = {}
+        self._writes: dict[Part, Future[Part | None]] = {}
 
     def create(self, name: str, types: Mapping[str, str]) -> None:
         """Make an empty table, in place of any of that name. Its ids start again from 1."""
@@ -48,38 +56,51 @@ class Draft(Tables):
         self.starts_afresh = True
 
     def add_column(self, name: str, column: str, kind: str) -> None:
-        """Add a column that is null in all existing rows, without rewriting them."""
+        """Add a column, unless it is there. It is null in existing rows, which stay untouched."""
         table = self._tables[name]
-        if column in table.types:
-            raise ValueError(f"{name} already has a column {column}")
+        if table.types.get(column, kind) != kind:
+            raise ValueError(f"{name}.{column} exists as {table.types[column]}, not as {kind}")
         self._tables[name] = StoredTable({**table.types, column: kind}, table.parts)
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of a table."""
-        self._tables[name] = StoredTable(column_types(rows), (self._write(name, rows),))
-
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
+    def append(
+        self, name: str, rows: DataFrame, report: str | None = None, partition_by: str | None = None
+    ) -> None:
         """Add rows, cast to the table's columns. A table that does not exist takes theirs."""
-        table = self._tables.get(name) or StoredTable(column_types(rows))
-        part = self._write(name, conform(rows, table.types), partition_by=partition_by)
-        self._tables[name] = StoredTable(table.types, (*table.parts, part))
+        self._add_part(name, rows, report, partition_by=partition_by)
+
+    def replace(self, name: str, rows: DataFrame, report: str | None = None) -> None:
+        """Like ``append``, but the rows become the whole content of the table."""
+        if name in self._tables:
+            self.create(name, self._tables[name].types)
+        self._add_part(name, rows, report)
 
     def upsert(self, name: str, rows: DataFrame, key: str) -> None:
         """Put ``rows`` in place of the stored rows with the same ``key``, writing only them."""
-        table = self._tables[name]
-        part = self._write(name, conform(rows, table.types), supersedes=key)
-        self._tables[name] = StoredTable(table.types, (*table.parts, part))
-        if sum(bool(earlier.supersedes) for earlier in table.parts) >= MAX_UPSERT_PARTS:
+        self._add_part(name, rows, supersedes=key)
+        if sum(bool(part.supersedes) for part in self._tables[name].parts) > MAX_UPSERT_PARTS:
             self.replace(name, self[name])
 
+    def last_id(self, name: str) -> int:
+        """A table's highest id, 0 if it is empty. Only parts written elsewhere are scanned."""
+        table = self._settled(self._tables[name])
+        highest = [part.last_id for part in table.parts]
+        if foreign := tuple(part for part in table.parts if part.last_id is None):
+            rows = StoredTable(table.types, foreign).read(self.spark)
+            highest.append(rows.agg(F.max("id")).first()[0])
+        return max((value for value in highest if value is not None), default=0)
+
+    def with_new_ids(
+        self, name: str, rows: DataFrame, order: Sequence[ColumnOrName], column: str = "id"
+    ) -> DataFrame:
+        """Number rows in ``order``, continuing without gaps from a table's highest id."""
+        return number_rows(rows, order, column, after=self.last_id(name))
+
     def add_report(self, name: str, rows: DataFrame) -> None:
-        """Keep rows that explain this change, whether it is applied or refused."""
-        self._reports[name] = StoredTable(
-            column_types(rows), (self._write(f"reports/{name}", rows),)
-        )
+        part = self._start_write(f"reports/{name}", rows)
+        self._reports[name] = StoredTable(column_types(rows), (part,))
 
     def report(self, name: str) -> DataFrame:
-        return self._read(self._reports[name])
+        return self._settled(self._reports[name]).read(self.spark)
 
     def refuse(self, reason: str) -> None:
         """Undo all changes to tables. The reports stay, to show why."""
@@ -89,13 +110,16 @@ class Draft(Tables):
 
     def finish(self) -> tuple[Snapshot, Snapshot]:
         """Wait for every write, and return the tables and the reports."""
-        for write in self._writes.values():
-            write.result()
-        return Snapshot(self.spark, self._tables), Snapshot(self.spark, self._reports)
+        tables, reports = (
+            Snapshot(self.spark, {name: self._settled(table) for name, table in stored.items()})
+            for stored in (self._tables, self._reports)
+        )
+        return tables, reports
 
     def __getitem__(self, name: str) -> DataFrame:
-        unchanged = self._tables.get(name) is self._before.stored.get(name)
-        return self._before[name] if unchanged else self._read(self._tables[name])
+        if self._tables.get(name) is self._before.stored.get(name):
+            return self._before[name]
+        return self._settled(self._tables[name]).read(self.spark)
 
     def __contains__(self, name: object) -> bool:
         return name in self._tables
@@ -106,13 +130,17 @@ class Draft(Tables):
     def __len__(self) -> int:
         return len(self._tables)
 
-    def _read(self, table: StoredTable) -> DataFrame:
-        for part in table.parts:
-            if part in self._writes:
-                self._writes[part].result()
-        return table.read(self.spark)
+    def _add_part(
+        self, name: str, rows: DataFrame, report: str | None = None, **layout: str | None
+    ) -> None:
+        table = self._tables.get(name) or StoredTable(column_types(rows))
+        written = column_types(rows) | dict(table.types) if report else table.types
+        part = self._start_write(name, conform(rows, written), **layout)
+        self._tables[name] = StoredTable(table.types, (*table.parts, part))
+        if report:
+            self._reports[report] = StoredTable(written, (part,))
 
-    def _write(
+    def _start_write(
         self,
         folder: str,
         rows: DataFrame,
@@ -122,6 +150,20 @@ class Draft(Tables):
         # The folder is named like a partition, so that one scan can read many partitioned writes.
         base = f"{self._root}/{folder}"
         part = Part(f"{base}/write=w{uuid4().hex}", supersedes, base if partition_by else None)
-        write = inheritable_thread_target(self.spark)(rows.write.parquet)
-        self._writes[part] = self._writers.submit(write, part.path, partitionBy=partition_by)
+        write = inheritable_thread_target(self.spark)(_write)
+        self._writes[part] = self._writers.submit(write, rows, part, partition_by)
         return part
+
+    def _settled(self, table: StoredTable) -> StoredTable:
+        """The table once its writes have finished, without the parts that turned out empty."""
+        parts = (self._writes[p].result() if p in self._writes else p for p in table.parts)
+        return StoredTable(table.types, tuple(part for part in parts if part))
+
+
+def _write(rows: DataFrame, part: Part, partition_by: str | None) -> Part | None:
+    measures = ["count(*) AS rows", *(["max(id) AS last_id"] if "id" in rows.columns else [])]
+    observation = Observation()
+    observed = rows.observe(observation, *map(F.expr, measures))
+    observed.write.parquet(part.path, partitionBy=partition_by)
+    measured = observation.get
+    return replace(part, last_id=measured.get("last_id")) if measured["rows"] else None

@@ -2,25 +2,20 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger.sources.snapshot import schema_ddl
+
 
 def inline_rows(
     spark: SparkSession, rows: Iterable[Sequence[object]], types: Mapping[str, str]
 ) -> DataFrame:
-    """A few typed rows as literals of the plan, which needs no Python workers to run."""
-    values = [
-        F.struct(
-            *(
-                F.lit(value).cast(kind).alias(name)
-                for value, (name, kind) in zip(row, types.items(), strict=True)
-            )
-        )
-        for row in rows
-    ]
-    row_type = ", ".join(f"`{name}`: {kind}" for name, kind in types.items())
-    array = F.array(*values).cast(f"array<struct<{row_type}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(array))
+    """A few typed rows as one literal of the plan, which needs no Python workers to run."""
+    records = [dict(zip(types, row, strict=True)) for row in rows]
+    text = F.lit(json.dumps(records, default=str))
+    parsed = F.from_json(text, f"array<struct<{schema_ddl(types)}>>", {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))

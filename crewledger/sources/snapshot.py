@@ -6,7 +6,9 @@ from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from crewledger.operators.joins import lookup, union_all
 from crewledger.schema import ALL_TABLES
 from crewledger.sources.files import SharedPath
 
@@ -22,12 +24,14 @@ class Part:
     """A file or folder of rows that is never changed once written.
 
     With ``supersedes``, its rows take the place of all earlier rows that share their value of
-    that column. ``base_path`` is set if the folder is laid out by partition.
+    that column. ``base_path`` is set if the folder is laid out by partition. ``last_id`` is its
+    highest ``id``, where that was noted while writing it.
     """
 
     path: str
     supersedes: str | None = None
     base_path: str | None = None
+    last_id: int | None = None
 
     def can_share_scan(self, other: Part) -> bool:
         return not (self.supersedes or other.supersedes) and self.base_path == other.base_path
@@ -51,13 +55,9 @@ class StoredTable:
         if not scans:
             return self._scan(spark, []).limit(0)
 
-        rows = self._scan(spark, scans[0])
-        for parts in scans[1:]:
-            newer = self._scan(spark, parts)
-            if key := parts[0].supersedes:
-                rows = rows.join(newer.select(key), key, "left_anti").select(*self.types)
-            rows = rows.union(newer)
-        return rows
+        layers = [self._scan(spark, parts) for parts in scans]
+        keys = [parts[0].supersedes for parts in scans]
+        return _without_superseded(layers, keys) if any(keys) else union_all(layers)
 
     def _scan(self, spark: SparkSession, parts: list[Part]) -> DataFrame:
         reader = spark.read.schema(schema_ddl(self.types))
@@ -67,6 +67,17 @@ class StoredTable:
         return reader.parquet(*paths)
 
 
+def _without_superseded(layers: list[DataFrame], keys: list[str | None]) -> DataFrame:
+    """The rows of all layers, but for those whose key turns up in a later, keyed layer."""
+    layers = [layer.withColumn("_layer", F.lit(age)) for age, layer in enumerate(layers)]
+    rows = union_all(layers)
+    for key in sorted(set(filter(None, keys))):
+        keyed = union_all(layer for layer, own in zip(layers, keys, strict=True) if own == key)
+        newest = keyed.groupBy(key).agg(F.max("_layer").alias("_newest"))
+        rows = lookup(rows, newest, key).filter("_layer >= coalesce(_newest, 0)").drop("_newest")
+    return rows.drop("_layer")
+
+
 class Snapshot(Tables):
     """Tables by name, as lazy DataFrames that keep showing the same rows."""
 

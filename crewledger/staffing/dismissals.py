@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger import policy
+from crewledger.functions.columns import any_of
 from crewledger.functions.dates import local_time, within
 from crewledger.operators.constraints import findings, refuse_violations
 from crewledger.operators.joins import lookup
-from crewledger.operators.numbering import last_id, number_rows
-from crewledger.operators.updates import update_from
+from crewledger.operators.updates import update_where
 from crewledger.policy import Cohort
 from crewledger.schema import DISMISSED_EMPLOYEES
 from crewledger.sources.draft import Draft
@@ -47,10 +47,10 @@ def dismiss_cohort(
 def dismiss(draft: Draft, cohorts: Sequence[Cohort], dismiss_date: date, now: datetime) -> None:
     """Log each cohort's members, cohort by cohort, and date them. Reports the ``dismissals``."""
     employees = draft["employees"]
-    memberships = (
+    memberships = [
         ((F.col("position_id") == cohort.position_id) & within("hire_date", cohort.hired), index)
         for index, cohort in enumerate(cohorts)
-    )
+    ]
     reasons = F.lit([cohort.reason_id for cohort in cohorts]).cast("array<bigint>")
     members = findings(employees, memberships, "cohort").select(
         "cohort",
@@ -60,15 +60,13 @@ def dismiss(draft: Draft, cohorts: Sequence[Cohort], dismiss_date: date, now: da
         F.get(reasons, F.col("cohort").cast("int")).alias("dismissal_reason_id"),
         F.col("dismiss_date").alias("previous_dismiss_date"),
     )
-    entries = number_rows(
-        members, ["cohort", "employee_id"], "id", last_id(draft["dismissed_employees"])
-    )
-    draft.add_report(
-        "dismissals", entries.select(*DISMISSED_EMPLOYEES.columns, "previous_dismiss_date")
+    entries = draft.with_new_ids("dismissed_employees", members, ["cohort", "employee_id"]).select(
+        *DISMISSED_EMPLOYEES.columns, "previous_dismiss_date"
     )
-    draft.append("dismissed_employees", entries)
-    dates = entries.select(F.col("employee_id").alias("id"), "dismiss_date").distinct()
-    draft.replace("employees", update_from(employees, dates, "id"))
+    draft.append("dismissed_employees", entries, report="dismissals")
+    dismissed = any_of(is_member for is_member, _ in memberships)
+    dated = update_where(employees, dismissed, {"dismiss_date": F.lit(dismiss_date)})
+    draft.replace("employees", dated)
     refuse_violations(draft, entries, DISMISSED_EMPLOYEES, ["dismissal_reason_id"])
 
 
@@ -90,16 +88,13 @@ def apply_dismissals(spark: SparkSession, source: Source, target: str | None = N
                 "dismiss_date": F.coalesce("logged_date", "dismiss_date"),
             }
         )
-        draft.replace("employees", updated.select(*employees.columns))
-        draft.add_report(
-            "dismissal_dates",
-            updated.select(
-                F.col("id").alias("employee_id"), "old_dismiss_date", "dismiss_date", "log_id"
-            ),
-        )
+        columns = [*employees.columns, "old_dismiss_date", "log_id"]
+        draft.replace("employees", updated.select(*columns), report="dismissal_dates")
 
     outcome = open_warehouse(spark, source, target).run("apply dismissals", copy_dates)
-    return outcome.reports["dismissal_dates"]
+    return outcome.reports["dismissal_dates"].select(
+        F.col("id").alias("employee_id"), "old_dismiss_date", "dismiss_date", "log_id"
+    )
 
 
 def dismissal_log_mismatches(spark: SparkSession, source: Source) -> DataFrame:

@@ -30,7 +30,8 @@ def correct_hire_dates(
     """
     warehouse = open_warehouse(spark, source, target)
     before = warehouse.tables["employees"]
-    warehouse.run("correct hire dates", lambda draft: set_hire_dates(draft, rules)).require_applied()
+    outcome = warehouse.run("correct hire dates", lambda draft: set_hire_dates(draft, rules))
+    outcome.require_applied()
     return hire_date_corrections(before, rules)
 
 

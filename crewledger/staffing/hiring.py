@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from crewledger.functions.columns import any_of
 from crewledger.operators.constraints import refuse_violations
 from crewledger.operators.joins import flag_unknown, lookup, not_yet_seen, union_all
-from crewledger.operators.numbering import last_id, number_rows
-from crewledger.operators.updates import conform
+from crewledger.operators.numbering import number_rows
 from crewledger.policy import PlaceholderHire
 from crewledger.schema import EMPLOYEES, HIRE_REQUESTS
 from crewledger.sources.draft import Draft
@@ -54,10 +53,9 @@ def hire_planned(draft: Draft, plan: DataFrame, placeholder: PlaceholderHire) ->
     draft.add_report("unplaced_plan_rows", plan.join(positions, "position_id", "left_anti"))
 
     placed = plan.join(positions, "position_id", "left_semi")
-    draft.add_report("hires", planned_hires(placed, placeholder, last_id(draft["employees"])))
-    hires = conform(draft.report("hires"), EMPLOYEES.types)
-    draft.append("employees", hires)
-    refuse_violations(draft, hires, EMPLOYEES)
+    hires = planned_hires(placed, placeholder, draft.last_id("employees"))
+    draft.append("employees", hires, report="hires")
+    refuse_violations(draft, draft.report("hires"), EMPLOYEES, _PLANNED_COLUMNS)
 
 
 def planned_hires(plan: DataFrame, placeholder: PlaceholderHire, after_id: int) -> DataFrame:
@@ -110,9 +108,8 @@ def hire_intake(spark: SparkSession, source: Source, target: str | None = None)
     with warehouse.change() as draft:
         fresh = not_yet_seen(requests, draft.get("hire_verdicts"), "request_id")
         hired = F.col("verdict") == HIRED
-        judged = number_rows(
-            judge_hire_requests(fresh, draft), [~hired, "id"], "number", last_id(draft["employees"])
-        )
+        judged = judge_hire_requests(fresh, draft)
+        judged = draft.with_new_ids("employees", judged, [~hired, "id"], "number")
         draft.append("employees", judged.filter(hired).withColumn("id", F.col("number")))
         draft.append("refused_hires", judged.filter(~hired).drop("number"))
         draft.append(

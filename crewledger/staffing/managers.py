@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crewledger import policy
 from crewledger.functions.columns import first_match
 from crewledger.operators.constraints import refuse_violations
-from crewledger.operators.joins import flag_unknown, lookup, union_all
+from crewledger.operators.joins import flag_unknown, union_all
 from crewledger.operators.updates import update_where
 from crewledger.policy import ManagerRule
 from crewledger.schema import EMPLOYEES
@@ -41,7 +41,9 @@ def assign_managers_by_id(
     entries = union_all([requested, fixed])
     warehouse = open_warehouse(spark, source, target)
     outcome = warehouse.run("assign managers by id", lambda draft: set_managers(draft, entries))
-    return outcome.reports["reporting_lines"]
+    return outcome.reports["reporting_lines"].select(
+        F.col("id").alias("employee_id"), "old_manager_id", "listed", "manager_id"
+    )
 
 
 def set_managers(draft: Draft, entries: DataFrame) -> None:
@@ -61,19 +63,14 @@ def set_managers(draft: Draft, entries: DataFrame) -> None:
         .groupBy(F.col("employee_id").alias("id"))
         .agg(F.max(F.struct("changed_at", "change_id", "manager_id")).alias("entry"))
     )
-    updated = lookup(employees, last, "id").withColumns(
-        {"old_manager_id": F.col("manager_id"), "manager_id": F.col("entry.manager_id")}
-    )
-    draft.replace("employees", updated.select(*employees.columns))
-    draft.add_report(
-        "reporting_lines",
-        updated.select(
-            F.col("id").alias("employee_id"),
-            "old_manager_id",
-            F.col("entry").isNotNull().alias("listed"),
-            "manager_id",
-        ),
+    updated = employees.join(last, "id", "left").withColumns(
+        {
+            "old_manager_id": F.col("manager_id"),
+            "listed": F.col("entry").isNotNull(),
+            "manager_id": F.col("entry.manager_id"),
+        }
     )
+    draft.replace("employees", updated.drop("entry"), report="reporting_lines")
 
 
 def assign_managers_by_position(
@@ -88,21 +85,24 @@ def assign_managers_by_position(
     Returns everyone's old and new manager, and whether the update was ``applied``.
     """
     warehouse = open_warehouse(spark, source, target)
-    before = warehouse.tables["employees"].select(
-        "id", "position_id", F.col("manager_id").alias("old_manager_id")
-    )
     outcome = warehouse.run(
         "assign managers by position", lambda draft: set_managers_by_position(draft, rules)
     )
-    return (
-        before.join(warehouse.tables["employees"].select("id", "manager_id"), "id")
-        .withColumnRenamed("id", "employee_id")
-        .withColumn("applied", F.lit(outcome.applied))
+    if outcome.applied:
+        lines = outcome.reports["reporting_lines"]
+    else:
+        lines = warehouse.tables["employees"].withColumn("old_manager_id", F.col("manager_id"))
+    return lines.select(
+        F.col("id").alias("employee_id"),
+        "position_id",
+        "old_manager_id",
+        "manager_id",
+        F.lit(outcome.applied).alias("applied"),
     )
 
 
 def set_managers_by_position(draft: Draft, rules: Sequence[ManagerRule]) -> None:
-    """Apply the first rule for each position, to dismissed people too.
+    """Apply each position's first rule, to dismissed people too. Reports ``reporting_lines``.
 
     A vacant managing position gives no manager. The whole update is refused if a rule that
     applies to someone finds several holders, or names a manager who does not exist.
@@ -130,6 +130,7 @@ def set_managers_by_position(draft: Draft, rules: Sequence[ManagerRule]) -> None
 
     ruled = position.isin(list(managers))
     manager = first_match((position == key, value) for key, value in managers.items())
-    updated = update_where(employees, ruled, {"manager_id": manager})
-    draft.replace("employees", updated)
+    before = employees.withColumn("old_manager_id", F.col("manager_id"))
+    updated = update_where(before, ruled, {"manager_id": manager})
+    draft.replace("employees", updated, report="reporting_lines")
     refuse_violations(draft, updated.filter(ruled), EMPLOYEES, ["manager_id"])

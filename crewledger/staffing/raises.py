@@ -15,7 +15,6 @@ from crewledger.functions.dates import calendar_years
 from crewledger.functions.people import fits_history, is_active
 from crewledger.history.versions import add_versions, open_versions
 from crewledger.operators.joins import flag_unknown
-from crewledger.operators.numbering import last_id, number_rows
 from crewledger.operators.updates import update_where
 from crewledger.policy import Indexation, Promotion
 from crewledger.schema import MONEY
@@ -133,14 +132,13 @@ def change_terms(draft: Draft, update: TermsUpdate, strict: bool = True) -> None
         ),
     )
 
-    after_id = last_id(history)
     review = draft.report("review")
     if not review.filter("invalid").isEmpty():
         draft.refuse("some of the new terms are invalid")
         return
     draft.replace("employees", update_where(employees, update.condition, update.values))
     versions = open_versions(review, F.lit(update.day))
-    versions = number_rows(versions, ["employee_id"], "id", after_id)
+    versions = draft.with_new_ids("salary_history", versions, ["employee_id"])
     draft.replace("salary_history", add_versions(history, versions, earliest=versions))
 
 

@@ -40,7 +40,8 @@ def maintain_dismissal_alerts(
     Both streams feed one query, and a pair is found in the batch that brings its later half.
     Every log entry counts, even one that is corrected afterwards.
     """
-    salaries = payments.filter(F.col("payment_type") == SALARY).withColumnRenamed("id", "payment_id")
+    is_salary = F.col("payment_type") == SALARY
+    salaries = payments.filter(is_salary).withColumnRenamed("id", "payment_id")
     dismissals = log.withColumnRenamed("id", "log_id")
     both = union_all([salaries.select(*_SALARY_TYPES), dismissals.select(*_DISMISSAL_TYPES)])
     return maintain(warehouse, "dismissal_alerts", both, _prepare, _merge, interval)

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crewledger.functions.dates import quarter_number, quarter_start
 from crewledger.operators.departments import pay_by_employee
-from crewledger.operators.updates import conform
 from crewledger.schema import MONEY_TOTAL
 from crewledger.sources.draft import Draft
 from crewledger.sources.scratch import materialize
@@ -54,4 +53,4 @@ def _merge(draft: Draft, batch: DataFrame) -> None:
         .groupBy(*_KEY)
         .agg(*(F.sum(name).alias(name) for name in _MEASURES))
     )
-    draft.replace(DEPARTMENT_CASHFLOW, conform(summary, _KEY | _MEASURES))
+    draft.replace(DEPARTMENT_CASHFLOW, summary)

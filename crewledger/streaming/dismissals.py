@@ -7,53 +7,48 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crewledger.sources.draft import Draft
-from crewledger.sources.snapshot import Tables
 from crewledger.sources.warehouse import Warehouse
 from crewledger.staffing.dismissals import entries_of_unknown_people, latest_log_entries
 from crewledger.streaming.runner import maintain
 
-_PROGRESS = "dismissal_stream_progress"
-
 
 def maintain_dismissals(
     log: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Copy each arriving log entry's date onto ``employees``, unless a later entry came first.
 
-    A batch writes only the employees it changes. Entries of unknown people are appended to
-    ``dismissals_of_unknown_people``.
+    The table gains ``dismissal_log_id``, the entry that the date came from, and the count
+    ``dismissal_log_rows``. A batch writes only the employees it touches. Entries of unknown
+    people are appended to ``dismissals_of_unknown_people``.
     """
     return maintain(warehouse, "dismissals", log, _prepare, _merge, interval)
 
 
-def dismissal_status(tables: Tables) -> DataFrame:
+def dismissal_status(employees: DataFrame) -> DataFrame:
     """Everyone's dismissal date, the ``log_id`` it came from and their number of ``log_rows``."""
-    return (
-        tables["employees"]
-        .select(F.col("id").alias("employee_id"), "dismiss_date")
-        .join(tables[_PROGRESS], "employee_id", "left")
-        .fillna(0, ["log_rows"])
+    return employees.select(
+        F.col("id").alias("employee_id"),
+        "dismiss_date",
+        F.col("dismissal_log_id").alias("log_id"),
+        F.zeroifnull("dismissal_log_rows").alias("log_rows"),
     )
 
 
 def _prepare(draft: Draft) -> None:
-    draft.create(_PROGRESS, {"employee_id": "bigint", "log_id": "bigint", "log_rows": "bigint"})
+    draft.add_column("employees", "dismissal_log_id", "bigint")
+    draft.add_column("employees", "dismissal_log_rows", "bigint")
 
 
 def _merge(draft: Draft, batch: DataFrame) -> None:
     employees = draft["employees"]
     draft.append("dismissals_of_unknown_people", entries_of_unknown_people(batch, employees))
 
-    earlier = draft[_PROGRESS].toDF("employee_id", "earlier_id", "earlier_rows")
-    touched = (
-        latest_log_entries(batch)
-        .join(earlier, "employee_id", "left")
-        .join(employees, F.col("employee_id") == F.col("id"))
-    )
-    winning_id = F.greatest("log_id", "earlier_id")
-    log_rows = F.col("log_rows") + F.coalesce("earlier_rows", F.lit(0))
-    progress = touched.withColumns({"log_id": winning_id, "log_rows": log_rows})
-    draft.upsert(_PROGRESS, progress, "employee_id")
-
-    redated = touched.filter(F.col("log_id") == winning_id)
-    draft.upsert("employees", redated.withColumn("dismiss_date", F.col("logged_date")), "id")
+    winning_id = F.greatest("log_id", "dismissal_log_id")
+    date = F.when(F.col("log_id") == winning_id, F.col("logged_date"))
+    touched = employees.join(latest_log_entries(batch), F.col("id") == F.col("employee_id"))
+    values = {
+        "dismiss_date": date.otherwise(F.col("dismiss_date")),
+        "dismissal_log_id": winning_id,
+        "dismissal_log_rows": F.col("log_rows") + F.zeroifnull("dismissal_log_rows"),
+    }
+    draft.upsert("employees", touched.withColumns(values), "id")

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crewledger.history import replay
 from crewledger.operators.joins import lookup
-from crewledger.operators.numbering import last_id, number_rows
+from crewledger.operators.numbering import number_rows
 from crewledger.schema import EMPLOYEE_CHANGES
 from crewledger.sources.draft import Draft
 from crewledger.sources.warehouse import Warehouse
@@ -26,40 +26,36 @@ def maintain_salary_history(
 
     The rules are those of ``history.replay``, applied to the tables as they were when the stream
     first started. Each batch derives the versions of just the employees it touches anew, so a
-    late change corrects them. A version keeps its id for as long as its day has one. Deliveries
-    that no order could make valid are appended to ``faulty_changes``.
+    late change corrects them. A change's version always has the same id. Deliveries that no
+    order could make valid are appended to ``faulty_changes``.
     """
     return maintain(warehouse, "salary_history", changes, _prepare, _merge, interval)
 
 
 def _prepare(draft: Draft) -> None:
-    if "change_id" not in draft["salary_history"].columns:
-        draft.add_column("salary_history", "change_id", "bigint")
+    draft.add_column("salary_history", "change_id", "bigint")
     draft.clone(_STARTING_HISTORY, "salary_history")
     draft.replace(_STARTING_POINTS, replay.starting_points(draft))
 
 
 def _merge(draft: Draft, batch: DataFrame) -> None:
-    screened = replay.screen(batch, draft[_STARTING_POINTS], draft)
-    faulty = screened.filter(F.col("fault").isNotNull())
-    draft.append("faulty_changes", faulty.select(*EMPLOYEE_CHANGES.columns, "fault"))
-
+    # Each delivery reserves the id that its version gets, should it ever make one.
     remembered = draft.get(_CONTENDERS)
-    used_ids = draft[_STARTING_HISTORY].select("id")
-    if remembered is not None:
-        used_ids = used_ids.union(remembered.select("id"))
-    arrived = number_rows(
-        replay.first_of_each_day(replay.contenders(screened)),
-        ["date_from", "employee_id"],
-        "id",
-        last_id(used_ids),
+    last_reserved = None if remembered is None else remembered.agg(F.max("version_id")).first()[0]
+    screened = number_rows(
+        replay.screen(batch, draft[_STARTING_POINTS], draft),
+        ["changed_at", "id"],
+        "version_id",
+        after=draft.last_id(_STARTING_HISTORY) if last_reserved is None else last_reserved,
     )
-    draft.append(_CONTENDERS, arrived)
+    faulty = screened.filter(F.col("fault").isNotNull())
+    draft.append("faulty_changes", faulty.select(*EMPLOYEE_CHANGES.columns, "fault"))
+    draft.append(_CONTENDERS, replay.contenders(screened))
 
-    touched = arrived.select("employee_id").distinct()
-    candidates = arrived
+    relevant = screened.filter(F.col("fault").isNull() & replay.is_tracked())
+    touched = relevant.select("employee_id").distinct()
     if remembered is not None:
-        candidates = arrived.unionByName(lookup(remembered, touched, "employee_id", "left_semi"))
+        relevant = relevant.unionByName(lookup(remembered, touched, "employee_id", "left_semi"))
+    versions = replay.accepted_versions(relevant).withColumnRenamed("version_id", "id")
     stored = lookup(draft[_STARTING_HISTORY], touched, "employee_id", "left_semi")
-    versions = replay.extend_history(stored, replay.accepted_versions(candidates))
-    draft.upsert("salary_history", versions, "employee_id")
+    draft.upsert("salary_history", replay.extend_history(stored, versions), "employee_id")
