@@ -105,7 +105,7 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(
                 f"--{name.replace('_', '-')}",
                 default=argparse.SUPPRESS,
-                help=f"default: {_shown(parameter.default)}",
+                help=f"default: {_shown(parameter.default)}".replace("%", "%%"),
                 **_OPTION_FORMS[types[name]],
             )
 

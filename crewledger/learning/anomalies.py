@@ -1,8 +1,8 @@
 """Scoring each payment by how far it is from what its payee usually gets.
 
-Amounts are compared on a log scale, separately for each kind of payment. A payment is judged by
-the payee's *other* payments, so an outlier cannot vouch for itself. What is usual for the
-position stands in where a payee has few.
+Amounts are compared on a log scale, separately for each kind of payment. What is usual comes
+from quartiles, so outliers neither hide themselves nor each other. A payee's own level and
+spread are blended with those of their position, which dominate while they have few payments.
 """
 
 from __future__ import annotations
@@ -10,29 +10,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger import schema
 from crewledger.operators.joins import lookup
+from crewledger.schema import (
+    ANNUAL_BONUS,
+    BONUS,
+    MERIT_BONUS,
+    MONEY,
+    MONTHLY_BONUS,
+    QUARTERLY_BONUS,
+    SALARY,
+)
 from crewledger.sources.scratch import materialize
 from crewledger.sources.warehouse import Source, open_tables
 
-_BONUS_KINDS = (
-    schema.MONTHLY_BONUS,
-    schema.QUARTERLY_BONUS,
-    schema.ANNUAL_BONUS,
-    schema.MERIT_BONUS,
-)
 _SALARY_KIND, _OTHER_KIND = 0, -1
+_BONUS_KINDS = (MONTHLY_BONUS, QUARTERLY_BONUS, ANNUAL_BONUS, MERIT_BONUS)
 
 # Variances of log amounts: the least assumed, so that an ordinary raise after identical payments
 # is no outlier, and the one assumed where a position offers no evidence.
-_LEAST_VARIANCE = 0.05**2
+_LEAST_VARIANCE = 0.08**2
 _UNKNOWN_VARIANCE = 0.5**2
+
+# With fewer values than this, a single outlier could be the median, or a quartile.
+_ENOUGH_FOR_LEVEL, _ENOUGH_FOR_SPREAD = 3, 5
 # How many payments' worth of weight the position's spread has against the payee's own.
-_SPREAD_PRIOR = 3
+_SPREAD_PRIOR = 5
 
 
 def payment_anomaly_scores(
-    spark: SparkSession, source: Source, *, threshold: float = 6.0
+    spark: SparkSession, source: Source, *, threshold: float = 8.0
 ) -> DataFrame:
     """Score every payment in standard deviations from the amount expected for it.
 
@@ -41,81 +47,80 @@ def payment_anomaly_scores(
     not positive.
     """
     tables = open_tables(spark, source)
-    payments = tables["payroll"].withColumns(
-        {"kind": _kind(), "size": F.log(F.greatest(F.col("amount").cast("double"), F.lit(0.01)))}
-    )
-    profiles = _payee_profiles(payments, tables["employees"])
-
-    # Take the payment itself back out of its payee's count, mean and sum of squares.
-    size, own = F.col("size"), (F.col("amount") > 0).cast("int")
-    others = F.col("count") - own
-    others_mean = F.try_divide(F.col("count") * F.col("mean") - own * size, others)
-    others_squares = F.col("squares") - own * (size - F.col("mean")) * (size - others_mean)
+    payments = tables["payroll"].withColumn("kind", _kind())
+    usual = _usual_payments(payments, tables["employees"])
 
-    weight = F.col("within") / F.col("between")
-    expected = (F.coalesce(others * others_mean, F.lit(0.0)) + weight * F.col("centre")) / (
-        others + weight
-    )
-    spread = (F.greatest(others_squares, F.lit(0.0)) + _SPREAD_PRIOR * F.col("within")) / (
-        F.greatest(others - 1, F.lit(0)) + _SPREAD_PRIOR
-    )
-    variance = F.greatest(spread, F.lit(_LEAST_VARIANCE)) * (1 + 1 / (others + weight))
-    score = F.coalesce(F.round(F.abs(size - expected) / F.sqrt(variance), 2), F.lit(0.0))
+    size = F.log(F.greatest(F.col("amount").cast("double"), F.lit(0.01)))
+    score = F.round(F.abs(size - F.col("expected")) / F.col("deviation"), 2)
     return (
-        lookup(payments, profiles, ["employee_id", "kind"])
+        lookup(payments, usual, ["employee_id", "kind"])
         .select(
             F.col("id").alias("payment_id"),
             "employee_id",
             "payment_type",
             "payment_date",
             "amount",
-            F.exp(expected).try_cast(schema.MONEY).alias("expected_amount"),
-            score.alias("anomaly_score"),
+            "expected_amount",
+            F.zeroifnull(score).alias("anomaly_score"),
         )
         .withColumn("flagged", (F.col("anomaly_score") >= threshold) | (F.col("amount") <= 0))
     )
 
 
 def _kind() -> Column:
-    is_known_bonus = (F.col("payment_type") == schema.BONUS) & F.col("bonus_type_id").isin(
-        *_BONUS_KINDS
-    )
+    payment_type, bonus_type = F.col("payment_type"), F.col("bonus_type_id")
     return (
-        F.when(F.col("payment_type") == schema.SALARY, _SALARY_KIND)
-        .when(is_known_bonus, F.col("bonus_type_id"))
+        F.when(payment_type == SALARY, _SALARY_KIND)
+        .when((payment_type == BONUS) & bonus_type.isin(*_BONUS_KINDS), bonus_type)
         .otherwise(_OTHER_KIND)
     )
 
 
-def _payee_profiles(payments: DataFrame, employees: DataFrame) -> DataFrame:
-    """Per payee and kind, the moments of their positive payments and their position's norms.
-
-    The norms are medians over payees, so neither outliers nor one very busy payee move them:
-    the typical level (``centre``), and the variance ``between`` and ``within`` payees.
-    """
-    learned = F.when(F.col("amount") > 0, F.col("size"))
+def _usual_payments(payments: DataFrame, employees: DataFrame) -> DataFrame:
+    """Per payee and kind, the ``expected`` log amount and the ``deviation`` around it."""
     positions = employees.select(F.col("id").alias("employee_id"), "position_id")
+    size = F.log("amount")
+    level, spread = _level_and_variance(size, accuracy=200)
     payees = materialize(
         payments.groupBy("employee_id", "kind")
-        .agg(
-            F.count(learned).alias("count"),
-            F.avg(learned).alias("mean"),
-            (F.var_pop(learned) * F.count(learned)).alias("squares"),
-        )
+        .agg(F.count(size).alias("count"), level.alias("level"), spread.alias("spread"))
         .join(positions, "employee_id", "left")
     )
 
-    quartiles = F.percentile_approx("mean", [0.25, 0.5, 0.75])
-    # The quartiles of a normal distribution are 1.349 standard deviations apart.
-    between = F.when(F.count("mean") >= 4, ((quartiles[2] - quartiles[0]) / 1.349) ** 2)
-    within = F.percentile_approx(F.try_divide("squares", F.col("count") - 1), 0.5)
-
     def bounded(variance: Column) -> Column:
         return F.greatest(F.coalesce(variance, F.lit(_UNKNOWN_VARIANCE)), F.lit(_LEAST_VARIANCE))
 
+    # Each payee counts once in their position's norms, however many payments they have.
+    centre, between = _level_and_variance(F.col("level"), accuracy=10_000)
     norms = payees.groupBy("position_id", "kind").agg(
-        quartiles[1].alias("centre"),
+        centre.alias("centre"),
         bounded(between).alias("between"),
-        bounded(within).alias("within"),
+        bounded(F.percentile_approx("spread", 0.5)).alias("within"),
+    )
+
+    # The two estimates of the level are weighted by their precision.
+    count = F.col("count")
+    own_weight = F.when(count >= _ENOUGH_FOR_LEVEL, count / F.col("within")).otherwise(0)
+    position_weight = 1 / F.col("between")
+    expected = _blend("level", own_weight, "centre", position_weight)
+    noise = bounded(_blend("spread", count, "within", F.lit(_SPREAD_PRIOR)))
+    return lookup(payees, norms, ["position_id", "kind"], match_nulls=True).select(
+        "employee_id",
+        "kind",
+        expected.alias("expected"),
+        F.exp(expected).try_cast(MONEY).alias("expected_amount"),
+        F.sqrt(noise + 1 / (own_weight + position_weight)).alias("deviation"),
     )
-    return lookup(payees, norms, ["position_id", "kind"], match_nulls=True)
+
+
+def _level_and_variance(value: Column, accuracy: int) -> tuple[Column, Column]:
+    """Aggregates: the median, and the variance that the quartiles imply if there are enough."""
+    quartiles = F.percentile_approx(value, [0.25, 0.5, 0.75], accuracy)
+    # The quartiles of a normal distribution are 1.349 standard deviations apart.
+    variance = ((quartiles[2] - quartiles[0]) / 1.349) ** 2
+    return quartiles[1], F.when(F.count(value) >= _ENOUGH_FOR_SPREAD, variance)
+
+
+def _blend(own: str, own_weight: Column, prior: str, prior_weight: Column) -> Column:
+    mixed = (F.col(own) * own_weight + F.col(prior) * prior_weight) / (own_weight + prior_weight)
+    return F.coalesce(mixed, prior)

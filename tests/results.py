@@ -6,8 +6,9 @@ from collections import Counter
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from crewledger import Warehouse
 from crewledger.schema import ALL_TABLES
 
 
@@ -28,6 +29,12 @@ def by_key(frame: DataFrame, key: str, *columns: str) -> dict:
     return keyed
 
 
+def last_report(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """A report of the last step that ran in a warehouse."""
+    warehouse = Warehouse(spark, target)
+    return warehouse.outcome(warehouse.steps[-1]).reports[name]
+
+
 def run_sql(sql: str, folder: object) -> pa.Table:
     """Run a statement in DuckDB over the tables of a delivery."""
     with duckdb.connect() as connection:
