@@ -62,6 +62,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "payroll_one_off": one_off.post_payment_requests,
     "payroll_ledger_append": ledger.update_ledger,
     "payroll_year_to_date": statements.year_to_date,
+    "prorated_salaries": statements.prorated_salaries,
     "duplicate_payments": audits.duplicate_payments,
     "payments_outside_employment": audits.payments_outside_employment,
     "salary_payment_reconciliation": audits.salary_reconciliation,
@@ -71,6 +72,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "history_apply_changes": upkeep.apply_changes,
     "history_as_of": analysis.terms_as_of,
     "history_compact": analysis.compact,
+    "history_repair": analysis.repair,
     "history_timeline_audit": analysis.timeline_audit,
     "history_drift": analysis.drift,
     "position_moves": analysis.position_moves,
@@ -93,6 +95,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "cost_change_bridge": cost_breakdown.cost_change_bridge,
     "cost_by_historical_department": cost_breakdown.cost_by_historical_department,
     "raise_effect_by_tenure": cost_breakdown.raise_effect_by_tenure,
+    "raise_budget_preview": cost_breakdown.raise_budget_preview,
     "report_accrual_by_employee": employee_pay.accrual_by_employee,
     "salary_segment_migration": employee_pay.salary_segment_migration,
     "window_dense_rank": employee_pay.salary_rank_in_department,

@@ -43,3 +43,14 @@ def every_match(branches: Iterable[tuple[Column, Any]]) -> Column:
 def clamp(value: ColumnOrName, lowest: Any, highest: Any) -> Column:
     """``value`` limited to a range. Null becomes ``lowest``."""
     return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
+def count_up_to(ascending: Column, value: Column) -> Column:
+    """How many elements of a sorted, non-empty array are at most ``value``, by binary search."""
+
+    def narrow(found: Column, bit: Column) -> Column:
+        further = found + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ascending, further - 1) <= value, further).otherwise(found)
+
+    top_bit = F.ceil(F.log2(F.array_size(ascending))).cast("int")
+    return F.aggregate(F.sequence(top_bit, F.lit(0)), F.lit(0), narrow)

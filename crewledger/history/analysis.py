@@ -12,7 +12,8 @@ from crewledger.functions.columns import all_of
 from crewledger.functions.money import total
 from crewledger.history.versions import TERMS, TRACKED
 from crewledger.operators.constraints import findings
-from crewledger.operators.timeline import of_latest_version, versions_on
+from crewledger.operators.numbering import number_rows
+from crewledger.operators.timeline import of_latest_version, stretches_in_force, versions_on
 from crewledger.operators.windows import running_totals, with_neighbours
 from crewledger.schema import SALARY_HISTORY
 from crewledger.sources.draft import Draft
@@ -72,6 +73,22 @@ def merge_equal_versions(history: DataFrame) -> DataFrame:
     )
 
 
+def repair(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Rewrite the history without overlaps or backwards versions, keeping every day's terms.
+
+    Afterwards a plain join on ``date_from`` and ``date_to`` finds at most one version per day.
+    Gaps stay, since nothing says what the terms were. Ids restart; ``version_id`` is the old one.
+    """
+
+    def untangle(draft: Draft) -> None:
+        stretches = stretches_in_force(draft["salary_history"], TERMS)
+        numbered = number_rows(stretches, ["employee_id", "date_from"], "id")
+        draft.replace("salary_history", numbered, report="stretches")
+
+    outcome = open_warehouse(spark, source, target).run("repair history", untangle)
+    return outcome.reports["stretches"].select(*SALARY_HISTORY.columns, "version_id")
+
+
 def timeline_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Find versions that run backwards, leave a gap, overlap, or are wrongly open or closed.
 

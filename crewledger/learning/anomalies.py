@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger.operators.departments import current_positions
 from crewledger.operators.joins import lookup
 from crewledger.schema import (
     ANNUAL_BONUS,
@@ -48,10 +49,10 @@ def payment_anomaly_scores(
     """
     tables = open_tables(spark, source)
     payments = tables["payroll"].withColumn("kind", _kind())
-    usual = _usual_payments(payments, tables["employees"])
+    usual = _usual_payments(payments, current_positions(tables))
 
     size = F.log(F.greatest(F.col("amount").cast("double"), F.lit(0.01)))
-    score = F.round(F.abs(size - F.col("expected")) / F.col("deviation"), 2)
+    score = F.rint(100 * F.abs(size - F.col("expected")) / F.col("deviation")) / 100
     return (
         lookup(payments, usual, ["employee_id", "kind"])
         .select(
@@ -76,9 +77,8 @@ def _kind() -> Column:
     )
 
 
-def _usual_payments(payments: DataFrame, employees: DataFrame) -> DataFrame:
+def _usual_payments(payments: DataFrame, positions: DataFrame) -> DataFrame:
     """Per payee and kind, the ``expected`` log amount and the ``deviation`` around it."""
-    positions = employees.select(F.col("id").alias("employee_id"), "position_id")
     size = F.log("amount")
     level, spread = _level_and_variance(size, accuracy=200)
     payees = materialize(

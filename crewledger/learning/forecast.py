@@ -16,7 +16,7 @@ from crewledger import policy
 from crewledger.functions.columns import clamp
 from crewledger.functions.dates import month_number, month_of, month_start
 from crewledger.functions.money import total, total_or_zero, total_paid
-from crewledger.operators.departments import employee_departments
+from crewledger.operators.departments import with_current_department
 from crewledger.schema import ANNUAL_BONUS, QUARTERLY_BONUS
 from crewledger.sources.warehouse import Source, open_tables
 
@@ -50,7 +50,7 @@ def payroll_cost_forecast(
         .filter(F.col("payment_date") < month_start(F.lit(origin + months)))
         .groupBy("employee_id", offset.alias("offset"))
         .agg(total_paid().alias("paid"), total_paid(is_seasonal).alias("seasonal"))
-        .join(employee_departments(tables), "employee_id")
+        .transform(with_current_department, tables)
         .groupBy("department_name", "offset")
         .agg(total("paid").alias("paid"), total_or_zero("seasonal").alias("seasonal"))
         .groupBy("department_name")

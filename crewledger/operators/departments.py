@@ -23,11 +23,13 @@ def with_department(rows: DataFrame, tables: Tables, how: str = "inner") -> Data
     return rows.join(positions, "position_id", how).join(departments, "department_id", how)
 
 
-def employee_departments(tables: Tables) -> DataFrame:
-    """``employee_id`` and current ``department_name`` of everyone who has a department."""
-    return with_department(tables["employees"], tables).select(
-        F.col("id").alias("employee_id"), "department_name"
-    )
+def current_positions(tables: Tables) -> DataFrame:
+    return tables["employees"].select(F.col("id").alias("employee_id"), "position_id")
+
+
+def with_current_department(totals: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
+    """``with_department`` for rows that are already aggregated by ``employee_id``."""
+    return with_department(totals.join(current_positions(tables), "employee_id", how), tables, how)
 
 
 def pay_by_employee(payments: DataFrame, tables: Tables, period: Column) -> DataFrame:
@@ -36,11 +38,10 @@ def pay_by_employee(payments: DataFrame, tables: Tables, period: Column) -> Data
     Payments are summed before they are joined. That shrinks the largest table on the map side,
     and leaves a payee with millions of payments only one row per period.
     """
-    return (
-        payments.groupBy("employee_id", period.alias("period"))
-        .agg(F.count("*").alias("payments"), total_paid().alias("amount"))
-        .join(employee_departments(tables), "employee_id")
+    totals = payments.groupBy("employee_id", period.alias("period")).agg(
+        F.count("*").alias("payments"), total_paid().alias("amount")
     )
+    return with_current_department(totals, tables).select(*totals.columns, "department_name")
 
 
 def pay_by_department(payments: DataFrame, tables: Tables, period: Column) -> DataFrame:

@@ -15,10 +15,7 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.columns import ColumnOrName, as_column
 from crewledger.functions.dates import each_day
-from crewledger.operators.joins import lookup, union_all
-
-# The order in which the things that happen on one day take effect.
-_BOUNDARY, _RESUMPTION, _EVENT = range(3)
+from crewledger.operators.joins import lookup
 
 
 def covers(day: ColumnOrName) -> Column:
@@ -44,55 +41,63 @@ def versions_on(history: DataFrame, days: Iterable[date], columns: Sequence[str]
 
 
 def with_version_in_force(
-    events: DataFrame, history: DataFrame, columns: Sequence[str]
+    events: DataFrame, day: str, history: DataFrame, columns: Sequence[str]
 ) -> DataFrame:
-    """As-of join: add ``columns`` of the version in force to rows of ``employee_id`` and ``day``.
+    """As-of join: add ``columns`` of the version in force for each row's ``employee_id`` and day.
 
-    ``events`` should be aggregated to one row per employee and day. The history is reduced to
-    the days on which the answer can change, and both are read in one pass in order of time. An
-    employee's share of that pass is bounded by the calendar, not by their number of rows.
+    ``events`` should be aggregated to one row per employee and day. Then neither side has more
+    rows for an employee than there are days, and since stretches are disjoint, no row matches
+    twice.
     """
-    so_far = (
-        Window.partitionBy("employee_id")
-        .orderBy("day", "_kind")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    is_event = F.col("_kind") == _EVENT
-    latest = F.last(F.when(~is_event, F.struct("_version")), ignorenulls=True).over(so_far)
+    stretches = stretches_in_force(history, columns).withColumnRenamed("employee_id", "_owner")
+    matches = (F.col("employee_id") == F.col("_owner")) & covers(day)
+    return events.join(stretches, matches, "left").select(*events.columns, *columns)
+
+
+def stretches_in_force(history: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The history without overlaps: a row for each unbroken stretch in which a version wins.
+
+    Returns ``employee_id``, ``date_from``, ``date_to``, ``version_id`` and ``columns``. A version
+    that another interrupts has several stretches, and one that never wins has none.
+    """
+    in_time = Window.partitionBy("employee_id").orderBy("day")
     return (
-        union_all([events.withColumn("_kind", F.lit(_EVENT)), _turning_points(history, columns)])
-        .withColumn("_latest", latest)
-        .filter(is_event)
-        .select(*events.columns, *(f"_latest._version.terms.{name}" for name in columns))
+        _turning_points(history, columns)
+        .withColumn("earlier_id", F.lag("version.id").over(in_time))
+        .filter(~F.equal_null("earlier_id", "version.id"))
+        .select(
+            "employee_id",
+            F.col("day").alias("date_from"),
+            F.date_sub(F.lead("day").over(in_time), 1).alias("date_to"),
+            F.col("version.id").alias("version_id"),
+            "version.terms.*",
+        )
+        .dropna(subset="version_id")
     )
 
 
 def _turning_points(history: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The days on which a version starts or has just ended, with the ``_version`` from then on."""
-    version = F.struct("date_from", "id", F.struct(*columns).alias("terms"))
-    winner = F.max("_version").alias("_version")
-    spans = (
-        history.filter(covers("date_from"))
-        .groupBy("employee_id", "date_from", "date_to")
-        .agg(F.max(version).alias("_version"))
-    )
-    start = F.struct(F.col("date_from").alias("day"), "_version")
-    end = F.struct(F.date_add("date_to", 1).alias("day"), F.lit(None).alias("_version"))
-    boundaries = (
-        spans.select("employee_id", F.inline(F.array(start, end)))
-        .filter(F.col("day").isNotNull())
-        .groupBy("employee_id", "day")
-        .agg(winner)
+    """Each ``day`` on which a version starts or has just ended, and the winning ``version``."""
+    version = F.struct("date_from", "id", F.struct(*columns).alias("terms")).alias("version")
+    spans = history.filter(covers("date_from")).select(
+        "employee_id", "date_from", "date_to", version
     )
+
+    def winners(candidates: DataFrame, *key: str) -> DataFrame:
+        return candidates.groupBy("employee_id", *key).agg(F.max("version").alias("version"))
+
+    start = F.struct(F.col("date_from").alias("day"), "version")
+    end = F.struct(F.date_add("date_to", 1).alias("day"), F.lit(None).alias("version"))
+    boundaries = spans.select("employee_id", F.inline(F.array(start, end))).dropna(subset="day")
+
     # Where a version ends and none starts, an older one that overlaps it may take over again.
-    # A sound history has no such days, so this range join has little or nothing to do.
-    lapses = boundaries.filter(F.col("_version").isNull()).drop("_version")
-    resumptions = (
-        lookup(spans, lapses, "employee_id", "inner")
-        .filter(covers("day"))
-        .groupBy("employee_id", "day")
-        .agg(winner)
-    )
-    return boundaries.withColumn("_kind", F.lit(_BOUNDARY)).unionByName(
-        resumptions.withColumn("_kind", F.lit(_RESUMPTION))
+    # A sound history has no such days. However unsound it is, both sides of this range join
+    # hold distinct dates only, so the calendar and not the number of rows bounds its work.
+    lapses = (
+        boundaries.groupBy("employee_id", "day")
+        .agg(F.count("version").alias("starts"))
+        .filter(F.col("starts") == 0)
     )
+    resumed = lookup(winners(spans, "date_from", "date_to"), lapses, "employee_id", "inner")
+    candidates = boundaries.union(resumed.filter(covers("day")).select(*boundaries.columns))
+    return winners(candidates, "day")

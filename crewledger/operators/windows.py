@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from crewledger.functions.columns import count_up_to
 from crewledger.operators.joins import lookup
 
 # Session setting: groups with fewer rows than this are never cut.
@@ -110,22 +111,16 @@ def _slice_large_groups(
     group_hash = F.xxhash64(*group)
     key = F.struct(group_hash.alias("_group"), *order)
     cuts = _cut_points(rows.select(key.alias("key")))
-    rows = rows.withColumn(_SLICE, F.lit(0))
     if not cuts:
-        return rows, None
+        return rows.withColumn(_SLICE, F.lit(0)), None
 
     points = F.from_json(
         F.lit(f"[{','.join(point for _, point in cuts)}]"),
         ArrayType(rows.select(key).schema[0].dataType),
     )
-    # A binary search for the number of cut points at or before the row's key. Each step is a
-    # projection of its own, which keeps the search inside generated code.
-    sliced = rows.withColumn("_was_cut", group_hash.isin(sorted({hashed for hashed, _ in cuts})))
-    for bit in reversed(range(len(cuts).bit_length())):
-        further = F.col(_SLICE) + 2**bit
-        reached = F.col("_was_cut") & (key >= F.get(points, further - 1))
-        sliced = sliced.withColumn(_SLICE, F.when(reached, further).otherwise(F.col(_SLICE)))
-    return sliced.drop("_was_cut"), sliced.filter("_was_cut")
+    was_cut = group_hash.isin(sorted({hashed for hashed, _ in cuts}))
+    sliced = rows.withColumn(_SLICE, F.when(was_cut, count_up_to(points, key)).otherwise(0))
+    return sliced, sliced.filter(was_cut)
 
 
 def _cut_points(keys: DataFrame) -> list[tuple[int, str]]:

@@ -20,8 +20,11 @@ from crewledger.functions.people import employed_on
 from crewledger.operators.joins import union_all
 from crewledger.schema import BONUS, MONTHLY_BONUS, PAYROLL, SALARY
 from crewledger.sources.draft import Draft
+from crewledger.sources.literals import inline_rows
 from crewledger.sources.warehouse import Source, open_warehouse, step_name
 
+_PAID = "posted_pay_dates"
+
 
 @dataclass(frozen=True)
 class PayRun:
@@ -62,20 +65,32 @@ class PayRun:
         )
 
     def post(self, draft: Draft) -> None:
-        """Append the run to ``payroll``, or refuse it if any amount is null or not positive.
+        """Append the run to ``payroll``, and note its pay dates in ``posted_pay_dates``.
 
-        The ``payments`` report gives each row a status: ``posted``, ``invalid`` or ``blocked``.
+        It is refused if any amount is null or not positive, or if another run has already paid
+        one of its dates. The ``payments`` report gives each row a status: ``posted``,
+        ``invalid`` or ``blocked``.
         """
         payments = self.payments(draft["employees"])
         payable = F.coalesce(F.col("amount") > 0, F.lit(False))
-        if payments.filter(~payable).isEmpty():
-            posted = draft.with_new_ids("payroll", payments, ["payment_date", "employee_id"])
-            draft.append("payroll", posted.withColumn("status", F.lit("posted")), report="payments")
-        else:
+        dates = inline_rows(
+            draft.spark,
+            [(self.payment_type, day) for day in set(self.pay_dates)],
+            {"payment_type": "string", "pay_date": "date"},
+        )
+        if not payments.filter(~payable).isEmpty():
+            draft.refuse("some amounts are null or not positive")
+        elif _PAID in draft and not draft[_PAID].join(dates, dates.columns).isEmpty():
+            draft.refuse("an earlier run has paid some of these dates")
+
+        if draft.refusal:
             status = F.when(payable, "blocked").otherwise("invalid")
             unposted = payments.withColumns({"id": F.lit(None).cast("bigint"), "status": status})
             draft.add_report("payments", unposted)
-            draft.refuse("some amounts are null or not positive")
+            return
+        draft.append(_PAID, dates)
+        posted = draft.with_new_ids("payroll", payments, ["payment_date", "employee_id"])
+        draft.append("payroll", posted.withColumn("status", F.lit("posted")), report="payments")
 
 
 def salary_run(

@@ -1,11 +1,16 @@
-"""Pay statements."""
+"""Statements of what each person was paid and has earned."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger import policy
+from crewledger.functions.dates import calendar_period, month_number, month_start
+from crewledger.functions.money import ratio
+from crewledger.operators.timeline import stretches_in_force
 from crewledger.operators.windows import running_totals
+from crewledger.policy import Period
 from crewledger.sources.warehouse import Source, open_tables
 
 
@@ -27,3 +32,50 @@ def year_to_date(spark: SparkSession, source: Source) -> DataFrame:
         order=["payment_date", "payment_id"],
         amounts={"payment_no": F.lit(1), "year_to_date": F.col("amount")},
     ).drop("year")
+
+
+def prorated_salaries(
+    spark: SparkSession,
+    source: Source,
+    *,
+    period: Period = calendar_period(policy.CASH_QUARTER, months=3),
+) -> DataFrame:
+    """Work out each person's salary per month by the day, from employment dates and history.
+
+    The pay runs give a whole month or nothing. This is what was earned instead: each day of
+    employment is worth the salary then in force over the days of its month.
+    """
+    tables = open_tables(spark, source)
+    # greatest and least skip nulls, so an open end falls back on the other bound.
+    start = F.greatest("hire_date", F.lit(period.first))
+    end = F.least("dismiss_date", F.lit(period.last))
+    employed = (
+        tables["employees"]
+        .filter(start <= end)
+        .withColumn("month", F.explode(F.sequence(month_number(start), month_number(end))))
+        .select(
+            F.col("id").alias("employee_id"),
+            F.greatest(start, month_start("month")).alias("first_day"),
+            F.least(end, F.last_day(month_start("month"))).alias("last_day"),
+        )
+    )
+    in_period = (F.col("date_from") <= period.last) & (
+        F.col("date_to").isNull() | (F.col("date_to") >= period.first)
+    )
+    stretches = stretches_in_force(tables["salary_history"].filter(in_period), ["salary_amount"])
+
+    shared = F.datediff(F.least("last_day", "date_to"), F.greatest("first_day", "date_from")) + 1
+    days = F.when(F.col("version_id").isNotNull() & (shared > 0), shared).otherwise(0)
+    days_employed = F.datediff("last_day", "first_day") + 1
+    return (
+        employed.join(stretches, "employee_id", "left")
+        .groupBy(*employed.columns)
+        .agg(F.sum(days).alias("covered"), F.sum(days * F.col("salary_amount")).alias("weighted"))
+        .select(
+            "employee_id",
+            F.trunc("first_day", "month").alias("month_start"),
+            days_employed.alias("days_employed"),
+            (days_employed - F.col("covered")).cast("int").alias("days_without_terms"),
+            ratio(F.zeroifnull("weighted"), F.day(F.last_day("first_day")), 2, 18).alias("earned"),
+        )
+    )

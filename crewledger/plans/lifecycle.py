@@ -11,7 +11,7 @@ from crewledger.plans.pay_cycle import PayCycle, run_cycle
 from crewledger.plans.provision import load_tables
 from crewledger.schema import BONUS_TYPES, DEPARTMENTS, DISMISSAL_REASONS, EMPLOYEES, POSITIONS
 from crewledger.sources.snapshot import Tables
-from crewledger.sources.warehouse import Source, open_tables, open_warehouse
+from crewledger.sources.warehouse import Source, Warehouse, open_tables
 
 _STARTING_TABLES = (DEPARTMENTS, POSITIONS, BONUS_TYPES, DISMISSAL_REASONS, EMPLOYEES)
 
@@ -30,7 +30,7 @@ def staff_lifecycle(
     of any report. Returns each employee's record with their totals in the other tables.
     """
     delivery = open_tables(spark, source)
-    warehouse = open_warehouse(spark, {}, target)
+    warehouse = Warehouse(spark, target)
     warehouse.run_once(
         "provision starting tables", lambda draft: load_tables(draft, delivery, _STARTING_TABLES)
     ).require_applied()

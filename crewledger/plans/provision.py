@@ -14,7 +14,7 @@ from crewledger.quality.checks import offending_ids
 from crewledger.schema import STORED_TABLES, Table
 from crewledger.sources.draft import Draft
 from crewledger.sources.snapshot import Tables
-from crewledger.sources.warehouse import Source, open_tables, open_warehouse
+from crewledger.sources.warehouse import Source, Warehouse, open_tables
 
 
 def provision(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -25,7 +25,7 @@ def provision(spark: SparkSession, source: Source, target: str | None = None) ->
     stays as it was.
     """
     tables = open_tables(spark, source)
-    warehouse = open_warehouse(spark, {}, target)
+    warehouse = Warehouse(spark, target)
     warehouse.run("provision", lambda draft: load_tables(draft, tables)).require_applied()
     return union_all(_profile(table, warehouse.tables[table.name]) for table in STORED_TABLES)
 

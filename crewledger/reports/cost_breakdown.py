@@ -12,10 +12,11 @@ from crewledger.functions.columns import clamp, first_match
 from crewledger.functions.dates import calendar_years, quarter_number, quarter_start, within
 from crewledger.functions.money import growth, total, total_or_zero, total_paid
 from crewledger.functions.people import is_active
-from crewledger.operators.departments import employee_departments, with_department
+from crewledger.operators.departments import with_current_department, with_department
 from crewledger.operators.timeline import covers, of_latest_version, with_version_in_force
-from crewledger.policy import Period
+from crewledger.policy import Indexation, Period
 from crewledger.sources.warehouse import Source, open_tables
+from crewledger.staffing.raises import indexation_update
 
 UNASSIGNED = "(unassigned)"
 
@@ -43,7 +44,7 @@ def bonus_mix_by_department(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("part", part)
         .groupBy("employee_id", F.year("payment_date").alias("pay_year"))
         .agg(*(total_paid(F.col("part") == at).alias(name) for at, name in enumerate(parts)))
-        .join(employee_departments(tables), "employee_id")
+        .transform(with_current_department, tables)
         .groupBy("department_name", "pay_year")
         .agg(
             *(total_or_zero(name).alias(name) for name in parts),
@@ -84,7 +85,7 @@ def cost_change_bridge(
     q1, q2, salary_change = F.col("q1"), F.col("q2"), F.col("salary_change")
     stayed = q1.isNotNull() & q2.isNotNull()
     return (
-        people.join(employee_departments(tables), "employee_id")
+        with_current_department(people, tables)
         .groupBy("department_name")
         .agg(
             total_or_zero(q1).alias("q1_total"),
@@ -106,21 +107,25 @@ def cost_by_historical_department(spark: SparkSession, source: Source) -> DataFr
     tables = open_tables(spark, source)
     paydays = (
         tables["payroll"]
-        .groupBy("employee_id", F.col("payment_date").alias("day"))
+        .groupBy("employee_id", "payment_date")
         .agg(F.count("*").alias("payments"), total_paid().alias("amount"))
     )
-    today = employee_departments(tables).withColumnRenamed("department_name", "current_name")
-    placed = with_version_in_force(paydays, tables["salary_history"], ["position_id"])
-    moved = F.col("department_name") != F.col("current_name")
+    history = tables["salary_history"]
+    placed = with_version_in_force(paydays, "payment_date", history, ["position_id"])
+    then = with_department(placed, tables, "left").select(
+        *paydays.columns, F.col("department_name").alias("then")
+    )
+    moved = F.col("then") != F.col("department_name")
     return (
-        with_department(placed.join(today, "employee_id", "left"), tables, "left")
-        .fillna(UNASSIGNED, ["department_name", "current_name"])
-        .groupBy("department_name", quarter_number("day").alias("quarter_start"))
+        with_current_department(then, tables, "left")
+        .fillna(UNASSIGNED, ["then", "department_name"])
+        .groupBy("then", quarter_number("payment_date").alias("quarter_start"))
         .agg(
             F.sum("payments").alias("payments"),
             total("amount").alias("total_amount"),
             total_or_zero("amount", moved).alias("moved_amount"),
         )
+        .withColumnRenamed("then", "department_name")
         .withColumn("quarter_start", quarter_start("quarter_start"))
     )
 
@@ -162,3 +167,34 @@ def raise_effect_by_tenure(
         )
         .withColumn("growth_rate", growth("salary_after", "salary_before", places=4, digits=28))
     )
+
+
+def raise_budget_preview(
+    spark: SparkSession,
+    source: Source,
+    *,
+    indexation: Indexation = policy.INDEXATION,
+    today: date = policy.TODAY,
+) -> DataFrame:
+    """Price a salary indexation per department before it is applied, changing nothing.
+
+    ``lowered`` counts people whose personal override is below their salary. Anyone counted in
+    ``without_salary`` would make the real run refuse.
+    """
+    tables = open_tables(spark, source)
+    update = indexation_update(indexation, today)
+    offers = tables["employees"].filter(update.condition).withColumn("new", update.values["salary"])
+    old, new = F.col("salary"), F.col("new")
+    return (
+        with_department(offers, tables)
+        .groupBy("department_name")
+        .agg(
+            F.count("*").alias("people"),
+            F.count_if(new > old).alias("raised"),
+            F.count_if(new < old).alias("lowered"),
+            F.count_if(new.isNull()).alias("without_salary"),
+            total_or_zero(old).alias("salary_before"),
+            total_or_zero(new).alias("salary_after"),
+        )
+        .withColumn("growth_rate", growth("salary_after", "salary_before", places=4, digits=28))
+    )

@@ -7,7 +7,7 @@ Every payment is charged to its employee's current department and drops out with
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,10 +25,10 @@ from crewledger.functions.money import growth, ratio, total_or_zero, whole_quoti
 from crewledger.operators.departments import pay_by_department
 from crewledger.policy import Period
 from crewledger.schema import MONEY_TOTAL
+from crewledger.sources.scratch import materialize_measured
+from crewledger.sources.snapshot import Tables
 from crewledger.sources.warehouse import Source, open_tables
 
-_OTHER, _PREVIOUS, _CURRENT = range(3)
-
 
 def cashflow_by_department(
     spark: SparkSession,
@@ -40,15 +40,16 @@ def cashflow_by_department(
     """Report cash paid per department in the calendar quarter that holds the day ``quarter``.
 
     Growth is against the department's latest earlier quarter with payments. With
-    ``adjacent_only`` it is against the quarter just before, and older payments are not read.
+    ``adjacent_only`` it is null unless that is the quarter just before.
     """
-    tables = open_tables(spark, source)
     days = calendar_period(quarter, months=3)
-    payments = tables["payroll"].filter(F.col("payment_date") <= days.last)
-    if adjacent_only:
-        payments = payments.filter(F.col("payment_date") >= F.add_months(F.lit(days.first), -3))
-    costs = pay_by_department(payments, tables, quarter_number("payment_date"))
-    return _quarter_report(costs, quarter_number(F.lit(quarter)))
+    since = calendar_period(days.first - timedelta(days=1), months=3).first
+    return _quarter_report(
+        open_tables(spark, source),
+        period=quarter_number("payment_date") - quarter_number(F.lit(quarter)),
+        recent=within("payment_date", Period(since, days.last)),
+        fallback=None if adjacent_only else F.col("payment_date") < since,
+    )
 
 
 def accrual_by_department(
@@ -62,24 +63,43 @@ def accrual_by_department(
     """Report pay earned per department in a quarter, given as the period in which it was paid.
 
     Growth is against the ``previous`` period or, for a department that was not paid in it,
-    against all its other payments. With ``adjacent_only`` those are neither used nor read.
+    against all its other payments. With ``adjacent_only`` it is null in that case.
     """
-    tables = open_tables(spark, source)
     in_current, in_previous = within("payment_date", current), within("payment_date", previous)
-    payments = tables["payroll"]
-    if adjacent_only:
-        payments = payments.filter(in_current | in_previous)
-    period = F.when(in_current, _CURRENT).when(in_previous, _PREVIOUS).otherwise(_OTHER)
-    return _quarter_report(pay_by_department(payments, tables, period), F.lit(_CURRENT))
+    recent = in_current | in_previous
+    return _quarter_report(
+        open_tables(spark, source),
+        period=F.when(in_current, 0).when(in_previous, -1).otherwise(-2),
+        recent=recent,
+        fallback=None if adjacent_only else ~recent,
+    )
+
 
+def _quarter_report(
+    tables: Tables, period: Column, recent: Column, fallback: Column | None
+) -> DataFrame:
+    """Report on the payments of ``period`` 0, against the nearest period below that has any.
+
+    That is nearly always period -1, so at first only those two, the ``recent`` payments, are
+    read. The years of ``fallback`` payments are scanned only if some department needs them.
+    """
+    payroll, is_current = tables["payroll"], F.col("period") == 0
+    paid_now, paid_before = (
+        F.collect_set(F.when(side, F.col("department_name"))) for side in (is_current, ~is_current)
+    )
+    costs, measured = materialize_measured(
+        pay_by_department(payroll.filter(recent), tables, period),
+        without_comparison=F.size(F.array_except(paid_now, paid_before)),
+    )
+    if fallback is not None and measured["without_comparison"]:
+        costs = costs.union(pay_by_department(payroll.filter(fallback), tables, period))
 
-def _quarter_report(costs: DataFrame, current: Column) -> DataFrame:
     # Growth needs the other periods and so precedes the filter; shares must follow it.
     before = F.lag("total_amount").over(Window.partitionBy("department_name").orderBy("period"))
     budget = F.sum("quarter_total").over(Window.partitionBy("period"))
     return (
         costs.withColumns({"before": before, "quarter_total": whole_units("total_amount")})
-        .filter(F.col("period") == current)
+        .filter(is_current)
         .withColumn("budget", budget)
         .select(
             "department_name",

@@ -34,6 +34,14 @@ def employee_core(
     return view
 
 
+def create_views(spark: SparkSession, source: Source, *, today: date = policy.TODAY) -> None:
+    """Register every table of a source, and ``employee_core``, as temporary views for SQL."""
+    tables = open_tables(spark, source)
+    for name, table in tables.items():
+        table.createOrReplaceTempView(name)
+    employee_core(spark, tables, today=today)
+
+
 def employee_preview(
     spark: SparkSession, source: Source, *, today: date = policy.TODAY, count: int = 5
 ) -> DataFrame:

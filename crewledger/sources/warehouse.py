@@ -59,11 +59,14 @@ class Outcome:
 
 
 class Warehouse:
-    """The tables under ``root`` at the latest version, or at an earlier one for reading."""
+    """The tables under ``root`` at the latest version, or at an earlier one for reading.
 
-    def __init__(self, spark: SparkSession, root: str, version: int | None = None) -> None:
+    Without a ``root`` it is a new warehouse in scratch space, which suits a trial run.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None, version: int | None = None) -> None:
         self.spark = spark
-        self.root = str(SharedPath(spark, root))
+        self.root = str(SharedPath(spark, root or scratch_path(spark, "warehouse")))
         self.version = self._latest_version() if version is None else version
         self._manifest = {"tables": {}, "steps": {}, "batches": {}}
         if self.version:
@@ -163,13 +166,13 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
 def open_warehouse(
     spark: SparkSession, source: Source, target: str | None, empty: Sequence[Table] = ()
 ) -> Warehouse:
-    """The warehouse at ``target`` that a job is to change, by default a new one in scratch space.
+    """The warehouse at ``target`` that a job is to change.
 
     A new warehouse starts from the stored tables of ``source``, except that those in ``empty``
     start without rows. Tables that are already in files are referred to and not copied, so
     appending a few payments does not rewrite the payroll. The source is never written to.
     """
-    warehouse = Warehouse(spark, target or scratch_path(spark, "warehouse"))
+    warehouse = Warehouse(spark, target)
     if warehouse.version:
         return warehouse
 

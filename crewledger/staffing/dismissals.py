@@ -63,11 +63,13 @@ def dismiss(draft: Draft, cohorts: Sequence[Cohort], dismiss_date: date, now: da
     entries = draft.with_new_ids("dismissed_employees", members, ["cohort", "employee_id"]).select(
         *DISMISSED_EMPLOYEES.columns, "previous_dismiss_date"
     )
+    refuse_violations(draft, entries, DISMISSED_EMPLOYEES, ["dismissal_reason_id"])
+    if draft.refusal:
+        return
     draft.append("dismissed_employees", entries, report="dismissals")
     dismissed = any_of(is_member for is_member, _ in memberships)
     dated = update_where(employees, dismissed, {"dismiss_date": F.lit(dismiss_date)})
     draft.replace("employees", dated)
-    refuse_violations(draft, entries, DISMISSED_EMPLOYEES, ["dismissal_reason_id"])
 
 
 def apply_dismissals(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

@@ -43,7 +43,7 @@ def _merge(draft: Draft, batch: DataFrame) -> None:
         pay_by_employee(batch, draft, quarter_number("payment_date"))
         .withColumn("quarter_start", quarter_start("period"))
         .withColumnRenamed("amount", "total_amount")
-        .join(counted, [*_KEY, "employee_id"], "left")
+        .join(counted, ["employee_id", *_KEY], "left")
         .fillna(1, ["staff_count"])
     )
     draft.append(_PAYEES, paid.filter(F.col("staff_count") == 1))

@@ -11,6 +11,7 @@ from crewledger.operators.joins import lookup
 from crewledger.operators.numbering import number_rows
 from crewledger.schema import EMPLOYEE_CHANGES
 from crewledger.sources.draft import Draft
+from crewledger.sources.scratch import materialize
 from crewledger.sources.warehouse import Warehouse
 from crewledger.streaming.runner import maintain
 
@@ -56,6 +57,6 @@ def _merge(draft: Draft, batch: DataFrame) -> None:
     touched = relevant.select("employee_id").distinct()
     if remembered is not None:
         relevant = relevant.unionByName(lookup(remembered, touched, "employee_id", "left_semi"))
-    versions = replay.accepted_versions(relevant).withColumnRenamed("version_id", "id")
+    versions = materialize(replay.accepted_versions(relevant).withColumnRenamed("version_id", "id"))
     stored = lookup(draft[_STARTING_HISTORY], touched, "employee_id", "left_semi")
     draft.upsert("salary_history", replay.extend_history(stored, versions), "employee_id")

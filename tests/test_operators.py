@@ -116,7 +116,7 @@ def test_the_version_in_force_among_gaps_and_nested_overlaps(spark):
         ]
         return max(covering)[1] if covering else None
 
-    matched = with_version_in_force(events, inline_rows(spark, versions, types), ["id"])
+    matched = with_version_in_force(events, "day", inline_rows(spark, versions, types), ["id"])
     assert rows(matched) == [(owner, day, in_force(owner, day)) for owner, day in probes]
 
 

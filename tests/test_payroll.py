@@ -42,6 +42,13 @@ def test_a_rerun_posts_only_the_run_that_was_refused(spark, company, target):
     assert by_key(open_tables(spark, target)["payroll"], "id", "amount") == {1: 100, 2: 200, 3: 200}
 
 
+def test_overlapping_calendars_do_not_pay_a_date_twice(spark, company):
+    result = salary_run(
+        spark, company(employees=[employee(1)]), calendars=[[JANUARY], [JANUARY, FEBRUARY]]
+    )
+    assert rows(result, "run_no", "status") == [(1, "posted"), (2, "blocked"), (2, "blocked")]
+
+
 def test_batches_are_posted_whole_and_once(spark, company, target):
     first = [
         payment_request(1, batch=1, amount="310.005", payment_date="20260925"),

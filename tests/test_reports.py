@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from crewledger import policy
+from crewledger import create_views, policy
 from crewledger.policy import Period
 from crewledger.reports.department_cost import accrual_by_department, cashflow_by_department
 from crewledger.reports.employee_pay import accrual_by_employee
@@ -39,6 +39,12 @@ def test_the_view_keeps_people_with_nothing_to_join_to_and_is_open_to_sql(spark,
     ]
 
 
+def test_sql_can_join_the_tables_to_the_view(spark, company):
+    create_views(spark, company(employees=[employee(1)], payroll=payments((1, 5, "2026-01-05"))))
+    joined = spark.sql("FROM payroll JOIN employee_core USING (employee_id) SELECT status, amount")
+    assert rows(joined) == [(policy.EMPLOYED, 5)]
+
+
 def test_personal_growth_falls_back_on_other_payments(spark, company):
     source = company(
         employees=map(employee, range(1, 6)),
