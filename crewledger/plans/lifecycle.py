@@ -10,6 +10,7 @@ from crewledger.plans.expansion import Expansion, expand
 from crewledger.plans.pay_cycle import PayCycle, run_cycle
 from crewledger.plans.provision import load_tables
 from crewledger.schema import BONUS_TYPES, DEPARTMENTS, DISMISSAL_REASONS, EMPLOYEES, POSITIONS
+from crewledger.sources.draft import Draft
 from crewledger.sources.snapshot import Tables
 from crewledger.sources.warehouse import Source, Warehouse, open_tables
 
@@ -27,14 +28,22 @@ def staff_lifecycle(
     """Provision a warehouse, expand the company and run a pay cycle, resuming after a stop.
 
     Each stage is checked and published on its own, and the finished warehouse can be the source
-    of any report. Returns each employee's record with their totals in the other tables.
+    of any report. Plan rows without a positive salary would get every later pay run refused, so
+    they are held back in ``unfunded_plan_rows``. Returns each employee's record with their
+    totals in the other tables.
     """
     delivery = open_tables(spark, source)
+    plan = delivery["hiring_plan"]
+    funded = F.zeroifnull("salary") > 0
+
+    def set_up(draft: Draft) -> None:
+        load_tables(draft, delivery, _STARTING_TABLES)
+        if not draft.refusal:
+            draft.append("unfunded_plan_rows", plan.filter(~funded))
+
     warehouse = Warehouse(spark, target)
-    warehouse.run_once(
-        "provision starting tables", lambda draft: load_tables(draft, delivery, _STARTING_TABLES)
-    ).require_applied()
-    expand(warehouse, delivery["hiring_plan"], expansion)
+    warehouse.run_once("provision starting tables", set_up).require_applied()
+    expand(warehouse, plan.filter(funded), expansion)
     run_cycle(warehouse, cycle)
     return _careers(warehouse.tables)
 

@@ -150,15 +150,13 @@ def cashflow_quarterly_trend(spark: SparkSession, source: Source) -> DataFrame:
 def cash_versus_accrual(spark: SparkSession, source: Source) -> DataFrame:
     """Set cash-basis and accrual-basis payroll side by side, per department and quarter."""
     tables = open_tables(spark, source)
-    month = month_number("payment_date")
-    # The sum of the two quarter numbers determines both, since they differ by at most one.
-    both = quarter_of_month(month) + quarter_of_month(month - policy.ACCRUAL_LAG_MONTHS)
-    cash, accrual = F.ceil(F.col("period") / 2), F.floor(F.col("period") / 2)
+    cash = quarter_of_month("period")
+    accrual = quarter_of_month(F.col("period") - policy.ACCRUAL_LAG_MONTHS)
     quarter = F.col("quarter")
     return (
-        pay_by_department(tables["payroll"], tables, both)
+        pay_by_department(tables["payroll"], tables, month_number("payment_date"))
         .withColumn("quarter", F.explode(F.sequence(accrual, cash)))
-        .groupBy("department_name", quarter_start(quarter.cast("int")).alias("quarter_start"))
+        .groupBy("department_name", quarter_start(quarter).alias("quarter_start"))
         .agg(
             total_or_zero("total_amount", quarter == cash).alias("cash_total"),
             total_or_zero("total_amount", quarter == accrual).alias("accrual_total"),

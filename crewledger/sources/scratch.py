@@ -10,18 +10,18 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path nobody has used, which every executor can reach and which outlives any of them."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(_shared_folder(spark))
-    return f"{context.getCheckpointDir()}/{purpose}-{uuid4().hex}"
+    application = spark.sparkContext.applicationId
+    return f"{_shared_folder(spark).rstrip('/')}/{application}/{purpose}-{uuid4().hex}"
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    if folder := spark.conf.get("spark.checkpoint.dir", None):
+    context = spark.sparkContext
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return tempfile.mkdtemp(prefix="crewledger-")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="crewledger-"))
+    return context.getCheckpointDir()
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -64,16 +64,17 @@ def planned_hires(plan: DataFrame, placeholder: PlaceholderHire, after_id: int)
     ``seq`` numbers a position's hires by ascending salary. Hire dates are spread by a hash of
     position and ``seq``, so that a rerun or a retried task draws the same ones.
     """
-    quantity, start = F.col("quantity").cast("bigint"), F.col("start")
+    quantity, start = F.col("quantity"), F.col("start")
     seats = (
         plan.filter(quantity > 0)
+        .groupBy("position_id", "salary")
+        .agg(F.sum(quantity).alias("quantity"))
         .withColumn("start", F.explode(F.sequence(F.lit(1), quantity, F.lit(_CHUNK))))
         .repartition(int(plan.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         .withColumn("seat", F.explode(F.sequence(start, F.least(start + _CHUNK - 1, quantity))))
-        .select("position_id", "salary")
+        .select("position_id", "salary", "seat")
     )
-    # Seats that tie in this order are identical, so it does not matter which gets which id.
-    people = number_rows(seats, ["position_id", "salary"], "id", after_id)
+    people = number_rows(seats, seats.columns, "id", after_id).drop("seat")
     first_ids = people.groupBy("position_id").agg(F.min("id").alias("first_id"))
 
     draw = F.xxhash64(F.lit(placeholder.seed), "position_id", "seq")

@@ -26,9 +26,10 @@ def maintain_salary_history(
     """Keep ``salary_history`` what it would be if all changes so far had come in order.
 
     The rules are those of ``history.replay``, applied to the tables as they were when the stream
-    first started. Each batch derives the versions of just the employees it touches anew, so a
-    late change corrects them. A change's version always has the same id. Deliveries that no
-    order could make valid are appended to ``faulty_changes``.
+    first started, so from then on nothing else may change the history. Each batch derives the
+    versions of just the employees it touches anew, which lets a late change correct them. A
+    change's version always has the same id. Changes that no order could make valid are appended
+    to ``faulty_changes``.
     """
     return maintain(warehouse, "salary_history", changes, _prepare, _merge, interval)
 
@@ -44,7 +45,7 @@ def _merge(draft: Draft, batch: DataFrame) -> None:
     remembered = draft.get(_CONTENDERS)
     last_reserved = None if remembered is None else remembered.agg(F.max("version_id")).first()[0]
     screened = number_rows(
-        replay.screen(batch, draft[_STARTING_POINTS], draft),
+        replay.screen(batch.dropDuplicates(["id"]), draft[_STARTING_POINTS], draft),
         ["changed_at", "id"],
         "version_id",
         after=draft.last_id(_STARTING_HISTORY) if last_reserved is None else last_reserved,

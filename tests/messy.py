@@ -19,7 +19,7 @@ _AMOUNTS = (100, 100, 1000, "0.99", "0.01", 0, -100, "98765432109876.54")
 _PAYMENT_TYPES = ("Salary",) * 5 + ("Bonus",) * 4 + ("salary", "Bonus ", "t" * 20, "t" * 21)
 _TYPED_AMOUNTS = ("400", "548.5", "0.005", "0.004", "007.10", LARGEST, LARGEST + "5", "1.", ".5")
 _BAD_AMOUNTS = ("-1", "+1", "1e3", " 5", "5\n", "٣", "", "9" * 60, None)
-_TYPED_DATES = ("2026-09-25", "20260925", "2024-02-29")
+_TYPED_DATES = ("2026-09-25", "20260925", "2024-02-29", "00010101", "1582-10-10", "9999-12-31")
 _BAD_DATES = ("2026-02-29", "2026-0925", "2026-9-5", "20261301", "2026-09-25\n", "0000-01-01", None)
 _BOUNDARY_DAYS = (
     "2023-03-01 2023-12-31 2024-01-01 2024-02-29 2024-03-01 2024-06-01 2025-01-01 2025-12-31 "
@@ -139,7 +139,7 @@ def messy_tables(seed: int, payable: bool) -> dict[str, list[dict]]:
             employee_id=pick((someone(),) * 15 + (None,)),
             payment_type=pick((*_PAYMENT_TYPES, None)),
             amount=pick(_TYPED_AMOUNTS * 3 + _BAD_AMOUNTS),
-            payment_date=pick(_TYPED_DATES * 6 + _BAD_DATES),
+            payment_date=pick(_TYPED_DATES * 3 + _BAD_DATES),
             bonus_type_id=pick((None,) * 8 + (4, 9)),
         )
         for number in ids(300)

@@ -92,7 +92,7 @@ def test_founders_personal_report(spark, founded):
 
 def test_the_lifecycle_resumes_after_stops_without_repeating_anything(spark, company, target):
     leaver = employee(7, position_id=203, hire_date="2023-06-01")
-    plan = [{"position_id": 501, "quantity": 1, "salary": 2000}]
+    plan = [{"position_id": 501, "quantity": 1, "salary": salary} for salary in (2000, None)]
     source = company(employees=[*FOUNDERS, leaver], hiring_plan=plan)
     # Stop just after the hire, the first salaries and the raise, with the next stage written.
     for version in (3, 9, 12):
@@ -105,7 +105,9 @@ def test_the_lifecycle_resumes_after_stops_without_repeating_anything(spark, com
     assert found[3] == (201, None, date(2022, 3, 16), None, 7000, 0, 2, 15, 20000 + 3000 + 26250)
     assert found[7] == (202, 3, date(2023, 6, 1), policy.DISMISSAL_DATE, 4000, 1, 2, 6, 3 * 4400)
     assert found[8] == (501, 1, date(2023, 2, 14), None, 2600, 0, 2, 14, 4 * 2400 + 3 * 3120)
-    assert rows(open_tables(spark, target)["payroll"], "id") == list(range(1, 106))
+    tables = open_tables(spark, target)
+    assert rows(tables["payroll"], "id") == list(range(1, 106))
+    assert rows(tables["unfunded_plan_rows"]) == [(501, 1, None)]
 
 
 def test_a_cycle_goes_on_after_refusals_and_does_not_retry_them(spark, company, target):

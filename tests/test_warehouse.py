@@ -138,11 +138,23 @@ def test_a_folder_without_tables_is_an_error(spark, tmp_path):
         open_tables(spark, str(tmp_path))
 
 
-def test_scratch_space_is_in_the_checkpoint_folder(spark):
-    assert scratch_path(spark, "x").startswith(spark.sparkContext.getCheckpointDir())
+def stub_session(master, **settings):
+    folders = [None]
+    context = SimpleNamespace(
+        master=master,
+        applicationId="app",
+        getCheckpointDir=lambda: folders[-1],
+        setCheckpointDir=folders.append,
+    )
+    return SimpleNamespace(sparkContext=context, conf=settings)
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=None)
+def test_scratch_space_is_in_the_folder_that_the_cluster_names():
+    session = stub_session("yarn", **{"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert scratch_path(session, "x").startswith("hdfs:///shared/app/x-")
+
+
+def test_only_a_local_session_falls_back_to_a_local_folder():
+    assert Path(scratch_path(stub_session("local[2]"), "x")).parents[1].is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_path(SimpleNamespace(sparkContext=context, conf={}), "x")
+        scratch_path(stub_session("yarn"), "x")
