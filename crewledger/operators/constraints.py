@@ -88,7 +88,7 @@ def violations(
         return found.select("row_id", F.concat(F.lit(f"{kind}: "), subject).alias("constraint"))
 
     column_name = F.col("column_name")
-    required = [name for name in table.required if name in columns]
+    required = [name for name in ("id", *table.required) if name in columns]
     found = [labelled(null_values(changed, required), "not null", column_name)]
     if lengths := {name: size for name, size in table.max_lengths.items() if name in columns}:
         found.append(labelled(oversized_values(changed, lengths), "length", column_name))
@@ -99,7 +99,7 @@ def violations(
         if name in columns and parent in tables:
             dangling = dangling_references(changed, name, tables[parent])
             found.append(labelled(dangling, "foreign key", F.lit(name)))
-    for key in table.unique:
+    for key in (("id",), *table.unique):
         if columns.intersection(key):
             holders = changed.select(F.col("id").alias("row_id"), *key)
             repeated = repeated_keys(tables[table.name], key)
@@ -112,7 +112,21 @@ def refuse_violations(
     draft: Draft, changed: DataFrame, table: Table, columns: Collection[str] | None = None
 ) -> None:
     """Refuse a draft, with a ``violations`` report, if its changed rows break a constraint."""
-    found = violations(changed, table, draft, columns)
+    _refuse_if_any(draft, violations(changed, table, draft, columns), table)
+
+
+def refuse_unfit_values(draft: Draft, rows: DataFrame, table: Table) -> None:
+    """Like ``refuse_violations``, for values that cannot be cast to their column's type."""
+    tests = (
+        (F.col(name).isNotNull() & F.col(name).try_cast(kind).isNull(), f"type: {name}")
+        for name, kind in table.types.items()
+        if name in rows.columns
+    )
+    found = findings(rows, tests, "constraint").select(F.col("id").alias("row_id"), "constraint")
+    _refuse_if_any(draft, found, table)
+
+
+def _refuse_if_any(draft: Draft, found: DataFrame, table: Table) -> None:
     if not found.isEmpty():
         draft.add_report("violations", found)
         draft.refuse(f"changed rows of {table.name} break its constraints")

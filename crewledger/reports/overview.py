@@ -26,7 +26,11 @@ def overview(spark: SparkSession, source: Source) -> DataFrame:
 def latest_payments(spark: SparkSession, source: Source, *, count: int = 5) -> DataFrame:
     """Show the newest payments; among those of one day, the last entered come first."""
     payroll = open_tables(spark, source)["payroll"]
-    return payroll.orderBy(F.desc("payment_date"), F.desc("id")).limit(count)
+    # Finding the last few days first reads one small column, and lets the scan skip all others.
+    last_days = payroll.select("payment_date").distinct().orderBy(F.desc("payment_date"))
+    since = last_days.limit(count).agg(F.min("payment_date")).scalar()
+    recent = payroll.filter(F.col("payment_date") >= since)
+    return recent.orderBy(F.desc("payment_date"), F.desc("id")).limit(count)
 
 
 def latest_dismissals(spark: SparkSession, source: Source, *, count: int = 5) -> DataFrame:

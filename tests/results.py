@@ -59,4 +59,5 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, ordered: bool = Fals
 def final_plan(frame: DataFrame) -> str:
     """The physical plan that adaptive execution ends up running."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    both = frame._jdf.queryExecution().executedPlan().toString()
+    return both.partition("\n+- == Initial Plan ==")[0]

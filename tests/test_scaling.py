@@ -86,7 +86,8 @@ def test_period_filters_and_columns_reach_the_scan(scaled_down, data_dir):
     assert "ReadSchema: struct<id:bigint,position_id:bigint>" in plan
 
 
-def test_the_newest_payments_need_no_sort(spark, data_dir):
-    plan = final_plan(latest_payments(spark, str(data_dir / "sf0.001")))
+def test_the_newest_payments_need_no_sort_and_skip_older_days(scaled_down, data_dir):
+    plan = final_plan(latest_payments(scaled_down, str(data_dir / "sf0.001")))
     assert "TakeOrderedAndProject" in plan
-    assert "Exchange" not in plan
+    assert "rangepartitioning" not in plan
+    assert "GreaterThanOrEqual(payment_date" in plan
