@@ -18,9 +18,11 @@ from pyspark.sql import SparkSession
 from crewledger.catalogue import JOBS, STREAMS, Stream
 from crewledger.policy import Period
 from crewledger.session import build_session
+from crewledger.sources.snapshot import MissingTable
 from crewledger.sources.warehouse import StepRefused, Warehouse, open_warehouse
 from crewledger.streaming.runner import read_feed
 
+EXIT_BAD_INPUT = 2
 EXIT_REFUSED = 3
 
 logger = logging.getLogger(__name__)
@@ -59,14 +61,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("crewledger").setLevel(logging.INFO)
     spark = build_session()
-    if name in STREAMS:
-        _run_stream(spark, STREAMS[name], **options)
-        return 0
     try:
+        if name in STREAMS:
+            return _run_stream(spark, STREAMS[name], **options)
         return _run_job(spark, JOBS[name], **options)
     except StepRefused as refusal:
         logger.error("stopped at %s", refusal)
         return EXIT_REFUSED
+    except (FileNotFoundError, MissingTable) as problem:
+        logger.error("%s", problem.args[-1])
+        return EXIT_BAD_INPUT
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -139,6 +143,7 @@ def _run_stream(
     target: str,
     landing: str,
     interval: str | None,
-) -> None:
+) -> int:
     feeds = (read_feed(spark, f"{landing}/{table.name}", table) for table in stream.feeds)
     stream.start(*feeds, open_warehouse(spark, source, target), interval).awaitTermination()
+    return 0

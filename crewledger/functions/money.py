@@ -27,7 +27,7 @@ def total_or_zero(amount: ColumnOrName, where: Column | None = None) -> Column:
 
 
 def total_paid(where: Column | None = None) -> Column:
-    """Aggregate: ``total`` of the payroll's ``amount``, at about half the cost.
+    """Aggregate: ``total`` of the payroll's ``amount``, in about two thirds of the time.
 
     Spark keeps a sum of more than 18 digits in a BigDecimal, which then dominates a scan of the
     payroll. The upper and lower nine digits of the cents are summed as longs instead, and

@@ -2,7 +2,7 @@
 WITH days AS (
     SELECT employee_id, date_from AS day FROM salary_history
     UNION
-    SELECT employee_id, date_to + 1 FROM salary_history WHERE date_to IS NOT NULL
+    SELECT employee_id, date_to + 1 FROM salary_history WHERE date_to < DATE '9999-12-31'
 ), winners AS (
     SELECT days.*, id
     FROM days

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.operators.departments import current_positions
-from crewledger.operators.joins import lookup
+from crewledger.operators.joins import lookup, salted_lookup
 from crewledger.schema import (
     ANNUAL_BONUS,
     BONUS,
@@ -54,7 +54,7 @@ def payment_anomaly_scores(
     size = F.log(F.greatest(F.col("amount").cast("double"), F.lit(0.01)))
     score = F.rint(100 * F.abs(size - F.col("expected")) / F.col("deviation")) / 100
     return (
-        lookup(payments, usual, ["employee_id", "kind"])
+        salted_lookup(payments, usual, ["employee_id", "kind"])
         .select(
             F.col("id").alias("payment_id"),
             "employee_id",

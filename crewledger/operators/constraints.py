@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.functions.columns import any_of, every_match
-from crewledger.operators.joins import lookup, union_all
+from crewledger.operators.joins import lookup, salted_lookup, union_all
 from crewledger.schema import Rule, Table
 from crewledger.sources.draft import Draft
 from crewledger.sources.snapshot import Tables
@@ -62,11 +62,9 @@ def broken_rules(rows: DataFrame, rules: Iterable[Rule]) -> DataFrame:
 
 def dangling_references(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
     """``row_id`` and ``missing_id`` where ``column`` is filled but is no ``id`` of ``parent``."""
-    references = rows.filter(F.col(column).isNotNull()).select(
-        F.col("id").alias("row_id"), F.col(column).alias("missing_id")
-    )
+    references = rows.select("id", F.col(column).alias("missing_id")).dropna(subset="missing_id")
     known = parent.select(F.col("id").alias("missing_id"))
-    return lookup(references, known, "missing_id", "left_anti")
+    return salted_lookup(references, known, "missing_id", "left_anti").toDF("row_id", "missing_id")
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.operators.skew import find_hot_groups
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matching columns by name; a missing column is null."""
@@ -46,6 +48,31 @@ def lookup(
     )
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left"
+) -> DataFrame:
+    """``lookup`` for the rows of a stored table, which salts hot keys before the shuffle.
+
+    That spreads them whatever adaptive execution does. It costs a sampling scan of the keys,
+    which is skipped if ``table`` is small enough for Spark to broadcast it.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    # Hot keys are recognised by their hash, which differs between an int and an equal bigint.
+    comparable = rows.select(keys).dtypes == table.select(keys).dtypes
+    hot = find_hot_groups(rows, keys) if comparable and not _fits_broadcast(table) else None
+    if hot is None:
+        return lookup(rows, table, keys, how)
+    ways = F.when(hot.is_hot, hot.most_slices).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash("id"), ways))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return lookup(salted, copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def flag_unknown(rows: DataFrame, column: str, parent: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``, true where ``column`` is filled but is not an ``id`` of ``parent``."""
     known = parent.select(F.col("id").alias(column), F.lit(False).alias(flag))

@@ -88,7 +88,9 @@ def _turning_points(history: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     start = F.struct(F.col("date_from").alias("day"), "version")
     end = F.struct(F.date_add("date_to", 1).alias("day"), F.lit(None).alias("version"))
-    boundaries = spans.select("employee_id", F.inline(F.array(start, end))).dropna(subset="day")
+    # A version that ends on 9999-12-31 has no day after it, just like an open one.
+    is_real = F.col("day") <= date.max
+    boundaries = spans.select("employee_id", F.inline(F.array(start, end))).filter(is_real)
 
     # Where a version ends and none starts, an older one that overlaps it may take over again.
     # A sound history has no such days. However unsound it is, both sides of this range join

@@ -2,8 +2,7 @@
 
 A plain window sorts each group in one task. Here a group that is too large for that is cut into
 consecutive slices at points taken from a sample. The window runs per slice, and one summary row
-per slice carries the result across the cuts. The sample decides only how even the work is,
-never the result. If no group is large, the plan is the plain window.
+per slice carries the result across the cuts. If no group is large, the plan is the plain window.
 
 The input is scanned up to three times, so it should be a stored or materialized table.
 """
@@ -14,19 +13,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from crewledger.functions.columns import count_up_to
 from crewledger.operators.joins import lookup
+from crewledger.operators.skew import find_hot_groups
 
-# Session setting: groups with fewer rows than this are never cut.
-MIN_SLICE_ROWS = "spark.crewledger.minSliceRows"
-_DEFAULT_MIN_SLICE_ROWS = 50_000
-
-# Bounds the cut points, the sample and the broadcast summaries, whatever the size of the input.
-_MAX_SLICES = 16_384
-_SLICES_PER_PARTITION = 4
-_SAMPLES_PER_SLICE = 16
+_SLICE = 16
 
 _SLICE = "_slice"
 
@@ -100,7 +91,7 @@ def with_neighbours(
 
 
 def _with_summaries(rows: DataFrame, summaries: DataFrame, group: Sequence[str]) -> DataFrame:
-    # Each cut adds at most two summary rows, and there are at most _MAX_SLICES cuts.
+    # Each cut adds at most two summary rows, and there are at most skew.MAX_CUTS cuts.
     return lookup(rows, F.broadcast(summaries), [*group, _SLICE], match_nulls=True)
 
 
@@ -108,39 +99,8 @@ def _slice_large_groups(
     rows: DataFrame, group: Sequence[str], order: Sequence[str]
 ) -> tuple[DataFrame, DataFrame | None]:
     """All rows with their slice, and the rows of the groups that were cut, if any were."""
-    group_hash = F.xxhash64(*group)
-    key = F.struct(group_hash.alias("_group"), *order)
-    cuts = _cut_points(rows.select(key.alias("key")))
-    if not cuts:
+    hot = find_hot_groups(rows, group, order)
+    if hot is None:
         return rows.withColumn(_SLICE, F.lit(0)), None
-
-    points = F.from_json(
-        F.lit(f"[{','.join(point for _, point in cuts)}]"),
-        ArrayType(rows.select(key).schema[0].dataType),
-    )
-    was_cut = group_hash.isin(sorted({hashed for hashed, _ in cuts}))
-    sliced = rows.withColumn(_SLICE, F.when(was_cut, count_up_to(points, key)).otherwise(0))
-    return sliced, sliced.filter(was_cut)
-
-
-def _cut_points(keys: DataFrame) -> list[tuple[int, str]]:
-    """The group hash and JSON form of the keys at which to cut, in ascending order."""
-    settings = keys.sparkSession.conf
-    slices = int(settings.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION
-    least_rows = int(settings.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
-    row_count = keys.count()
-    slice_rows = max(least_rows, row_count // min(slices, _MAX_SLICES), 1)
-    if row_count < 2 * slice_rows:
-        return []
-
-    stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    place = F.row_number().over(Window.partitionBy("key._group").orderBy("key"))
-    cuts = (
-        keys.sample(stride / slice_rows, seed=0)
-        .withColumn("before", place - 1)
-        .filter((F.col("before") > 0) & (F.col("before") % stride == 0))
-        .orderBy("key")
-        .limit(_MAX_SLICES)
-        .select("key._group", F.to_json("key"))
-    )
-    return [tuple(cut) for cut in cuts.collect()]
+    sliced = rows.withColumn(_SLICE, F.when(hot.is_hot, hot.slice).otherwise(0))
+    return sliced, sliced.filter(hot.is_hot)

@@ -13,7 +13,7 @@ from crewledger.functions.columns import any_of, first_match
 from crewledger.functions.dates import calendar_period, each_day, within
 from crewledger.functions.money import total_paid
 from crewledger.functions.people import employed_on
-from crewledger.operators.joins import lookup
+from crewledger.operators.joins import salted_lookup
 from crewledger.operators.timeline import versions_on
 from crewledger.schema import BONUS, MONEY_TOTAL, MONTHLY_BONUS, PAYROLL, SALARY
 from crewledger.sources.warehouse import Source, open_tables
@@ -53,7 +53,7 @@ def payments_outside_employment(
     )
     early, late = F.datediff("hire_date", "pay_date"), F.datediff("pay_date", "dismiss_date")
     return (
-        lookup(regular, people, "employee_id", "inner")
+        salted_lookup(regular, people, "employee_id", "inner")
         .filter(~employed_on("pay_date"))
         .select(
             F.col("id").alias("payment_id"),

@@ -64,8 +64,9 @@ def half_year_pay_cycle(
 ) -> DataFrame:
     """Dismiss cohorts, promote, pay at the old salaries, raise, and pay at the new ones.
 
-    In a new warehouse the log, history and payroll start empty. Returns everyone's final terms
-    and what they were paid before and from the first pay date after the raise.
+    In a new warehouse the log, history and payroll start empty. In any warehouse the history is
+    rebuilt from the employees. Returns everyone's final terms, and their payroll totals before
+    and from the first pay date after the raise.
     """
     empty = [DISMISSED_EMPLOYEES, SALARY_HISTORY, PAYROLL]
     warehouse = open_warehouse(spark, source, target, empty)

@@ -97,11 +97,16 @@ def _pin_inputs(spark: SparkSession, source: Source, folder: SharedPath, paramet
 def _write_once(
     spark: SparkSession, folder: SharedPath, name: str, compute: Callable[[], DataFrame]
 ) -> DataFrame:
-    destination = folder / name
+    destination, prefix = folder / name, f".{name}-"
+    # An attempt that stopped between writing and renaming has left the finished report.
+    for attempt in (folder / entry for entry in folder.names() if entry.startswith(prefix)):
+        if (attempt / "_SUCCESS").exists() and not destination.exists():
+            attempt.rename(destination)
     if destination.exists():
         return spark.read.parquet(str(destination))
+
     report = compute()
-    unfinished = folder / f".{name}-{uuid4().hex}"
-    report.write.parquet(str(unfinished))
-    unfinished.rename(destination)
+    attempt = folder / f"{prefix}{uuid4().hex}"
+    report.write.parquet(str(attempt))
+    attempt.rename(destination)
     return spark.read.schema(report.schema).parquet(str(destination))

@@ -112,20 +112,20 @@ def cost_by_historical_department(spark: SparkSession, source: Source) -> DataFr
     )
     history = tables["salary_history"]
     placed = with_version_in_force(paydays, "payment_date", history, ["position_id"])
-    then = with_department(placed, tables, "left").select(
-        *paydays.columns, F.col("department_name").alias("then")
+    charged = with_department(placed, tables, "left").select(
+        *paydays.columns, F.col("department_name").alias("charged_to")
     )
-    moved = F.col("then") != F.col("department_name")
+    moved = F.col("charged_to") != F.col("department_name")
     return (
-        with_current_department(then, tables, "left")
-        .fillna(UNASSIGNED, ["then", "department_name"])
-        .groupBy("then", quarter_number("payment_date").alias("quarter_start"))
+        with_current_department(charged, tables, "left")
+        .fillna(UNASSIGNED, ["charged_to", "department_name"])
+        .groupBy("charged_to", quarter_number("payment_date").alias("quarter_start"))
         .agg(
             F.sum("payments").alias("payments"),
             total("amount").alias("total_amount"),
             total_or_zero("amount", moved).alias("moved_amount"),
         )
-        .withColumnRenamed("then", "department_name")
+        .withColumnRenamed("charged_to", "department_name")
         .withColumn("quarter_start", quarter_start("quarter_start"))
     )
 

@@ -11,7 +11,7 @@ from crewledger import policy
 from crewledger.functions.dates import calendar_years
 from crewledger.functions.people import full_name, is_active, short_name
 from crewledger.operators.departments import with_department
-from crewledger.operators.joins import lookup
+from crewledger.operators.joins import salted_lookup
 from crewledger.sources.snapshot import Tables
 from crewledger.sources.warehouse import Source, open_tables
 
@@ -56,7 +56,7 @@ def employee_preview(
 
 def _describe(people: DataFrame, managers: DataFrame, tables: Tables, today: date) -> DataFrame:
     names = managers.select(F.col("id").alias("manager_id"), short_name().alias("manager_name"))
-    return with_department(lookup(people, names, "manager_id"), tables, "left").select(
+    return with_department(salted_lookup(people, names, "manager_id"), tables, "left").select(
         F.col("id").alias("employee_id"),
         full_name().alias("full_name"),
         "email",

@@ -18,7 +18,7 @@ from crewledger.functions.dates import (
 )
 from crewledger.functions.money import total_paid, whole_units
 from crewledger.operators.departments import current_positions, pay_by_employee, with_department
-from crewledger.operators.joins import lookup
+from crewledger.operators.joins import salted_lookup
 from crewledger.policy import Period
 from crewledger.schema import MONEY, SALARY
 from crewledger.sources.scratch import materialize
@@ -74,7 +74,7 @@ def approx_pay_percentiles(
     salaries = tables["payroll"].filter((F.col("payment_type") == SALARY) & (amount > 0))
     shares = [percentile / 100 for percentile in percentiles]
     sketched = (
-        lookup(salaries, current_positions(tables), "employee_id", "inner")
+        salted_lookup(salaries, current_positions(tables), "employee_id", "inner")
         .transform(with_department, tables)
         .groupBy("department_name", quarter_number("payment_date").alias("quarter"))
         .agg(

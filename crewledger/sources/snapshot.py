@@ -15,6 +15,10 @@ from crewledger.sources.files import SharedPath
 Tables = Mapping[str, DataFrame]
 
 
+class MissingTable(KeyError):
+    """A job needs a table that its source does not have."""
+
+
 def schema_ddl(types: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in types.items())
 
@@ -113,7 +117,7 @@ class Snapshot(Tables):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.stored:
-            raise KeyError(f"no table {name!r} among {sorted(self.stored)}")
+            raise MissingTable(f"no table {name!r} among {sorted(self.stored)}")
         if name not in self._frames:
             self._frames[name] = self.stored[name].read(self.spark)
         return self._frames[name]

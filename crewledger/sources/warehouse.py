@@ -75,8 +75,9 @@ class Warehouse:
 
     @property
     def steps(self) -> list[str]:
-        """The named steps that have run, oldest first."""
-        return list(self._manifest["steps"])
+        """The named steps, in the order in which they last ran."""
+        entries = self._manifest["steps"]
+        return sorted(entries, key=lambda step: entries[step]["version"])
 
     def outcome(self, step: str) -> Outcome | None:
         entry = self._manifest["steps"].get(step)

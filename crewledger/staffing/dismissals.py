@@ -15,7 +15,7 @@ from crewledger import policy
 from crewledger.functions.columns import any_of
 from crewledger.functions.dates import local_time, within
 from crewledger.operators.constraints import findings, refuse_violations
-from crewledger.operators.joins import lookup
+from crewledger.operators.joins import salted_lookup
 from crewledger.operators.updates import update_where
 from crewledger.policy import Cohort
 from crewledger.schema import DISMISSED_EMPLOYEES
@@ -140,4 +140,4 @@ def latest_log_entries(log: DataFrame) -> DataFrame:
 
 def entries_of_unknown_people(log: DataFrame, employees: DataFrame) -> DataFrame:
     known = employees.select(F.col("id").alias("employee_id"))
-    return lookup(log, known, "employee_id", "left_anti")
+    return salted_lookup(log, known, "employee_id", "left_anti")

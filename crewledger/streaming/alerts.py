@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crewledger.operators.joins import lookup, union_all
+from crewledger.operators.joins import salted_lookup, union_all
 from crewledger.schema import MONEY, SALARY
 from crewledger.sources.draft import Draft
 from crewledger.sources.warehouse import Warehouse
@@ -16,12 +16,7 @@ ALERTS = "payments_after_dismissal"
 _SALARIES = "alert_stream_salaries"
 _DISMISSALS = "alert_stream_dismissals"
 
-_SALARY_TYPES = {
-    "payment_id": "bigint",
-    "employee_id": "bigint",
-    "amount": MONEY,
-    "payment_date": "date",
-}
+_SALARY_TYPES = {"id": "bigint", "employee_id": "bigint", "amount": MONEY, "payment_date": "date"}
 _DISMISSAL_TYPES = {"log_id": "bigint", "employee_id": "bigint", "dismiss_date": "date"}
 _ALERT_TYPES = {
     "payment_id": "bigint",
@@ -40,8 +35,7 @@ def maintain_dismissal_alerts(
     Both streams feed one query, and a pair is found in the batch that brings its later half.
     Every log entry counts, even one that is corrected afterwards.
     """
-    is_salary = F.col("payment_type") == SALARY
-    salaries = payments.filter(is_salary).withColumnRenamed("id", "payment_id")
+    salaries = payments.filter(F.col("payment_type") == SALARY)
     dismissals = log.withColumnRenamed("id", "log_id")
     both = union_all([salaries.select(*_SALARY_TYPES), dismissals.select(*_DISMISSAL_TYPES)])
     return maintain(warehouse, "dismissal_alerts", both, _prepare, _merge, interval)
@@ -54,7 +48,7 @@ def _prepare(draft: Draft) -> None:
 
 
 def _merge(draft: Draft, batch: DataFrame) -> None:
-    salaries = batch.filter(F.col("payment_id").isNotNull()).select(*_SALARY_TYPES)
+    salaries = batch.filter(F.col("id").isNotNull()).select(*_SALARY_TYPES)
     dismissals = batch.filter(F.col("log_id").isNotNull()).select(*_DISMISSAL_TYPES)
     on_new_salaries = _alerts(salaries, dismissals.union(draft[_DISMISSALS]))
     draft.append(ALERTS, on_new_salaries.union(_alerts(draft[_SALARIES], dismissals)))
@@ -64,7 +58,8 @@ def _merge(draft: Draft, batch: DataFrame) -> None:
 
 def _alerts(salaries: DataFrame, dismissals: DataFrame) -> DataFrame:
     return (
-        lookup(salaries, dismissals, "employee_id", "inner")
+        salted_lookup(salaries, dismissals, "employee_id", "inner")
+        .withColumnRenamed("id", "payment_id")
         .withColumn("days_after", F.datediff("payment_date", "dismiss_date"))
         .filter(F.col("days_after") > 0)
         .select(*_ALERT_TYPES)

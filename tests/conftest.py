@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from crewledger import build_session
-from crewledger.operators.windows import MIN_SLICE_ROWS
+from crewledger.operators.skew import MIN_SLICE_ROWS
 from tests.records import write_company
 
 
@@ -20,7 +20,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         "spark.sql.codegen.cache.maxEntries": "4000",
     }
-    session = build_session("local[*]", settings)
+    # A task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -97,6 +97,7 @@ def messy_tables(seed: int, payable: bool) -> dict[str, list[dict]]:
         start = start if start and start != date(2026, 8, 15) else day()
         end = pick((None, day(), *(start + timedelta(days=days) for days in (-1, 0, 30, 90))))
         next_start[owner] = end and end + timedelta(days=1)
+        end = date.max if draw.random() < 0.03 else end
         terms = pick(((1000, 10, 101),) * 3 + ((1000, None, None), (salary(), 5, pick(_POSITIONS))))
         named = dict(zip(("salary_amount", "bonus_percent", "position_id"), terms, strict=True))
         history.append(records.version(number, owner, start, end, **named))

@@ -6,7 +6,8 @@ import pytest
 
 from crewledger import open_tables
 from crewledger.catalogue import JOBS, STREAMS
-from crewledger.cli import EXIT_REFUSED, main
+from crewledger.cli import EXIT_BAD_INPUT, EXIT_REFUSED, main
+from crewledger.schema import EMPLOYEES
 from tests.records import employee, log_entry, payment, write_table
 from tests.results import rows
 
@@ -35,6 +36,12 @@ def test_the_exit_status_tells_whether_this_run_was_refused(spark, company, targ
     assert open_tables(spark, target)["payroll"].count() == 2
 
 
+def test_a_missing_table_is_named(spark, tmp_path, caplog):
+    write_table(tmp_path / "employees.parquet", EMPLOYEES, [employee(1)])
+    assert main(["report_overview", "--source", str(tmp_path)]) == EXIT_BAD_INPUT
+    assert "no table 'payroll'" in caplog.text
+
+
 def test_a_stream_works_through_its_landing_folder(spark, company, target, tmp_path):
     [log] = STREAMS["stream_dismissals"].feeds
     write_table(tmp_path / log.name / "monday.parquet", log, [log_entry(1, 1, "2026-03-01")])

@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from itertools import groupby
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from crewledger.operators.timeline import with_version_in_force
 from crewledger.operators.updates import conform, update_from, update_where
 from crewledger.operators.windows import running_totals, with_neighbours
 from crewledger.sources.literals import inline_rows
+from crewledger.sources.scratch import materialize_measured
 from tests.results import by_key, rows
 
 
@@ -57,6 +59,18 @@ def test_rows_are_numbered_without_gaps_across_partitions(cluster_like, grouped_
     }
 
 
+def test_retried_tasks_change_neither_numbers_nor_measures(cluster_like):
+    def fail_once_at_the_end(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    flaky = cluster_like.range(0, 300, numPartitions=3).mapInArrow(fail_once_at_the_end, "id long")
+    written, measured = materialize_measured(flaky, rows=F.count("*"))
+    assert written.count() == measured["rows"] == 300
+    assert rows(number_rows(flaky, [F.desc("id")], "n")) == [(at, 300 - at) for at in range(300)]
+
+
 def test_rows_are_numbered_within_groups(cluster_like, grouped_rows):
     frame = longs(cluster_like, grouped_rows, "g", "o", "id", "amount")
     assert by_key(number_within(frame, ["g"], ["o", "id"], "n"), "id", "n", "group_size") == {

@@ -16,6 +16,7 @@ from crewledger.plans.provision import provision
 from crewledger.reports.department_cost import accrual_by_department, cashflow_by_department
 from crewledger.reports.employee_pay import accrual_by_employee
 from crewledger.reports.overview import overview
+from crewledger.sources.files import SharedPath
 from crewledger.staffing.raises import index_salaries
 from tests.records import employee, payment, write_company
 from tests.results import by_key, last_report, rows
@@ -158,8 +159,12 @@ def test_a_stopped_export_is_finished_from_the_same_snapshot(
     def stop(*_):
         raise Stopped
 
+    def stop_before_the_last_step(folder, destination, rename=SharedPath.rename):
+        (stop if str(destination).endswith("latest_payments") else rename)(folder, destination)
+
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(report_suite, "overview", stop)
+        patch.setattr(SharedPath, "rename", stop_before_the_last_step)
         report_suite.export_report_suite(spark, target, str(export))
     assert not (export / report_suite.COMPLETE_MARKER).exists()
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from crewledger.operators.joins import lookup
-from crewledger.operators.windows import MIN_SLICE_ROWS, running_totals
+from crewledger.operators.joins import lookup, salted_lookup
+from crewledger.operators.skew import MIN_SLICE_ROWS
+from crewledger.operators.windows import running_totals
 from crewledger.reports.cost_breakdown import cost_by_historical_department, cost_change_bridge
 from crewledger.reports.employee_pay import accrual_by_employee, salary_segment_migration
 from crewledger.reports.employees import employee_core
@@ -59,6 +60,27 @@ def test_an_aggregate_after_a_lookup_does_not_prevent_the_split(half_on_one_key)
     assert "skew=true" in final_plan(regrouped)
 
 
+def test_salting_spreads_a_hot_key_that_adaptive_execution_cannot_split(half_on_one_key):
+    # Adaptive execution splits by map task, so it cannot split what a single one wrote.
+    rows = half_on_one_key.coalesce(1)
+    table = rows.sparkSession.range(1, 5000, 3).selectExpr("id AS key", "-id AS value")
+    plain, salted = lookup(rows, table, "key"), salted_lookup(rows, table, "key")
+    assert largest_task_share(plain) > 0.5
+    assert largest_task_share(salted) < 0.1
+    assert salted.orderBy("id").toArrow() == plain.orderBy("id").toArrow()
+
+
+def test_salting_loses_no_matches_when_key_types_differ(half_on_one_key):
+    table = half_on_one_key.sparkSession.range(5000).selectExpr("CAST(id AS int) AS key")
+    assert salted_lookup(half_on_one_key, table, "key", "inner").count() == ROWS
+
+
+def test_a_table_that_is_broadcast_needs_no_salt(spark):
+    rows = spark.range(ROWS * 5).selectExpr("id", "id % 2 AS key")
+    joined = salted_lookup(rows, spark.range(2).toDF("key"), "key", "left_anti")
+    assert "_salt" not in final_plan(joined)
+
+
 def test_running_totals_spread_a_hot_group(half_on_one_key):
     totals = running_totals(half_on_one_key, ["key"], ["id"], {"number": F.lit(1)})
     assert largest_task_share(totals) < 0.1

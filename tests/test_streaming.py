@@ -85,6 +85,23 @@ def test_a_late_log_entry_does_not_override_a_newer_one(company, interrupted):
     assert rows(tables["dismissals_of_unknown_people"], "id") == [3]
 
 
+def test_with_an_interval_a_stream_picks_up_files_as_they_land(spark, company, target, tmp_path):
+    start, [log] = STREAMS["stream_dismissals"]
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    warehouse = open_warehouse(spark, company(employees=[employee(1)]), target)
+    query = start(read_feed(spark, str(landing), log), warehouse, "100 milliseconds")
+    try:
+        for number in (1, 2):
+            day = date(2026, 3, number)
+            write_table(tmp_path / "upload", log, [log_entry(number, 1, day)])
+            (tmp_path / "upload").rename(landing / f"{number}.parquet")
+            query.processAllAvailable()
+            assert rows(Warehouse(spark, target).tables["employees"], "dismiss_date") == [day]
+    finally:
+        query.stop()
+
+
 def test_each_request_is_posted_or_turned_down_once(company, interrupted):
     good, bad = payment_request(1, batch=1), payment_request(2, batch=1, payment_date="14.09.2026")
     batches = [[good, good, bad], [bad, good, payment_request(3, batch=1, amount="7.5")]]

@@ -67,6 +67,12 @@ def test_a_refused_step_keeps_only_its_reports_and_can_be_retried(spark, warehou
     assert rows(warehouse.tables["a"], "id") == [1, 2, 4]
 
 
+def test_steps_are_listed_in_the_order_in_which_they_last_ran(warehouse):
+    for step in ("first", "second", "first"):
+        warehouse.run(step, lambda draft: None)
+    assert warehouse.steps == ["second", "first"]
+
+
 def test_a_replayed_batch_is_skipped(spark, warehouse):
     for batch_id in (0, 1, 1):
         warehouse.run_batch("feed", batch_id, lambda d: d.append("b", numbers(spark, 1, 1)))
