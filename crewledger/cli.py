@@ -29,6 +29,7 @@ logger = logging.getLogger(__name__)
 
 
 def period(text: str) -> Period:
+    """Parse ``2026-05-01..2026-07-31``."""
     first, last = text.split("..")
     return Period(date.fromisoformat(first), date.fromisoformat(last))
 

@@ -35,6 +35,7 @@ _ORDER = ("changed_at", "id")
 
 
 def assigns(column: str) -> Column:
+    """Whether a change's ``assigned`` list names a column exactly."""
     return F.expr(f"array_contains(assigned, '{column}') IS TRUE")
 
 

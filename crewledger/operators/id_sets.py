@@ -22,6 +22,8 @@ _BIT = "shiftleft(1L, CAST(id & 63 AS int))"
 
 @dataclass(frozen=True)
 class IdCensus:
+    """How many rows a table has, and how many different non-null ids."""
+
     rows: int = 0
     distinct_ids: int = 0
 

@@ -18,9 +18,14 @@ from crewledger.functions.dates import each_day
 from crewledger.operators.joins import lookup
 
 
+def overlaps(first: ColumnOrName, last: ColumnOrName) -> Column:
+    """Whether a version's dates include any day from ``first`` to ``last``."""
+    has_started = F.col("date_from") <= as_column(last)
+    return has_started & (F.col("date_to").isNull() | (F.col("date_to") >= as_column(first)))
+
+
 def covers(day: ColumnOrName) -> Column:
-    day = as_column(day)
-    return (F.col("date_from") <= day) & (F.col("date_to").isNull() | (F.col("date_to") >= day))
+    return overlaps(day, day)
 
 
 def of_latest_version(value: ColumnOrName, where: Column | None = None) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crewledger import policy
 from crewledger.functions.dates import calendar_period, month_number, month_start
 from crewledger.functions.money import ratio
-from crewledger.operators.timeline import stretches_in_force
+from crewledger.operators.timeline import overlaps, stretches_in_force
 from crewledger.operators.windows import running_totals
 from crewledger.policy import Period
 from crewledger.sources.warehouse import Source, open_tables
@@ -59,16 +59,17 @@ def prorated_salaries(
             F.least(end, F.last_day(month_start("month"))).alias("last_day"),
         )
     )
-    in_period = (F.col("date_from") <= period.last) & (
-        F.col("date_to").isNull() | (F.col("date_to") >= period.first)
+    relevant = tables["salary_history"].filter(overlaps(F.lit(period.first), F.lit(period.last)))
+    stretches = stretches_in_force(relevant, ["salary_amount"]).withColumnRenamed(
+        "employee_id", "owner"
     )
-    stretches = stretches_in_force(tables["salary_history"].filter(in_period), ["salary_amount"])
+    applies = (F.col("employee_id") == F.col("owner")) & overlaps("first_day", "last_day")
 
     shared = F.datediff(F.least("last_day", "date_to"), F.greatest("first_day", "date_from")) + 1
-    days = F.when(F.col("version_id").isNotNull() & (shared > 0), shared).otherwise(0)
+    days = F.when(F.col("version_id").isNotNull(), shared).otherwise(0)
     days_employed = F.datediff("last_day", "first_day") + 1
     return (
-        employed.join(stretches, "employee_id", "left")
+        employed.join(stretches, applies, "left")
         .groupBy(*employed.columns)
         .agg(F.sum(days).alias("covered"), F.sum(days * F.col("salary_amount")).alias("weighted"))
         .select(

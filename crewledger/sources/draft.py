@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import Executor, Future
 from dataclasses import replace
+from itertools import takewhile
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -18,6 +19,9 @@ from crewledger.sources.snapshot import Part, Snapshot, StoredTable, Tables
 
 # Readers must sift out the rows that upserts superseded, so after this many a table is rewritten.
 MAX_UPSERT_PARTS = 16
+# A stream appends a few rows at a time. This many small parts in a row are merged into one.
+MAX_SMALL_PARTS = 32
+SMALL_PART_ROWS = 1_000_000
 
 
 class Draft(Tables):
@@ -66,6 +70,8 @@ class Draft(Tables):
         self, name: str, rows: DataFrame, report: str | None = None, partition_by: str | None = None
     ) -> None:
         """Add rows, cast to the table's columns. A table that does not exist takes theirs."""
+        if name in self._tables:
+            self._merge_small_parts(name)
         self._add_part(name, rows, report, partition_by=partition_by)
 
     def replace(self, name: str, rows: DataFrame, report: str | None = None) -> None:
@@ -140,6 +146,13 @@ class Draft(Tables):
         if report:
             self._reports[report] = StoredTable(written, (part,))
 
+    def _merge_small_parts(self, name: str) -> None:
+        table = self._tables[name]
+        small = tuple(takewhile(_is_small, reversed(table.parts)))
+        if len(small) >= MAX_SMALL_PARTS:
+            self._tables[name] = StoredTable(table.types, table.parts[: -len(small)])
+            self._add_part(name, StoredTable(table.types, small).read(self.spark).hint("rebalance"))
+
     def _start_write(
         self,
         folder: str,
@@ -160,10 +173,15 @@ class Draft(Tables):
         return StoredTable(table.types, tuple(part for part in parts if part))
 
 
+def _is_small(part: Part) -> bool:
+    is_plain = not (part.supersedes or part.base_path)
+    return is_plain and part.rows is not None and part.rows < SMALL_PART_ROWS
+
+
 def _write(rows: DataFrame, part: Part, partition_by: str | None) -> Part | None:
     measures = ["count(*) AS rows", *(["max(id) AS last_id"] if "id" in rows.columns else [])]
     observation = Observation()
     observed = rows.observe(observation, *map(F.expr, measures))
     observed.write.parquet(part.path, partitionBy=partition_by)
     measured = observation.get
-    return replace(part, last_id=measured.get("last_id")) if measured["rows"] else None
+    return replace(part, **measured) if measured["rows"] else None

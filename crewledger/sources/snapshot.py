@@ -28,13 +28,14 @@ class Part:
     """A file or folder of rows that is never changed once written.
 
     With ``supersedes``, its rows take the place of all earlier rows that share their value of
-    that column. ``base_path`` is set if the folder is laid out by partition. ``last_id`` is its
-    highest ``id``, where that was noted while writing it.
+    that column. ``base_path`` is set if the folder is laid out by partition. Its number of
+    ``rows`` and its highest id are known if they were noted while writing it.
     """
 
     path: str
     supersedes: str | None = None
     base_path: str | None = None
+    rows: int | None = None
     last_id: int | None = None
 
     def can_share_scan(self, other: Part) -> bool:

@@ -70,6 +70,7 @@ def index_salaries(
 
 
 def promotion_update(promotion: Promotion, day: date) -> TermsUpdate:
+    """The new position and salary for the holders whose tenure on ``day`` is long enough."""
     due = (F.col("position_id") == promotion.from_position) & (
         calendar_years("hire_date", day) > promotion.years_over
     )
@@ -81,6 +82,7 @@ def promotion_update(promotion: Promotion, day: date) -> TermsUpdate:
 
 
 def indexation_update(indexation: Indexation, day: date) -> TermsUpdate:
+    """For everyone active, their override or else the raise of the highest band they reach."""
     tenure = calendar_years("hire_date", day)
     bands = sorted(indexation.raises.items(), reverse=True)
     rise = first_match(((tenure >= years, amount) for years, amount in bands), otherwise=0)

@@ -105,6 +105,16 @@ def test_upserts_supersede_earlier_rows_and_are_folded_in(spark, warehouse, monk
     assert len(warehouse.tables.stored["a"].parts) == 1
 
 
+def test_many_small_appends_are_merged_and_large_ones_left_alone(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(drafts, "MAX_SMALL_PARTS", 3)
+    monkeypatch.setattr(drafts, "SMALL_PART_ROWS", 2)
+    for number in range(3, 8):
+        with warehouse.change() as draft:
+            draft.append("a", numbers(spark, number, number))
+    assert rows(warehouse.tables["a"], "id") == list(range(1, 8))
+    assert [part.rows for part in warehouse.tables.stored["a"].parts] == [2, 3, 1, 1]
+
+
 def test_an_added_column_is_null_in_old_rows(spark, warehouse):
     with warehouse.change() as draft:
         draft.add_column("a", "size", "int")
