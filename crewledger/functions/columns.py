@@ -5,6 +5,7 @@ from __future__ import annotations
 import operator
 from collections.abc import Iterable
 from functools import reduce
+from string import Formatter
 from typing import Any
 
 from pyspark.sql import Column
@@ -40,6 +41,14 @@ def every_match(branches: Iterable[tuple[Column, Any]]) -> Column:
     return F.explode(F.array_compact(F.array(*(F.when(*branch) for branch in branches))))
 
 
+def fill_in(pattern: str) -> Column:
+    """Text with each ``{name}`` replaced by that column; much faster than ``format_string``."""
+    pieces = []
+    for text, name, _, _ in Formatter().parse(pattern):
+        pieces += [F.lit(text), F.col(name).cast("string")] if name else [F.lit(text)]
+    return F.concat(*pieces)
+
+
 def clamp(value: ColumnOrName, lowest: Any, highest: Any) -> Column:
     """``value`` limited to a range. Null becomes ``lowest``."""
     return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.operators.departments import current_positions
-from crewledger.operators.joins import lookup, salted_lookup
+from crewledger.operators.joins import lookup, salted_lookup, sized
 from crewledger.schema import (
     ANNUAL_BONUS,
     BONUS,
@@ -54,7 +54,7 @@ def payment_anomaly_scores(
     size = F.log(F.greatest(F.col("amount").cast("double"), F.lit(0.01)))
     score = F.rint(100 * F.abs(size - F.col("expected")) / F.col("deviation")) / 100
     return (
-        salted_lookup(payments, usual, ["employee_id", "kind"])
+        salted_lookup(payments, sized(usual), ["employee_id", "kind"])
         .select(
             F.col("id").alias("payment_id"),
             "employee_id",
@@ -104,7 +104,7 @@ def _usual_payments(payments: DataFrame, positions: DataFrame) -> DataFrame:
     position_weight = 1 / F.col("between")
     expected = _blend("level", own_weight, "centre", position_weight)
     noise = bounded(_blend("spread", count, "within", F.lit(_SPREAD_PRIOR)))
-    return lookup(payees, norms, ["position_id", "kind"], match_nulls=True).select(
+    return lookup(payees, sized(norms), ["position_id", "kind"], match_nulls=True).select(
         "employee_id",
         "kind",
         expected.alias("expected"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from crewledger.functions.columns import clamp
 from crewledger.functions.dates import years_since
 from crewledger.functions.people import is_active, plausible_age
-from crewledger.operators.joins import lookup, union_all
+from crewledger.operators.joins import lookup, sized, union_all
 from crewledger.operators.timeline import versions_on
 from crewledger.sources.literals import inline_rows
 from crewledger.sources.scratch import materialize, scratch_path
@@ -91,7 +91,7 @@ def attrition_features(tables: Tables, as_of: date) -> DataFrame:
         "department": F.col("department_id").cast("string"),
     }
     return (
-        lookup(staff, going_rates, "position_id")
+        lookup(staff, sized(going_rates), "position_id")
         .join(departments, "position_id", "left")
         .select(
             "employee_id",

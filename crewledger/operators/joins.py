@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.operators.skew import find_hot_groups
+from crewledger.sources.scratch import materialize
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -68,6 +69,16 @@ def salted_lookup(
     return lookup(salted, copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def sized(summary: DataFrame) -> DataFrame:
+    """An aggregate that is about to be looked up in, in a form whose size the planner knows.
+
+    Spark takes an aggregate to be as large as its input, and would shuffle the other side of the
+    join before it finds out otherwise. Unless that estimate is small already, the aggregate is
+    written first. It is then broadcast if it really is small, and joined by shuffle if not.
+    """
+    return summary if _fits_broadcast(summary) else materialize(summary)
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
     threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.columns import ColumnOrName, as_column
 from crewledger.functions.money import whole_quotient
-from crewledger.operators.joins import lookup
+from crewledger.operators.joins import lookup, sized
 from crewledger.sources.scratch import materialize_measured
 
 # monotonically_increasing_id holds the partition above this many bits of row index.
@@ -49,7 +49,7 @@ def number_within(
         F.min(name).alias("_first"), F.count("*").alias("group_size")
     )
     return (
-        lookup(numbered, extents, group, match_nulls=True)
+        lookup(numbered, sized(extents), group, match_nulls=True)
         .withColumn(name, F.col(name) - F.col("_first") + 1)
         .drop("_first")
     )

@@ -88,9 +88,6 @@ def _turning_points(history: DataFrame, columns: Sequence[str]) -> DataFrame:
         "employee_id", "date_from", "date_to", version
     )
 
-    def winners(candidates: DataFrame, *key: str) -> DataFrame:
-        return candidates.groupBy("employee_id", *key).agg(F.max("version").alias("version"))
-
     start = F.struct(F.col("date_from").alias("day"), "version")
     end = F.struct(F.date_add("date_to", 1).alias("day"), F.lit(None).alias("version"))
     # A version that ends on 9999-12-31 has no day after it, just like an open one.
@@ -98,13 +95,31 @@ def _turning_points(history: DataFrame, columns: Sequence[str]) -> DataFrame:
     boundaries = spans.select("employee_id", F.inline(F.array(start, end))).filter(is_real)
 
     # Where a version ends and none starts, an older one that overlaps it may take over again.
-    # A sound history has no such days. However unsound it is, both sides of this range join
-    # hold distinct dates only, so the calendar and not the number of rows bounds its work.
+    # A sound history has no such days, and an unsound one no more than the calendar has.
     lapses = (
         boundaries.groupBy("employee_id", "day")
         .agg(F.count("version").alias("starts"))
         .filter(F.col("starts") == 0)
     )
-    resumed = lookup(winners(spans, "date_from", "date_to"), lapses, "employee_id", "inner")
-    candidates = boundaries.union(resumed.filter(covers("day")).select(*boundaries.columns))
-    return winners(candidates, "day")
+    affected = lookup(spans, lapses, "employee_id", "left_semi")
+    resumed = lookup(_able_to_win(affected), lapses, "employee_id", "inner").filter(covers("day"))
+    return _winners(boundaries.union(resumed.select(*boundaries.columns)), "day")
+
+
+def _able_to_win(spans: DataFrame) -> DataFrame:
+    """Leave out versions that start with one of a higher id and do not outlast it.
+
+    Of any number of versions that start on one day, that typically leaves a handful.
+    """
+    longest_first = Window.partitionBy("employee_id", "date_from").orderBy(
+        F.desc_nulls_first("date_to")
+    )
+    return (
+        _winners(spans, "date_from", "date_to")
+        .withColumn("highest_id", F.max("version.id").over(longest_first))
+        .filter(F.col("version.id") == F.col("highest_id"))
+    )
+
+
+def _winners(candidates: DataFrame, *key: str) -> DataFrame:
+    return candidates.groupBy("employee_id", *key).agg(F.max("version").alias("version"))

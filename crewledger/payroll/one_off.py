@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.parsing import parse_amount, parse_date
 from crewledger.operators.constraints import refuse_violations
-from crewledger.operators.joins import flag_unknown, lookup, not_yet_seen
+from crewledger.operators.joins import flag_unknown, lookup, not_yet_seen, sized
 from crewledger.policy import Award
 from crewledger.schema import BONUS, PAYMENT_REQUESTS, PAYROLL
 from crewledger.sources.draft import Draft
@@ -42,7 +42,7 @@ def post_payment_requests(
         blocked = spoiled.distinct().withColumn("block", F.lit("blocked"))
 
         verdict = F.coalesce("fault", "block", F.lit(POSTED))
-        judged = lookup(screened, blocked, "batch_id").withColumn("verdict", verdict)
+        judged = lookup(screened, sized(blocked), "batch_id").withColumn("verdict", verdict)
         posted = F.col("verdict") == POSTED
         judged = draft.with_new_ids("payroll", judged, [~posted, "id"], "number")
 

@@ -29,12 +29,12 @@ class Period:
 class PlaceholderHire:
     """How people hired from a plan are filled in until their real details arrive.
 
-    The patterns take the position id as argument 1 and the hire's number in it as argument 2.
+    In the patterns, ``seq`` is the hire's number within the position.
     """
 
-    first_name: str = "Имя_%1$d_%2$d"
-    last_name: str = "Фамилия_%2$d"
-    email: str = "staff_%1$d_%2$d@company.example"
+    first_name: str = "Имя_{position_id}_{seq}"
+    last_name: str = "Фамилия_{seq}"
+    email: str = "staff_{position_id}_{seq}@company.example"
     bonus_percent: Decimal = Decimal(20)
     latest_hire_date: date = date(2026, 3, 25)
     spread_days: int = 1000

@@ -18,7 +18,7 @@ from crewledger.functions.dates import (
 from crewledger.functions.money import growth, ratio, total_paid, whole_units
 from crewledger.functions.people import full_name, is_active
 from crewledger.operators.departments import with_department
-from crewledger.operators.joins import lookup
+from crewledger.operators.joins import lookup, sized
 from crewledger.operators.numbering import equal_group, number_rows, number_within
 from crewledger.operators.windows import running_totals
 from crewledger.policy import Period
@@ -72,7 +72,7 @@ def accrual_by_employee(
     budgets = ranked.groupBy("department_name").agg(F.sum("quarter_total").alias("budget"))
     segment = equal_group("place", F.lit(ranked.count()), len(segments))
     return (
-        lookup(ranked, budgets, "department_name", match_nulls=True)
+        lookup(ranked, sized(budgets), "department_name", match_nulls=True)
         .select(
             "employee_id",
             "full_name",
@@ -129,7 +129,7 @@ def salary_rank_in_department(spark: SparkSession, source: Source) -> DataFrame:
     ranks = number_within(
         staff.select(*level).distinct(), ["department_name"], [F.desc("salary")], "salary_rank"
     )
-    return lookup(staff, ranks.drop("group_size"), level, match_nulls=True)
+    return lookup(staff, sized(ranks.drop("group_size")), level, match_nulls=True)
 
 
 def pay_versus_position_median(spark: SparkSession, source: Source) -> DataFrame:
@@ -151,12 +151,12 @@ def pay_versus_position_median(spark: SparkSession, source: Source) -> DataFrame
 
     # One salary level spans the middle of a position, or two meet exactly there.
     medians = (
-        lookup(counted, sizes, "position_id")
+        lookup(counted, sized(sizes), "position_id")
         .filter(F.col("peers").between(F.col("peers_below") * 2, F.col("up_to") * 2))
         .groupBy("position_id", "peers")
         .agg(F.avg("salary").cast("decimal(19,3)").alias("median_salary"))
     )
-    return lookup(lookup(staff, counted, level), medians, "position_id").select(
+    return lookup(lookup(staff, counted, level), sized(medians), "position_id").select(
         "employee_id",
         *level,
         "peers",

@@ -14,7 +14,7 @@ from crewledger.functions.dates import within
 from crewledger.functions.money import ratio, total_or_zero, total_paid
 from crewledger.functions.people import is_active
 from crewledger.operators.hierarchy import chain_ends, loop_members, subtree_totals
-from crewledger.operators.joins import lookup
+from crewledger.operators.joins import lookup, sized
 from crewledger.policy import Period
 from crewledger.sources.scratch import materialize
 from crewledger.sources.warehouse import Source, open_tables
@@ -97,7 +97,7 @@ def manager_cycles(spark: SparkSession, source: Source) -> DataFrame:
     links = open_tables(spark, source)["employees"].select("id", "manager_id")
     members = loop_members(links)
     lengths = members.groupBy("cycle_id").agg(F.count("*").alias("cycle_length"))
-    return lookup(links.join(members, "id"), lengths, "cycle_id").withColumnRenamed(
+    return lookup(links.join(members, "id"), sized(lengths), "cycle_id").withColumnRenamed(
         "id", "employee_id"
     )
 

@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import any_of
+from crewledger.functions.columns import any_of, fill_in
 from crewledger.operators.constraints import refuse_violations
-from crewledger.operators.joins import flag_unknown, lookup, not_yet_seen, union_all
+from crewledger.operators.joins import flag_unknown, lookup, not_yet_seen, sized, union_all
 from crewledger.operators.numbering import number_rows
 from crewledger.policy import PlaceholderHire
 from crewledger.schema import EMPLOYEES, HIRE_REQUESTS
@@ -79,21 +79,18 @@ def planned_hires(plan: DataFrame, placeholder: PlaceholderHire, after_id: int)
 
     draw = F.xxhash64(F.lit(placeholder.seed), "position_id", "seq")
     days_ago = F.pmod(draw, F.lit(placeholder.spread_days)).cast("int")
+    details = {
+        "first_name": fill_in(placeholder.first_name),
+        "last_name": fill_in(placeholder.last_name),
+        "email": fill_in(placeholder.email),
+        "bonus_percent": F.lit(placeholder.bonus_percent),
+        "hire_date": F.date_sub(F.lit(placeholder.latest_hire_date), days_ago),
+    }
     return (
-        lookup(people, first_ids, "position_id")
+        lookup(people, sized(first_ids), "position_id")
         .withColumn("seq", F.col("id") - F.col("first_id") + 1)
         .drop("first_id")
-        .withColumns(
-            {
-                "first_name": F.format_string(placeholder.first_name, "position_id", "seq"),
-                "last_name": F.format_string(placeholder.last_name, "position_id", "seq"),
-                "email": F.format_string(placeholder.email, "position_id", "seq"),
-                "bonus_percent": F.lit(placeholder.bonus_percent).cast(
-                    EMPLOYEES.types["bonus_percent"]
-                ),
-                "hire_date": F.date_sub(F.lit(placeholder.latest_hire_date), days_ago),
-            }
-        )
+        .withColumns(details)
     )
 
 

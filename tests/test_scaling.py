@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from crewledger.operators.joins import lookup, salted_lookup
+from crewledger.operators.joins import lookup, salted_lookup, sized
 from crewledger.operators.skew import MIN_SLICE_ROWS
 from crewledger.operators.windows import running_totals
 from crewledger.reports.cost_breakdown import cost_by_historical_department, cost_change_bridge
@@ -81,6 +81,14 @@ def test_a_table_that_is_broadcast_needs_no_salt(spark):
     assert "_salt" not in final_plan(joined)
 
 
+def test_rows_are_not_shuffled_to_meet_a_small_aggregate_of_themselves(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    rows = session.range(ROWS).selectExpr("id", "id % 3 AS key")
+    joined = lookup(rows, sized(rows.groupBy("key").count()), "key")
+    assert "ShuffleQueryStage" not in final_plan(joined.filter("id = count"))
+
+
 def test_running_totals_spread_a_hot_group(half_on_one_key):
     totals = running_totals(half_on_one_key, ["key"], ["id"], {"number": F.lit(1)})
     assert largest_task_share(totals) < 0.1
