@@ -48,12 +48,14 @@ def _prepare(draft: Draft) -> None:
 
 
 def _merge(draft: Draft, batch: DataFrame) -> None:
-    salaries = batch.filter(F.col("id").isNotNull()).select(*_SALARY_TYPES)
-    dismissals = batch.filter(F.col("log_id").isNotNull()).select(*_DISMISSAL_TYPES)
-    on_new_salaries = _alerts(salaries, dismissals.union(draft[_DISMISSALS]))
-    draft.append(ALERTS, on_new_salaries.union(_alerts(draft[_SALARIES], dismissals)))
-    draft.append(_SALARIES, salaries)
-    draft.append(_DISMISSALS, dismissals)
+    earlier_salaries = draft[_SALARIES]
+    # The two halves are stored first and read back, so that the planner sees how small the log is.
+    for table, key in ((_SALARIES, "id"), (_DISMISSALS, "log_id")):
+        half = batch.filter(F.col(key).isNotNull()).select(*draft[table].columns)
+        draft.append(table, half, report=table)
+    on_new_salaries = _alerts(draft.report(_SALARIES), draft[_DISMISSALS])
+    on_earlier_salaries = _alerts(earlier_salaries, draft.report(_DISMISSALS))
+    draft.append(ALERTS, on_new_salaries.union(on_earlier_salaries))
 
 
 def _alerts(salaries: DataFrame, dismissals: DataFrame) -> DataFrame:
