@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.columns import any_of
 from crewledger.functions.people import fits_history, fits_history_percent
-from crewledger.history.versions import TRACKED, add_versions
-from crewledger.operators.joins import flag_unknown, lookup
+from crewledger.history.versions import TERMS, TRACKED
+from crewledger.operators.joins import flag_unknown, lookup, salted_lookup, union_all
+from crewledger.operators.updates import update_where
 from crewledger.schema import EMPLOYEE_CHANGES, SALARY_HISTORY
 from crewledger.sources.snapshot import Tables
 
@@ -71,7 +72,7 @@ def screen(changes: DataFrame, staff: DataFrame, tables: Tables) -> DataFrame:
         .when(is_tracked() & (F.col("date_from") <= F.col("last_start")), DAY_TAKEN)
     )
     return (
-        lookup(checked, staff, "employee_id")
+        salted_lookup(checked, staff, "employee_id")
         .withColumn("date_from", F.col("changed_at").cast("date"))
         .select(*EMPLOYEE_CHANGES.columns, "date_from", "stored", fault.alias("fault"))
     )
@@ -93,6 +94,17 @@ def contenders(screened: DataFrame) -> DataFrame:
     )
 
 
+def last_manager_changes(screened: DataFrame) -> DataFrame:
+    """Each employee's last faultless change of just the manager; earlier ones leave no trace."""
+    rest = [name for name in screened.columns if name not in ("employee_id", *_ORDER)]
+    return (
+        screened.filter(F.col("fault").isNull() & ~is_tracked() & assigns("manager_id"))
+        .groupBy("employee_id")
+        .agg(F.max(F.struct(*_ORDER, *rest)).alias("last"))
+        .select("employee_id", "last.*")
+    )
+
+
 def accepted_versions(screened: DataFrame) -> DataFrame:
     """The accepted tracked changes, each with the terms and dates of the version it makes.
 
@@ -147,7 +159,24 @@ def with_rejection(screened: DataFrame, versions: DataFrame) -> DataFrame:
     return lookup(screened, winners, _DAY).select(*EMPLOYEE_CHANGES.columns, reason.alias("reason"))
 
 
-def extend_history(history: DataFrame, versions: DataFrame) -> DataFrame:
-    """The history with numbered ``accepted_versions`` added, each naming its ``change_id``."""
-    added = versions.select(*SALARY_HISTORY.columns, "change_id")
-    return add_versions(history, added, earliest=versions.filter("is_first"))
+def with_final_values(employees: DataFrame, screened: DataFrame, versions: DataFrame) -> DataFrame:
+    """The employees with the terms of their last version and the last manager they were given."""
+    untracked = screened.filter(F.col("fault").isNull() & ~is_tracked())
+    manager = F.when(assigns("manager_id"), F.struct("changed_at", "change_id", "manager_id"))
+    terms = F.when(F.col("date_to").isNull(), F.struct(*TERMS))
+    accepted = [
+        versions.withColumns({"manager": manager, "terms": terms}),
+        untracked.withColumnRenamed("id", "change_id").withColumn("manager", manager),
+    ]
+    final = (
+        union_all(accepted)
+        .groupBy(F.col("employee_id").alias("id"))
+        .agg(F.max("manager").alias("manager"), F.max("terms").alias("terms"))
+    )
+    merged = update_where(
+        employees.join(final, "id", "left"),
+        F.col("terms").isNotNull(),
+        {name: F.col("terms")[recorded_as] for name, recorded_as in TRACKED.items()},
+    )
+    has_manager = F.col("manager").isNotNull()
+    return update_where(merged, has_manager, {"manager_id": F.col("manager.manager_id")})

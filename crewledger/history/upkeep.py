@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.history import replay
-from crewledger.history.versions import TERMS, TRACKED
-from crewledger.operators.joins import not_yet_seen, union_all
-from crewledger.operators.updates import update_where
+from crewledger.history.versions import record_versions
+from crewledger.operators.joins import not_yet_seen
 from crewledger.schema import SALARY_HISTORY
 from crewledger.sources.draft import Draft
 from crewledger.sources.scratch import materialize
 from crewledger.sources.warehouse import Source, open_tables, open_warehouse
 
+JUDGED_CHANGES = "judged_changes"
+
 
 def apply_changes(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Bring the salary history up to date from ``employee_changes``, and return all of it.
@@ -33,41 +34,15 @@ def merge_changes(draft: Draft, changes: DataFrame) -> None:
 
     Every change is appended to ``judged_changes``, the rejected ones with their ``reason``.
     """
-    employees, history = draft["employees"], draft["salary_history"]
-    fresh = not_yet_seen(changes, draft.get("judged_changes"))
+    fresh = not_yet_seen(changes, draft.get(JUDGED_CHANGES))
     screened = materialize(replay.screen(fresh, replay.starting_points(draft), draft))
     versions = draft.with_new_ids(
         "salary_history", replay.accepted_versions(screened), ["changed_at", "change_id"]
     )
     draft.add_column("salary_history", "change_id", "bigint")
-    draft.replace("salary_history", replay.extend_history(history, versions))
-    draft.append("judged_changes", replay.with_rejection(screened, versions))
-    draft.replace("employees", _with_final_values(employees, screened, versions))
-
-
-def _with_final_values(employees: DataFrame, screened: DataFrame, versions: DataFrame) -> DataFrame:
-    """The employees with the terms of their last version and the last manager they were given."""
-    untracked = screened.filter(F.col("fault").isNull() & ~replay.is_tracked())
-    manager = F.when(
-        replay.assigns("manager_id"), F.struct("changed_at", "change_id", "manager_id")
-    ).alias("manager")
-    terms = F.when(F.col("date_to").isNull(), F.struct(*TERMS)).alias("terms")
-    accepted = [
-        versions.select("employee_id", manager, terms),
-        untracked.withColumnRenamed("id", "change_id").select("employee_id", manager),
-    ]
-    final = (
-        union_all(accepted)
-        .groupBy(F.col("employee_id").alias("id"))
-        .agg(F.max("manager").alias("manager"), F.max("terms").alias("terms"))
-    )
-    merged = update_where(
-        employees.join(final, "id", "left"),
-        F.col("terms").isNotNull(),
-        {name: F.col("terms")[recorded_as] for name, recorded_as in TRACKED.items()},
-    )
-    has_manager = F.col("manager").isNotNull()
-    return update_where(merged, has_manager, {"manager_id": F.col("manager.manager_id")})
+    record_versions(draft, versions, earliest=versions.filter("is_first"))
+    draft.append(JUDGED_CHANGES, replay.with_rejection(screened, versions))
+    draft.replace("employees", replay.with_final_values(draft["employees"], screened, versions))
 
 
 def versions_by_origin(history: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crewledger.functions.people import fits_history
 from crewledger.operators.joins import lookup, union_all
 from crewledger.schema import HISTORY_PERCENT
+from crewledger.sources.draft import Draft
 
 # The employee columns that history tracks, and their names there.
 TRACKED = {
@@ -17,6 +18,8 @@ TRACKED = {
 }
 TERMS = tuple(TRACKED.values())
 
+_IS_OPEN = "date_to IS NULL"
+
 
 def open_versions(employees: DataFrame, date_from: Column) -> DataFrame:
     """An open version, as yet without an id, for each employee whose terms fit the history."""
@@ -30,19 +33,25 @@ def open_versions(employees: DataFrame, date_from: Column) -> DataFrame:
     )
 
 
-def add_versions(history: DataFrame, versions: DataFrame, earliest: DataFrame) -> DataFrame:
+def with_versions(history: DataFrame, versions: DataFrame, earliest: DataFrame) -> DataFrame:
     """The history with ``versions`` added and the open versions that they follow closed.
 
     ``earliest`` holds the first new version of each employee. Their open versions end the day
     before it, except that one which starts on that very day is superseded. Closed versions,
     which are most of a history, take no part in the join.
     """
-    is_open = F.col("date_to").isNull()
     starts = earliest.select("employee_id", F.col("date_from").alias("next_from"))
     formerly_open = (
-        lookup(history.filter(is_open), starts, "employee_id")
+        lookup(history.filter(_IS_OPEN), starts, "employee_id")
         .filter(~F.equal_null("date_from", "next_from"))
         .withColumn("date_to", F.date_sub("next_from", 1))
         .drop("next_from")
     )
-    return union_all([history.filter(~is_open), formerly_open, versions])
+    return union_all([history.filter(~F.expr(_IS_OPEN)), formerly_open, versions])
+
+
+def record_versions(draft: Draft, versions: DataFrame, earliest: DataFrame) -> None:
+    """Apply ``with_versions`` to ``salary_history``. Versions that were closed are not rewritten."""
+    changed = with_versions(draft["salary_history"].filter(_IS_OPEN), versions, earliest)
+    draft.replace_where("salary_history", _IS_OPEN, changed.filter(_IS_OPEN))
+    draft.append("salary_history", changed.filter(~F.expr(_IS_OPEN)))

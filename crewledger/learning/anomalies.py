@@ -54,7 +54,7 @@ def payment_anomaly_scores(
     size = F.log(F.greatest(F.col("amount").cast("double"), F.lit(0.01)))
     score = F.rint(100 * F.abs(size - F.col("expected")) / F.col("deviation")) / 100
     return (
-        salted_lookup(payments, sized(usual), ["employee_id", "kind"])
+        salted_lookup(payments, sized(usual), ["employee_id", "kind"], sizes="payments")
         .select(
             F.col("id").alias("payment_id"),
             "employee_id",
@@ -83,7 +83,12 @@ def _usual_payments(payments: DataFrame, positions: DataFrame) -> DataFrame:
     level, spread = _level_and_variance(size, accuracy=200)
     payees = materialize(
         payments.groupBy("employee_id", "kind")
-        .agg(F.count(size).alias("count"), level.alias("level"), spread.alias("spread"))
+        .agg(
+            F.count("*").alias("payments"),
+            F.count(size).alias("count"),
+            level.alias("level"),
+            spread.alias("spread"),
+        )
         .join(positions, "employee_id", "left")
     )
 
@@ -107,6 +112,7 @@ def _usual_payments(payments: DataFrame, positions: DataFrame) -> DataFrame:
     return lookup(payees, sized(norms), ["position_id", "kind"], match_nulls=True).select(
         "employee_id",
         "kind",
+        "payments",
         expected.alias("expected"),
         F.exp(expected).try_cast(MONEY).alias("expected_amount"),
         F.sqrt(noise + 1 / (own_weight + position_weight)).alias("deviation"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.functions.columns import any_of, every_match
-from crewledger.operators.joins import lookup, salted_lookup, union_all
+from crewledger.operators.joins import flag_unknown, lookup, union_all
 from crewledger.schema import Rule, Table
 from crewledger.sources.draft import Draft
 from crewledger.sources.snapshot import Tables
@@ -60,11 +60,19 @@ def broken_rules(rows: DataFrame, rules: Iterable[Rule]) -> DataFrame:
     return findings(rows, ((~F.expr(rule.condition), rule.name) for rule in rules), "rule_name")
 
 
-def dangling_references(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
-    """``row_id`` and ``missing_id`` where ``column`` is filled but is no ``id`` of ``parent``."""
-    references = rows.select("id", F.col(column).alias("missing_id")).dropna(subset="missing_id")
-    known = parent.select(F.col("id").alias("missing_id"))
-    return salted_lookup(references, known, "missing_id", "left_anti").toDF("row_id", "missing_id")
+def dangling_references(rows: DataFrame, parents: Mapping[str, str], tables: Tables) -> DataFrame:
+    """``column_name``, ``row_id`` and ``missing_id`` of filled references that match no parent.
+
+    ``parents`` names each column's parent table. All the columns share one pass over the rows.
+    """
+    flagged, tests = rows, []
+    for column, parent in parents.items():
+        flagged = flag_unknown(flagged, column, tables[parent], f"unknown_{column}", among=rows)
+        finding = F.struct(F.lit(column).alias("column_name"), F.col(column).alias("missing_id"))
+        tests.append((F.col(f"unknown_{column}"), finding))
+    return findings(flagged, tests, "found").select(
+        "found.column_name", F.col("id").alias("row_id"), "found.missing_id"
+    )
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -93,10 +101,10 @@ def violations(
     if rules := [rule for rule in table.rules if rule.enforced]:
         broken = broken_rules(changed, rules).withColumnRenamed("id", "row_id")
         found.append(labelled(broken, "rule", F.col("rule_name")))
-    for name, parent in table.references.items():
-        if name in columns and parent in tables:
-            dangling = dangling_references(changed, name, tables[parent])
-            found.append(labelled(dangling, "foreign key", F.lit(name)))
+    parents = {name: table.references[name] for name in sorted(columns & table.references.keys())}
+    if parents := {name: parent for name, parent in parents.items() if parent in tables}:
+        dangling = dangling_references(changed, parents, tables)
+        found.append(labelled(dangling, "foreign key", column_name))
     for key in (("id",), *table.unique):
         if columns.intersection(key):
             holders = changed.select(F.col("id").alias("row_id"), *key)

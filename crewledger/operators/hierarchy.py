@@ -35,7 +35,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
     for passes in count(1):
         everyone = _as_above(union_all([climbing, *ended]))
         for _ in range(_GROWTH - 1):
-            climbing = lookup(climbing, everyone, "up").selectExpr(
+            climbing = lookup(climbing, everyone, "up", spread_nulls_by="id").selectExpr(
                 "id",
                 "coalesce(above.root_id, root_id) AS root_id",
                 "depth + coalesce(above.depth + 1, 0) AS depth",
@@ -72,12 +72,13 @@ def subtree_totals(people: DataFrame, measures: Sequence[str]) -> DataFrame:
         pointers = _as_above(working.select("id", "up"))
         walked = working.selectExpr("*", "array(id) AS path")
         for _ in range(_GROWTH - 1):
-            walked = lookup(walked, pointers, "up").selectExpr(
-                "concat(path, array(up)) AS path", "above.up", "levels_below", *measures
+            walked = lookup(walked, pointers, "up", spread_nulls_by="id").selectExpr(
+                "id", "concat(path, array(up)) AS path", "above.up", "levels_below", *measures
             )
         is_own = F.col("hop") == 0
         gathered = (
-            walked.select("*", F.posexplode("path").alias("hop", "id"))
+            walked.drop("id")
+            .select("*", F.posexplode("path").alias("hop", "id"))
             .filter(F.col("id").isNotNull())
             .groupBy("id")
             .agg(

@@ -7,12 +7,13 @@ threshold, and otherwise shuffles both.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.operators.skew import find_hot_groups
+from crewledger.operators.skew import HotGroups, estimated_rows, find_hot_groups, known_hot_groups
 from crewledger.sources.scratch import materialize
 
 
@@ -27,6 +28,7 @@ def lookup(
     keys: str | Sequence[str],
     how: str = "left",
     match_nulls: bool = False,
+    spread_nulls_by: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` so that the rows of a hot key are spread over many tasks.
 
@@ -34,10 +36,16 @@ def lookup(
     the join's own shuffles and nothing downstream relies on its partitioning. An aggregate on
     the same key, before or after, would silently switch the splitting off. Passing the keys
     through ``greatest(key, key)`` keeps their values but gives the join shuffles of its own.
+
+    Null keys that cannot match would still meet in one task. With ``spread_nulls_by``, a column of
+    the keys' type, such rows are shuffled by that column instead.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     equals = "<=>" if match_nulls else "="
-    matches = " AND ".join(f"{key} {equals} greatest(_their_{key}, _their_{key})" for key in keys)
+    ours = f"{{0}} IS NOT NULL AND coalesce({{0}}, {spread_nulls_by})" if spread_nulls_by else "{0}"
+    matches = " AND ".join(
+        f"{ours.format(key)} {equals} greatest(_their_{key}, _their_{key})" for key in keys
+    )
     theirs = {key: f"_their_{key}" for key in keys}
     joined = rows.join(table.withColumnsRenamed(theirs), F.expr(matches), how)
     return joined.selectExpr(
@@ -49,24 +57,50 @@ def lookup(
     )
 
 
+@dataclass(frozen=True)
+class Salting:
+    """A further join key, ``_salt``, that takes several values for hot keys and one for others."""
+
+    hot: HotGroups | None
+
+    @classmethod
+    def sampled(cls, rows: DataFrame, keys: Sequence[str]) -> Salting:
+        """Find the hot keys in one sampling scan of ``rows``; small tables are not even read."""
+        return cls(find_hot_groups(rows, keys, row_count=estimated_rows(rows)))
+
+    def scatter(self, rows: DataFrame) -> DataFrame:
+        """Give each row one of its key's salts, by its ``id``."""
+        return rows.withColumn("_salt", F.pmod(F.hash("id"), self._ways()))
+
+    def copy(self, table: DataFrame) -> DataFrame:
+        """Repeat each row for all its key's salts."""
+        return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._ways() - 1)))
+
+    def _ways(self) -> Column:
+        return F.when(self.hot.is_hot, self.hot.most_slices).otherwise(1) if self.hot else F.lit(1)
+
+
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "left",
+    sizes: str | None = None,
 ) -> DataFrame:
-    """``lookup`` for the rows of a stored table, which salts hot keys before the shuffle.
+    """``lookup`` for rows with an ``id``, which salts hot keys before the shuffle.
 
     That spreads them whatever adaptive execution does. It costs a sampling scan of the keys,
-    which is skipped if ``table`` is small enough for Spark to broadcast it.
+    unless ``table`` is small enough for Spark to broadcast it, or its column ``sizes`` says how
+    many rows have each key.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     # Hot keys are recognised by their hash, which differs between an int and an equal bigint.
-    comparable = rows.select(keys).dtypes == table.select(keys).dtypes
-    hot = find_hot_groups(rows, keys) if comparable and not _fits_broadcast(table) else None
-    if hot is None:
+    if rows.select(keys).dtypes != table.select(keys).dtypes or fits_broadcast(table):
+        return lookup(rows, table, keys, how)
+    salting = Salting(known_hot_groups(table, keys, sizes)) if sizes else Salting.sampled(rows, keys)
+    if salting.hot is None:
         return lookup(rows, table, keys, how)
-    ways = F.when(hot.is_hot, hot.most_slices).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash("id"), ways))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return lookup(salted, copied, [*keys, "_salt"], how).drop("_salt")
+    return lookup(salting.scatter(rows), salting.copy(table), [*keys, "_salt"], how).drop("_salt")
 
 
 def sized(summary: DataFrame) -> DataFrame:
@@ -76,18 +110,38 @@ def sized(summary: DataFrame) -> DataFrame:
     join before it finds out otherwise. Unless that estimate is small already, the aggregate is
     written first. It is then broadcast if it really is small, and joined by shuffle if not.
     """
-    return summary if _fits_broadcast(summary) else materialize(summary)
+    return summary if fits_broadcast(summary) else materialize(summary)
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark expects the table to be under its broadcast threshold."""
     threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def flag_unknown(rows: DataFrame, column: str, parent: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``, true where ``column`` is filled but is not an ``id`` of ``parent``."""
+def unknown_keys(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
+    """The distinct non-null values of ``column`` that are not an ``id`` of ``parent``.
+
+    They are usually few. Joining the rows to them, and not to a large parent, moves no row.
+    """
+    used = rows.select(column).dropna().distinct()
+    return used.join(parent.select(F.col("id").alias(column)), column, "left_anti")
+
+
+def flag_unknown(
+    rows: DataFrame, column: str, parent: DataFrame, flag: str, among: DataFrame | None = None
+) -> DataFrame:
+    """Add ``flag``, true where ``column`` is filled but is not an ``id`` of ``parent``.
+
+    A large parent costs a further scan of the column, in ``among`` if that is a cheaper frame with
+    the same values.
+    """
     known = parent.select(F.col("id").alias(column), F.lit(False).alias(flag))
-    return lookup(rows, known, column).withColumn(flag, F.coalesce(flag, F.col(column).isNotNull()))
+    if fits_broadcast(known):
+        is_filled = F.col(column).isNotNull()
+        return lookup(rows, known, column).withColumn(flag, F.coalesce(flag, is_filled))
+    unknown = sized(unknown_keys(rows if among is None else among, column, parent))
+    return lookup(rows, unknown.withColumn(flag, F.lit(True)), column).fillna(False, [flag])
 
 
 def not_yet_seen(feed: DataFrame, seen: DataFrame | None, seen_id: str = "id") -> DataFrame:

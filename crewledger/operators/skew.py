@@ -23,6 +23,7 @@ _DEFAULT_MIN_SLICE_ROWS = 50_000
 MAX_CUTS = 16_384
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 16
+_STORED_BYTES_PER_ROW = 8
 
 
 @dataclass(frozen=True)
@@ -38,15 +39,41 @@ class HotGroups:
     most_slices: int
 
 
-def find_hot_groups(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str] = ()
-) -> HotGroups | None:
-    """Count and sample ``rows``, which should be cheap to scan. None if no group is large."""
+def estimated_rows(rows: DataFrame) -> int:
+    """A rough number of rows, from the size of the files behind them and without reading any."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
+    return max(sizes) // _STORED_BYTES_PER_ROW
+
+
+def known_hot_groups(table: DataFrame, group: Sequence[str], size: str) -> HotGroups | None:
+    """The large groups according to a table of each group's ``size``. Slices follow the ``id``."""
+    slice_rows = _slice_rows(table, table.agg(F.sum(size)).first()[0] or 0)
+    group_hash = F.xxhash64(*group)
+    # A large group fills two slices, so there are fewer than MAX_CUTS of them.
+    large = dict(table.filter(F.col(size) >= 2 * slice_rows).select(group_hash, size).collect())
+    if not large:
+        return None
+    slices = max(large.values()) // slice_rows
+    return HotGroups(group_hash.isin(list(large)), F.pmod(F.hash("id"), slices), slices)
+
+
+def _slice_rows(rows: DataFrame, row_count: int) -> int:
     settings = rows.sparkSession.conf
     slices = int(settings.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION
     least_rows = int(settings.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
-    row_count = rows.count()
-    slice_rows = max(least_rows, row_count // min(slices, MAX_CUTS // 2), 1)
+    return max(least_rows, row_count // min(slices, MAX_CUTS // 2), 1)
+
+
+def find_hot_groups(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str] = (), row_count: int | None = None
+) -> HotGroups | None:
+    """Sample ``rows``, which should be cheap to scan. None if no group is large.
+
+    Without a ``row_count``, which may be rough, the rows are counted first.
+    """
+    row_count = rows.count() if row_count is None else row_count
+    slice_rows = _slice_rows(rows, row_count)
     if row_count < 2 * slice_rows:
         return None
 

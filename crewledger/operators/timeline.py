@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.columns import ColumnOrName, as_column
 from crewledger.functions.dates import each_day
-from crewledger.operators.joins import lookup
+from crewledger.operators.joins import Salting, lookup
 
 
 def overlaps(first: ColumnOrName, last: ColumnOrName) -> Column:
@@ -46,17 +46,24 @@ def versions_on(history: DataFrame, days: Iterable[date], columns: Sequence[str]
 
 
 def with_version_in_force(
-    events: DataFrame, day: str, history: DataFrame, columns: Sequence[str]
+    events: DataFrame,
+    day: str,
+    history: DataFrame,
+    columns: Sequence[str],
+    salting: Salting | None = None,
 ) -> DataFrame:
     """As-of join: add ``columns`` of the version in force for each row's ``employee_id`` and day.
 
-    ``events`` should be aggregated to one row per employee and day. Then neither side has more
-    rows for an employee than there are days, and since stretches are disjoint, no row matches
-    twice.
+    ``events`` should be aggregated to one row per employee and day, and per salt if they were
+    scattered by a ``salting``. Then neither side has more rows for a key than there are days, and
+    since stretches are disjoint, no row matches twice.
     """
-    stretches = stretches_in_force(history, columns).withColumnRenamed("employee_id", "_owner")
-    matches = (F.col("employee_id") == F.col("_owner")) & covers(day)
-    return events.join(stretches, matches, "left").select(*events.columns, *columns)
+    stretches, keys = stretches_in_force(history, columns), {"employee_id": "_owner"}
+    if salting:
+        stretches, keys["_salt"] = salting.copy(stretches), "_owner_salt"
+    stretches = stretches.withColumnsRenamed(keys)
+    matches = [F.col(ours) == F.col(theirs) for ours, theirs in keys.items()]
+    return events.join(stretches, [*matches, covers(day)], "left").select(*events.columns, *columns)
 
 
 def stretches_in_force(history: DataFrame, columns: Sequence[str]) -> DataFrame:

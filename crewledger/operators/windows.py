@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from crewledger.operators.joins import lookup
 from crewledger.operators.skew import find_hot_groups
 
-_SLICE = 16
-
 _SLICE = "_slice"
 
 

@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger import policy
-from crewledger.functions.columns import any_of, first_match
+from crewledger.functions.columns import first_match
 from crewledger.functions.dates import calendar_period, each_day, within
 from crewledger.functions.money import total_paid
 from crewledger.functions.people import employed_on
-from crewledger.operators.joins import salted_lookup
+from crewledger.operators.joins import fits_broadcast, salted_lookup
 from crewledger.operators.timeline import versions_on
 from crewledger.schema import BONUS, MONEY_TOTAL, MONTHLY_BONUS, PAYROLL, SALARY
+from crewledger.sources.scratch import materialize
+from crewledger.sources.snapshot import payments_in
 from crewledger.sources.warehouse import Source, open_tables
 
 
@@ -51,6 +53,13 @@ def payments_outside_employment(
     people = tables["employees"].select(
         F.col("id").alias("employee_id"), "hire_date", "dismiss_date"
     )
+    if not fits_broadcast(people):
+        # Someone's first and last pay date tell whether any is out of bounds. Few people remain.
+        extents = regular.groupBy("employee_id").agg(
+            F.min("pay_date").alias("earliest"), F.max("pay_date").alias("latest")
+        )
+        strayed = ~(employed_on("earliest") & employed_on("latest"))
+        people = materialize(people.join(extents, "employee_id").filter(strayed))
     early, late = F.datediff("hire_date", "pay_date"), F.datediff("pay_date", "dismiss_date")
     return (
         salted_lookup(regular, people, "employee_id", "inner")
@@ -94,8 +103,8 @@ def salary_reconciliation(
     )
     in_month = [(within("payment_date", month), day) for month, day in months.items()]
     paid = (
-        tables["payroll"]
-        .filter((F.col("payment_type") == SALARY) & any_of(test for test, _ in in_month))
+        payments_in(tables, *months)
+        .filter(F.col("payment_type") == SALARY)
         .groupBy("employee_id", first_match(in_month).alias("pay_date"))
         .agg(F.count("*").alias("payments"), total_paid().alias("paid_amount"))
     )

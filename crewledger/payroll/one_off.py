@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from crewledger.functions.parsing import parse_amount, parse_date
 from crewledger.operators.constraints import refuse_violations
 from crewledger.operators.joins import flag_unknown, lookup, not_yet_seen, sized
-from crewledger.policy import Award
+from crewledger.policy import Award, Period
 from crewledger.schema import BONUS, PAYMENT_REQUESTS, PAYROLL
 from crewledger.sources.draft import Draft
 from crewledger.sources.literals import inline_rows
 from crewledger.sources.scratch import materialize
-from crewledger.sources.snapshot import Tables
+from crewledger.sources.snapshot import Tables, payments_in
 from crewledger.sources.warehouse import Source, open_tables, open_warehouse
 
 POSTED = "posted"
@@ -91,14 +91,22 @@ def as_typed(screened: DataFrame, *extra: str) -> DataFrame:
     return screened.withColumns(original).select(*PAYMENT_REQUESTS.columns, *extra)
 
 
-def pay_awards(draft: Draft, awards: Sequence[Award]) -> None:
-    """Append hand-picked bonuses to ``payroll``, all or none."""
-    columns = ["id", "payment_type", *(field.name for field in fields(Award))]
-    numbered = enumerate(awards, start=draft.last_id("payroll") + 1)
+def pay_awards(draft: Draft, awards: Sequence[Award], check_types: bool = True) -> None:
+    """Append hand-picked bonuses to ``payroll``, all or none, and report them as ``payments``.
+
+    An award that the payroll already has, equal in all but its id, is not paid again.
+    """
+    columns = ["payment_type", *(field.name for field in fields(Award))]
     payments = inline_rows(
         draft.spark,
-        [(number, BONUS, *astuple(award)) for number, award in numbered],
-        {name: PAYROLL.types[name] for name in columns},
+        [(number, BONUS, *astuple(award)) for number, award in enumerate(awards, start=1)],
+        {name: PAYROLL.types[name] for name in ("id", *columns)},
     )
-    draft.append("payroll", payments)
-    refuse_violations(draft, payments, PAYROLL)
+    draft.add_report("payments", payments)
+    checked = [name for name in columns if check_types or name != "bonus_type_id"]
+    refuse_violations(draft, payments, PAYROLL, checked)
+    if not draft.refusal:
+        days = (Period(award.payment_date, award.payment_date) for award in awards)
+        stored = payments_in(draft, *days).join(payments, columns, "left_semi")
+        due = payments.join(stored, columns, "left_anti")
+        draft.append("payroll", draft.with_new_ids("payroll", due, ["id"]))

@@ -1,38 +1,45 @@
 """Regular pay runs: salaries and monthly bonuses for a calendar of pay dates.
 
 Everyone employed on a pay date gets a full month at their current terms; there is no proration
-and history plays no part. A run is posted whole or not at all, and never twice.
+and history plays no part. A run is posted whole or not at all, and pays nobody twice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger import policy
-from crewledger.functions.dates import each_day
+from crewledger.functions.dates import calendar_period, each_day
 from crewledger.functions.money import percent_of
 from crewledger.functions.people import employed_on
 from crewledger.operators.joins import union_all
+from crewledger.policy import Period
 from crewledger.schema import BONUS, MONTHLY_BONUS, PAYROLL, SALARY
 from crewledger.sources.draft import Draft
 from crewledger.sources.literals import inline_rows
+from crewledger.sources.snapshot import Tables, payments_in
 from crewledger.sources.warehouse import Source, open_warehouse, step_name
 
-_PAID = "posted_pay_dates"
+_PAY_DATES = "posted_pay_dates"
 
 
 @dataclass(frozen=True)
 class PayRun:
-    """The salaries, or the monthly bonuses, for some pay dates."""
+    """The salaries, or the monthly bonuses, for some pay dates.
+
+    A payment is not made if the payroll has one of its kind to that person on that day, or with
+    ``once_a_month`` on any day of that month.
+    """
 
     payment_type: str
     pay_dates: Sequence[date]
     bonus_delay_days: int = policy.BONUS_DELAY_DAYS
+    once_a_month: bool = False
 
     def __post_init__(self) -> None:
         if self.payment_type not in (SALARY, BONUS):
@@ -45,18 +52,22 @@ class PayRun:
         days = sorted(set(self.pay_dates))
         return step_name(f"pay {self.payment_type.lower()} {days[0]} to {days[-1]}", days)
 
-    def payments(self, employees: DataFrame) -> DataFrame:
-        """The run's payroll rows, as yet without ids."""
+    def payments(self, tables: Tables) -> DataFrame:
+        """The run's payroll rows, as yet without ids, and whether each is ``already_paid``."""
+        is_of_kind = F.col("payment_type") == self.payment_type
         if self.payment_type == SALARY:
             amount, delay, bonus_type = F.col("salary"), 0, None
         else:
             amount = percent_of("salary", "bonus_percent")
             delay, bonus_type = self.bonus_delay_days, MONTHLY_BONUS
-        return (
-            employees.withColumn("pay_date", each_day(self.pay_dates))
+            is_of_kind &= F.col("bonus_type_id") == bonus_type
+        due = (
+            tables["employees"]
+            .withColumn("pay_date", each_day(self.pay_dates))
             .filter(employed_on("pay_date"))
             .select(
                 F.col("id").alias("employee_id"),
+                "pay_date",
                 F.lit(self.payment_type).alias("payment_type"),
                 amount.alias("amount"),
                 F.date_add("pay_date", delay).alias("payment_date"),
@@ -64,33 +75,56 @@ class PayRun:
             )
         )
 
+        days = [day + timedelta(days=delay) for day in self.pay_dates]
+        if self.once_a_month:
+            slot, periods = F.trunc("payment_date", "month"), [calendar_period(d, 1) for d in days]
+        else:
+            slot, periods = F.col("payment_date"), [Period(day, day) for day in days]
+        paid = (
+            payments_in(tables, *periods)
+            .filter(is_of_kind)
+            .select("employee_id", slot.alias("slot"), F.lit(True).alias("already_paid"))
+            .distinct()
+        )
+        joined = due.withColumn("slot", slot).join(paid, ["employee_id", "slot"], "left")
+        return joined.drop("slot").fillna(False, ["already_paid"])
+
+    def attempt(self, draft: Draft, report: str, refusal: str | None = None) -> str | None:
+        """Append what is due to ``payroll``, or else return why nothing was.
+
+        One amount that is null or not positive prevents the run. The ``report`` gives each row a
+        status: ``already_paid``, ``invalid``, ``blocked`` or ``posted``.
+        """
+        payments, settled = self.payments(draft), F.col("already_paid")
+        invalid = ~settled & ~F.coalesce(F.col("amount") > 0, F.lit(False))
+        if not payments.filter(invalid).isEmpty():
+            refusal = "some amounts are null or not positive"
+        status = F.when(settled, "already_paid").when(invalid, "invalid")
+        payments = payments.withColumn("status", status.otherwise("blocked" if refusal else "posted"))
+        if refusal:
+            draft.add_report(report, payments.withColumn("id", F.lit(None).cast("bigint")))
+            return refusal
+        numbered = draft.with_new_ids("payroll", payments, [settled, "payment_date", "employee_id"])
+        draft.append("payroll", numbered.filter(~settled), report=report)
+        draft.extend_report(report, numbered.filter(settled).drop("id"))
+        return None
+
     def post(self, draft: Draft) -> None:
-        """Append the run to ``payroll``, and note its pay dates in ``posted_pay_dates``.
+        """``attempt`` the run as a step of its own, and note its dates in ``posted_pay_dates``.
 
-        It is refused if any amount is null or not positive, or if another run has already paid
-        one of its dates. The ``payments`` report gives each row a status: ``posted``,
-        ``invalid`` or ``blocked``.
+        The step reports the ``payments``. It is also refused if another run had one of its dates.
         """
-        payments = self.payments(draft["employees"])
-        payable = F.coalesce(F.col("amount") > 0, F.lit(False))
         dates = inline_rows(
             draft.spark,
             [(self.payment_type, day) for day in set(self.pay_dates)],
             {"payment_type": "string", "pay_date": "date"},
         )
-        if not payments.filter(~payable).isEmpty():
-            draft.refuse("some amounts are null or not positive")
-        elif _PAID in draft and not draft[_PAID].join(dates, dates.columns).isEmpty():
-            draft.refuse("an earlier run has paid some of these dates")
-
-        if draft.refusal:
-            status = F.when(payable, "blocked").otherwise("invalid")
-            unposted = payments.withColumns({"id": F.lit(None).cast("bigint"), "status": status})
-            draft.add_report("payments", unposted)
-            return
-        draft.append(_PAID, dates)
-        posted = draft.with_new_ids("payroll", payments, ["payment_date", "employee_id"])
-        draft.append("payroll", posted.withColumn("status", F.lit("posted")), report="payments")
+        overlap = None
+        if _PAY_DATES in draft and not draft[_PAY_DATES].join(dates, dates.columns).isEmpty():
+            overlap = "an earlier run has paid some of these dates"
+        draft.append(_PAY_DATES, dates)
+        if refusal := self.attempt(draft, "payments", overlap):
+            draft.refuse(refusal)
 
 
 def salary_run(

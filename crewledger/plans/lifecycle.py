@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.money import total
+from crewledger.operators.joins import union_all
 from crewledger.plans.expansion import Expansion, expand
 from crewledger.plans.pay_cycle import PayCycle, run_cycle
 from crewledger.plans.provision import load_tables
 from crewledger.schema import BONUS_TYPES, DEPARTMENTS, DISMISSAL_REASONS, EMPLOYEES, POSITIONS
-from crewledger.sources.draft import Draft
 from crewledger.sources.snapshot import Tables
-from crewledger.sources.warehouse import Source, Warehouse, open_tables
+from crewledger.sources.warehouse import Outcome, Source, Warehouse, open_tables
+from crewledger.staffing.managers import manager_entries, set_managers
 
 _STARTING_TABLES = (DEPARTMENTS, POSITIONS, BONUS_TYPES, DISMISSAL_REASONS, EMPLOYEES)
 
@@ -22,30 +25,44 @@ def staff_lifecycle(
     source: Source,
     target: str | None = None,
     *,
+    founder_managers: Mapping[int, int | None] | None = None,
     expansion: Expansion = Expansion(),
     cycle: PayCycle = PayCycle(),
 ) -> DataFrame:
     """Provision a warehouse, expand the company and run a pay cycle, resuming after a stop.
 
     Each stage is checked and published on its own, and the finished warehouse can be the source
-    of any report. Plan rows without a positive salary would get every later pay run refused, so
-    they are held back in ``unfunded_plan_rows``. Returns each employee's record with their
-    totals in the other tables.
+    of any report. With ``founder_managers``, such as ``policy.FOUNDER_MANAGERS``, that map first
+    replaces the reporting lines of the starting staff.
+
+    The whole plan is hired, and one hire without a positive salary gets every pay run refused.
+    Returns each employee's record, their totals in the other tables, and in ``refused_stages``
+    the stages that were refused on their account.
     """
-    delivery = open_tables(spark, source)
-    plan = delivery["hiring_plan"]
-    funded = F.zeroifnull("salary") > 0
+    delivery, warehouse = open_tables(spark, source), Warehouse(spark, target)
+    warehouse.run_once(
+        "provision starting tables", lambda draft: load_tables(draft, delivery, _STARTING_TABLES)
+    ).require_applied()
+    if founder_managers is not None:
+        entries = manager_entries(spark, founder_managers)
+        warehouse.run_once("assign founders' managers", lambda draft: set_managers(draft, entries))
+    expand(warehouse, delivery["hiring_plan"], expansion)
+    outcomes = run_cycle(warehouse, cycle, check_lookups=True)
+    return _careers(warehouse.tables).join(_refusals(outcomes), "employee_id", "left")
 
-    def set_up(draft: Draft) -> None:
-        load_tables(draft, delivery, _STARTING_TABLES)
-        if not draft.refusal:
-            draft.append("unfunded_plan_rows", plan.filter(~funded))
 
-    warehouse = Warehouse(spark, target)
-    warehouse.run_once("provision starting tables", set_up).require_applied()
-    expand(warehouse, plan.filter(funded), expansion)
-    run_cycle(warehouse, cycle)
-    return _careers(warehouse.tables)
+def _refusals(outcomes: Mapping[str, Outcome]) -> DataFrame:
+    culprits = []
+    for stage, outcome in outcomes.items():
+        if "payments" in outcome.reports and "status" in outcome.reports["payments"].columns:
+            rows = outcome.reports["payments"].filter("status = 'invalid'").select("employee_id")
+        elif "review" in outcome.reports:
+            rows = outcome.reports["review"].filter("invalid").selectExpr("id AS employee_id")
+        else:
+            continue
+        culprits.append(rows.filter(F.lit(not outcome.applied)).withColumn("stage", F.lit(stage)))
+    stages = F.array_join(F.sort_array(F.collect_set("stage")), ", ")
+    return union_all(culprits).groupBy("employee_id").agg(stages.alias("refused_stages"))
 
 
 def _careers(tables: Tables) -> DataFrame:

@@ -15,15 +15,21 @@ from pyspark.sql import functions as F
 from crewledger import policy
 from crewledger.functions.money import total_or_zero
 from crewledger.history.loading import reload_history
+from crewledger.operators.joins import union_all
 from crewledger.payroll.one_off import pay_awards
 from crewledger.payroll.runs import PayRun
 from crewledger.policy import Award, Cohort, Indexation, Promotion
 from crewledger.schema import BONUS, DISMISSED_EMPLOYEES, PAYROLL, SALARY, SALARY_HISTORY
 from crewledger.sources.draft import Draft
-from crewledger.sources.warehouse import Source, Warehouse, open_warehouse
+from crewledger.sources.warehouse import Outcome, Source, Warehouse, open_warehouse
 from crewledger.staffing.dismissals import dismiss
 from crewledger.staffing.raises import change_terms, indexation_update, promotion_update
 
+_PAYING_STAGES = {
+    "first_paid": ("first salaries", "first bonuses", "awards"),
+    "second_paid": ("second salaries", "second bonuses"),
+}
+
 
 @dataclass(frozen=True)
 class PayCycle:
@@ -43,16 +49,19 @@ class PayCycle:
     indexation: Indexation = policy.INDEXATION
     second_pay_dates: Sequence[date] = policy.SECOND_PAY_DATES
 
-    def stages(self) -> dict[str, Callable[[Draft], None]]:
+    def stages(self, check_lookups: bool) -> dict[str, Callable[[Draft], None]]:
+        """The stages in order. ``check_lookups`` makes unknown reasons and bonus types refuse."""
         promotion = promotion_update(self.promotion, self.now.date())
         indexation = indexation_update(self.indexation, self.now.date() + timedelta(days=1))
         return {
-            "dismiss": lambda draft: dismiss(draft, self.cohorts, self.dismiss_date, self.now),
+            "dismiss": lambda draft: dismiss(
+                draft, self.cohorts, self.dismiss_date, self.now, check_lookups
+            ),
             "rebuild history": reload_history,
             "promote": lambda draft: change_terms(draft, promotion, strict=False),
             "first salaries": PayRun(SALARY, self.first_pay_dates).post,
             "first bonuses": PayRun(BONUS, self.first_pay_dates).post,
-            "awards": lambda draft: pay_awards(draft, self.awards),
+            "awards": lambda draft: pay_awards(draft, self.awards, check_lookups),
             "raise": lambda draft: change_terms(draft, indexation, strict=False),
             "second salaries": PayRun(SALARY, self.second_pay_dates).post,
             "second bonuses": PayRun(BONUS, self.second_pay_dates).post,
@@ -64,34 +73,41 @@ def half_year_pay_cycle(
 ) -> DataFrame:
     """Dismiss cohorts, promote, pay at the old salaries, raise, and pay at the new ones.
 
-    In a new warehouse the log, history and payroll start empty. In any warehouse the history is
-    rebuilt from the employees. Returns everyone's final terms, and their payroll totals before
-    and from the first pay date after the raise.
+    Only the employees are needed; the lookups play no part. In a new warehouse the log, history
+    and payroll start empty, and in any warehouse the history is rebuilt. Returns everyone's final
+    terms and what the accepted runs before and after the raise came to. A payment of theirs that
+    the payroll already had is not made again, but counts.
     """
     empty = [DISMISSED_EMPLOYEES, SALARY_HISTORY, PAYROLL]
     warehouse = open_warehouse(spark, source, target, empty)
-    run_cycle(warehouse, cycle)
-
-    is_second = F.col("payment_date") >= min(cycle.second_pay_dates)
-    halves = {"first_paid": ~is_second, "second_paid": is_second}
-    paid = (
-        warehouse.tables["payroll"]
-        .groupBy("employee_id")
-        .agg(*(total_or_zero("amount", half).alias(name) for name, half in halves.items()))
+    outcomes = run_cycle(warehouse, cycle, check_lookups=False)
+
+    payments = union_all(
+        outcomes[stage]
+        .reports["payments"]
+        .filter(F.lit(outcomes[stage].applied))
+        .select("employee_id", F.col("amount").alias(half))
+        for half, stages in _PAYING_STAGES.items()
+        for stage in stages
+    )
+    paid = payments.groupBy("employee_id").agg(
+        *(total_or_zero(half).alias(half) for half in _PAYING_STAGES)
     )
     return (
         warehouse.tables["employees"]
         .select(F.col("id").alias("employee_id"), "position_id", "salary", "dismiss_date")
         .join(paid, "employee_id", "left")
-        .withColumns({name: F.coalesce(name, F.lit(0)) for name in halves})
+        .withColumns({name: F.coalesce(name, F.lit(0)) for name in _PAYING_STAGES})
     )
 
 
-def run_cycle(warehouse: Warehouse, cycle: PayCycle) -> None:
-    """Run and publish the stages that have not run yet.
+def run_cycle(warehouse: Warehouse, cycle: PayCycle, check_lookups: bool) -> dict[str, Outcome]:
+    """Run and publish the stages that have not run yet, and return how each stage ended.
 
     A refused stage leaves its report and the cycle goes on. It is not tried again on a rerun,
     since by then it would see the terms of later stages.
     """
-    for stage, change in cycle.stages().items():
-        warehouse.run_once(f"{cycle.name}: {stage}", change, retry_refused=False)
+    return {
+        stage: warehouse.run_once(f"{cycle.name}: {stage}", change, retry_refused=False)
+        for stage, change in cycle.stages(check_lookups).items()
+    }

@@ -22,7 +22,7 @@ def provision(spark: SparkSession, source: Source, target: str | None = None) ->
 
     Returns a profile of each column as read back. Dangling references and odd values load as
     they are. Repeated ids or nulls in required columns raise ``StepRefused``, and the warehouse
-    stays as it was.
+    stays as it was. The payroll is stored by month, so a quarter's report opens just its files.
     """
     tables = open_tables(spark, source)
     warehouse = Warehouse(spark, target)
@@ -34,7 +34,7 @@ def load_tables(draft: Draft, delivery: Tables, loaded: Sequence[Table] = STORED
     """Drop everything, create the eight typed tables and fill the ``loaded`` ones."""
     draft.drop_everything()
     for table in STORED_TABLES:
-        draft.create(table.name, table.types)
+        draft.create(table.name, table.types, table.month_of)
     for table in loaded:
         draft.append(table.name, delivery[table.name])
 

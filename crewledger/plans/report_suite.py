@@ -28,6 +28,8 @@ from crewledger.sources.warehouse import Source, open_tables
 
 COMPLETE_MARKER = "_COMPLETE"
 
+_INPUTS = ("payroll", "dismissed_employees", "employees", "positions", "departments")
+
 
 def export_report_suite(
     spark: SparkSession,
@@ -83,7 +85,10 @@ def _pin_inputs(spark: SparkSession, source: Source, folder: SharedPath, paramet
     record = folder / "_inputs.json"
     if not record.exists():
         tables = open_tables(spark, source)
-        files = tables.to_json() if isinstance(tables, Snapshot) else None
+        files = None
+        if isinstance(tables, Snapshot):
+            tables = tables.pinned(_INPUTS, str(folder))
+            files = tables.to_json()
         record.create_text(json.dumps({"parameters": parameters, "tables": files}))
         return tables
     pinned = json.loads(record.read_text())

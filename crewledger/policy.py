@@ -1,6 +1,7 @@
 """Company policy: the dates, rules and labels that the jobs take as default parameters.
 
-No job reads the wall clock, so a run can be repeated with the same result.
+No job reads the wall clock, so a run can be repeated with the same result. The command line reads
+it once and passes it in.
 """
 
 from __future__ import annotations
@@ -85,9 +86,13 @@ class Promotion:
 
 @dataclass(frozen=True)
 class Indexation:
-    """New salaries by employee id, and for everyone else a raise by least years of tenure."""
+    """New salaries by employee id, and for everyone else a raise by least years of tenure.
 
-    salaries: Mapping[int, Decimal | int]
+    Many ``salaries`` are best given as the path of a Parquet table of ``employee_id`` and
+    ``salary``, in which an employee's highest counts.
+    """
+
+    salaries: Mapping[int, Decimal | int] | str
     raises: Mapping[int, Decimal | int]
 
 
@@ -101,6 +106,18 @@ class Award:
     bonus_type_id: int
 
 
+@dataclass(frozen=True)
+class NewPosition:
+    """A position to add, with its own ``id`` or else the next free one of its department.
+
+    The ``department`` is an id, or the name of a department that is added along with it.
+    """
+
+    name: str | None
+    department: int | str
+    id: int | None = None
+
+
 # The business clock.
 TODAY = date(2026, 8, 15)
 NOW = datetime(2026, 8, 15, 9, 0, 0)
@@ -118,6 +135,17 @@ DISMISSED = "Уволен"
 NO_MANAGER = "Топ-менеджмент"
 PAY_SEGMENTS = ("Топ-25% (Лидеры)", "Выше среднего", "Ниже среднего", "Бюджетная группа")
 
+# The departments and positions that the company adds as it grows.
+NEW_DEPARTMENTS = ("HR", "Marketing", "Law")
+NEW_POSITIONS = (
+    NewPosition("HR Manager", "HR"),
+    NewPosition("Recruiter", "HR"),
+    NewPosition("Marketing Head", "Marketing"),
+    NewPosition("SMM Specialist", "Marketing"),
+    NewPosition("Legal Counsel", "Law"),
+    NewPosition("Middle Developer", 2),
+)
+
 # Reporting lines: of the founders by employee id, and of later staff by position.
 FOUNDER_MANAGERS = {2: 1, 3: 1, 4: 1, 5: 1, 6: 3}
 MANAGER_RULES = (
@@ -162,3 +190,6 @@ SECOND_PAY_DATES = tuple(date(2026, month, 5) for month in (5, 6, 7))
 PAY_CALENDARS = (FIRST_PAY_DATES, SECOND_PAY_DATES)
 BONUS_DELAY_DAYS = 5
 AWARDS = (Award(3, Decimal(3000), date(2026, 1, 16), ANNUAL_BONUS),)
+
+# The pay dates of the months that are still to be closed.
+CLOSING_PAY_DATES = tuple(date(2026, month, 5) for month in range(8, 13))

@@ -128,11 +128,11 @@ def check_foreign_key(spark: SparkSession, source: Source) -> DataFrame:
     """Find references to rows that do not exist, across all declared foreign keys."""
     tables = open_tables(spark, source)
     return union_all(
-        dangling_references(tables[table.name], column, tables[parent]).select(
-            F.lit(table.name).alias("table_name"), F.lit(column).alias("column_name"), "*"
+        dangling_references(tables[table.name], table.references, tables).select(
+            F.lit(table.name).alias("table_name"), "*"
         )
         for table in STORED_TABLES
-        for column, parent in table.references.items()
+        if table.references
     )
 
 

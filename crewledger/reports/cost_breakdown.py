@@ -11,12 +11,18 @@ from crewledger import policy, schema
 from crewledger.functions.columns import clamp, first_match
 from crewledger.functions.dates import calendar_years, quarter_number, quarter_start, within
 from crewledger.functions.money import growth, total, total_or_zero, total_paid
-from crewledger.functions.people import is_active
-from crewledger.operators.departments import with_current_department, with_department
+from crewledger.functions.people import fits_history_percent, is_active
+from crewledger.operators.departments import (
+    current_positions,
+    with_current_department,
+    with_department,
+)
+from crewledger.operators.joins import Salting
 from crewledger.operators.timeline import covers, of_latest_version, with_version_in_force
 from crewledger.policy import Indexation, Period
+from crewledger.sources.snapshot import payments_in
 from crewledger.sources.warehouse import Source, open_tables
-from crewledger.staffing.raises import indexation_update
+from crewledger.staffing.raises import indexation_update, review_terms
 
 UNASSIGNED = "(unassigned)"
 
@@ -73,8 +79,7 @@ def cost_change_bridge(
         return F.coalesce(total_paid(in_period & is_salary), F.lit(0))
 
     people = (
-        tables["payroll"]
-        .filter(in_q1 | in_q2)
+        payments_in(tables, previous, current)
         .groupBy("employee_id")
         .agg(
             total_paid(in_q1).alias("q1"),
@@ -105,21 +110,29 @@ def cost_by_historical_department(spark: SparkSession, source: Source) -> DataFr
     money that they place elsewhere. Every payment counts once, if need be as unassigned.
     """
     tables = open_tables(spark, source)
+    salting, key = Salting.sampled(tables["payroll"], ["employee_id"]), ["employee_id", "_salt"]
+    # This one shuffle of the payments serves the sum per day and both joins.
     paydays = (
-        tables["payroll"]
-        .groupBy("employee_id", "payment_date")
+        salting.scatter(tables["payroll"])
+        .repartition(*key)
+        .groupBy(*key, "payment_date")
         .agg(F.count("*").alias("payments"), total_paid().alias("amount"))
     )
     history = tables["salary_history"]
-    placed = with_version_in_force(paydays, "payment_date", history, ["position_id"])
-    charged = with_department(placed, tables, "left").select(
-        *paydays.columns, F.col("department_name").alias("charged_to")
+    placed = with_version_in_force(paydays, "payment_date", history, ["position_id"], salting)
+    by_position = (
+        placed.join(salting.copy(current_positions(tables).toDF("employee_id", "now")), key, "left")
+        .groupBy("position_id", "now", quarter_number("payment_date").alias("quarter_start"))
+        .agg(F.sum("payments").alias("payments"), total("amount").alias("amount"))
+    )
+    charged = with_department(by_position, tables, "left").selectExpr(
+        "department_name AS charged_to", "now AS position_id", "quarter_start", "payments", "amount"
     )
     moved = F.col("charged_to") != F.col("department_name")
     return (
-        with_current_department(charged, tables, "left")
+        with_department(charged, tables, "left")
         .fillna(UNASSIGNED, ["charged_to", "department_name"])
-        .groupBy("charged_to", quarter_number("payment_date").alias("quarter_start"))
+        .groupBy("charged_to", "quarter_start")
         .agg(
             F.sum("payments").alias("payments"),
             total("amount").alias("total_amount"),
@@ -178,23 +191,49 @@ def raise_budget_preview(
 ) -> DataFrame:
     """Price a salary indexation per department before it is applied, changing nothing.
 
-    ``lowered`` counts people whose personal override is below their salary. Anyone counted in
-    ``without_salary`` would make the real run refuse.
+    People without a department form a row of their own. ``lowered`` counts those whose personal
+    override is below their salary. The real run refuses exactly if there are any ``blockers``.
+    ``raise_exceptions`` names both kinds.
     """
     tables = open_tables(spark, source)
-    update = indexation_update(indexation, today)
-    offers = tables["employees"].filter(update.condition).withColumn("new", update.values["salary"])
-    old, new = F.col("salary"), F.col("new")
+    old, new = F.col("old_salary"), F.col("salary")
     return (
-        with_department(offers, tables)
+        with_department(review_terms(tables, indexation_update(indexation, today)), tables, "left")
         .groupBy("department_name")
         .agg(
             F.count("*").alias("people"),
             F.count_if(new > old).alias("raised"),
             F.count_if(new < old).alias("lowered"),
-            F.count_if(new.isNull()).alias("without_salary"),
+            F.count_if("invalid").alias("blockers"),
             total_or_zero(old).alias("salary_before"),
             total_or_zero(new).alias("salary_after"),
         )
         .withColumn("growth_rate", growth("salary_after", "salary_before", places=4, digits=28))
     )
+
+
+def raise_exceptions(
+    spark: SparkSession,
+    source: Source,
+    *,
+    indexation: Indexation = policy.INDEXATION,
+    today: date = policy.TODAY,
+) -> DataFrame:
+    """List the people whom a salary indexation would lower, or who would make it refuse.
+
+    The ``problem`` is the first of ``no_salary``, ``bonus_too_large``, ``changed_today`` and
+    ``lowered`` that applies. All but the last block the whole raise.
+    """
+    review = review_terms(open_tables(spark, source), indexation_update(indexation, today))
+    problem = (
+        F.when(F.col("salary").isNull(), "no_salary")
+        .when(~fits_history_percent("bonus_percent"), "bonus_too_large")
+        .when(F.col("invalid"), "changed_today")
+        .otherwise("lowered")
+    )
+    return review.filter("invalid OR salary < old_salary").select(
+        F.col("id").alias("employee_id"),
+        "old_salary",
+        F.col("salary").alias("new_salary"),
+        problem.alias("problem"),
+    )

@@ -7,6 +7,8 @@ Every payment is charged to its employee's current department and drops out with
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,11 +24,12 @@ from crewledger.functions.dates import (
     within,
 )
 from crewledger.functions.money import growth, ratio, total_or_zero, whole_quotient, whole_units
-from crewledger.operators.departments import pay_by_department
+from crewledger.operators.departments import current_positions, pay_by_department, with_department
+from crewledger.operators.joins import fits_broadcast
 from crewledger.policy import Period
 from crewledger.schema import MONEY_TOTAL
-from crewledger.sources.scratch import materialize_measured
-from crewledger.sources.snapshot import Tables
+from crewledger.sources.scratch import materialize, materialize_measured
+from crewledger.sources.snapshot import Tables, payments_in
 from crewledger.sources.warehouse import Source, open_tables
 
 
@@ -47,7 +50,7 @@ def cashflow_by_department(
     return _quarter_report(
         open_tables(spark, source),
         period=quarter_number("payment_date") - quarter_number(F.lit(quarter)),
-        recent=within("payment_date", Period(since, days.last)),
+        recent=[Period(since, days.last)],
         fallback=None if adjacent_only else F.col("payment_date") < since,
     )
 
@@ -66,33 +69,38 @@ def accrual_by_department(
     against all its other payments. With ``adjacent_only`` it is null in that case.
     """
     in_current, in_previous = within("payment_date", current), within("payment_date", previous)
-    recent = in_current | in_previous
     return _quarter_report(
         open_tables(spark, source),
         period=F.when(in_current, 0).when(in_previous, -1).otherwise(-2),
-        recent=recent,
-        fallback=None if adjacent_only else ~recent,
+        recent=[current, previous],
+        fallback=None if adjacent_only else ~(in_current | in_previous),
     )
 
 
 def _quarter_report(
-    tables: Tables, period: Column, recent: Column, fallback: Column | None
+    tables: Tables, period: Column, recent: Sequence[Period], fallback: Column | None
 ) -> DataFrame:
     """Report on the payments of ``period`` 0, against the nearest period below that has any.
 
     That is nearly always period -1, so at first only those two, the ``recent`` payments, are
-    read. The years of ``fallback`` payments are scanned only if some department needs them.
+    read. The years of ``fallback`` payments are summed only for the departments that need them.
     """
-    payroll, is_current = tables["payroll"], F.col("period") == 0
+    is_current = F.col("period") == 0
     paid_now, paid_before = (
         F.collect_set(F.when(side, F.col("department_name"))) for side in (is_current, ~is_current)
     )
     costs, measured = materialize_measured(
-        pay_by_department(payroll.filter(recent), tables, period),
-        without_comparison=F.size(F.array_except(paid_now, paid_before)),
+        pay_by_department(payments_in(tables, *recent), tables, period),
+        without_comparison=F.to_json(F.array_except(paid_now, paid_before)),
     )
-    if fallback is not None and measured["without_comparison"]:
-        costs = costs.union(pay_by_department(payroll.filter(fallback), tables, period))
+    if fallback is not None and (names := json.loads(measured["without_comparison"])):
+        staff = with_department(current_positions(tables), tables)
+        payees = materialize(staff.filter(F.col("department_name").isin(names)).select("employee_id"))
+        older = tables["payroll"].filter(fallback)
+        # With very many payees it is cheaper to sum everyone's payments than to shuffle them.
+        if fits_broadcast(payees):
+            older = older.join(payees, "employee_id", "left_semi")
+        costs = costs.union(pay_by_department(older, tables, period))
 
     # Growth needs the other periods and so precedes the filter; shares must follow it.
     before = F.lag("total_amount").over(Window.partitionBy("department_name").orderBy("period"))

@@ -23,6 +23,7 @@ from crewledger.operators.numbering import equal_group, number_rows, number_with
 from crewledger.operators.windows import running_totals
 from crewledger.policy import Period
 from crewledger.sources.scratch import materialize
+from crewledger.sources.snapshot import payments_in
 from crewledger.sources.warehouse import Source, open_tables
 
 
@@ -44,9 +45,7 @@ def accrual_by_employee(
     """
     tables = open_tables(spark, source)
     in_current, in_previous = within("payment_date", current), within("payment_date", previous)
-    payments = tables["payroll"]
-    if adjacent_only:
-        payments = payments.filter(in_current | in_previous)
+    payments = payments_in(tables, current, previous) if adjacent_only else tables["payroll"]
     earned = (
         payments.groupBy("employee_id")
         .agg(

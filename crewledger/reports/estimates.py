@@ -9,19 +9,14 @@ from pyspark.sql import functions as F
 
 from crewledger import policy
 from crewledger.functions.columns import clamp
-from crewledger.functions.dates import (
-    month_number,
-    month_start,
-    quarter_number,
-    quarter_start,
-    within,
-)
+from crewledger.functions.dates import month_number, month_start, quarter_number, quarter_start
 from crewledger.functions.money import total_paid, whole_units
 from crewledger.operators.departments import current_positions, pay_by_employee, with_department
 from crewledger.operators.joins import salted_lookup
 from crewledger.policy import Period
 from crewledger.schema import MONEY, SALARY
 from crewledger.sources.scratch import materialize
+from crewledger.sources.snapshot import payments_in
 from crewledger.sources.warehouse import Source, open_tables, open_warehouse
 
 # 2^14 registers give a standard error of 0.8% in 16 KB per department and month.
@@ -111,8 +106,7 @@ def approx_salary_segments(
     """
     tables = open_tables(spark, source)
     earned = materialize(
-        tables["payroll"]
-        .filter(within("payment_date", period))
+        payments_in(tables, period)
         .groupBy("employee_id")
         .agg(whole_units(total_paid()).alias("quarter_total"))
         .filter(F.col("quarter_total") > 0)

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger import policy
-from crewledger.functions.dates import within
 from crewledger.functions.money import ratio, total_or_zero, total_paid
 from crewledger.functions.people import is_active
 from crewledger.operators.hierarchy import chain_ends, loop_members, subtree_totals
 from crewledger.operators.joins import lookup, sized
 from crewledger.policy import Period
 from crewledger.sources.scratch import materialize
+from crewledger.sources.snapshot import payments_in
 from crewledger.sources.warehouse import Source, open_tables
 
 
@@ -72,8 +72,7 @@ def subtree_rollup(
     """
     tables = open_tables(spark, source)
     costs = (
-        tables["payroll"]
-        .filter(within("payment_date", period))
+        payments_in(tables, period)
         .groupBy(F.col("employee_id").alias("id"))
         .agg(total_paid().alias("cost"))
     )

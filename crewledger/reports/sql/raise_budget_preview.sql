@@ -7,11 +7,14 @@ WITH overrides (id, fixed_salary) AS (
         try_cast(coalesce(
             fixed_salary,
             salary::DECIMAL(28, 2) + 200 * least(greatest(2026 - year(hire_date), 0), 4)
-        ) AS DECIMAL(18, 2)) AS offer
+        ) AS DECIMAL(18, 2)) AS offer,
+        abs(bonus_percent) > 999.99 OR employees.id IN (
+            SELECT employee_id FROM salary_history WHERE date_from = '2026-08-15'
+        ) AS unrecordable
     FROM employees
     LEFT JOIN overrides USING (id)
-    JOIN positions ON positions.id = position_id
-    JOIN departments ON departments.id = department_id
+    LEFT JOIN positions ON positions.id = position_id
+    LEFT JOIN departments ON departments.id = department_id
     WHERE dismiss_date IS NULL
 ), totals AS (
     SELECT
@@ -19,7 +22,7 @@ WITH overrides (id, fixed_salary) AS (
         count(*) AS people,
         count(*) FILTER (offer > salary) AS raised,
         count(*) FILTER (offer < salary) AS lowered,
-        count(*) - count(offer) AS without_salary,
+        count(*) FILTER (offer IS NULL OR unrecordable) AS blockers,
         coalesce(sum(salary), 0)::DECIMAL(28, 2) AS salary_before,
         coalesce(sum(offer), 0)::DECIMAL(28, 2) AS salary_after
     FROM offers

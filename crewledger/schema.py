@@ -46,12 +46,16 @@ class Rule:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns in order, its unique keys besides ``id``, and its value rules."""
+    """A table's columns in order, its unique keys besides ``id``, and its value rules.
+
+    With ``month_of``, a warehouse stores its rows by the month of that date column.
+    """
 
     name: str
     fields: tuple[Field, ...]
     unique: tuple[tuple[str, ...], ...] = ()
     rules: tuple[Rule, ...] = ()
+    month_of: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -135,6 +139,7 @@ PAYROLL = Table(
             enforced=False,
         ),
     ),
+    month_of="payment_date",
 )
 
 SALARY_HISTORY = Table(

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from crewledger.functions.columns import ColumnOrName
 from crewledger.operators.numbering import number_rows
 from crewledger.operators.updates import column_types, conform
-from crewledger.sources.snapshot import Part, Snapshot, StoredTable, Tables
+from crewledger.policy import Period
+from crewledger.sources.snapshot import MONTH, Part, Snapshot, StoredTable, Tables, month_label
 
 # Readers must sift out the rows that upserts superseded, so after this many a table is rewritten.
 MAX_UPSERT_PARTS = 16
@@ -46,14 +47,18 @@ class Draft(Tables):
         self._reports: dict[str, StoredTable] = {}
         self._writes: dict[Part, Future[Part | None]] = {}
 
-    def create(self, name: str, types: Mapping[str, str]) -> None:
+    def create(self, name: str, types: Mapping[str, str], month_of: str | None = None) -> None:
         """Make an empty table, in place of any of that name. Its ids start again from 1."""
-        self._tables[name] = StoredTable(dict(types))
+        self._tables[name] = StoredTable(dict(types), month_of=month_of)
 
     def clone(self, name: str, original: str) -> None:
         """Keep a table's present rows under a second name, without copying them."""
         self._tables[name] = self._tables[original]
 
+    def is_clone(self, name: str, original: str) -> bool:
+        """Whether ``name`` is a clone of a table and neither has changed since."""
+        return self._tables.get(name) == self._tables[original]
+
     def drop_everything(self) -> None:
         """Start afresh, without any tables and without the record of the steps that made them."""
         self._tables = {}
@@ -64,7 +69,7 @@ class Draft(Tables):
         table = self._tables[name]
         if table.types.get(column, kind) != kind:
             raise ValueError(f"{name}.{column} exists as {table.types[column]}, not as {kind}")
-        self._tables[name] = StoredTable({**table.types, column: kind}, table.parts)
+        self._tables[name] = replace(table, types={**table.types, column: kind})
 
     def append(
         self, name: str, rows: DataFrame, report: str | None = None, partition_by: str | None = None
@@ -77,9 +82,22 @@ class Draft(Tables):
     def replace(self, name: str, rows: DataFrame, report: str | None = None) -> None:
         """Like ``append``, but the rows become the whole content of the table."""
         if name in self._tables:
-            self.create(name, self._tables[name].types)
+            self._tables[name] = replace(self._tables[name], parts=())
         self._add_part(name, rows, report)
 
+    def replace_where(self, name: str, condition: str, rows: DataFrame) -> None:
+        """Put ``rows`` in place of those that meet a SQL condition, which they must meet too.
+
+        The other rows stay in their files. The condition must never be null.
+        """
+        table, rest = self._settled(self._tables[name]), f"NOT ({condition})"
+        if any(part.supersedes or part.only not in (None, condition, rest) for part in table.parts):
+            self.replace(name, self[name].filter(rest))
+        else:
+            kept = (replace(part, only=rest) for part in table.parts if part.only != condition)
+            self._tables[name] = replace(table, parts=tuple(kept))
+        self._add_part(name, rows, only=condition)
+
     def upsert(self, name: str, rows: DataFrame, key: str) -> None:
         """Put ``rows`` in place of the stored rows with the same ``key``, writing only them."""
         self._add_part(name, rows, supersedes=key)
@@ -95,6 +113,17 @@ class Draft(Tables):
             highest.append(rows.agg(F.max("id")).first()[0])
         return max((value for value in highest if value is not None), default=0)
 
+    def row_count(self, name: str) -> int:
+        """A table's number of rows. It is scanned only if they were not noted while writing."""
+        parts = self._settled(self._tables[name]).parts
+        if any(part.rows is None or part.supersedes or part.only for part in parts):
+            return self[name].count()
+        return sum(part.rows for part in parts)
+
+    def in_periods(self, name: str, periods: Sequence[Period]) -> DataFrame:
+        """A table, without the files of months that lie outside all the periods."""
+        return self._settled(self._tables[name]).read(self.spark, periods)
+
     def with_new_ids(
         self, name: str, rows: DataFrame, order: Sequence[ColumnOrName], column: str = "id"
     ) -> DataFrame:
@@ -105,6 +134,11 @@ class Draft(Tables):
         part = self._start_write(f"reports/{name}", rows)
         self._reports[name] = StoredTable(column_types(rows), (part,))
 
+    def extend_report(self, name: str, rows: DataFrame) -> None:
+        report = self._reports[name]
+        part = self._start_write(f"reports/{name}", conform(rows, report.types))
+        self._reports[name] = replace(report, parts=(*report.parts, part))
+
     def report(self, name: str) -> DataFrame:
         return self._settled(self._reports[name]).read(self.spark)
 
@@ -141,8 +175,12 @@ class Draft(Tables):
     ) -> None:
         table = self._tables.get(name) or StoredTable(column_types(rows))
         written = column_types(rows) | dict(table.types) if report else table.types
-        part = self._start_write(name, conform(rows, written), **layout)
-        self._tables[name] = StoredTable(table.types, (*table.parts, part))
+        rows = conform(rows, written)
+        if table.month_of:
+            rows = rows.withColumn(MONTH, month_label(table.month_of))
+            layout["partition_by"] = MONTH
+        part = self._start_write(name, rows, **layout)
+        self._tables[name] = replace(table, parts=(*table.parts, part))
         if report:
             self._reports[report] = StoredTable(written, (part,))
 
@@ -150,19 +188,20 @@ class Draft(Tables):
         table = self._tables[name]
         small = tuple(takewhile(_is_small, reversed(table.parts)))
         if len(small) >= MAX_SMALL_PARTS:
-            self._tables[name] = StoredTable(table.types, table.parts[: -len(small)])
+            self._tables[name] = replace(table, parts=table.parts[: -len(small)])
             self._add_part(name, StoredTable(table.types, small).read(self.spark).hint("rebalance"))
 
     def _start_write(
-        self,
-        folder: str,
-        rows: DataFrame,
-        supersedes: str | None = None,
-        partition_by: str | None = None,
+        self, folder: str, rows: DataFrame, partition_by: str | None = None, **marks: str | None
     ) -> Part:
         # The folder is named like a partition, so that one scan can read many partitioned writes.
         base = f"{self._root}/{folder}"
-        part = Part(f"{base}/write=w{uuid4().hex}", supersedes, base if partition_by else None)
+        part = Part(
+            f"{base}/write=w{uuid4().hex}",
+            base_path=base if partition_by else None,
+            by_month=partition_by == MONTH,
+            **marks,
+        )
         write = inheritable_thread_target(self.spark)(_write)
         self._writes[part] = self._writers.submit(write, rows, part, partition_by)
         return part
@@ -170,11 +209,11 @@ class Draft(Tables):
     def _settled(self, table: StoredTable) -> StoredTable:
         """The table once its writes have finished, without the parts that turned out empty."""
         parts = (self._writes[p].result() if p in self._writes else p for p in table.parts)
-        return StoredTable(table.types, tuple(part for part in parts if part))
+        return replace(table, parts=tuple(part for part in parts if part))
 
 
 def _is_small(part: Part) -> bool:
-    is_plain = not (part.supersedes or part.base_path)
+    is_plain = not part.supersedes and (part.by_month or not part.base_path)
     return is_plain and part.rows is not None and part.rows < SMALL_PART_ROWS
 
 

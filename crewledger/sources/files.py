@@ -25,6 +25,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._fs.getFileStatus(self._path).isDirectory()
+
     def names(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
         if not self.exists():
@@ -39,15 +42,22 @@ class SharedPath:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Make a new file that appears whole or not at all."""
         unfinished = SharedPath(self._spark, f"{self._path.getParent()}/.{uuid4().hex}")
         stream = self._fs.create(unfinished._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         unfinished.rename(self)
 
+    def delete(self) -> None:
+        """Remove this folder with all that is in it. It must be one that the caller has made."""
+        self._fs.delete(self._path, True)
+
     def rename(self, destination: SharedPath) -> None:
         """Give this file or folder a name that is not taken yet."""
         if destination.exists():

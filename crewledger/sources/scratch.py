@@ -3,25 +3,47 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from crewledger.sources.files import SharedPath
+
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path nobody has used, which every executor can reach and which outlives any of them."""
-    application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark).rstrip('/')}/{application}/{purpose}-{uuid4().hex}"
+    return f"{_temporary_folder.get() or _application_folder(spark)}/{purpose}-{uuid4().hex}"
+
 
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the block's scratch tables into a new folder, and delete that when the block ends."""
+    folder = scratch_path(spark, "temporary")
+    token = _temporary_folder.set(folder)
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(token)
+        SharedPath(spark, folder).delete()
 
-def _shared_folder(spark: SparkSession) -> str:
+
+def _application_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
-        return folder
-    if context.master.partition("[")[0] != "local":
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared and context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="crewledger-"))
-    return context.getCheckpointDir()
+    return f"{(shared or _single_machine_folder()).rstrip('/')}/{context.applicationId}"
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="crewledger-")
 
 
 def materialize(frame: DataFrame) -> DataFrame:

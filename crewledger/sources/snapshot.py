@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from dataclasses import asdict, dataclass
+import re
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
+from urllib.parse import unquote
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger.functions.columns import ColumnOrName, any_of
+from crewledger.functions.dates import within
 from crewledger.operators.joins import lookup, union_all
+from crewledger.policy import Period
 from crewledger.schema import ALL_TABLES
 from crewledger.sources.files import SharedPath
 
 Tables = Mapping[str, DataFrame]
 
+# The partition column of tables that are stored by month. Readers never see it.
+MONTH = "in_month"
+
 
 class MissingTable(KeyError):
     """A job needs a table that its source does not have."""
@@ -23,13 +32,20 @@ def schema_ddl(types: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in types.items())
 
 
+def month_label(day: ColumnOrName) -> Column:
+    """The value of ``MONTH`` for a day, such as 202604."""
+    return F.year(day) * 100 + F.month(day)
+
+
 @dataclass(frozen=True)
 class Part:
     """A file or folder of rows that is never changed once written.
 
     With ``supersedes``, its rows take the place of all earlier rows that share their value of
-    that column. ``base_path`` is set if the folder is laid out by partition. Its number of
-    ``rows`` and its highest id are known if they were noted while writing it.
+    that column. With ``only``, just the rows that meet this SQL condition count. ``base_path`` is
+    set if the folder is laid out by partition, and ``by_month`` if that is by ``MONTH``. A folder
+    that others write to has a ``listing``, a text file of the files that count. The number of
+    ``rows`` and the highest id are known if they were noted while writing.
     """
 
     path: str
@@ -37,20 +53,38 @@ class Part:
     base_path: str | None = None
     rows: int | None = None
     last_id: int | None = None
+    only: str | None = None
+    by_month: bool = False
+    listing: str | None = None
 
     def can_share_scan(self, other: Part) -> bool:
-        return not (self.supersedes or other.supersedes) and self.base_path == other.base_path
+        layouts = {(part.base_path, part.by_month, part.only) for part in (self, other)}
+        return len(layouts) == 1 and not (self.supersedes or other.supersedes)
+
+    def paths(self, spark: SparkSession) -> list[str]:
+        if not self.listing:
+            return [self.path]
+        files = SharedPath(spark, self.listing).read_text().splitlines()
+        # The listing holds URIs, and the reader expects glob patterns.
+        return [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)) for file in files]
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Column types by name, and the parts in the order in which they were written."""
+    """Column types by name, and the parts in the order in which they were written.
+
+    With ``month_of``, new parts are laid out by the month of that column.
+    """
 
     types: Mapping[str, str]
     parts: tuple[Part, ...] = ()
+    month_of: str | None = None
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table's rows. A column that a part lacks reads as null."""
+    def read(self, spark: SparkSession, periods: Sequence[Period] | None = None) -> DataFrame:
+        """The table's rows. A column that a part lacks reads as null.
+
+        With ``periods``, months that lie outside all of them may be left out.
+        """
         scans: list[list[Part]] = []
         for part in self.parts:
             if scans and part.can_share_scan(scans[-1][0]):
@@ -58,18 +92,26 @@ class StoredTable:
             else:
                 scans.append([part])
         if not scans:
-            return self._scan(spark, []).limit(0)
+            return spark.read.schema(schema_ddl(self.types)).parquet().limit(0)
 
-        layers = [self._scan(spark, parts) for parts in scans]
+        layers = [self._scan(spark, parts, periods) for parts in scans]
         keys = [parts[0].supersedes for parts in scans]
         return _without_superseded(layers, keys) if any(keys) else union_all(layers)
 
-    def _scan(self, spark: SparkSession, parts: list[Part]) -> DataFrame:
+    def _scan(
+        self, spark: SparkSession, parts: list[Part], periods: Sequence[Period] | None
+    ) -> DataFrame:
+        layout = parts[0]
         reader = spark.read.schema(schema_ddl(self.types))
-        paths = [part.path for part in parts]
-        if parts and parts[0].base_path:
-            return reader.option("basePath", parts[0].base_path).parquet(*paths).select(*self.types)
-        return reader.parquet(*paths)
+        if layout.base_path:
+            reader = reader.option("basePath", layout.base_path)
+        rows = reader.parquet(*(path for part in parts for path in part.paths(spark)))
+        if layout.by_month and periods is not None:
+            ends = ((F.lit(period.first), F.lit(period.last)) for period in periods)
+            rows = rows.filter(any_of(F.col(MONTH).between(*map(month_label, own)) for own in ends))
+        if layout.only:
+            rows = rows.filter(layout.only)
+        return rows.select(*self.types) if layout.base_path else rows
 
 
 def _without_superseded(layers: list[DataFrame], keys: list[str | None]) -> DataFrame:
@@ -86,9 +128,12 @@ def _without_superseded(layers: list[DataFrame], keys: list[str | None]) -> Data
 class Snapshot(Tables):
     """Tables by name, as lazy DataFrames that keep showing the same rows."""
 
-    def __init__(self, spark: SparkSession, stored: Mapping[str, StoredTable]) -> None:
+    def __init__(
+        self, spark: SparkSession, stored: Mapping[str, StoredTable], is_delivery: bool = False
+    ) -> None:
         self.spark = spark
         self.stored = dict(stored)
+        self._is_delivery = is_delivery
         self._frames: dict[str, DataFrame] = {}
 
     @classmethod
@@ -97,22 +142,46 @@ class Snapshot(Tables):
         root = SharedPath(spark, folder)
         present = set(root.names())
         stored = {
-            table.name: StoredTable(table.types, (Part(f"{root}/{table.name}.parquet"),))
+            table.name: StoredTable(table.types, (Part(f"{root}/{entry}"),), table.month_of)
             for table in ALL_TABLES
-            if f"{table.name}.parquet" in present
+            if (entry := f"{table.name}.parquet") in present
         }
         if not stored:
             raise FileNotFoundError(f"no workforce tables in {root}")
-        return cls(spark, stored)
+        return cls(spark, stored, is_delivery=True)
 
     @classmethod
     def from_json(cls, spark: SparkSession, described: Mapping[str, dict]) -> Snapshot:
         stored = {
-            name: StoredTable(table["types"], tuple(Part(**part) for part in table["parts"]))
+            name: StoredTable(**{**table, "parts": tuple(Part(**part) for part in table["parts"])})
             for name, table in described.items()
         }
         return cls(spark, stored)
 
+    def pinned(self, names: Sequence[str], folder: str) -> Snapshot:
+        """Those of the named tables that exist, in a form that can be recorded for later.
+
+        Files may be added to a delivered folder, so the present ones are listed in ``folder``.
+        """
+
+        def pin(name: str) -> StoredTable:
+            table = self.stored[name]
+            if not (self._is_delivery and SharedPath(self.spark, table.parts[0].path).is_folder()):
+                return table
+            path, listing = table.parts[0].path, f"{folder}/_{name}-{uuid4().hex}.files"
+            if not (files := sorted(self[name].inputFiles())):
+                return replace(table, parts=())
+            SharedPath(self.spark, listing).create_text("\n".join(files))
+            return replace(table, parts=(Part(path, base_path=path, listing=listing),))
+
+        return Snapshot(self.spark, {name: pin(name) for name in names if name in self})
+
+    def in_periods(self, name: str, periods: Sequence[Period]) -> DataFrame:
+        """A table, without the files of months that lie outside all the periods."""
+        if name in self and any(part.by_month for part in self.stored[name].parts):
+            return self.stored[name].read(self.spark, periods)
+        return self[name]
+
     def to_json(self) -> dict[str, dict]:
         return {name: asdict(table) for name, table in self.stored.items()}
 
@@ -131,3 +200,10 @@ class Snapshot(Tables):
 
     def __len__(self) -> int:
         return len(self.stored)
+
+
+def payments_in(tables: Tables, *periods: Period) -> DataFrame:
+    """The payments dated in any of the periods. A warehouse opens only the months needed."""
+    can_skip = hasattr(tables, "in_periods")
+    payroll = tables.in_periods("payroll", periods) if can_skip else tables["payroll"]
+    return payroll.filter(any_of(within("payment_date", period) for period in periods))

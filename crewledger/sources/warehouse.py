@@ -171,7 +171,8 @@ def open_warehouse(
 
     A new warehouse starts from the stored tables of ``source``, except that those in ``empty``
     start without rows. Tables that are already in files are referred to and not copied, so
-    appending a few payments does not rewrite the payroll. The source is never written to.
+    appending a few payments does not rewrite the payroll. Files that the source gains later do
+    not count, and the source is never written to.
     """
     warehouse = Warehouse(spark, target)
     if warehouse.version:
@@ -179,9 +180,9 @@ def open_warehouse(
 
     tables = open_tables(spark, source)
     names = [table.name for table in STORED_TABLES if table.name in tables and table not in empty]
-    start = {table.name: StoredTable(table.types) for table in empty}
+    start = {table.name: StoredTable(table.types, month_of=table.month_of) for table in empty}
     if isinstance(tables, Snapshot):
-        warehouse.tables = Snapshot(spark, start | {name: tables.stored[name] for name in names})
+        warehouse.tables = Snapshot(spark, start | tables.pinned(names, warehouse.root).stored)
         return warehouse
 
     warehouse.tables = Snapshot(spark, start)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.history.replay import ASSIGNABLE, assigns, is_tracked
-from crewledger.history.upkeep import merge_changes
+from crewledger.history.upkeep import JUDGED_CHANGES, merge_changes
 from crewledger.operators.constraints import findings
-from crewledger.operators.joins import lookup
+from crewledger.operators.joins import salted_lookup
 from crewledger.operators.windows import with_neighbours
 from crewledger.sources.scratch import materialize
 from crewledger.sources.warehouse import Source, open_tables, open_warehouse
@@ -34,7 +34,7 @@ def merge_employee_updates(
         "new_versions": F.count_if(accepted & is_tracked()),
     }
     tallies = (
-        warehouse.tables["judged_changes"]
+        warehouse.tables[JUDGED_CHANGES]
         .groupBy("employee_id")
         .agg(*(count.alias(name) for name, count in counts.items()))
     )
@@ -68,7 +68,7 @@ def change_images(spark: SparkSession, source: Source) -> DataFrame:
         for name in ASSIGNABLE
     )
     assignments = materialize(
-        findings(lookup(changes, stored, "employee_id", "inner"), cells, "cell").select(
+        findings(salted_lookup(changes, stored, "employee_id", "inner"), cells, "cell").select(
             "id", "employee_id", "changed_at", "cell.*"
         )
     )

@@ -44,7 +44,13 @@ def dismiss_cohort(
     return outcome.require_applied().reports["dismissals"]
 
 
-def dismiss(draft: Draft, cohorts: Sequence[Cohort], dismiss_date: date, now: datetime) -> None:
+def dismiss(
+    draft: Draft,
+    cohorts: Sequence[Cohort],
+    dismiss_date: date,
+    now: datetime,
+    check_reasons: bool = True,
+) -> None:
     """Log each cohort's members, cohort by cohort, and date them. Reports the ``dismissals``."""
     employees = draft["employees"]
     memberships = [
@@ -63,7 +69,8 @@ def dismiss(draft: Draft, cohorts: Sequence[Cohort], dismiss_date: date, now: da
     entries = draft.with_new_ids("dismissed_employees", members, ["cohort", "employee_id"]).select(
         *DISMISSED_EMPLOYEES.columns, "previous_dismiss_date"
     )
-    refuse_violations(draft, entries, DISMISSED_EMPLOYEES, ["dismissal_reason_id"])
+    if check_reasons:
+        refuse_violations(draft, entries, DISMISSED_EMPLOYEES, ["dismissal_reason_id"])
     if draft.refusal:
         return
     draft.append("dismissed_employees", entries, report="dismissals")
@@ -75,30 +82,39 @@ def dismiss(draft: Draft, cohorts: Sequence[Cohort], dismiss_date: date, now: da
 def apply_dismissals(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Copy dismissal dates from the log onto the employees; each person's last entry wins.
 
-    Returns everyone's old and new date with the winning ``log_id``. Entries of unknown people
-    change nothing and go to the step's ``unknown_employees`` report.
+    Entries that jobs have added to the warehouse's own log count as well as the source's. Returns
+    everyone's old and new date with the winning ``log_id``. Entries of unknown people change
+    nothing and go to the step's ``unknown_employees`` report.
     """
-    log = open_tables(spark, source)["dismissed_employees"]
-
-    def copy_dates(draft: Draft) -> None:
-        employees = draft["employees"]
-        draft.add_report("unknown_employees", entries_of_unknown_people(log, employees))
-        latest = latest_log_entries(log).withColumnRenamed("employee_id", "id")
-        updated = employees.join(latest, "id", "left").withColumns(
-            {
-                "old_dismiss_date": F.col("dismiss_date"),
-                "dismiss_date": F.coalesce("logged_date", "dismiss_date"),
-            }
-        )
-        columns = [*employees.columns, "old_dismiss_date", "log_id"]
-        draft.replace("employees", updated.select(*columns), report="dismissal_dates")
-
-    outcome = open_warehouse(spark, source, target).run("apply dismissals", copy_dates)
+    delivered = open_tables(spark, source)["dismissed_employees"]
+    outcome = open_warehouse(spark, source, target).run(
+        "apply dismissals", lambda draft: copy_logged_dates(draft, delivered)
+    )
     return outcome.reports["dismissal_dates"].select(
         F.col("id").alias("employee_id"), "old_dismiss_date", "dismiss_date", "log_id"
     )
 
 
+def copy_logged_dates(draft: Draft, delivered: DataFrame) -> None:
+    """Date everyone by their last entry in the draft's log or a delivered one.
+
+    Reports ``dismissal_dates`` and ``unknown_employees``.
+    """
+    employees, log = draft["employees"], draft.get("dismissed_employees", delivered)
+    if not log.sameSemantics(delivered):
+        log = log.unionByName(delivered.join(log, ["id", "employee_id"], "left_anti"))
+    draft.add_report("unknown_employees", entries_of_unknown_people(log, employees))
+    latest = latest_log_entries(log).withColumnRenamed("employee_id", "id")
+    updated = employees.join(latest, "id", "left").withColumns(
+        {
+            "old_dismiss_date": F.col("dismiss_date"),
+            "dismiss_date": F.coalesce("logged_date", "dismiss_date"),
+        }
+    )
+    columns = [*employees.columns, "old_dismiss_date", "log_id"]
+    draft.replace("employees", updated.select(*columns), report="dismissal_dates")
+
+
 def dismissal_log_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     """Reconcile the dismissal log with the dates on the employee records.
 

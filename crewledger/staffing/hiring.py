@@ -5,13 +5,13 @@ Hiring opens no salary history; ``history.loading.initial_load`` does that after
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crewledger.functions.columns import any_of, fill_in
 from crewledger.operators.constraints import refuse_violations
-from crewledger.operators.joins import flag_unknown, lookup, not_yet_seen, sized, union_all
-from crewledger.operators.numbering import number_rows
+from crewledger.operators.joins import flag_unknown, lookup, not_yet_seen, union_all
+from crewledger.operators.windows import running_totals
 from crewledger.policy import PlaceholderHire
 from crewledger.schema import EMPLOYEES, HIRE_REQUESTS
 from crewledger.sources.draft import Draft
@@ -64,18 +64,22 @@ def planned_hires(plan: DataFrame, placeholder: PlaceholderHire, after_id: int)
     ``seq`` numbers a position's hires by ascending salary. Hire dates are spread by a hash of
     position and ``seq``, so that a rerun or a retried task draws the same ones.
     """
-    quantity, start = F.col("quantity"), F.col("start")
-    seats = (
-        plan.filter(quantity > 0)
-        .groupBy("position_id", "salary")
-        .agg(F.sum(quantity).alias("quantity"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), quantity, F.lit(_CHUNK))))
+    quantity, start, last = F.col("quantity"), F.col("start"), F.col("last")
+    levels = plan.filter(quantity > 0).groupBy("position_id", "salary").sum("quantity")
+    levels = materialize(levels.toDF("position_id", "salary", "quantity"))
+    # Running totals of the plan give each salary level its ids, so the people need no sorting.
+    # This window sees one row per position.
+    hires = F.sum(quantity)
+    earlier = F.sum(hires).over(Window.orderBy("position_id")) - hires
+    offsets = levels.groupBy("position_id").agg((after_id + earlier).alias("offset"))
+    people = (
+        running_totals(levels, ["position_id"], ["salary"], {"last": quantity})
+        .transform(lookup, offsets, "position_id")
+        .withColumn("start", F.explode(F.sequence(last - quantity + 1, last, F.lit(_CHUNK))))
         .repartition(int(plan.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        .withColumn("seat", F.explode(F.sequence(start, F.least(start + _CHUNK - 1, quantity))))
-        .select("position_id", "salary", "seat")
+        .withColumn("seq", F.explode(F.sequence(start, F.least(start + _CHUNK - 1, last))))
+        .select((F.col("offset") + F.col("seq")).alias("id"), "position_id", "salary", "seq")
     )
-    people = number_rows(seats, seats.columns, "id", after_id).drop("seat")
-    first_ids = people.groupBy("position_id").agg(F.min("id").alias("first_id"))
 
     draw = F.xxhash64(F.lit(placeholder.seed), "position_id", "seq")
     days_ago = F.pmod(draw, F.lit(placeholder.spread_days)).cast("int")
@@ -86,12 +90,7 @@ def planned_hires(plan: DataFrame, placeholder: PlaceholderHire, after_id: int)
         "bonus_percent": F.lit(placeholder.bonus_percent),
         "hire_date": F.date_sub(F.lit(placeholder.latest_hire_date), days_ago),
     }
-    return (
-        lookup(people, sized(first_ids), "position_id")
-        .withColumn("seq", F.col("id") - F.col("first_id") + 1)
-        .drop("first_id")
-        .withColumns(details)
-    )
+    return people.withColumns(details)
 
 
 def hire_intake(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

@@ -37,8 +37,7 @@ def assign_managers_by_id(
         .filter(F.array_contains("assigned", "manager_id"))
         .select("employee_id", "manager_id", "changed_at", F.col("id").alias("change_id"))
     )
-    fixed = inline_rows(spark, initial.items(), {"employee_id": "bigint", "manager_id": "bigint"})
-    entries = union_all([requested, fixed])
+    entries = union_all([requested, manager_entries(spark, initial)])
     warehouse = open_warehouse(spark, source, target)
     outcome = warehouse.run("assign managers by id", lambda draft: set_managers(draft, entries))
     return outcome.reports["reporting_lines"].select(
@@ -46,6 +45,17 @@ def assign_managers_by_id(
     )
 
 
+def manager_entries(spark: SparkSession, managers: Mapping[int, int | None]) -> DataFrame:
+    """A map from employee to manager as undated entries for ``set_managers``."""
+    types = {
+        "employee_id": "bigint",
+        "manager_id": "bigint",
+        "changed_at": "timestamp_ntz",
+        "change_id": "bigint",
+    }
+    return inline_rows(spark, ((*pair, None, None) for pair in managers.items()), types)
+
+
 def set_managers(draft: Draft, entries: DataFrame) -> None:
     """Give everyone the manager of their last entry that names known people, or else none.
 

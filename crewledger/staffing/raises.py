@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,22 +14,40 @@ from crewledger import policy
 from crewledger.functions.columns import first_match
 from crewledger.functions.dates import calendar_years
 from crewledger.functions.people import fits_history, is_active
-from crewledger.history.versions import add_versions, open_versions
+from crewledger.history.versions import open_versions, record_versions
 from crewledger.operators.joins import flag_unknown
-from crewledger.operators.updates import update_where
+from crewledger.operators.updates import conform, update_where
 from crewledger.policy import Indexation, Promotion
 from crewledger.schema import MONEY
 from crewledger.sources.draft import Draft
+from crewledger.sources.literals import inline_rows
+from crewledger.sources.snapshot import Tables
 from crewledger.sources.warehouse import Outcome, Source, open_warehouse, step_name
 
 
 @dataclass(frozen=True)
 class TermsUpdate:
-    """New ``values`` for the employees for whom ``condition`` holds, in force from ``day``."""
+    """New ``values`` for the employees for whom ``condition`` holds, in force from ``day``.
+
+    The values may use the column ``override``, which holds a person's entry in ``overrides``.
+    """
 
     day: date
     condition: Column
     values: Mapping[str, Column]
+    overrides: Mapping[int, Decimal | int] | str | None = None
+
+    def with_overrides(self, employees: DataFrame) -> DataFrame:
+        """The employees with all that the values refer to."""
+        if self.overrides is None:
+            return employees
+        spark, types = employees.sparkSession, {"employee_id": "bigint", "salary": "decimal(38,9)"}
+        if isinstance(self.overrides, str):
+            stored = conform(spark.read.parquet(self.overrides).select(*types), types)
+            table = stored.groupBy("employee_id").agg(F.max("salary"))
+        else:
+            table = inline_rows(spark, self.overrides.items(), types)
+        return employees.join(table.toDF("id", "override"), "id", "left")
 
 
 def promote_by_tenure(
@@ -86,30 +105,26 @@ def indexation_update(indexation: Indexation, day: date) -> TermsUpdate:
     tenure = calendar_years("hire_date", day)
     bands = sorted(indexation.raises.items(), reverse=True)
     rise = first_match(((tenure >= years, amount) for years, amount in bands), otherwise=0)
-    overrides = ((F.col("id") == person, salary) for person, salary in indexation.salaries.items())
-    salary = first_match(overrides, otherwise=F.col("salary") + rise)
-    return TermsUpdate(day, is_active(), {"salary": salary.try_cast(MONEY)})
+    salary = F.coalesce("override", F.col("salary") + rise)
+    return TermsUpdate(day, is_active(), {"salary": salary.try_cast(MONEY)}, indexation.salaries)
 
 
-def change_terms(draft: Draft, update: TermsUpdate, strict: bool = True) -> None:
-    """Update employees and give each a new history version, even if no value differs.
+def review_terms(tables: Tables, update: TermsUpdate, strict: bool = True) -> DataFrame:
+    """Everyone whom an update concerns, with their new terms and whether those are ``invalid``.
 
-    One invalid row refuses everything; the ``review`` report shows which. A row is invalid if
-    its salary is null and, when ``strict``, also if its bonus percent does not fit the history,
-    its new position is unknown or it already has a version starting that day. When not strict,
-    a bonus that does not fit only costs the person their version, and the day's earlier version
-    gives way to the new one.
+    A row is invalid if its salary is null and, when ``strict``, also if its bonus percent does not
+    fit the history, its new position is unknown or it already has a version starting that day.
     """
-    employees, history = draft["employees"], draft["salary_history"]
     starts_today = F.col("date_from") == update.day
     is_open = F.col("date_to").isNull()
     recorded = (
-        history.filter(is_open | starts_today)
+        tables["salary_history"]
+        .filter(is_open | starts_today)
         .groupBy(F.col("employee_id").alias("id"))
         .agg(F.count_if(is_open).alias("open_versions"), F.count_if(starts_today).alias("today"))
     )
     changed = (
-        employees.filter(update.condition)
+        update.with_overrides(tables["employees"].filter(update.condition))
         .withColumns({"old_salary": F.col("salary"), **update.values})
         .join(recorded, "id", "left")
         .fillna(0, ["open_versions", "today"])
@@ -118,30 +133,37 @@ def change_terms(draft: Draft, update: TermsUpdate, strict: bool = True) -> None
     if strict:
         invalid = ~fits_history() | (F.col("today") > 0)
         if "position_id" in update.values:
-            changed = flag_unknown(changed, "position_id", draft["positions"], "unknown_position")
+            changed = flag_unknown(changed, "position_id", tables["positions"], "unknown_position")
             invalid |= F.col("unknown_position")
-    draft.add_report(
-        "review",
-        changed.select(
-            "id",
-            calendar_years("hire_date", update.day).alias("tenure_years"),
-            "old_salary",
-            "salary",
-            "bonus_percent",
-            "position_id",
-            "open_versions",
-            invalid.alias("invalid"),
-        ),
+    return changed.select(
+        "id",
+        calendar_years("hire_date", update.day).alias("tenure_years"),
+        "old_salary",
+        "salary",
+        "bonus_percent",
+        "position_id",
+        "open_versions",
+        invalid.alias("invalid"),
     )
 
+
+def change_terms(draft: Draft, update: TermsUpdate, strict: bool = True) -> None:
+    """Update employees and give each a new history version, even if no value differs.
+
+    One invalid row refuses everything; the ``review`` report shows which. When not ``strict``, a
+    bonus that does not fit only costs the person their version, and the day's earlier version
+    gives way to the new one.
+    """
+    draft.add_report("review", review_terms(draft, update, strict))
     review = draft.report("review")
     if not review.filter("invalid").isEmpty():
         draft.refuse("some of the new terms are invalid")
         return
+    employees = update.with_overrides(draft["employees"])
     draft.replace("employees", update_where(employees, update.condition, update.values))
     versions = open_versions(review, F.lit(update.day))
     versions = draft.with_new_ids("salary_history", versions, ["employee_id"])
-    draft.replace("salary_history", add_versions(history, versions, earliest=versions))
+    record_versions(draft, versions, earliest=versions)
 
 
 def _review(outcome: Outcome, *columns: str) -> DataFrame:

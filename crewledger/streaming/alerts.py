@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crewledger.operators.joins import salted_lookup, union_all
+from crewledger.policy import Period
 from crewledger.schema import MONEY, SALARY
 from crewledger.sources.draft import Draft
 from crewledger.sources.warehouse import Warehouse
-from crewledger.streaming.runner import maintain
+from crewledger.streaming.runner import Batch, maintain
 
 ALERTS = "payments_after_dismissal"
 _SALARIES = "alert_stream_salaries"
@@ -43,19 +46,23 @@ def maintain_dismissal_alerts(
 
 def _prepare(draft: Draft) -> None:
     draft.create(ALERTS, _ALERT_TYPES)
-    draft.create(_SALARIES, _SALARY_TYPES)
+    draft.create(_SALARIES, _SALARY_TYPES, month_of="payment_date")
     draft.create(_DISMISSALS, _DISMISSAL_TYPES)
 
 
-def _merge(draft: Draft, batch: DataFrame) -> None:
-    earlier_salaries = draft[_SALARIES]
-    # The two halves are stored first and read back, so that the planner sees how small the log is.
-    for table, key in ((_SALARIES, "id"), (_DISMISSALS, "log_id")):
-        half = batch.filter(F.col(key).isNotNull()).select(*draft[table].columns)
-        draft.append(table, half, report=table)
-    on_new_salaries = _alerts(draft.report(_SALARIES), draft[_DISMISSALS])
-    on_earlier_salaries = _alerts(earlier_salaries, draft.report(_DISMISSALS))
-    draft.append(ALERTS, on_new_salaries.union(on_earlier_salaries))
+def _merge(draft: Draft, rows: DataFrame) -> None:
+    dismissals = Batch(rows.select(*_DISMISSAL_TYPES).dropna(subset="log_id"))
+    if dismissals.size:
+        since = dismissals.rows.agg(F.min("dismiss_date")).first()[0]
+        earlier = draft.in_periods(_SALARIES, [Period(since, date.max)])
+        draft.append(ALERTS, _alerts(dismissals.narrow(earlier, "employee_id"), dismissals.rows))
+        draft.append(_DISMISSALS, dismissals.rows)
+
+    salaries = Batch(rows.select(*_SALARY_TYPES).dropna(subset="id"))
+    if salaries.size:
+        draft.append(_SALARIES, salaries.rows)
+        logged = salaries.narrow(draft[_DISMISSALS], "employee_id")
+        draft.append(ALERTS, _alerts(salaries.rows, logged))
 
 
 def _alerts(salaries: DataFrame, dismissals: DataFrame) -> DataFrame:

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import json
+from collections import ChainMap
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crewledger.functions.dates import quarter_number, quarter_start
+from crewledger.functions.dates import calendar_period, quarter_number, quarter_start
 from crewledger.operators.departments import pay_by_employee
+from crewledger.operators.joins import union_all
 from crewledger.schema import MONEY_TOTAL
 from crewledger.sources.draft import Draft
-from crewledger.sources.scratch import materialize
+from crewledger.sources.scratch import materialize_measured
 from crewledger.sources.warehouse import Warehouse
-from crewledger.streaming.runner import maintain
+from crewledger.streaming.runner import Batch, maintain
 
 DEPARTMENT_CASHFLOW = "department_cashflow"
 _PAYEES = "cashflow_stream_payees"
@@ -27,29 +32,33 @@ def maintain_department_cashflow(
     """Add each batch to ``department_cashflow``; a late payment updates its own quarter.
 
     The count of people paid is exact. A side table lists who has been counted in which quarter,
-    and a batch adds only those who are not in it yet.
+    and a batch adds only those who are not in it yet. It reads just the quarters that it has.
     """
     return maintain(warehouse, "department_cashflow", payments, _prepare, _merge, interval)
 
 
 def _prepare(draft: Draft) -> None:
     draft.create(DEPARTMENT_CASHFLOW, _KEY | _MEASURES)
-    draft.create(_PAYEES, _KEY | {"employee_id": "bigint"})
+    draft.create(_PAYEES, _KEY | {"employee_id": "bigint"}, month_of="quarter_start")
 
 
-def _merge(draft: Draft, batch: DataFrame) -> None:
-    counted = draft[_PAYEES].withColumn("staff_count", F.lit(0))
-    paid = materialize(
-        pay_by_employee(batch, draft, quarter_number("payment_date"))
+def _merge(draft: Draft, rows: DataFrame) -> None:
+    batch = Batch(rows)
+    tables = ChainMap({"employees": batch.narrow(draft["employees"], "id")}, draft)
+    paid, measured = materialize_measured(
+        pay_by_employee(rows, tables, quarter_number("payment_date"))
         .withColumn("quarter_start", quarter_start("period"))
-        .withColumnRenamed("amount", "total_amount")
-        .join(counted, ["employee_id", *_KEY], "left")
-        .fillna(1, ["staff_count"])
+        .withColumnRenamed("amount", "total_amount"),
+        quarters=F.to_json(F.collect_set("quarter_start")),
     )
-    draft.append(_PAYEES, paid.filter(F.col("staff_count") == 1))
+    starts = map(date.fromisoformat, json.loads(measured["quarters"]))
+    quarters = [calendar_period(start, months=3) for start in starts]
+    counted = batch.narrow(draft.in_periods(_PAYEES, quarters), "employee_id")
+    newcomers = paid.select(counted.columns).join(counted, counted.columns, "left_anti")
+    draft.append(_PAYEES, newcomers, report=_PAYEES)
+    added = [paid, draft.report(_PAYEES).withColumn("staff_count", F.lit(1))]
     summary = (
-        draft[DEPARTMENT_CASHFLOW]
-        .union(paid.select(*_KEY, *_MEASURES))
+        union_all([draft[DEPARTMENT_CASHFLOW], *added])
         .groupBy(*_KEY)
         .agg(*(F.sum(name).alias(name) for name in _MEASURES))
     )

@@ -1,54 +1,72 @@
-"""Keeping the employees' dismissal dates current from the dismissal log."""
+"""Logging dismissals as they arrive, and keeping the employees' dismissal dates in step."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from crewledger.operators.joins import flag_unknown, not_yet_seen
+from crewledger.schema import DISMISSED_EMPLOYEES
 from crewledger.sources.draft import Draft
+from crewledger.sources.scratch import materialize
+from crewledger.sources.snapshot import Tables
 from crewledger.sources.warehouse import Warehouse
-from crewledger.staffing.dismissals import entries_of_unknown_people, latest_log_entries
-from crewledger.streaming.runner import maintain
+from crewledger.staffing.dismissals import latest_log_entries
+from crewledger.streaming.runner import Batch, maintain
+
+REJECTED_DISMISSALS = "rejected_dismissals"
+
+_LOG = DISMISSED_EMPLOYEES.name
 
 
 def maintain_dismissals(
     log: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Copy each arriving log entry's date onto ``employees``, unless a later entry came first.
+    """Append each arriving entry to the log once, and give its employee their last entry's date.
 
-    The table gains ``dismissal_log_id``, the entry that the date came from, and the count
-    ``dismissal_log_rows``. A batch writes only the employees it touches. Entries of unknown
-    people are appended to ``dismissals_of_unknown_people``.
+    The last entry is the one with the highest id, whatever its reason and whenever it arrived. A
+    batch writes only the employees it touches. Entries of unknown people are appended to
+    ``rejected_dismissals``.
     """
-    return maintain(warehouse, "dismissals", log, _prepare, _merge, interval)
+    merge = partial(merge_dismissals, check_reasons=False)
+    return maintain(warehouse, "dismissals", log, prepare_dismissals, merge, interval)
 
 
-def dismissal_status(employees: DataFrame) -> DataFrame:
-    """Everyone's dismissal date, the ``log_id`` it came from and their number of ``log_rows``."""
-    return employees.select(
-        F.col("id").alias("employee_id"),
-        "dismiss_date",
-        F.col("dismissal_log_id").alias("log_id"),
-        F.zeroifnull("dismissal_log_rows").alias("log_rows"),
-    )
+def dismissal_status(tables: Tables) -> DataFrame:
+    """Everyone's dismissal date, their last entry's ``log_id`` and their number of ``log_rows``."""
+    latest = latest_log_entries(tables[_LOG]).select("employee_id", "log_id", "log_rows")
+    people = tables["employees"].select(F.col("id").alias("employee_id"), "dismiss_date")
+    return people.join(latest, "employee_id", "left").fillna(0, ["log_rows"])
 
 
-def _prepare(draft: Draft) -> None:
-    draft.add_column("employees", "dismissal_log_id", "bigint")
-    draft.add_column("employees", "dismissal_log_rows", "bigint")
+def prepare_dismissals(draft: Draft) -> None:
+    """Create the tables that ``merge_dismissals`` appends to, unless they exist."""
+    for name, extra in ((_LOG, {}), (REJECTED_DISMISSALS, {"reason": "string"})):
+        if name not in draft:
+            draft.create(name, DISMISSED_EMPLOYEES.types | extra)
 
 
-def _merge(draft: Draft, batch: DataFrame) -> None:
-    employees = draft["employees"]
-    draft.append("dismissals_of_unknown_people", entries_of_unknown_people(batch, employees))
+def merge_dismissals(draft: Draft, rows: DataFrame, check_reasons: bool = True) -> None:
+    """Take one batch of log entries into the log and onto the employees."""
+    batch = Batch(rows)
+    if not batch.size:
+        return
+    log, employees = draft[_LOG], materialize(batch.narrow(draft["employees"], "id"))
+    judged = log.select("id").union(draft[REJECTED_DISMISSALS].select("id"))
+    fresh = not_yet_seen(rows, batch.narrow(judged, "id", key="id"))
+    checked = flag_unknown(fresh, "employee_id", employees, "stranger")
+    reason = F.when(F.col("stranger"), "unknown_employee")
+    if check_reasons:
+        checked = flag_unknown(checked, "dismissal_reason_id", draft["dismissal_reasons"], "vague")
+        reason = reason.when(F.col("vague"), "unknown_reason")
+    checked = materialize(checked.select(*log.columns, reason.alias("reason")))
+    accepted = checked.filter(F.col("reason").isNull()).drop("reason")
+    draft.append(_LOG, accepted)
+    draft.append(REJECTED_DISMISSALS, checked.dropna(subset="reason"))
 
-    winning_id = F.greatest("log_id", "dismissal_log_id")
-    date = F.when(F.col("log_id") == winning_id, F.col("logged_date"))
-    touched = employees.join(latest_log_entries(batch), F.col("id") == F.col("employee_id"))
-    values = {
-        "dismiss_date": date.otherwise(F.col("dismiss_date")),
-        "dismissal_log_id": winning_id,
-        "dismissal_log_rows": F.col("log_rows") + F.zeroifnull("dismissal_log_rows"),
-    }
-    draft.upsert("employees", touched.withColumns(values), "id")
+    latest = latest_log_entries(batch.narrow(log, "employee_id").union(accepted))
+    dated = employees.join(latest.selectExpr("employee_id AS id", "logged_date"), "id")
+    draft.upsert("employees", dated.withColumn("dismiss_date", F.col("logged_date")), "id")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +14,7 @@ from crewledger.schema import PAYMENT_REQUESTS, PAYROLL
 from crewledger.sources.draft import Draft
 from crewledger.sources.scratch import materialize
 from crewledger.sources.warehouse import Warehouse
-from crewledger.streaming.runner import maintain
+from crewledger.streaming.runner import Batch, maintain
 
 POSTED_REQUESTS = "posted_requests"
 INVALID_REQUESTS = "invalid_requests"
@@ -35,9 +37,12 @@ def _prepare(draft: Draft) -> None:
     draft.create(INVALID_REQUESTS, {**PAYMENT_REQUESTS.types, "fault": "string"})
 
 
-def _merge(draft: Draft, batch: DataFrame) -> None:
+def _merge(draft: Draft, rows: DataFrame) -> None:
+    batch = Batch(rows)
     judged = draft[INVALID_REQUESTS].select("id").union(draft[POSTED_REQUESTS].select("request_id"))
-    screened = materialize(screen_requests(not_yet_seen(batch, judged), draft))
+    fresh = not_yet_seen(rows, batch.narrow(judged, "id", key="id"))
+    tables = ChainMap({"employees": batch.narrow(draft["employees"], "id")}, draft)
+    screened = materialize(screen_requests(fresh, tables))
     valid = F.col("fault").isNull()
     draft.append(POSTED_REQUESTS, screened.filter(valid).withColumnRenamed("id", "request_id"))
     draft.append(INVALID_REQUESTS, as_typed(screened.filter(~valid), "fault"))

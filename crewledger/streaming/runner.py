@@ -11,13 +11,42 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from crewledger.operators.joins import lookup
 from crewledger.schema import Table
 from crewledger.sources.draft import Draft
+from crewledger.sources.scratch import temporary_scratch
 from crewledger.sources.snapshot import schema_ddl
 from crewledger.sources.warehouse import Warehouse
 
+# The keys of a batch are broadcast if it cannot have more than this many.
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+class Batch:
+    """The rows of a micro-batch, and a way to keep the work on stored tables to what they touch."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self.rows = rows
+        keys = [name for name, kind in rows.dtypes if kind == "bigint"]
+        ends = (F.array(F.min(name), F.max(name)) for name in keys)
+        self.size, *ranges = rows.agg(F.count("*"), *ends).first()
+        self._ranges = dict(zip(keys, ranges, strict=True))
+
+    def narrow(self, table: DataFrame, column: str, key: str = "employee_id") -> DataFrame:
+        """The rows of ``table`` whose ``column`` has one of this batch's values of ``key``.
+
+        Files outside the range of those values are skipped, and unless the batch is huge the
+        table is filtered where it lies, without a shuffle.
+        """
+        keys = self.rows.select(F.col(key).alias(column)).distinct()
+        if self.size <= MAX_BROADCAST_KEYS:
+            keys = F.broadcast(keys)
+        in_range = table.filter(F.col(column).between(*self._ranges[key]))
+        return lookup(in_range, keys, column, "left_semi")
+
 
 def read_feed(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int = 1000
@@ -46,7 +75,12 @@ def maintain(
     run = f"{name}-{started.version}"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        warehouse.run_batch(run, batch_id, lambda draft: merge(draft, batch))
+        batch.persist()
+        try:
+            with temporary_scratch(warehouse.spark):
+                warehouse.run_batch(run, batch_id, lambda draft: merge(draft, batch))
+        finally:
+            batch.unpersist()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

@@ -1,63 +1,112 @@
-"""Keeping the salary history current from employee changes that may come late or twice."""
+"""Keeping employees and their salary history current from changes that may come late or twice."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crewledger.history import replay
-from crewledger.operators.joins import lookup
+from crewledger.history.upkeep import JUDGED_CHANGES
+from crewledger.history.versions import TRACKED, with_versions
+from crewledger.operators.joins import not_yet_seen, union_all
 from crewledger.operators.numbering import number_rows
-from crewledger.schema import EMPLOYEE_CHANGES
+from crewledger.operators.updates import update_from
+from crewledger.schema import EMPLOYEE_CHANGES, EMPLOYEES
 from crewledger.sources.draft import Draft
 from crewledger.sources.scratch import materialize
+from crewledger.sources.snapshot import schema_ddl
 from crewledger.sources.warehouse import Warehouse
-from crewledger.streaming.runner import maintain
+from crewledger.streaming.runner import Batch, maintain
 
-_STARTING_HISTORY = "history_stream_start"
-_STARTING_POINTS = "history_stream_staff"
-_CONTENDERS = "history_stream_contenders"
+_KEPT_CURRENT = ("employees", "salary_history")
+# Clones of those tables: as the stream found them, and as its last batch left them.
+_FOUND, _LEFT = "change_stream_found_{}", "change_stream_left_{}"
+# The changes that are, or could yet come, into effect. Their id is that of their version.
+_CONTENDERS = "change_stream_contenders"
+_CONTENDER_TYPES = EMPLOYEE_CHANGES.types | {
+    "change_id": "bigint",
+    "date_from": "date",
+    "stored": f"struct<{schema_ddl({name: EMPLOYEES.types[name] for name in TRACKED})}>",
+}
 
 
 def maintain_salary_history(
     changes: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``salary_history`` what it would be if all changes so far had come in order.
+    """Keep ``employees`` and ``salary_history`` what they would be had all changes come in order.
+
+    The rules are those of ``history.replay``. Each batch derives the versions and values of just
+    the employees it touches anew, which lets a late change correct them. A change's version always
+    has the same id. ``judged_changes`` has every change once, the rejected ones with a ``reason``.
 
-    The rules are those of ``history.replay``, applied to the tables as they were when the stream
-    first started, so from then on nothing else may change the history. Each batch derives the
-    versions of just the employees it touches anew, which lets a late change correct them. A
-    change's version always has the same id. Changes that no order could make valid are appended
-    to ``faulty_changes``.
+    Other jobs may change the two tables while the stream is stopped. What they have built on is
+    final: the stream goes on from their result, and later changes no longer correct earlier ones.
     """
-    return maintain(warehouse, "salary_history", changes, _prepare, _merge, interval)
+
+    def merge(draft: Draft, rows: DataFrame) -> None:
+        with following_other_jobs(draft):
+            merge_changes(draft, rows)
+
+    return maintain(warehouse, "salary_history", changes, prepare_changes, merge, interval)
 
 
-def _prepare(draft: Draft) -> None:
+def prepare_changes(draft: Draft) -> None:
+    """Add the column and the table that ``merge_changes`` fills, unless they exist."""
     draft.add_column("salary_history", "change_id", "bigint")
-    draft.clone(_STARTING_HISTORY, "salary_history")
-    draft.replace(_STARTING_POINTS, replay.starting_points(draft))
+    if JUDGED_CHANGES not in draft:
+        draft.create(JUDGED_CHANGES, EMPLOYEE_CHANGES.types | {"reason": "string"})
 
 
-def _merge(draft: Draft, batch: DataFrame) -> None:
-    # Each delivery reserves the id that its version gets, should it ever make one.
-    remembered = draft.get(_CONTENDERS)
-    last_reserved = None if remembered is None else remembered.agg(F.max("version_id")).first()[0]
+@contextmanager
+def following_other_jobs(draft: Draft) -> Iterator[None]:
+    """Wrap a batch. It starts from the present tables unless they are as the last one left them."""
+    if not all(draft.is_clone(_LEFT.format(name), name) for name in _KEPT_CURRENT):
+        draft.create(_CONTENDERS, _CONTENDER_TYPES)
+        for name in _KEPT_CURRENT:
+            draft.clone(_FOUND.format(name), name)
+    yield
+    for name in _KEPT_CURRENT:
+        draft.clone(_LEFT.format(name), name)
+
+
+def merge_changes(draft: Draft, rows: DataFrame) -> None:
+    """Take in one batch of changes, within ``following_other_jobs``."""
+    batch = Batch(rows)
+    if not batch.size:
+        return
+    found_staff, found_history = map(_FOUND.format, _KEPT_CURRENT)
+    start = {
+        "employees": materialize(batch.narrow(draft[found_staff], "id")),
+        "salary_history": materialize(batch.narrow(draft[found_history], "employee_id")),
+    }
+    known = {
+        "positions": draft["positions"],
+        "employees": batch.narrow(draft[found_staff], "id", key="manager_id"),
+    }
+    fresh = not_yet_seen(rows, batch.narrow(draft[JUDGED_CHANGES], "id", key="id"))
+    # Each change reserves the id that its version gets, should it ever make one.
     screened = number_rows(
-        replay.screen(batch.dropDuplicates(["id"]), draft[_STARTING_POINTS], draft),
+        replay.screen(fresh, replay.starting_points(start), known),
         ["changed_at", "id"],
         "version_id",
-        after=draft.last_id(_STARTING_HISTORY) if last_reserved is None else last_reserved,
+        after=draft.last_id(_CONTENDERS) or max(draft.last_id(found_history), 0),
+    )
+    remembered = batch.narrow(draft[_CONTENDERS], "employee_id")
+    contenders = union_all([replay.contenders(screened), replay.last_manager_changes(screened)])
+    draft.append(_CONTENDERS, contenders.withColumnsRenamed({"id": "change_id", "version_id": "id"}))
+
+    remembered = remembered.withColumnsRenamed({"id": "version_id", "change_id": "id"})
+    changes = union_all([screened, remembered])
+    versions = materialize(replay.accepted_versions(changes).withColumnRenamed("version_id", "id"))
+    history = with_versions(start["salary_history"], versions, versions.filter("is_first"))
+    values = replay.with_final_values(start["employees"], changes, versions)
+    employees = update_from(
+        batch.narrow(draft["employees"], "id"), values.select("id", *replay.ASSIGNABLE), "id"
     )
-    faulty = screened.filter(F.col("fault").isNotNull())
-    draft.append("faulty_changes", faulty.select(*EMPLOYEE_CHANGES.columns, "fault"))
-    draft.append(_CONTENDERS, replay.contenders(screened))
-
-    relevant = screened.filter(F.col("fault").isNull() & replay.is_tracked())
-    touched = relevant.select("employee_id").distinct()
-    if remembered is not None:
-        relevant = relevant.unionByName(lookup(remembered, touched, "employee_id", "left_semi"))
-    versions = materialize(replay.accepted_versions(relevant).withColumnRenamed("version_id", "id"))
-    stored = lookup(draft[_STARTING_HISTORY], touched, "employee_id", "left_semi")
-    draft.upsert("salary_history", replay.extend_history(stored, versions), "employee_id")
+    draft.upsert(JUDGED_CHANGES, replay.with_rejection(changes, versions), "id")
+    draft.upsert("salary_history", history, "employee_id")
+    draft.upsert("employees", employees, "id")

@@ -50,6 +50,8 @@ def cluster_like(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of the sample deliveries", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

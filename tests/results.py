@@ -21,6 +21,12 @@ def rows(frame: DataFrame, *columns: str) -> list:
     return [value for (value,) in found] if len(columns) == 1 else found
 
 
+def lines(frame: DataFrame, *columns: str) -> list[str]:
+    """``rows`` of several or all columns as text, with ``-`` for null, for short expectations."""
+    found = rows(frame, *columns)
+    return [" ".join("-" if value is None else str(value) for value in row) for row in found]
+
+
 def by_key(frame: DataFrame, key: str, *columns: str) -> dict:
     """A column's value, or a tuple of several, by a key that must be unique."""
     found = rows(frame, key, *columns)

@@ -9,7 +9,9 @@ from pathlib import Path
 import pytest
 
 from crewledger import StepRefused, Warehouse, open_tables, policy
+from crewledger.payroll.audits import duplicate_payments
 from crewledger.plans import report_suite
+from crewledger.plans.expansion import company_expansion
 from crewledger.plans.lifecycle import staff_lifecycle
 from crewledger.plans.pay_cycle import PayCycle, half_year_pay_cycle
 from crewledger.plans.provision import provision
@@ -19,7 +21,7 @@ from crewledger.reports.overview import overview
 from crewledger.sources.files import SharedPath
 from crewledger.staffing.raises import index_salaries
 from tests.records import employee, payment, write_company
-from tests.results import by_key, last_report, rows
+from tests.results import by_key, last_report, lines, rows
 from tests.stops import Stopped, stop_before_publishing
 
 FOUNDERS = [
@@ -93,22 +95,52 @@ def test_founders_personal_report(spark, founded):
 
 def test_the_lifecycle_resumes_after_stops_without_repeating_anything(spark, company, target):
     leaver = employee(7, position_id=203, hire_date="2023-06-01")
-    plan = [{"position_id": 501, "quantity": 1, "salary": salary} for salary in (2000, None)]
+    plan = [{"position_id": 501, "quantity": 1, "salary": 2000}]
     source = company(employees=[*FOUNDERS, leaver], hiring_plan=plan)
     # Stop just after the hire, the first salaries and the raise, with the next stage written.
-    for version in (3, 9, 12):
+    for version in (4, 10, 13):
         with stop_before_publishing(version), pytest.raises(Stopped):
-            staff_lifecycle(spark, source, target)
+            staff_lifecycle(spark, source, target, founder_managers=policy.FOUNDER_MANAGERS)
 
-    careers = staff_lifecycle(spark, source, target)
-    found = by_key(careers, *careers.columns)
+    careers = staff_lifecycle(spark, source, target, founder_managers=policy.FOUNDER_MANAGERS)
+    assert set(rows(careers, "refused_stages")) == {None}
+    found = by_key(careers, *careers.columns[:-1])
     assert sorted(found) == list(range(1, 9))
-    assert found[3] == (201, None, date(2022, 3, 16), None, 7000, 0, 2, 15, 20000 + 3000 + 26250)
+    assert found[3] == (201, 1, date(2022, 3, 16), None, 7000, 0, 2, 15, 20000 + 3000 + 26250)
     assert found[7] == (202, 3, date(2023, 6, 1), policy.DISMISSAL_DATE, 4000, 1, 2, 6, 3 * 4400)
     assert found[8] == (501, 1, date(2023, 2, 14), None, 2600, 0, 2, 14, 4 * 2400 + 3 * 3120)
     tables = open_tables(spark, target)
     assert rows(tables["payroll"], "id") == list(range(1, 106))
-    assert rows(tables["unfunded_plan_rows"]) == [(501, 1, None)]
+
+
+def test_the_lifecycle_hires_the_whole_plan_and_names_who_had_runs_refused(spark, company):
+    plan = [{"position_id": 501, "quantity": 1, "salary": salary} for salary in (2000, None)]
+    source = company(employees=FOUNDERS, hiring_plan=plan)
+    refused = by_key(staff_lifecycle(spark, source), "employee_id", "refused_stages")
+    assert sorted(refused) == rows(company_expansion(spark, source), "employee_id")
+    assert refused.pop(7) == "first bonuses, first salaries, raise, second bonuses, second salaries"
+    assert set(refused.values()) == {None}
+
+
+def test_a_cycle_ignores_the_lookups_and_stored_payments_and_pays_nothing_twice(
+    spark, company, target
+):
+    source = company(
+        employees=[employee(3), employee(10, position_id=202, hire_date="2025-01-01")],
+        payroll=[
+            payment(1, 3, 1777, "2024-03-05"),
+            payment(2, 3, 1000, "2026-01-05"),
+            payment(3, 3, 3000, "2026-01-16", payment_type="Bonus", bonus_type_id=3),
+        ],
+        dismissal_reasons=[],
+        bonus_types=[],
+    )
+    provision(spark, source, target)
+    assert lines(half_year_pay_cycle(spark, source, target)) == [
+        "3 101 7000.00 - 7400.00 23100.00",
+        "10 202 1000.00 2026-03-15 3300.00 0.00",
+    ]
+    assert rows(duplicate_payments(spark, target)) == []
 
 
 def test_a_cycle_goes_on_after_refusals_and_does_not_retry_them(spark, company, target):

@@ -11,16 +11,28 @@ from pyspark.errors import StreamingQueryException
 
 from crewledger.catalogue import STREAMS
 from crewledger.crosscheck import crosscheck_sql
-from crewledger.history.upkeep import versions_by_origin
+from crewledger.history.upkeep import JUDGED_CHANGES, versions_by_origin
+from crewledger.reports.overview import latest_dismissals
 from crewledger.sources.warehouse import Warehouse, open_warehouse
+from crewledger.staffing.hiring import hire_intake
+from crewledger.staffing.raises import index_salaries
 from crewledger.streaming.alerts import ALERTS
 from crewledger.streaming.cashflow import DEPARTMENT_CASHFLOW
-from crewledger.streaming.dismissals import dismissal_status
+from crewledger.streaming.dismissals import REJECTED_DISMISSALS, dismissal_status
 from crewledger.streaming.payment_intake import INVALID_REQUESTS, POSTED_REQUESTS
+from crewledger.streaming.records import employee_records
 from crewledger.streaming.runner import read_feed
 from tests.messy import messy_tables
-from tests.records import employee, log_entry, payment, payment_request, write_table
-from tests.results import assert_same_table, by_key, rows, run_sql
+from tests.records import (
+    change,
+    employee,
+    hire_request,
+    log_entry,
+    payment,
+    payment_request,
+    write_table,
+)
+from tests.results import assert_same_table, by_key, lines, rows, run_sql
 from tests.stops import stop_after_publishing, stop_before_publishing
 
 # Version 1 of a warehouse prepares the stream, so its first batch publishes version 2.
@@ -77,12 +89,61 @@ def test_a_late_log_entry_does_not_override_a_newer_one(company, interrupted):
         [log_entry(3, 9, "2026-03-03")],
     ]
     tables = interrupted("stream_dismissals", source, batches)
-    assert rows(dismissal_status(tables["employees"])) == [
+    assert rows(dismissal_status(tables)) == [
         (1, date(2026, 5, 5), 5, 2),
         (2, date(2026, 1, 6), 6, 2),
         (3, date(2020, 2, 2), None, 0),
     ]
-    assert rows(tables["dismissals_of_unknown_people"], "id") == [3]
+    assert rows(tables[REJECTED_DISMISSALS], "id", "reason") == [(3, "unknown_employee")]
+    assert rows(latest_dismissals(tables.spark, tables), "id") == [1, 2, 5, 6]
+
+
+def test_employee_records_do_not_depend_on_the_arrival_order(company, interrupted):
+    tables = messy_tables(seed=5, payable=False)
+    source, feeds = company(**tables), []
+    for name in ("employee_changes", "dismissed_employees"):
+        random.Random(0).shuffle(tables[name])
+        feeds.append([tables[name][at::3] + tables[name][:5] for at in range(3)])
+    without_log = company(**tables | {"dismissed_employees": []})
+    final = interrupted("stream_employee_records", without_log, *feeds)
+    expected = run_sql(crosscheck_sql("streaming", "employee_records"), source)
+    assert_same_table(employee_records(final).toArrow(), expected)
+
+
+def test_a_late_change_undoes_a_later_one_and_rejections_are_written_once(company, interrupted):
+    stranger, vague = change(9, 99, "2026-09-01"), log_entry(2, 1, "2026-12-31", dismissal_reason_id=99)
+    changes = [
+        [change(2, 1, "2026-09-01T12:00", salary=3000, manager_id=2), stranger],
+        [change(1, 1, "2026-09-01T08:00", bonus_percent=None), stranger],
+    ]
+    log = [[log_entry(1, 1, "2026-08-31"), vague], [vague]]
+    source = company(employees=[employee(1), employee(2)])
+    tables = interrupted("stream_employee_records", source, changes, log)
+    assert lines(employee_records(tables)) == [
+        "1 1000.00 - 101 - 2026-08-31 1 1 2026-09-01",
+        "2 1000.00 10.00 101 - - 0 0 -",
+    ]
+    judged = lines(tables[JUDGED_CHANGES], "id", "reason")
+    assert judged == ["1 -", "2 not_after_last_version", "9 unknown_employee"]
+    assert lines(tables[REJECTED_DISMISSALS], "id", "reason") == ["2 unknown_reason"]
+
+
+def test_a_stream_goes_on_from_what_other_jobs_did_meanwhile(spark, company, target, tmp_path):
+    start, [feed] = STREAMS["stream_salary_history"]
+    source = company(employees=[employee(10)], hire_requests=[hire_request(1)])
+
+    def deliver(name: str, *changes: dict) -> None:
+        write_table(tmp_path / "landing" / name, feed, changes)
+        landed = read_feed(spark, str(tmp_path / "landing"), feed)
+        start(landed, open_warehouse(spark, source, target)).awaitTermination()
+
+    deliver("august.parquet", change(1, 10, "2026-08-01", salary=2000))
+    index_salaries(spark, source, target)
+    hire_intake(spark, source, target)
+    deliver("autumn.parquet", *(change(n, n, "2026-09-01", bonus_percent=5) for n in (10, 11)))
+    tables = Warehouse(spark, target).tables
+    assert rows(tables["employees"], "id", "salary", "bonus_percent") == [(10, 2800, 5), (11, 1000, 5)]
+    assert rows(tables["salary_history"], "id") == [1, 2, 3, 4]
 
 
 def test_with_an_interval_a_stream_picks_up_files_as_they_land(spark, company, target, tmp_path):
