@@ -1,29 +1,38 @@
-"""A forecast of each department's monthly payroll.
+"""A forecast of each department's monthly payroll, fitted on all its earlier months.
 
-Regular pay follows a level and a steady growth rate. Quarterly and annual bonuses recur as the
-same share of regular pay as a year earlier. Levels are medians of three months, so that one
-month with a mistyped amount does not carry into the forecast.
+Regular pay follows a level and a steady growth rate. Both are medians, so that a month with a
+mistyped amount does not carry into the forecast:
+
+* Growth is the median change from one paid month to the next. It is shrunk toward none, and the
+  more so the fewer months there are.
+* The level is the median of all months, each carried forward by that growth. Recent months weigh
+  most, but the last one alone weighs less than half.
+
+Quarterly and annual bonuses recur as the share of regular pay that they were in the same calendar
+month of all earlier years.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crewledger import policy
-from crewledger.functions.columns import clamp
 from crewledger.functions.dates import month_number, month_of, month_start
 from crewledger.functions.money import total, total_or_zero, total_paid
 from crewledger.operators.departments import with_current_department
 from crewledger.schema import ANNUAL_BONUS, QUARTERLY_BONUS
+from crewledger.sources.scratch import materialize
 from crewledger.sources.warehouse import Source, open_tables
 
-# Growth beyond this per month is taken for a one-time step, and is not projected.
-_MAX_MONTHLY_GROWTH = 0.03
-# The forecast looks back a year, plus the three months of the level that it compares with.
-_MONTHS_USED = 15
+# No growth is believed as firmly as if it had been seen for this many months.
+_GROWTH_PRIOR_MONTHS = 6
+# A month's weight in the level, relative to that of the month after it.
+_RECENCY = 0.6
+# The base of a seasonal share is shrunk this far toward a typical month's regular pay.
+_SEASON_SHRINKAGE = 0.25
 
 
 def payroll_cost_forecast(
@@ -41,58 +50,78 @@ def payroll_cost_forecast(
     if not 1 <= months <= 12:
         raise ValueError("the forecast covers 1 to 12 months")
     tables = open_tables(spark, source)
-    origin = month_of(first_month)
-    # Months count from the first one forecast; those too old to be used collapse into one.
-    offset = F.greatest(month_number("payment_date") - origin, F.lit(-_MONTHS_USED - 1))
+    origin, offset = month_of(first_month), F.col("offset")
     is_seasonal = F.col("bonus_type_id").isin(QUARTERLY_BONUS, ANNUAL_BONUS)
-    series = (
+    # Months count from the first one forecast.
+    series = materialize(
         tables["payroll"]
         .filter(F.col("payment_date") < month_start(F.lit(origin + months)))
-        .groupBy("employee_id", offset.alias("offset"))
+        .groupBy("employee_id", (month_number("payment_date") - origin).alias("offset"))
         .agg(total_paid().alias("paid"), total_paid(is_seasonal).alias("seasonal"))
         .transform(with_current_department, tables)
         .groupBy("department_name", "offset")
         .agg(total("paid").alias("paid"), total_or_zero("seasonal").alias("seasonal"))
-        .groupBy("department_name")
-        .agg(
-            F.min("offset").alias("start"),
-            F.map_from_entries(
-                F.collect_list(F.struct("offset", F.struct("paid", "seasonal")))
-            ).alias("series"),
-        )
-        .filter(F.col("start") < 0)
     )
 
-    step = F.col("step")
-    yearly = F.log(F.try_divide("level", "level_a_year_ago"))
-    monthly_growth = clamp(
-        F.coalesce(yearly / 12, F.lit(0.0)), -_MAX_MONTHLY_GROWTH, _MAX_MONTHLY_GROWTH
-    )
-    seasonal_share = clamp(F.try_divide(_month(step - 12)["seasonal"], _regular(step - 12)), 0, 12)
-    # The level is that of the middle of the last three months, two before the first forecast.
-    forecast = F.col("level") * F.exp(monthly_growth * (step + 2)) * (1 + seasonal_share)
-    level = F.when(F.col("start") > -3, _regular(F.lit(-1))).otherwise(_median_up_to(-1))
+    past = _past_months(series)
+    forecast = F.col("level") * F.exp(F.col("growth") * offset) * (1 + F.zeroifnull("share"))
     return (
-        series.withColumns({"level": level, "level_a_year_ago": _median_up_to(-13)})
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
+        _trends(past)
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
+        .join(_seasonal_shares(past), ["department_name", "offset"], "left")
+        .join(series, ["department_name", "offset"], "left")
         .select(
             "department_name",
-            month_start(step + origin).alias("month_start"),
-            F.coalesce(_month(step)["paid"], F.lit(0)).alias("actual_total"),
+            month_start(offset + origin).alias("month_start"),
+            F.coalesce("paid", F.lit(0)).alias("actual_total"),
             F.round(forecast, 2).alias("forecast_total"),
         )
     )
 
 
-def _month(offset: Column) -> Column:
-    return F.try_element_at("series", offset)
+def _past_months(series: DataFrame) -> DataFrame:
+    """``regular`` and ``seasonal`` pay, at least 0, in every month since a department's first."""
+    offset = F.col("offset")
+    next_paid = F.lead(offset, default=0).over(Window.partitionBy("department_name").orderBy(offset))
+    parts = {"regular": F.col("paid") - F.col("seasonal"), "seasonal": F.col("seasonal")}
+    amounts = (
+        F.greatest(F.when(F.col("month") == offset, part.cast("double")), F.lit(0.0)).alias(name)
+        for name, part in parts.items()
+    )
+    return (
+        series.filter(offset < 0)
+        .withColumn("until", next_paid - 1)
+        .withColumn("month", F.explode(F.sequence(offset, "until")))
+        .select("department_name", F.col("month").alias("offset"), *amounts)
+    )
 
 
-def _regular(offset: Column) -> Column:
-    """A month's pay without the seasonal bonuses; 0 for an unpaid month."""
-    month = _month(offset)
-    return F.greatest((month["paid"] - month["seasonal"]).cast("double"), F.lit(0.0))
+def _trends(past: DataFrame) -> DataFrame:
+    """Per department, the monthly ``growth`` of log regular pay and its ``level`` at offset 0."""
+    offset, department = F.col("offset"), Window.partitionBy("department_name")
+    size = F.log("regular")
+    changes = F.count("change").over(department)
+    growth = F.median("change").over(department) * changes / (changes + _GROWTH_PRIOR_MONTHS)
+    weight = F.pow(_RECENCY, -offset)
+    weight_up_to = F.sum(weight).over(department.orderBy("carried"))
+    return (
+        past.withColumn("change", size - F.lag(size).over(department.orderBy(offset)))
+        .withColumn("growth", F.zeroifnull(growth))
+        .withColumn("carried", F.zeroifnull(F.exp(size - F.col("growth") * offset)))
+        .withColumn("in_upper_half", 2 * weight_up_to >= F.sum(weight).over(department))
+        .filter("in_upper_half")
+        .groupBy("department_name", "growth")
+        .agg(F.min("carried").alias("level"))
+    )
 
 
-def _median_up_to(last: int) -> Column:
-    return F.sort_array(F.array(*(_regular(F.lit(last - back)) for back in range(3))))[1]
+def _seasonal_shares(past: DataFrame) -> DataFrame:
+    """Per department and ``offset`` from 0 to 11, seasonal pay as a ``share`` of regular pay."""
+    paid_months = F.nullifzero("regular")
+    typical = F.median(paid_months).over(Window.partitionBy("department_name"))
+    base = (1 - _SEASON_SHRINKAGE) * F.col("regular") + _SEASON_SHRINKAGE * typical
+    return (
+        past.withColumn("base", base)
+        .groupBy("department_name", F.pmod("offset", F.lit(12)).alias("offset"))
+        .agg(F.try_divide(F.sum("seasonal"), F.sum("base")).alias("share"))
+    )

@@ -1,7 +1,9 @@
--- Walks through the quarter day by day.
+-- Walks through everyone's employment day by day.
 WITH days AS (
     SELECT id AS employee_id, day
-    FROM (SELECT *, DATE '2026-04-01' + unnest(range(91))::INT AS day FROM employees)
+    FROM (
+        SELECT *, hire_date + unnest(range(DATE '2026-08-16' - hire_date))::INT AS day FROM employees
+    )
     WHERE day BETWEEN hire_date AND coalesce(dismiss_date, day)
 ), priced AS (
     SELECT days.*, salary_amount

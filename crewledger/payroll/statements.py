@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger import policy
-from crewledger.functions.dates import calendar_period, month_number, month_start
+from crewledger.functions.dates import month_number, month_start
 from crewledger.functions.money import ratio
 from crewledger.operators.timeline import overlaps, stretches_in_force
 from crewledger.operators.windows import running_totals
@@ -38,17 +40,20 @@ def prorated_salaries(
     spark: SparkSession,
     source: Source,
     *,
-    period: Period = calendar_period(policy.CASH_QUARTER, months=3),
+    today: date = policy.TODAY,
+    period: Period | None = None,
 ) -> DataFrame:
     """Work out each person's salary per month by the day, from employment dates and history.
 
     The pay runs give a whole month or nothing. This is what was earned instead: each day of
-    employment is worth the salary then in force over the days of its month.
+    employment is worth the salary then in force over the days of its month. It covers every day
+    up to ``today``, unless a ``period`` is given.
     """
     tables = open_tables(spark, source)
+    first, last = map(F.lit, (period.first, period.last) if period else (None, today))
     # greatest and least skip nulls, so an open end falls back on the other bound.
-    start = F.greatest("hire_date", F.lit(period.first))
-    end = F.least("dismiss_date", F.lit(period.last))
+    start = F.greatest("hire_date", first)
+    end = F.least("dismiss_date", last)
     employed = (
         tables["employees"]
         .filter(start <= end)
@@ -59,7 +64,7 @@ def prorated_salaries(
             F.least(end, F.last_day(month_start("month"))).alias("last_day"),
         )
     )
-    relevant = tables["salary_history"].filter(overlaps(F.lit(period.first), F.lit(period.last)))
+    relevant = tables["salary_history"].filter(overlaps(F.coalesce(first, "date_from"), last))
     stretches = stretches_in_force(relevant, ["salary_amount"]).withColumnRenamed(
         "employee_id", "owner"
     )

@@ -104,6 +104,18 @@ def test_the_forecast_repeats_bonuses_and_ignores_outliers_and_the_future(spark,
     ]
 
 
+def test_the_forecast_follows_fast_growth_and_learns_from_old_years(spark, company):
+    months = [date(2022 + (4 + number) // 12, (4 + number) % 12 + 1, 5) for number in range(48)]
+    growing = [payment(n, 1, round(1000 * 1.1**n), day) for n, day in enumerate(months)]
+    steady = [payment(100 + number, 2, 1000, day) for number, day in enumerate(months)]
+    long_ago = payment(200, 2, 2000, "2022-06-20", payment_type="Bonus", bonus_type_id=3)
+    staff = [employee(1), employee(2, position_id=201)]
+    forecast = payroll_cost_forecast(spark, company(employees=staff, payroll=[*growing, *steady, long_ago]))
+    totals = [total for *_, total in rows(forecast)]
+    assert totals[:3] == pytest.approx([1000 * 1.1**month for month in (48, 49, 50)], rel=0.05)
+    assert totals[3:] == [1000, 1500, 1000]
+
+
 def test_planted_anomalies_are_flagged_and_ordinary_raises_are_not(spark, company):
     draw = random.Random(0)
     payroll = [
