@@ -12,7 +12,16 @@ from crewledger import schema
 from crewledger.history import analysis, loading, upkeep
 from crewledger.learning import anomalies, attrition, benchmark, forecast
 from crewledger.payroll import audits, ledger, one_off, runs, statements
-from crewledger.plans import expansion, lifecycle, pay_cycle, provision, report_suite
+from crewledger.plans import (
+    closing,
+    expansion,
+    lifecycle,
+    migration,
+    pay_cycle,
+    provision,
+    report_suite,
+    structure,
+)
 from crewledger.quality import checks
 from crewledger.reports import (
     cost_breakdown,
@@ -29,6 +38,7 @@ from crewledger.streaming.alerts import maintain_dismissal_alerts
 from crewledger.streaming.cashflow import maintain_department_cashflow
 from crewledger.streaming.dismissals import maintain_dismissals
 from crewledger.streaming.payment_intake import maintain_payment_intake
+from crewledger.streaming.records import maintain_employee_records
 from crewledger.streaming.salary_history import maintain_salary_history
 
 
@@ -45,6 +55,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "company_expansion": expansion.company_expansion,
     "half_year_pay_cycle": pay_cycle.half_year_pay_cycle,
     "report_suite_export": report_suite.export_report_suite,
+    "monthly_payroll_close": closing.monthly_payroll_close,
+    "migrate_with_quarantine": migration.migrate_with_quarantine,
+    "add_departments_and_positions": structure.add_departments_and_positions,
     "hire_intake": hiring.hire_intake,
     "hire_from_plan": hiring.hire_from_plan,
     "employee_update_merge": changes.merge_employee_updates,
@@ -96,6 +109,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "cost_by_historical_department": cost_breakdown.cost_by_historical_department,
     "raise_effect_by_tenure": cost_breakdown.raise_effect_by_tenure,
     "raise_budget_preview": cost_breakdown.raise_budget_preview,
+    "raise_exceptions": cost_breakdown.raise_exceptions,
     "report_accrual_by_employee": employee_pay.accrual_by_employee,
     "salary_segment_migration": employee_pay.salary_segment_migration,
     "window_dense_rank": employee_pay.salary_rank_in_department,
@@ -121,6 +135,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 STREAMS = {
     "stream_salary_history": Stream(maintain_salary_history, (schema.EMPLOYEE_CHANGES,)),
     "stream_dismissals": Stream(maintain_dismissals, (schema.DISMISSED_EMPLOYEES,)),
+    "stream_employee_records": Stream(
+        maintain_employee_records, (schema.EMPLOYEE_CHANGES, schema.DISMISSED_EMPLOYEES)
+    ),
     "stream_payment_intake": Stream(maintain_payment_intake, (schema.PAYMENT_REQUESTS,)),
     "stream_department_cashflow": Stream(maintain_department_cashflow, (schema.PAYROLL,)),
     "stream_payments_after_dismissal": Stream(

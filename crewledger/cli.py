@@ -1,7 +1,7 @@
 """The command line: ``crewledger JOB --source FOLDER [options]``.
 
-A job's options are those of its parameters that have a plain type. Rule tables and the like are
-passed from Python.
+A job's options are its parameters. Those of a plain type are given directly, and rule tables and
+the like as JSON files. The clock is read once, for every ``today`` and ``now`` that is not given.
 """
 
 from __future__ import annotations
@@ -11,12 +11,14 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 from typing import get_type_hints
 
 from pyspark.sql import SparkSession
 
 from crewledger.catalogue import JOBS, STREAMS, Stream
 from crewledger.policy import Period
+from crewledger.rules import load_rules, with_clock
 from crewledger.session import build_session
 from crewledger.sources.snapshot import MissingTable
 from crewledger.sources.warehouse import StepRefused, Warehouse, open_warehouse
@@ -43,6 +45,7 @@ _OPTION_FORMS: dict[object, dict] = {
     date: {"type": date.fromisoformat, "metavar": "DAY"},
     datetime: {"type": datetime.fromisoformat, "metavar": "TIME"},
     Period: {"type": period, "metavar": "DAY..DAY"},
+    Period | None: {"type": period, "metavar": "DAY..DAY"},
     Sequence[int]: {"type": int, "metavar": "N", "nargs": "+"},
     Sequence[str]: {"metavar": "TEXT", "nargs": "+"},
     Sequence[date]: {"type": date.fromisoformat, "metavar": "DAY", "nargs": "+"},
@@ -57,7 +60,7 @@ _OPTION_FORMS: dict[object, dict] = {
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job. The exit status is 3 if any of its changes was refused."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(datetime.now().replace(microsecond=0)).parse_args(arguments))
     name = options.pop("job")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("crewledger").setLevel(logging.INFO)
@@ -74,7 +77,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return EXIT_BAD_INPUT
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(now: datetime) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="crewledger", description="Run a workforce data job.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
 
@@ -89,7 +92,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         command = add_command(name, job)
         command.add_argument("--output", metavar="FOLDER", help="write the result here as Parquet")
-        _add_parameters(command, job)
+        _add_parameters(command, job, now)
 
     for name, stream in STREAMS.items():
         command = add_command(name, stream.start)
@@ -101,20 +104,29 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
+def _add_parameters(command: argparse.ArgumentParser, job: Callable, now: datetime) -> None:
     types = get_type_hints(job)
     for name, parameter in inspect.signature(job).parameters.items():
         if name == "target":
             command.add_argument("--target", required=True, metavar="FOLDER", help="where to write")
-        elif types[name] in _OPTION_FORMS:
+        elif parameter.kind is parameter.KEYWORD_ONLY:
+            default = with_clock(name, parameter.default, now)
+            from_file = {"type": partial(_rule_file, types[name], now), "metavar": "FILE"}
             command.add_argument(
                 f"--{name.replace('_', '-')}",
-                default=argparse.SUPPRESS,
-                help=f"default: {_shown(parameter.default)}".replace("%", "%%"),
-                **_OPTION_FORMS[types[name]],
+                default=argparse.SUPPRESS if default is parameter.default else default,
+                help=f"default: {_shown(default)}".replace("%", "%%"),
+                **_OPTION_FORMS.get(types[name], from_file),
             )
 
 
+def _rule_file(kind: object, now: datetime, path: str) -> object:
+    try:
+        return load_rules(path, kind, now)
+    except (OSError, ValueError) as problem:
+        raise argparse.ArgumentTypeError(str(problem)) from problem
+
+
 def _shown(value: object) -> str:
     if isinstance(value, Period):
         return f"{value.first}..{value.last}"

@@ -33,24 +33,25 @@ def insert(
     copied onto the employees. The ``inserted`` report holds the rows as stored.
     """
     _require_known(rows.columns, table.columns)
+    return warehouse.run(f"insert into {table.name}", lambda draft: add_rows(draft, table, rows, now))
+
+
+def add_rows(draft: Draft, table: Table, rows: DataFrame, now: datetime = policy.NOW) -> None:
+    """``insert`` as part of a draft."""
     is_log = table == DISMISSED_EMPLOYEES
     if is_log and "operation_date" not in rows.columns:
         rows = rows.withColumn("operation_date", local_time(now))
-
-    def add(draft: Draft) -> None:
-        keyed = rows if "id" in rows.columns else draft.with_new_ids(table.name, rows, rows.columns)
-        refuse_unfit_values(draft, keyed, table)
-        if draft.refusal:
-            return
-        draft.append(table.name, conform(keyed, table.types), report="inserted")
-        inserted = draft.report("inserted")
-        if is_log:
-            dates = latest_log_entries(inserted).select("employee_id", "logged_date")
-            dated = update_from(draft["employees"], dates.toDF("id", "dismiss_date"), "id")
-            draft.replace("employees", dated)
-        refuse_violations(draft, inserted, table, table.columns if keyed is rows else None)
-
-    return warehouse.run(f"insert into {table.name}", add)
+    keyed = rows if "id" in rows.columns else draft.with_new_ids(table.name, rows, rows.columns)
+    refuse_unfit_values(draft, keyed, table)
+    if draft.refusal:
+        return
+    draft.append(table.name, conform(keyed, table.types), report="inserted")
+    inserted = draft.report("inserted")
+    if is_log:
+        dates = latest_log_entries(inserted).select("employee_id", "logged_date")
+        dated = update_from(draft["employees"], dates.toDF("id", "dismiss_date"), "id")
+        draft.replace("employees", dated)
+    refuse_violations(draft, inserted, table, table.columns if keyed is rows else None)
 
 
 def update_employees(

@@ -1,15 +1,19 @@
 from __future__ import annotations
 
-from datetime import date
+import json
+from datetime import date, datetime
 
 import pytest
 
 from crewledger import open_tables
 from crewledger.catalogue import JOBS, STREAMS
 from crewledger.cli import EXIT_BAD_INPUT, EXIT_REFUSED, main
+from crewledger.plans.pay_cycle import PayCycle
+from crewledger.policy import Cohort, Period
+from crewledger.rules import load_rules
 from crewledger.schema import EMPLOYEES
 from tests.records import employee, log_entry, payment, write_table
-from tests.results import rows
+from tests.results import lines, rows
 
 
 @pytest.mark.parametrize("job", [*JOBS, *STREAMS])
@@ -49,3 +53,43 @@ def test_a_stream_works_through_its_landing_folder(spark, company, target, tmp_p
     options = ["--source", source, "--target", target, "--landing", str(tmp_path)]
     assert main(["stream_dismissals", *options]) == 0
     assert rows(open_tables(spark, target)["employees"], "dismiss_date") == [date(2026, 3, 1)]
+
+
+def test_the_clock_is_read_unless_a_day_is_given(spark, company, tmp_path):
+    source = company(employees=[employee(1, hire_date="2000-01-01")])
+    for name, options, year in (("a", [], date.today().year), ("b", ["--today", "2010-01-01"], 2010)):
+        output = str(tmp_path / name)
+        assert main(["view_employee_core", "--source", source, "--output", output, *options]) == 0
+        assert rows(spark.read.parquet(output), "seniority_years") == [year - 2000]
+
+
+def test_rules_come_from_a_file(spark, company, target, tmp_path):
+    file = tmp_path / "raise.json"
+    file.write_text('{"salaries": {"2": 1234.56}, "raises": {"0": 10}}')
+    options = ["--source", company(employees=[employee(1), employee(2)]), "--target", target]
+    assert main(["index_salaries", *options, "--indexation", str(file)]) == 0
+    assert lines(open_tables(spark, target)["employees"], "id", "salary") == ["1 1010.00", "2 1234.56"]
+
+
+def test_nested_rules_keep_their_defaults_and_take_the_clock(tmp_path):
+    file, now = tmp_path / "cycle.json", datetime(2030, 1, 2, 3, 4)
+    hired = {"first": "2020-01-01", "last": "2020-12-31"}
+    file.write_text(json.dumps({"cohorts": [{"position_id": 1, "hired": hired, "reason_id": 2}]}))
+    cohort = Cohort(1, Period(date(2020, 1, 1), date(2020, 12, 31)), 2)
+    assert load_rules(str(file), PayCycle, now) == PayCycle(now=now, cohorts=(cohort,))
+
+
+@pytest.mark.parametrize(
+    ("content", "complaint"),
+    [
+        ('{"salaries": {}, "rises": {}}', "has no 'rises'"),
+        ('{"salaries": {}}', "raises"),
+        ('{"salaries": {}, "raises": {"1": "much"}}', "found 'much'"),
+    ],
+)
+def test_a_faulty_rule_file_is_explained(tmp_path, capsys, content, complaint):
+    file = tmp_path / "raise.json"
+    file.write_text(content)
+    with pytest.raises(SystemExit):
+        main(["index_salaries", "--source", "any", "--target", "any", "--indexation", str(file)])
+    assert complaint in capsys.readouterr().err
