@@ -1,7 +1,7 @@
 """Stupid-backoff language-model scores from n-gram counts over the whole corpus.
 
 The plan is relational: explode the documents into n-grams, sum them into a count table that is
-partitioned by hash, join the table back to the n-grams, and add up per document. ``blocks``
+partitioned by hash, join the table back to the n-grams, and add up per document. ``tally``
 carries the rows between these steps in packed form. No count is pruned and none is broadcast.
 """
 
@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.llm.arrays import multipliers, offsets_of, owners, ranges
-from crewledger.llm.blocks import Blocks, Tally
+from crewledger.llm.blocks import Blocks
 from crewledger.llm.corpus import read_table
+from crewledger.llm.routing import unpack_answers
+from crewledger.llm.tally import Tally
 from crewledger.llm.tasks import Columns
 from crewledger.llm.words import hashed_words, ngram_hashes
 
@@ -26,6 +28,7 @@ BACKOFF = 0.4
 # About one n-gram in a million shares its count with another.
 _KEY_BITS = 40
 _BEGIN, _END = multipliers(2)
+_SCORES = "doc_id long, n_tokens long, log10_score double"
 
 
 def score_documents(
@@ -46,9 +49,8 @@ def score_documents(
         raise ValueError("the order must be at least 1")
     counted = F.lit(True) if counted is None else F.coalesce(counted, F.lit(False))
     blocks = Blocks(docs, counted.alias("counted"))
-    model = _Model(blocks.tally(_KEY_BITS), order, backoff)
-    totals = Tally.replies(blocks.visit(model.count, Tally.REQUESTS))
-    scored = blocks.visit_with(totals, model.score, "doc_id long, n_tokens long, log10_score double")
+    model = _Model(Tally(blocks.routes, _KEY_BITS), order, backoff)
+    scored = blocks.visit_with(model.tally.totals(blocks, model.count), model.score, _SCORES)
     return scored.withColumn("perplexity", F.pow(10.0, -F.col("log10_score") / F.col("n_tokens")))
 
 
@@ -77,7 +79,7 @@ class _Model:
     order: int
     backoff: float
 
-    def count(self, block: pa.Table) -> Columns:
+    def count(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The block's share of the count table."""
         grams = self._explode(block)
         counted = block["counted"].to_numpy()
@@ -86,11 +88,11 @@ class _Model:
         counts[0] = (np.diff(grams.offsets) - 1)[counted].sum()
         for ends, rows in zip(grams.ends, grams.rows):
             counts += np.bincount(rows[weight[ends]], minlength=len(counts))
-        return self.tally.requests(block, grams.keys, counts)
+        return grams.keys, counts
 
     def score(self, block: pa.Table, replies: pa.Table) -> Columns:
         """Each document's sum of token scores, given the totals of the block's n-grams."""
-        grams, totals = self._explode(block), Tally.answers(replies)
+        grams, totals = self._explode(block), unpack_answers(replies)
         counted, owner = block["counted"].to_numpy(), owners(grams.offsets)
         n_tokens = np.diff(grams.offsets) - 1
 

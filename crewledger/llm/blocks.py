@@ -1,24 +1,16 @@
-"""Corpus-wide counts of hashed keys, for operators that have a key for nearly every word.
-
-One Spark row per key would shuffle many times the corpus. So documents are dealt into *blocks*
-and keys into *buckets*, both by hash and both growing in number with the corpus. Each block adds
-up its own keys and sends every bucket one packed row. The bucket sums these into its part of the
-count table, joins that to the keys it was sent and returns the totals to the blocks. However
-frequent a key is, it costs one entry per block.
-"""
+"""A corpus as blocks of a few MB, which tasks can work on whole and visit more than once."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.llm.arrays import offsets_of, run_heads, runs
+from crewledger.llm.arrays import run_heads
 from crewledger.llm.corpus import measure, texts
+from crewledger.llm.routing import Routes
 from crewledger.llm.tasks import Columns, map_cogroups, map_groups
 
 # Session setting: bytes of text in a block. A task needs about fifty times as much memory.
@@ -29,7 +21,7 @@ _ROW_BYTES = 32
 
 
 class Blocks:
-    """A corpus dealt into blocks of bounded size, which can be visited several times.
+    """Documents dealt out by a hash of their id, so that copies and sources spread evenly.
 
     A block's content and order depend on the data alone, so a retried task sees what the lost one
     saw. All visits within one query read the same shuffle. Rows that repeat a ``doc_id`` count
@@ -37,29 +29,28 @@ class Blocks:
     """
 
     def __init__(self, docs: DataFrame, *extra: Column):
-        block_bytes = int(docs.sparkSession.conf.get(BLOCK_BYTES, str(_DEFAULT_BLOCK_BYTES)))
-        documents, size = measure(docs)
-        self.count = (size + documents * _ROW_BYTES) // block_bytes + 1
-        block = F.pmod(F.xxhash64("doc_id"), self.count)
-        self._rows = texts(docs, *extra).withColumn("block", block)
+        spark, (documents, size) = docs.sparkSession, measure(docs)
+        block_bytes = int(spark.conf.get(BLOCK_BYTES, str(_DEFAULT_BLOCK_BYTES)))
+        count = (size + documents * _ROW_BYTES) // block_bytes + 1
+        self.routes = Routes.among(spark, count)
+        block = F.pmod(F.xxhash64("doc_id"), count).cast("int")
+        self._groups = texts(docs, *extra).withColumn("block", block).groupBy("block")
 
     def visit(self, work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
         """Apply ``work`` to each block, which is sorted by ``doc_id``."""
-        return map_groups(self._rows, ["block"], lambda rows: work(_settled(rows)), schema)
+        return map_groups(self._groups, lambda rows: work(_settled(rows)), schema)
 
     def visit_with(
         self, replies: DataFrame, work: Callable[[pa.Table, pa.Table], Columns], schema: str
     ) -> DataFrame:
-        """``visit``, also passing the rows of ``replies`` that name the block."""
+        """``visit``, also passing the replies to the parcels that the block has sent."""
         return map_cogroups(
-            self._rows, replies, "block", lambda rows, own: work(_settled(rows), own), schema
+            self._groups,
+            replies.groupBy("sender"),
+            lambda rows, own: work(_settled(rows), own),
+            schema,
         )
 
-    def tally(self, key_bits: int) -> Tally:
-        """A count table with about one bucket per block and ``key_bits`` bits within a bucket."""
-        bucket_bits = (self.count - 1).bit_length()
-        return Tally(bucket_bits, min(key_bits, 63 - bucket_bits))
-
 
 def _settled(rows: pa.Table) -> pa.Table:
     ordered = rows.sort_by([(name, "ascending") for name in rows.column_names])
@@ -69,78 +60,3 @@ def _settled(rows: pa.Table) -> pa.Table:
 def block_number(block: pa.Table) -> int:
     """Which block these rows are."""
     return block["block"][0].as_py()
-
-
-@dataclass(frozen=True)
-class Tally:
-    """A count table partitioned by hash. A key's leading bits name its bucket.
-
-    A bucket holds about a million keys at any scale, so the chance that a key shares its count
-    with another stays near ``2 ** (20 - key_bits)``.
-    """
-
-    bucket_bits: int
-    key_bits: int
-
-    REQUESTS = "block long, bucket long, keys binary, counts binary"
-
-    def keys(self, hashes: np.ndarray) -> np.ndarray:
-        """The table's keys for 64-bit hashes."""
-        return (hashes >> (64 - self.bucket_bits - self.key_bits)).view(np.int64)
-
-    def requests(self, block: pa.Table, keys: np.ndarray, counts: np.ndarray) -> Columns:
-        """A block's distinct keys, ascending, with its own counts: one row per bucket."""
-        places = dict(runs(keys >> self.key_bits))
-        within = keys & ((1 << self.key_bits) - 1)
-        gaps = np.where(run_heads(keys >> self.key_bits), within, np.diff(within, prepend=0))
-        return {
-            "block": [block_number(block)] * len(places),
-            "bucket": list(places),
-            "keys": [pack(gaps[place]) for place in places.values()],
-            "counts": [pack(counts[place]) for place in places.values()],
-        }
-
-    @staticmethod
-    def replies(
-        requests: DataFrame, derive: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
-    ) -> DataFrame:
-        """Sum the requests into the count table and join it back to each request's keys.
-
-        ``derive`` may turn a bucket's ascending keys and their totals into other answers.
-        """
-
-        def answer(bucket: pa.Table) -> Columns:
-            asked = [unpack(gaps).cumsum() for gaps in bucket["keys"].to_pylist()]
-            keys, row_of = np.unique(np.concatenate(asked), return_inverse=True)
-            totals = np.bincount(row_of, unpack_all(bucket["counts"])).astype(np.int64)
-            joined = (derive(keys, totals) if derive else totals)[row_of]
-            cuts = offsets_of([len(own) for own in asked])[1:-1]
-            answers = [pack(own) for own in np.split(joined, cuts)]
-            return {"block": bucket["block"], "bucket": bucket["bucket"], "answers": answers}
-
-        return map_groups(requests, ["bucket"], answer, "block long, bucket long, answers binary")
-
-    @staticmethod
-    def answers(replies: pa.Table) -> np.ndarray:
-        """What a block was told, in the order of the keys that it sent."""
-        return unpack_all(replies.sort_by("bucket")["answers"])
-
-
-def pack(values: np.ndarray) -> bytes:
-    """Non-negative integers as byte planes, leaving out the planes that are all zero."""
-    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
-    planes = np.ascontiguousarray(values, "<i8").view(np.uint8).reshape(-1, 8)[:, :width]
-    return bytes([width]) + planes.T.tobytes()
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    """The integers that ``pack`` was given."""
-    planes = np.frombuffer(packed, np.uint8)[1:].reshape(packed[0], -1)
-    values = np.zeros((planes.shape[1], 8), np.uint8)
-    values[:, : len(planes)] = planes.T
-    return values.view("<i8").ravel()
-
-
-def unpack_all(column: pa.ChunkedArray) -> np.ndarray:
-    """The integers of a column of packed rows, one row after the other."""
-    return np.concatenate([np.empty(0, np.int64), *map(unpack, column.to_pylist())])

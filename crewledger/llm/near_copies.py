@@ -170,9 +170,8 @@ def _each_of(count: str) -> Column:
 
 def _links(meetings: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Edges between labels that connect the same as all similar pairs in the meetings would."""
-    meet = partial(_meet, threshold)
-    keys = ["cell", "tile", "party"]
-    return map_groups(meetings.join(sets, "doc_id"), keys, meet, "high long, low long")
+    gathered = meetings.join(sets, "doc_id").groupBy("cell", "tile", "party")
+    return map_groups(gathered, partial(_meet, threshold), "high long, low long")
 
 
 def _meet(threshold: Fraction, meeting: pa.Table) -> Columns:

@@ -123,7 +123,7 @@ def place_pieces(pieces: DataFrame, pools: int, window: int = WINDOW) -> DataFra
     # Pool p numbers its sequences p, p + pools, p + 2 * pools and so on.
     pooled = pieces.withColumn("sequence_id", F.pmod(F.xxhash64("doc_id", "start"), pools))
     schema = f"{pieces.schema.toDDL()}, sequence_id long, offset long"
-    return map_groups(pooled, ["sequence_id"], partial(_pack_pool, pools, window), schema)
+    return map_groups(pooled.groupBy("sequence_id"), partial(_pack_pool, pools, window), schema)
 
 
 def _pack_pool(pools: int, window: int, pool: pa.Table) -> Columns:

@@ -7,8 +7,8 @@ One suffix array over the corpus would not fit anywhere. Equal windows have equa
 2. The bytes of the other stretches go to their anchor's bucket, each distinct excerpt once per
    block. An anchor seen in thousands of contexts, as at the edge of boilerplate, would crowd its
    bucket; its windows travel one by one, to buckets chosen by their own hash.
-3. In the suffix array of a bucket's excerpts equal windows are neighbours, which gives each
-   window its earliest document. Hashes only route; every match is a comparison of bytes.
+3. A suffix array of a bucket's excerpts gives each window its earliest document (see
+   ``excerpts``). Hashes only route; every match is a comparison of bytes.
 4. The repeated spans return to their blocks and are cut out.
 """
 
@@ -19,7 +19,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,17 +30,17 @@ from crewledger.llm.arrays import (
     mix,
     multipliers,
     offsets_of,
-    owners,
     portions,
     ranges,
     run_heads,
-    runs,
 )
-from crewledger.llm.blocks import Blocks, Tally, block_number, pack, unpack_all
+from crewledger.llm.blocks import Blocks, block_number
 from crewledger.llm.corpus import read_table
+from crewledger.llm.excerpts import EXCERPT, Matcher, spans_of
+from crewledger.llm.routing import unpack_answers
 from crewledger.llm.stretches import Stretches, find_stretches
-from crewledger.llm.suffix_array import suffix_array
-from crewledger.llm.tasks import Columns, map_groups
+from crewledger.llm.tally import Tally
+from crewledger.llm.tasks import Columns
 
 MIN_REPEAT_BYTES = 50
 
@@ -51,9 +50,6 @@ _CROWDED_CONTEXTS = 1 << (_CONTEXT_BITS - 1)
 _ALONE, _SHARED, _CROWDED = range(3)
 
 _EXCERPTS_AT_ONCE = 1 << 18
-_SUFFIX_ARRAY_BYTES = 1 << 19
-_EXCERPT = np.dtype([("route", "<u4"), ("size", "<i4"), ("start", "<i4"), ("doc_id", "<i8")])
-_PARCELS = "block long, bucket long, excerpts binary, bytes binary, spans binary"
 _CLEANED = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 
 
@@ -68,10 +64,15 @@ def remove_repeats(docs: DataFrame, length: int = MIN_REPEAT_BYTES) -> DataFrame
     if length < 1:
         raise ValueError("the length must be at least 1")
     blocks = Blocks(docs)
-    finder = _Finder(blocks.tally(_ANCHOR_BITS + _CONTEXT_BITS), length)
-    verdicts = Tally.replies(blocks.visit(finder.count_anchors, Tally.REQUESTS), _judge_anchors)
-    parcels = blocks.visit_with(verdicts, finder.send_excerpts, _PARCELS)
-    spans = map_groups(parcels, ["bucket"], finder.match, "block long, spans binary")
+    tally = Tally(blocks.routes, _ANCHOR_BITS + _CONTEXT_BITS, derive=_judge_anchors)
+    matcher = Matcher(blocks.routes, tally.bucket_shift - _CONTEXT_BITS, length)
+    scanner = _Scanner(tally, length)
+
+    def send(block: pa.Table, verdicts: pa.Table) -> Columns:
+        return matcher.parcels(block_number(block), 1, scanner.excerpts(block, verdicts))
+
+    parcels = blocks.visit_with(tally.totals(blocks, scanner.count_anchors), send, Matcher.PARCELS)
+    spans = blocks.routes.ask(parcels, matcher)
     return blocks.visit_with(spans, _cut_out, _CLEANED)
 
 
@@ -82,66 +83,18 @@ def repeat_report(spark: SparkSession, source: str) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class _Finder:
+class _Scanner:
     tally: Tally
     length: int
 
-    def count_anchors(self, block: pa.Table) -> Columns:
+    def count_anchors(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The block's keys, each counted as 1 if one document has it and as 2 otherwise."""
         stretches, keys, key_of = self._keyed(block)
         some_text = np.empty(len(keys), np.int64)
         some_text[key_of] = stretches.text
         counts = np.ones(len(keys), np.int64)
         counts[key_of[some_text[key_of] != stretches.text]] = 2
-        return self.tally.requests(block, keys, counts)
-
-    def send_excerpts(self, block: pa.Table, verdicts: pa.Table) -> Columns:
-        """One parcel per bucket with the excerpts around the block's shared anchors.
-
-        Of equal excerpts only the first goes. The rest can fare no better than it does: in a later
-        document they are repeats already, and their spans travel with a parcel of their own.
-        """
-        data, _ = flat_bytes(block["text"])
-        compress, number = zstandard.ZstdCompressor(level=1).compress, block_number(block)
-        parcels = []
-        for bucket, excerpts in self._excerpts(block, data, verdicts):
-            strings = _substrings(data, excerpts["start"], excerpts["size"])
-            code = strings.dictionary_encode().indices.to_numpy()
-            first = np.flatnonzero(run_heads(np.maximum.accumulate(code)))[code]
-            is_copy = excerpts["doc_id"] > excerpts["doc_id"][first]
-            copies = excerpts[is_copy]
-            parcels.append((number, b"", b"", _packed_spans(copies["start"], copies["size"])))
-
-            sent = np.flatnonzero(~is_copy)
-            sent = sent[np.argsort(bucket[sent], kind="stable")]
-            excerpts, (flat, offsets) = excerpts[sent], flat_bytes(strings.take(sent))
-            for target, place in runs(bucket[sent]):
-                own = flat[offsets[place.start] : offsets[place.stop]]
-                parcels.append((target, compress(excerpts[place].tobytes()), compress(own), None))
-        names = ("bucket", "excerpts", "bytes", "spans")
-        columns = {name: [parcel[index] for parcel in parcels] for index, name in enumerate(names)}
-        return {"block": [number] * len(parcels), **columns}
-
-    def match(self, parcels: pa.Table) -> Columns:
-        """The spans, by block, of a bucket's windows that an earlier document also has."""
-        decompress = zstandard.ZstdDecompressor().decompress
-        headers, bodies = (
-            [decompress(packed) if packed else b"" for packed in parcels[name].to_pylist()]
-            for name in ("excerpts", "bytes")
-        )
-        excerpts = np.frombuffer(b"".join(headers), _EXCERPT)
-        data = np.frombuffer(b"".join(bodies), np.uint8)
-        strings = binary_column(data, offsets_of(excerpts["size"]))
-
-        skipped, size = np.zeros((2, len(excerpts)), np.int64)
-        for chosen in _contested_portions(excerpts):
-            found = self._repeated_parts(strings.take(chosen), excerpts["doc_id"][chosen])
-            skipped[chosen], size[chosen] = found
-
-        cuts = offsets_of([len(own) // _EXCERPT.itemsize for own in headers])[1:-1]
-        found = map(_packed_spans, np.split(excerpts["start"] + skipped, cuts), np.split(size, cuts))
-        spans = [passed or own for passed, own in zip(parcels["spans"].to_pylist(), found)]
-        return {"block": parcels["block"], "spans": spans}
+        return keys, counts
 
     def _keyed(self, block: pa.Table) -> tuple[Stretches, np.ndarray, np.ndarray]:
         stretches = find_stretches(*flat_bytes(block["text"]), self.length)
@@ -149,12 +102,13 @@ class _Finder:
         context = (stretches.context >> (64 - _CONTEXT_BITS)).view(np.int64)
         return stretches, *np.unique(anchor | context, return_inverse=True)
 
-    def _excerpts(
-        self, block: pa.Table, data: np.ndarray, verdicts: pa.Table
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The buckets and headers of the block's excerpts, in order and in bounded portions."""
+    def excerpts(
+        self, block: pa.Table, verdicts: pa.Table
+    ) -> Iterator[tuple[np.ndarray, pa.Array]]:
+        """The excerpts around the block's shared anchors and their bytes, in bounded batches."""
+        data, _ = flat_bytes(block["text"])
         stretches, _, key_of = self._keyed(block)
-        verdict = Tally.answers(verdicts)[key_of]
+        verdict = unpack_answers(verdicts)[key_of]
         shared = np.flatnonzero(verdict != _ALONE)
         counts = np.where(verdict == _CROWDED, stretches.windows, 1)[shared]
         for place in portions(counts, _EXCERPTS_AT_ONCE):
@@ -163,39 +117,12 @@ class _Finder:
             single, route = verdict[stretch] == _CROWDED, stretches.anchor[stretch]
             windows = sliding_window_view(data, self.length)[start[single]]
             route[single] = mix(np.einsum("ij,j->i", windows, multipliers(self.length)))
-            route = self.tally.keys(route)
 
-            excerpts = np.empty(len(stretch), _EXCERPT)
-            excerpts["route"], excerpts["start"] = route >> _CONTEXT_BITS, start
+            excerpts = np.empty(len(stretch), EXCERPT)
+            excerpts["route"], excerpts["start"] = self.tally.keys(route) >> _CONTEXT_BITS, start
             excerpts["size"] = np.where(single, 1, stretches.windows[stretch]) + self.length - 1
             excerpts["doc_id"] = block["doc_id"].to_numpy()[stretches.text[stretch]]
-            yield route >> self.tally.key_bits, excerpts
-
-    def _repeated_parts(
-        self, strings: pa.Array, doc_ids: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Per excerpt, the offset and size of what is covered by windows of earlier documents."""
-        coded = strings.dictionary_encode()
-        code, (data, offsets) = coded.indices.to_numpy(), flat_bytes(coded.dictionary)
-        first_doc = np.full(len(offsets) - 1, np.iinfo(np.int64).max)
-        np.minimum.at(first_doc, code, doc_ids)
-
-        string = owners(offsets)
-        suffixes = suffix_array(data, offsets)
-        windows = suffixes[suffixes + self.length <= offsets[1:][string[suffixes]]]
-        content = sliding_window_view(data, self.length)[windows].view(f"S{self.length}").ravel()
-        heads = np.flatnonzero(run_heads(content))
-        earliest_of_run = np.minimum.reduceat(first_doc[string[windows]], heads)
-        earliest = np.empty(len(data), np.int64)
-        earliest[windows] = np.repeat(earliest_of_run, np.diff(heads, append=len(windows)))
-
-        # The windows of an excerpt all overlap, so its repeated ones cover a single span.
-        counts = np.diff(offsets)[code] - self.length + 1
-        place, starts = ranges(offsets[code], counts), offsets_of(counts)[:-1]
-        repeated = earliest[place] < np.repeat(doc_ids, counts)
-        low = np.minimum.reduceat(np.where(repeated, place, len(data)), starts)
-        high = np.maximum.reduceat(np.where(repeated, place + self.length, 0), starts)
-        return low - offsets[code], np.maximum(high - low, 0)
+            yield excerpts, _substrings(data, start, excerpts["size"])
 
 
 def _judge_anchors(keys: np.ndarray, totals: np.ndarray) -> np.ndarray:
@@ -206,32 +133,15 @@ def _judge_anchors(keys: np.ndarray, totals: np.ndarray) -> np.ndarray:
     return np.repeat(np.where(contexts >= _CROWDED_CONTEXTS, _CROWDED, verdict), contexts)
 
 
-def _contested_portions(excerpts: np.ndarray) -> Iterator[np.ndarray]:
-    """The excerpts of the routes that several documents took, whole routes at a time."""
-    order = np.argsort(excerpts["route"])
-    heads = np.flatnonzero(run_heads(excerpts["route"][order]))
-    counts, doc_ids = np.diff(heads, append=len(order)), excerpts["doc_id"][order]
-    contested = np.minimum.reduceat(doc_ids, heads) < np.maximum.reduceat(doc_ids, heads)
-    sizes = list_sums(excerpts["size"][order], offsets_of(counts))[contested]
-    heads, counts = heads[contested], counts[contested]
-    for place in portions(sizes, _SUFFIX_ARRAY_BYTES):
-        yield order[ranges(heads[place], counts[place])]
-
-
 def _substrings(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
     widest = sizes.max()
     rows = sliding_window_view(np.pad(data, (0, widest)), widest)[starts]
     return binary_column(rows[np.arange(widest) < sizes[:, None]], offsets_of(sizes))
 
 
-def _packed_spans(starts: np.ndarray, sizes: np.ndarray) -> bytes:
-    """The spans that are not empty, as alternating starts and sizes."""
-    return pack(np.column_stack([starts, sizes])[sizes > 0].ravel())
-
-
 def _cut_out(block: pa.Table, spans: pa.Table) -> Columns:
     data, offsets = flat_bytes(block["text"])
-    starts, sizes = unpack_all(spans["spans"]).reshape(-1, 2).T
+    starts, sizes = spans_of(spans)
     reach = np.zeros(len(data), np.int32)
     np.maximum.at(reach, starts, (starts + sizes).astype(np.int32))
     removed = np.maximum.accumulate(reach) > np.arange(len(data), dtype=np.int32)

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from xxhash import xxh3_128_digest
 
 from crewledger.llm.arrays import list_sums, offsets_of, owners, ranges, run_heads
-from crewledger.llm.blocks import Blocks, Tally
+from crewledger.llm.blocks import Blocks
+from crewledger.llm.routing import unpack_answers
+from crewledger.llm.tally import Tally
 from crewledger.llm.tasks import Columns
 from crewledger.llm.words import hashed_words, ngram_hashes
 
@@ -51,8 +53,8 @@ def shingle_profiles(docs: DataFrame, width: int, threshold: Fraction) -> DataFr
     them in a block with that digest also gets its ``shared`` shingles and their early ``prefix``.
     """
     blocks = Blocks(docs)
-    profiler = _Profiler(blocks.tally(_KEY_BITS), width, threshold)
-    frequencies = Tally.replies(blocks.visit(profiler.count, Tally.REQUESTS))
+    profiler = _Profiler(Tally(blocks.routes, _KEY_BITS), width, threshold)
+    frequencies = profiler.tally.totals(blocks, profiler.count)
     return blocks.visit_with(frequencies, profiler.profile, _PROFILES)
 
 
@@ -62,16 +64,16 @@ class _Profiler:
     width: int
     threshold: Fraction
 
-    def count(self, block: pa.Table) -> Columns:
+    def count(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """How many of the block's documents have each shingle."""
         hashes, _ = shingle_sets(block["text"], self.width)
-        return self.tally.requests(block, *np.unique(self.tally.keys(hashes), return_counts=True))
+        return np.unique(self.tally.keys(hashes), return_counts=True)
 
     def profile(self, block: pa.Table, replies: pa.Table) -> Columns:
         """The block's profiles, given how many documents of the corpus have each shingle."""
         hashes, offsets = shingle_sets(block["text"], self.width)
         _, key_of = np.unique(self.tally.keys(hashes), return_inverse=True)
-        frequency = Tally.answers(replies)[key_of]
+        frequency = unpack_answers(replies)[key_of]
         sizes, n_shared = np.diff(offsets), list_sums(frequency > 1, offsets)
         needed = -(-sizes * self.threshold.numerator // self.threshold.denominator)
 

@@ -15,12 +15,12 @@ from importlib.resources.abc import Traversable
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from crewledger.llm.arrays import portions, whole
-from crewledger.llm.workspace import hadoop_path
+from crewledger.sources.files import SharedPath
 from crewledger.sources.scratch import scratch_path
 
 Columns = Mapping[str, Sequence]
@@ -58,32 +58,29 @@ def map_portions(
     return map_partitions(rows, lambda batches: map(work, batches), schema, sized_by)
 
 
-def map_groups(
-    rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Columns], schema: str
-) -> DataFrame:
+def map_groups(groups: GroupedData, work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Apply ``work`` to each group. The caller sees to it that the groups are bounded."""
-    to_batch = _prepare(rows.sparkSession, schema)
+    to_batch = _prepare(groups.session, schema)
 
     def run(group: pa.Table) -> pa.Table:
         return pa.Table.from_batches([to_batch(work(group))])
 
-    return rows.groupBy(*keys).applyInArrow(run, schema)
+    return groups.applyInArrow(run, schema)
 
 
 def map_cogroups(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
+    left: GroupedData,
+    right: GroupedData,
     work: Callable[[pa.Table, pa.Table], Columns],
     schema: str,
 ) -> DataFrame:
-    """``map_groups`` over the groups of two frames that have the same key."""
-    to_batch = _prepare(left.sparkSession, schema)
+    """``map_groups`` over the pairs of groups that have the same key."""
+    to_batch = _prepare(left.session, schema)
 
     def run(ours: pa.Table, theirs: pa.Table) -> pa.Table:
         return pa.Table.from_batches([to_batch(work(ours, theirs))])
 
-    return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(run, schema)
+    return left.cogroup(right).applyInArrow(run, schema)
 
 
 def _prepare(spark: SparkSession, schema: str | StructType) -> Callable[[Columns], pa.RecordBatch]:
@@ -109,10 +106,7 @@ def _ship_package(context: SparkContext) -> None:
             zipped.writestr(name, source)
     spark = SparkSession.active()
     location = f"{scratch_path(spark, package)}.zip"
-    filesystem, path = hadoop_path(spark, location)
-    stream = filesystem.create(path, False)
-    stream.write(archive.getvalue())
-    stream.close()
+    SharedPath(spark, location).create_bytes(archive.getvalue())
     context.addPyFile(location)
 
 

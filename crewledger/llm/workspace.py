@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from itertools import count
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from crewledger.sources.files import SharedPath
 from crewledger.sources.scratch import scratch_path
 
 
@@ -26,8 +26,7 @@ class Workspace:
         return self
 
     def __exit__(self, *_error: object) -> None:
-        filesystem, path = hadoop_path(self._spark, self._folder)
-        filesystem.delete(path, True)
+        SharedPath(self._spark, self._folder).delete()
 
     def table(self, frame: DataFrame) -> DataFrame:
         """Compute a frame once and read it from the workspace from now on."""
@@ -40,9 +39,3 @@ class Workspace:
         observation = Observation()
         table = self.table(frame.observe(observation, measure.alias("value")))
         return table, observation.get["value"] or 0
-
-
-def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    """Hadoop's file system and path for a location in any store that Spark can reach."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -4,13 +4,15 @@ import pytest
 from pyspark.sql import SparkSession
 
 from crewledger.llm.blocks import BLOCK_BYTES
+from crewledger.llm.routing import FAN_OUT
 
 
 @pytest.fixture(scope="session")
 def spread(spark: SparkSession) -> SparkSession:
-    """A session in which a small corpus fills many blocks and buckets, and joins shuffle."""
+    """A session in which a small corpus fills many blocks, needs relays and has joins shuffle."""
     session = spark.newSession()
     session.conf.set(BLOCK_BYTES, "20000")
+    session.conf.set(FAN_OUT, "4")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "3")

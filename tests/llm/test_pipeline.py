@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from corpus_pipeline import STAGES, run
 from crewledger.llm.corpus import with_group_totals, without
 from crewledger.llm.repeats import remove_repeats
-from crewledger.llm.workspace import Workspace, hadoop_path
+from crewledger.llm.workspace import Workspace
+from crewledger.sources.files import SharedPath
 from crewledger.sources.scratch import materialize
 from tests.llm.corpora import as_table, documents, text_of, tuples
 
@@ -68,8 +69,7 @@ def test_a_workspace_removes_only_its_own_tables(spark):
     with Workspace(spark) as workspace:
         inside = workspace.table(spark.range(3))
         outside, (file, *_) = materialize(inside), inside.inputFiles()
-    filesystem, path = hadoop_path(spark, file)
-    assert not filesystem.exists(path)
+    assert not SharedPath(spark, file).exists()
     assert outside.count() == 3
 
 
