@@ -33,7 +33,8 @@ def insert(
     copied onto the employees. The ``inserted`` report holds the rows as stored.
     """
     _require_known(rows.columns, table.columns)
-    return warehouse.run(f"insert into {table.name}", lambda draft: add_rows(draft, table, rows, now))
+    step = f"insert into {table.name}"
+    return warehouse.run(step, lambda draft: add_rows(draft, table, rows, now))
 
 
 def add_rows(draft: Draft, table: Table, rows: DataFrame, now: datetime = policy.NOW) -> None:

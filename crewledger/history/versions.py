@@ -51,7 +51,7 @@ def with_versions(history: DataFrame, versions: DataFrame, earliest: DataFrame)
 
 
 def record_versions(draft: Draft, versions: DataFrame, earliest: DataFrame) -> None:
-    """Apply ``with_versions`` to ``salary_history``. Versions that were closed are not rewritten."""
+    """Apply ``with_versions`` to ``salary_history``. Closed versions are not rewritten."""
     changed = with_versions(draft["salary_history"].filter(_IS_OPEN), versions, earliest)
     draft.replace_where("salary_history", _IS_OPEN, changed.filter(_IS_OPEN))
     draft.append("salary_history", changed.filter(~F.expr(_IS_OPEN)))

@@ -81,8 +81,8 @@ def payroll_cost_forecast(
 
 def _past_months(series: DataFrame) -> DataFrame:
     """``regular`` and ``seasonal`` pay, at least 0, in every month since a department's first."""
-    offset = F.col("offset")
-    next_paid = F.lead(offset, default=0).over(Window.partitionBy("department_name").orderBy(offset))
+    offset, department = F.col("offset"), Window.partitionBy("department_name")
+    next_paid = F.lead(offset, default=0).over(department.orderBy(offset))
     parts = {"regular": F.col("paid") - F.col("seasonal"), "seasonal": F.col("seasonal")}
     amounts = (
         F.greatest(F.when(F.col("month") == offset, part.cast("double")), F.lit(0.0)).alias(name)

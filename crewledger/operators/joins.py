@@ -97,7 +97,10 @@ def salted_lookup(
     # Hot keys are recognised by their hash, which differs between an int and an equal bigint.
     if rows.select(keys).dtypes != table.select(keys).dtypes or fits_broadcast(table):
         return lookup(rows, table, keys, how)
-    salting = Salting(known_hot_groups(table, keys, sizes)) if sizes else Salting.sampled(rows, keys)
+    if sizes:
+        salting = Salting(known_hot_groups(table, keys, sizes))
+    else:
+        salting = Salting.sampled(rows, keys)
     if salting.hot is None:
         return lookup(rows, table, keys, how)
     return lookup(salting.scatter(rows), salting.copy(table), [*keys, "_salt"], how).drop("_salt")

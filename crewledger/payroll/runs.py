@@ -100,7 +100,8 @@ class PayRun:
         if not payments.filter(invalid).isEmpty():
             refusal = "some amounts are null or not positive"
         status = F.when(settled, "already_paid").when(invalid, "invalid")
-        payments = payments.withColumn("status", status.otherwise("blocked" if refusal else "posted"))
+        status = status.otherwise("blocked" if refusal else "posted")
+        payments = payments.withColumn("status", status)
         if refusal:
             draft.add_report(report, payments.withColumn("id", F.lit(None).cast("bigint")))
             return refusal

@@ -2,7 +2,8 @@
 WITH days AS (
     SELECT id AS employee_id, day
     FROM (
-        SELECT *, hire_date + unnest(range(DATE '2026-08-16' - hire_date))::INT AS day FROM employees
+        SELECT *, hire_date + unnest(range(DATE '2026-08-16' - hire_date))::INT AS day
+        FROM employees
     )
     WHERE day BETWEEN hire_date AND coalesce(dismiss_date, day)
 ), priced AS (

@@ -74,9 +74,11 @@ def _with_reason(table: Table, delivery: Tables, draft: Draft) -> DataFrame:
     rows, duplicate = delivery[table.name], F.lit(False)
     judged, troubles = rows, []
     for number, key in enumerate(table.unique):
-        holders = rows.groupBy(*key).agg(F.min("id").alias(f"first_{number}"), F.count("*").alias("n"))
-        judged = lookup(judged, sized(holders.filter("n > 1").drop("n")), key, match_nulls=True)
-        duplicate |= F.col("id") > F.col(f"first_{number}")
+        first = f"first_holder_{number}"
+        holders = rows.groupBy(*key).agg(F.min("id").alias(first), F.count("*").alias("holders"))
+        shared = sized(holders.filter("holders > 1").drop("holders"))
+        judged = lookup(judged, shared, key, match_nulls=True)
+        duplicate |= F.col("id") > F.col(first)
     for column, parent in table.references.items():
         faulty = unknown_keys(rows, column, delivery[parent]).select("*", F.lit(_UNKNOWN_PARENT))
         if parent != table.name:

@@ -50,7 +50,8 @@ def add_departments_and_positions(
 
     step = step_name("add positions", (*departments, *positions))
     second = warehouse.run_once(step, add_positions)
-    return union_all([_listed(warehouse, POSITIONS, second), _listed(warehouse, DEPARTMENTS, first)])
+    inserts = {POSITIONS: second, DEPARTMENTS: first}
+    return union_all(_listed(warehouse, table, insert) for table, insert in inserts.items())
 
 
 def _numbered(
@@ -73,7 +74,7 @@ def _numbered(
 
 
 def _free_ids(stored: DataFrame, floors: list[int], count: int) -> set[int]:
-    """The lowest ``count`` unused ids above each floor. They follow a floor or a used id closely."""
+    """The lowest ``count`` unused ids above each floor. Each is near a floor or a used id."""
     if not floors:
         return set()
     used = stored.select("id")
@@ -85,7 +86,8 @@ def _free_ids(stored: DataFrame, floors: list[int], count: int) -> set[int]:
 
 
 def _listed(warehouse: Warehouse, table: Table, insert: Outcome) -> DataFrame:
-    new = insert.reports["inserted"].filter(F.lit(insert.applied)).selectExpr("id", "true AS is_new")
+    inserted = insert.reports["inserted"].filter(F.lit(insert.applied))
+    new = inserted.selectExpr("id", "true AS is_new")
     _, name, *others = table.columns
     return (
         warehouse.tables[table.name]

@@ -95,7 +95,8 @@ def _quarter_report(
     )
     if fallback is not None and (names := json.loads(measured["without_comparison"])):
         staff = with_department(current_positions(tables), tables)
-        payees = materialize(staff.filter(F.col("department_name").isin(names)).select("employee_id"))
+        staff = staff.filter(F.col("department_name").isin(names))
+        payees = materialize(staff.select("employee_id"))
         older = tables["payroll"].filter(fallback)
         # With very many payees it is cheaper to sum everyone's payments than to shuffle them.
         if fits_broadcast(payees):

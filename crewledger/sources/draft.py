@@ -16,7 +16,15 @@ from crewledger.functions.columns import ColumnOrName
 from crewledger.operators.numbering import number_rows
 from crewledger.operators.updates import column_types, conform
 from crewledger.policy import Period
-from crewledger.sources.snapshot import MONTH, Part, Snapshot, StoredTable, Tables, month_label
+from crewledger.sources.snapshot import (
+    MONTH,
+    Narrowing,
+    Part,
+    Snapshot,
+    StoredTable,
+    Tables,
+    month_label,
+)
 
 # Readers must sift out the rows that upserts superseded, so after this many a table is rewritten.
 MAX_UPSERT_PARTS = 16
@@ -124,6 +132,10 @@ class Draft(Tables):
         """A table, without the files of months that lie outside all the periods."""
         return self._settled(self._tables[name]).read(self.spark, periods)
 
+    def narrowed(self, name: str, narrow: Narrowing) -> DataFrame:
+        """``narrow(self[name])``, for a selection by the table's key. No other rows move."""
+        return self._settled(self._tables[name]).read(self.spark, narrow=narrow)
+
     def with_new_ids(
         self, name: str, rows: DataFrame, order: Sequence[ColumnOrName], column: str = "id"
     ) -> DataFrame:

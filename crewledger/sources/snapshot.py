@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from urllib.parse import unquote
 from uuid import uuid4
@@ -19,6 +19,7 @@ from crewledger.schema import ALL_TABLES
 from crewledger.sources.files import SharedPath
 
 Tables = Mapping[str, DataFrame]
+Narrowing = Callable[[DataFrame], DataFrame]
 
 # The partition column of tables that are stored by month. Readers never see it.
 MONTH = "in_month"
@@ -80,10 +81,16 @@ class StoredTable:
     parts: tuple[Part, ...] = ()
     month_of: str | None = None
 
-    def read(self, spark: SparkSession, periods: Sequence[Period] | None = None) -> DataFrame:
+    def read(
+        self,
+        spark: SparkSession,
+        periods: Sequence[Period] | None = None,
+        narrow: Narrowing = lambda rows: rows,
+    ) -> DataFrame:
         """The table's rows. A column that a part lacks reads as null.
 
-        With ``periods``, months that lie outside all of them may be left out.
+        With ``periods``, months that lie outside all of them may be left out. ``narrow`` selects
+        rows before superseded ones are sifted out, so it must go by the key that supersedes.
         """
         scans: list[list[Part]] = []
         for part in self.parts:
@@ -96,7 +103,7 @@ class StoredTable:
 
         layers = [self._scan(spark, parts, periods) for parts in scans]
         keys = [parts[0].supersedes for parts in scans]
-        return _without_superseded(layers, keys) if any(keys) else union_all(layers)
+        return _without_superseded(layers, keys, narrow) if any(keys) else narrow(union_all(layers))
 
     def _scan(
         self, spark: SparkSession, parts: list[Part], periods: Sequence[Period] | None
@@ -114,13 +121,15 @@ class StoredTable:
         return rows.select(*self.types) if layout.base_path else rows
 
 
-def _without_superseded(layers: list[DataFrame], keys: list[str | None]) -> DataFrame:
+def _without_superseded(
+    layers: list[DataFrame], keys: list[str | None], narrow: Narrowing
+) -> DataFrame:
     """The rows of all layers, but for those whose key turns up in a later, keyed layer."""
     layers = [layer.withColumn("_layer", F.lit(age)) for age, layer in enumerate(layers)]
-    rows = union_all(layers)
+    rows = narrow(union_all(layers))
     for key in sorted(set(filter(None, keys))):
         keyed = union_all(layer for layer, own in zip(layers, keys, strict=True) if own == key)
-        newest = keyed.groupBy(key).agg(F.max("_layer").alias("_newest"))
+        newest = narrow(keyed).groupBy(key).agg(F.max("_layer").alias("_newest"))
         rows = lookup(rows, newest, key).filter("_layer >= coalesce(_newest, 0)").drop("_newest")
     return rows.drop("_layer")
 

@@ -44,7 +44,7 @@ def _prepare(draft: Draft) -> None:
 
 def _merge(draft: Draft, rows: DataFrame) -> None:
     batch = Batch(rows)
-    tables = ChainMap({"employees": batch.narrow(draft["employees"], "id")}, draft)
+    tables = ChainMap({"employees": batch.touched(draft, "employees", "id")}, draft)
     paid, measured = materialize_measured(
         pay_by_employee(rows, tables, quarter_number("payment_date"))
         .withColumn("quarter_start", quarter_start("period"))

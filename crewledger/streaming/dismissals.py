@@ -54,7 +54,7 @@ def merge_dismissals(draft: Draft, rows: DataFrame, check_reasons: bool = True)
     batch = Batch(rows)
     if not batch.size:
         return
-    log, employees = draft[_LOG], materialize(batch.narrow(draft["employees"], "id"))
+    log, employees = draft[_LOG], materialize(batch.touched(draft, "employees", "id"))
     judged = log.select("id").union(draft[REJECTED_DISMISSALS].select("id"))
     fresh = not_yet_seen(rows, batch.narrow(judged, "id", key="id"))
     checked = flag_unknown(fresh, "employee_id", employees, "stranger")

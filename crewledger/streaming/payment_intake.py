@@ -41,7 +41,7 @@ def _merge(draft: Draft, rows: DataFrame) -> None:
     batch = Batch(rows)
     judged = draft[INVALID_REQUESTS].select("id").union(draft[POSTED_REQUESTS].select("request_id"))
     fresh = not_yet_seen(rows, batch.narrow(judged, "id", key="id"))
-    tables = ChainMap({"employees": batch.narrow(draft["employees"], "id")}, draft)
+    tables = ChainMap({"employees": batch.touched(draft, "employees", "id")}, draft)
     screened = materialize(screen_requests(fresh, tables))
     valid = F.col("fault").isNull()
     draft.append(POSTED_REQUESTS, screened.filter(valid).withColumnRenamed("id", "request_id"))

@@ -26,15 +26,15 @@ def maintain_employee_records(
     its employee or its reason is unknown. ``judged_changes`` and ``rejected_dismissals`` have each
     rejected row once, with its ``reason``.
     """
-    both = union_all(
-        feed.select(F.struct("*").alias(name)) for name, feed in (("change", changes), ("entry", log))
-    )
+    feeds = {"change": changes, "entry": log}
+    both = union_all(feed.select(F.struct("*").alias(name)) for name, feed in feeds.items())
     return maintain(warehouse, "employee_records", both, _prepare, _merge, interval)
 
 
 def employee_records(tables: Tables) -> DataFrame:
     """Everyone's terms, manager and dismissal date, with a summary of their log and history."""
-    logged = tables["dismissed_employees"].groupBy("employee_id").agg(F.count("*").alias("log_rows"))
+    log = tables["dismissed_employees"]
+    logged = log.groupBy("employee_id").agg(F.count("*").alias("log_rows"))
     recorded = (
         tables["salary_history"]
         .groupBy("employee_id")

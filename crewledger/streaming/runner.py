@@ -47,6 +47,10 @@ class Batch:
         in_range = table.filter(F.col(column).between(*self._ranges[key]))
         return lookup(in_range, keys, column, "left_semi")
 
+    def touched(self, draft: Draft, name: str, column: str, key: str = "employee_id") -> DataFrame:
+        """``narrow`` for a table that may have had upserts by ``column``."""
+        return draft.narrowed(name, lambda rows: self.narrow(rows, column, key))
+
 
 def read_feed(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int = 1000

@@ -6,7 +6,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crewledger.history import replay
@@ -80,14 +79,14 @@ def merge_changes(draft: Draft, rows: DataFrame) -> None:
         return
     found_staff, found_history = map(_FOUND.format, _KEPT_CURRENT)
     start = {
-        "employees": materialize(batch.narrow(draft[found_staff], "id")),
-        "salary_history": materialize(batch.narrow(draft[found_history], "employee_id")),
+        "employees": materialize(batch.touched(draft, found_staff, "id")),
+        "salary_history": materialize(batch.touched(draft, found_history, "employee_id")),
     }
     known = {
         "positions": draft["positions"],
-        "employees": batch.narrow(draft[found_staff], "id", key="manager_id"),
+        "employees": batch.touched(draft, found_staff, "id", key="manager_id"),
     }
-    fresh = not_yet_seen(rows, batch.narrow(draft[JUDGED_CHANGES], "id", key="id"))
+    fresh = not_yet_seen(rows, batch.touched(draft, JUDGED_CHANGES, "id", key="id"))
     # Each change reserves the id that its version gets, should it ever make one.
     screened = number_rows(
         replay.screen(fresh, replay.starting_points(start), known),
@@ -95,9 +94,10 @@ def merge_changes(draft: Draft, rows: DataFrame) -> None:
         "version_id",
         after=draft.last_id(_CONTENDERS) or max(draft.last_id(found_history), 0),
     )
-    remembered = batch.narrow(draft[_CONTENDERS], "employee_id")
+    remembered = batch.touched(draft, _CONTENDERS, "employee_id")
     contenders = union_all([replay.contenders(screened), replay.last_manager_changes(screened)])
-    draft.append(_CONTENDERS, contenders.withColumnsRenamed({"id": "change_id", "version_id": "id"}))
+    contenders = contenders.withColumnsRenamed({"id": "change_id", "version_id": "id"})
+    draft.append(_CONTENDERS, contenders)
 
     remembered = remembered.withColumnsRenamed({"id": "version_id", "change_id": "id"})
     changes = union_all([screened, remembered])
@@ -105,7 +105,7 @@ def merge_changes(draft: Draft, rows: DataFrame) -> None:
     history = with_versions(start["salary_history"], versions, versions.filter("is_first"))
     values = replay.with_final_values(start["employees"], changes, versions)
     employees = update_from(
-        batch.narrow(draft["employees"], "id"), values.select("id", *replay.ASSIGNABLE), "id"
+        batch.touched(draft, "employees", "id"), values.select("id", *replay.ASSIGNABLE), "id"
     )
     draft.upsert(JUDGED_CHANGES, replay.with_rejection(changes, versions), "id")
     draft.upsert("salary_history", history, "employee_id")

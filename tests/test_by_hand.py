@@ -284,11 +284,12 @@ def test_the_newest_payments_and_dismissals(result):
 
 def test_employee_preview(result):
     staff = [
-        employee(1, manager_id=6, middle_name="M", birthday="2000-12-31", dismiss_date="2099-01-01"),
+        employee(1, manager_id=6, middle_name="M", birthday="2000-12-31", dismiss_date=GONE),
         *(employee(number, position_id=None, email=None) for number in (6, 5, 4, 3, 2)),
     ]
     assert result("report_employee_preview", employees=staff) == [
-        "1 Quill Ada M e1@test.example Post 101 Board Quill A. 1000.00 10.00 26 6 2020-01-01 Уволен",
+        "1 Quill Ada M e1@test.example Post 101 Board Quill A."
+        " 1000.00 10.00 26 6 2020-01-01 Уволен",
         *(
             f"{number} Quill Ada  - - - Топ-менеджмент 1000.00 10.00 - 6 2020-01-01 Работает"
             for number in (2, 3, 4, 5)

@@ -57,8 +57,8 @@ def test_a_stream_works_through_its_landing_folder(spark, company, target, tmp_p
 
 def test_the_clock_is_read_unless_a_day_is_given(spark, company, tmp_path):
     source = company(employees=[employee(1, hire_date="2000-01-01")])
-    for name, options, year in (("a", [], date.today().year), ("b", ["--today", "2010-01-01"], 2010)):
-        output = str(tmp_path / name)
+    for options, year in (([], date.today().year), (["--today", "2010-01-01"], 2010)):
+        output = str(tmp_path / str(year))
         assert main(["view_employee_core", "--source", source, "--output", output, *options]) == 0
         assert rows(spark.read.parquet(output), "seniority_years") == [year - 2000]
 
@@ -68,7 +68,8 @@ def test_rules_come_from_a_file(spark, company, target, tmp_path):
     file.write_text('{"salaries": {"2": 1234.56}, "raises": {"0": 10}}')
     options = ["--source", company(employees=[employee(1), employee(2)]), "--target", target]
     assert main(["index_salaries", *options, "--indexation", str(file)]) == 0
-    assert lines(open_tables(spark, target)["employees"], "id", "salary") == ["1 1010.00", "2 1234.56"]
+    employees = open_tables(spark, target)["employees"]
+    assert lines(employees, "id", "salary") == ["1 1010.00", "2 1234.56"]
 
 
 def test_nested_rules_keep_their_defaults_and_take_the_clock(tmp_path):

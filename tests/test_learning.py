@@ -110,8 +110,8 @@ def test_the_forecast_follows_fast_growth_and_learns_from_old_years(spark, compa
     steady = [payment(100 + number, 2, 1000, day) for number, day in enumerate(months)]
     long_ago = payment(200, 2, 2000, "2022-06-20", payment_type="Bonus", bonus_type_id=3)
     staff = [employee(1), employee(2, position_id=201)]
-    forecast = payroll_cost_forecast(spark, company(employees=staff, payroll=[*growing, *steady, long_ago]))
-    totals = [total for *_, total in rows(forecast)]
+    source = company(employees=staff, payroll=[*growing, *steady, long_ago])
+    totals = [total for *_, total in rows(payroll_cost_forecast(spark, source))]
     assert totals[:3] == pytest.approx([1000 * 1.1**month for month in (48, 49, 50)], rel=0.05)
     assert totals[3:] == [1000, 1500, 1000]
 

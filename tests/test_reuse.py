@@ -52,13 +52,13 @@ def deliver_late_payment(source: Path) -> None:
     write_table(source / "payroll.parquet" / "late.parquet", PAYROLL, [payment(2, 1, 5, JANUARY)])
 
 
-def test_a_file_delivered_later_does_not_change_a_published_warehouse(spark, folders, target):
+def test_a_late_file_does_not_change_a_published_warehouse(spark, folders, target):
     post_payment_requests(spark, str(folders), target)
     deliver_late_payment(folders)
     assert rows(open_tables(spark, target)["payroll"], "id", "amount") == [(1, 70), (2, 100)]
 
 
-def test_a_file_delivered_later_does_not_change_a_resumed_export(spark, folders, target, monkeypatch):
+def test_a_late_file_does_not_change_a_resumed_export(spark, folders, target, monkeypatch):
     def stop(*_):
         raise Stopped
 
@@ -77,7 +77,8 @@ def test_pay_runs_leave_out_what_a_provisioned_payroll_has(spark, company, targe
     ]
     source = company(employees=[employee(1), employee(2)], payroll=stored)
     provision(spark, source, target)
-    salaries, bonuses = (run(spark, source, target, calendars=[[JANUARY]]) for run in (salary_run, bonus_run))
+    salaries = salary_run(spark, source, target, calendars=[[JANUARY]])
+    bonuses = bonus_run(spark, source, target, calendars=[[JANUARY]])
     columns = ("employee_id", "status", "payment_id")
     assert lines(salaries, *columns) == ["1 already_paid -", "2 posted 3"]
     assert lines(bonuses, *columns) == ["1 posted 4", "2 already_paid -"]
@@ -127,7 +128,8 @@ def test_personal_salaries_can_be_a_table(spark, company, tmp_path):
 )
 def test_the_preview_of_a_raise_agrees_with_the_raise(spark, company, data_dir, tables):
     source = company(**tables) if tables else str(data_dir / "sf0.01")
-    preview = raise_budget_preview(spark, source).groupBy().sum("people", "salary_after", "blockers")
+    departments = raise_budget_preview(spark, source)
+    preview = departments.groupBy().sum("people", "salary_after", "blockers")
     invalid = F.count_if(F.col("status") == "invalid")
     real = index_salaries(spark, source).agg(F.count("*"), F.sum("new_salary"), invalid).first()
     assert tuple(preview.first()) == tuple(real)

@@ -111,7 +111,8 @@ def test_employee_records_do_not_depend_on_the_arrival_order(company, interrupte
 
 
 def test_a_late_change_undoes_a_later_one_and_rejections_are_written_once(company, interrupted):
-    stranger, vague = change(9, 99, "2026-09-01"), log_entry(2, 1, "2026-12-31", dismissal_reason_id=99)
+    stranger = change(9, 99, "2026-09-01")
+    vague = log_entry(2, 1, "2026-12-31", dismissal_reason_id=99)
     changes = [
         [change(2, 1, "2026-09-01T12:00", salary=3000, manager_id=2), stranger],
         [change(1, 1, "2026-09-01T08:00", bonus_percent=None), stranger],
@@ -142,7 +143,8 @@ def test_a_stream_goes_on_from_what_other_jobs_did_meanwhile(spark, company, tar
     hire_intake(spark, source, target)
     deliver("autumn.parquet", *(change(n, n, "2026-09-01", bonus_percent=5) for n in (10, 11)))
     tables = Warehouse(spark, target).tables
-    assert rows(tables["employees"], "id", "salary", "bonus_percent") == [(10, 2800, 5), (11, 1000, 5)]
+    terms = rows(tables["employees"], "id", "salary", "bonus_percent")
+    assert terms == [(10, 2800, 5), (11, 1000, 5)]
     assert rows(tables["salary_history"], "id") == [1, 2, 3, 4]
 
 
