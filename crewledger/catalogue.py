@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from crewledger import schema
+from crewledger import editing, schema
 from crewledger.history import analysis, loading, upkeep
 from crewledger.learning import anomalies, attrition, benchmark, forecast
 from crewledger.payroll import audits, ledger, one_off, runs, statements
@@ -132,6 +132,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "payment_anomaly_scores": anomalies.payment_anomaly_scores,
 }
 
+# Unlike the jobs, these have no defaults to run with.
+EDITS: dict[str, Callable[..., DataFrame]] = {
+    "insert_rows": editing.insert_file,
+    "edit_employees": editing.edit_employees,
+}
+
 STREAMS = {
     "stream_salary_history": Stream(maintain_salary_history, (schema.EMPLOYEE_CHANGES,)),
     "stream_dismissals": Stream(maintain_dismissals, (schema.DISMISSED_EMPLOYEES,)),

@@ -16,7 +16,7 @@ from typing import get_type_hints
 
 from pyspark.sql import SparkSession
 
-from crewledger.catalogue import JOBS, STREAMS, Stream
+from crewledger.catalogue import EDITS, JOBS, STREAMS, Stream
 from crewledger.policy import Period
 from crewledger.rules import load_rules, with_clock
 from crewledger.session import build_session
@@ -68,7 +68,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         if name in STREAMS:
             return _run_stream(spark, STREAMS[name], **options)
-        return _run_job(spark, JOBS[name], **options)
+        return _run_job(spark, (JOBS | EDITS)[name], **options)
     except StepRefused as refusal:
         logger.error("stopped at %s", refusal)
         return EXIT_REFUSED
@@ -89,7 +89,7 @@ def build_parser(now: datetime) -> argparse.ArgumentParser:
         )
         return command
 
-    for name, job in JOBS.items():
+    for name, job in (JOBS | EDITS).items():
         command = add_command(name, job)
         command.add_argument("--output", metavar="FOLDER", help="write the result here as Parquet")
         _add_parameters(command, job, now)
@@ -109,6 +109,8 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable, now: dateti
     for name, parameter in inspect.signature(job).parameters.items():
         if name == "target":
             command.add_argument("--target", required=True, metavar="FOLDER", help="where to write")
+        elif parameter.kind is parameter.KEYWORD_ONLY and parameter.default is parameter.empty:
+            command.add_argument(f"--{name}", required=True, **_OPTION_FORMS[types[name]])
         elif parameter.kind is parameter.KEYWORD_ONLY:
             default = with_clock(name, parameter.default, now)
             from_file = {"type": partial(_rule_file, types[name], now), "metavar": "FILE"}

@@ -6,19 +6,21 @@ and the change is published whole or refused whole. Unlike a job, a repeated cal
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crewledger import policy
 from crewledger.functions.dates import local_time
 from crewledger.history.versions import TRACKED
 from crewledger.operators.constraints import refuse_unfit_values, refuse_violations
 from crewledger.operators.updates import conform, update_from, update_where
-from crewledger.schema import DISMISSED_EMPLOYEES, EMPLOYEES, Table
+from crewledger.schema import DISMISSED_EMPLOYEES, EMPLOYEES, STORED_TABLES, Table
 from crewledger.sources.draft import Draft
-from crewledger.sources.warehouse import Outcome, Warehouse
+from crewledger.sources.snapshot import MissingTable
+from crewledger.sources.warehouse import Outcome, Source, Warehouse, open_warehouse
 from crewledger.staffing.dismissals import latest_log_entries
 from crewledger.staffing.raises import TermsUpdate, change_terms
 
@@ -82,6 +84,45 @@ def update_employees(
     return warehouse.run("update employees", assign)
 
 
+def insert_file(
+    spark: SparkSession,
+    source: Source,
+    target: str,
+    *,
+    table: str,
+    rows: str,
+    now: datetime = policy.NOW,
+) -> DataFrame:
+    """Insert the Parquet file or folder ``rows`` into a stored table, and return the new rows."""
+    tables = {stored.name: stored for stored in STORED_TABLES}
+    if table not in tables:
+        raise MissingTable(f"no table {table!r} among {sorted(tables)}")
+    warehouse = open_warehouse(spark, source, target)
+    outcome = insert(warehouse, tables[table], spark.read.parquet(rows), now=now)
+    return outcome.require_applied().reports["inserted"]
+
+
+def edit_employees(
+    spark: SparkSession,
+    source: Source,
+    target: str,
+    *,
+    where: str,
+    assign: Sequence[str],
+    today: date = policy.TODAY,
+) -> DataFrame:
+    """Update the employees who meet a SQL condition, and return them as they are afterwards.
+
+    Each entry of ``assign`` is a column, ``=`` and a SQL expression, like ``salary=salary + 100``.
+    """
+    pairs = (entry.partition("=") for entry in assign)
+    values = {column.strip(): F.expr(expression) for column, _, expression in pairs}
+    warehouse = open_warehouse(spark, source, target)
+    chosen = warehouse.tables["employees"].filter(where).select("id")
+    update_employees(warehouse, F.expr(where), values, today=today).require_applied()
+    return warehouse.tables["employees"].join(chosen, "id", "left_semi")
+
+
 def _require_known(columns: list[str], allowed: list[str]) -> None:
     if unknown := sorted(set(columns) - set(allowed)):
         raise ValueError(f"cannot set {', '.join(unknown)}; the columns are {', '.join(allowed)}")

@@ -6,7 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from crewledger import open_tables
-from crewledger.catalogue import JOBS, STREAMS
+from crewledger.catalogue import EDITS, JOBS, STREAMS
 from crewledger.cli import EXIT_BAD_INPUT, EXIT_REFUSED, main
 from crewledger.plans.pay_cycle import PayCycle
 from crewledger.policy import Cohort, Period
@@ -16,7 +16,7 @@ from tests.records import employee, log_entry, payment, write_table
 from tests.results import lines, rows
 
 
-@pytest.mark.parametrize("job", [*JOBS, *STREAMS])
+@pytest.mark.parametrize("job", [*JOBS, *EDITS, *STREAMS])
 def test_every_job_explains_itself(job, capsys):
     with pytest.raises(SystemExit) as stop:
         main([job, "--help"])
@@ -55,6 +55,18 @@ def test_a_stream_works_through_its_landing_folder(spark, company, target, tmp_p
     assert rows(open_tables(spark, target)["employees"], "dismiss_date") == [date(2026, 3, 1)]
 
 
+def test_single_inserts_and_updates(spark, company, target, tmp_path):
+    options = ["--source", company(employees=[employee(1), employee(2)]), "--target", target]
+    file = str(tmp_path / "new")
+    spark.sql("SELECT 103 AS id, 'Clerk' AS position_name, 1L AS department_id").write.parquet(file)
+    move = ["--where", "id = 2", "--assign", "position_id=103", "salary = salary + 1"]
+    assert main(["edit_employees", *options, *move]) == EXIT_REFUSED
+    assert main(["insert_rows", *options, "--table", "positions", "--rows", file]) == 0
+    assert main(["edit_employees", *options, *move]) == 0
+    employees = open_tables(spark, target)["employees"]
+    assert rows(employees, "id", "position_id", "salary") == [(1, 101, 1000), (2, 103, 1001)]
+
+
 def test_the_clock_is_read_unless_a_day_is_given(spark, company, tmp_path):
     source = company(employees=[employee(1, hire_date="2000-01-01")])
     for options, year in (([], date.today().year), (["--today", "2010-01-01"], 2010)):

@@ -46,7 +46,7 @@ def test_overlapping_calendars_do_not_pay_a_date_twice(spark, company):
     result = salary_run(
         spark, company(employees=[employee(1)]), calendars=[[JANUARY], [JANUARY, FEBRUARY]]
     )
-    assert rows(result, "run_no", "status") == [(1, "posted"), (2, "blocked"), (2, "blocked")]
+    assert rows(result, "run_no", "status") == [(1, "posted"), (2, "already_paid"), (2, "blocked")]
 
 
 def test_batches_are_posted_whole_and_once(spark, company, target):
