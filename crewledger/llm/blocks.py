@@ -34,7 +34,7 @@ class Blocks:
         count = (size + documents * _ROW_BYTES) // block_bytes + 1
         self.routes = Routes.among(spark, count)
         block = F.pmod(F.xxhash64("doc_id"), count).cast("int")
-        self._groups = texts(docs, *extra).withColumn("block", block).groupBy("block")
+        self._groups = self.routes.gather(texts(docs, *extra).withColumn("block", block), "block")
 
     def visit(self, work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
         """Apply ``work`` to each block, which is sorted by ``doc_id``."""
@@ -46,7 +46,7 @@ class Blocks:
         """``visit``, also passing the replies to the parcels that the block has sent."""
         return map_cogroups(
             self._groups,
-            replies.groupBy("sender"),
+            self.routes.gather(replies, "sender"),
             lambda rows, own: work(_settled(rows), own),
             schema,
         )

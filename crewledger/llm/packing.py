@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crewledger.llm.arrays import binary_column, offsets_of, owners, ranges
 from crewledger.llm.corpus import measure, read_table, texts
-from crewledger.llm.tasks import Columns, map_groups, map_portions
+from crewledger.llm.tasks import Columns, dealt_out, map_groups, map_portions
 from crewledger.llm.tokenizing import (
     BYTE_BPE,
     END_OF_DOCUMENT,
@@ -121,9 +121,10 @@ def place_pieces(pieces: DataFrame, pools: int, window: int = WINDOW) -> DataFra
     """
     pieces = pieces.drop("sequence_id", "offset")
     # Pool p numbers its sequences p, p + pools, p + 2 * pools and so on.
-    pooled = pieces.withColumn("sequence_id", F.pmod(F.xxhash64("doc_id", "start"), pools))
+    pool = F.pmod(F.xxhash64("doc_id", "start"), pools).cast("int")
+    pooled = dealt_out(pieces.withColumn("sequence_id", pool), "sequence_id", pools)
     schema = f"{pieces.schema.toDDL()}, sequence_id long, offset long"
-    return map_groups(pooled.groupBy("sequence_id"), partial(_pack_pool, pools, window), schema)
+    return map_groups(pooled, partial(_pack_pool, pools, window), schema)
 
 
 def _pack_pool(pools: int, window: int, pool: pa.Table) -> Columns:

@@ -15,9 +15,9 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
-from crewledger.llm.tasks import Columns, map_cogroups, map_groups
+from crewledger.llm.tasks import Columns, dealt_out, map_cogroups, map_groups
 
 # Session setting: the most partners of a task, a power of two.
 FAN_OUT = "spark.crewledger.llm.fanOut"
@@ -64,19 +64,23 @@ class Routes:
         still_open = (1 << self.open_bits(hop)) - 1
         return buckets & ~still_open | sender & still_open
 
+    def gather(self, rows: DataFrame, number: str) -> GroupedData:
+        """Group rows by the number of a block, relay or bucket."""
+        return dealt_out(rows, number, 1 << self.bits)
+
     def ask(self, parcels: DataFrame, service: Service, hop: int = 1) -> DataFrame:
         """The ``answer`` to each parcel of a hop, addressed to its ``sender``."""
 
         def replies(received: pa.Table, answers: Sequence[bytes]) -> Columns:
             return {"answer": answers} | {end: received[end] for end in ("sender", "receiver")}
 
-        delivered = parcels.groupBy("receiver")
+        delivered = self.gather(parcels, "receiver")
         if hop == self.hops:
             return map_groups(delivered, lambda own: replies(own, service.answer(own)), _REPLIES)
         onward = map_groups(delivered, lambda own: service.forward(own, hop + 1), service.PARCELS)
         return map_cogroups(
             delivered,
-            self.ask(onward, service, hop + 1).groupBy("sender"),
+            self.gather(self.ask(onward, service, hop + 1), "sender"),
             lambda own, answered: replies(own, service.relay(own, answered)),
             _REPLIES,
         )

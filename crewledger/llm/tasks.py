@@ -58,6 +58,15 @@ def map_portions(
     return map_partitions(rows, lambda batches: map(work, batches), schema, sized_by)
 
 
+def dealt_out(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Group by an int column of ``count`` consecutive numbers, giving each task equally many.
+
+    Hashing so few, large groups would give some tasks several times their share.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(min(count, partitions), number).groupBy(number)
+
+
 def map_groups(groups: GroupedData, work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Apply ``work`` to each group. The caller sees to it that the groups are bounded."""
     to_batch = _prepare(groups.session, schema)
