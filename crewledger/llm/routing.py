@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from crewledger.llm.tasks import Columns, dealt_out, map_cogroups, map_groups
@@ -25,6 +27,9 @@ _DEFAULT_FAN_OUT = 1024
 
 _REPLIES = "sender int, receiver int, answer binary"
 
+_compressor = cache(lambda: zstandard.ZstdCompressor(level=1))
+_decompressor = cache(zstandard.ZstdDecompressor)
+
 
 class Service(Protocol):
     """What the receivers do with parcels, which have a ``sender``, a ``receiver`` and records."""
@@ -87,15 +92,18 @@ class Routes:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Non-negative integers as byte planes, leaving out the planes that are all zero."""
+    """Non-negative integers as byte planes, each compressed with a code table of its own."""
     width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
     planes = np.ascontiguousarray(values, "<i8").view(np.uint8).reshape(-1, 8)[:, :width]
-    return bytes([width]) + planes.T.tobytes()
+    stream, parts = _compressor().compressobj(planes.size), [bytes([width])]
+    for plane in planes.T:
+        parts += stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+    return b"".join([*parts, stream.flush()])
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """The integers that ``pack`` was given."""
-    planes = np.frombuffer(packed, np.uint8)[1:].reshape(packed[0], -1)
+    planes = np.frombuffer(_decompressor().decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
     values = np.zeros((planes.shape[1], 8), np.uint8)
     values[:, : len(planes)] = planes.T
     return values.view("<i8").ravel()
