@@ -35,6 +35,7 @@ TILE_SHINGLES = 1 << 20
 
 # What a document is taken to weigh in a tile besides its shingles.
 _DOCUMENT_SHINGLES = 128
+_SHINGLES_WORTH_A_TASK = 1 << 14
 
 
 def find_near_copies(
@@ -104,7 +105,7 @@ def _cells(
     holders = leaders.select(
         "doc_id", "n_shingles", "n_shared", F.posexplode("prefix").alias("place", "shingle")
     )
-    members = workspace.table(
+    members = (
         with_group_totals(
             holders,
             ["shingle"],
@@ -117,7 +118,10 @@ def _cells(
         .select("cell", "doc_id", (F.col("n_shared") + _DOCUMENT_SHINGLES).alias("weight"))
         .distinct()
     )
-    tiles = F.ceil(F.sum("weight") / tile_shingles)
+    members, weight = workspace.measured_table(members, F.sum("weight"))
+    # A cell is also split if it has more than one task's share of all the work.
+    share = weight // int(leaders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = F.ceil(F.sum("weight") / min(tile_shingles, max(share, _SHINGLES_WORTH_A_TASK)))
     sized = with_group_totals(members, ["cell"], "doc_id", tiles=tiles)
     return sized.withColumn("tile", _one_of("tiles"))
 
