@@ -37,7 +37,7 @@ _SUFFIX_ARRAY_BYTES = 1 << 19
 
 @dataclass(frozen=True)
 class Matcher:
-    """Finds repeated windows of ``length`` bytes. A route's bits from ``shift`` up are its bucket."""
+    """Finds repeated windows of ``length`` bytes. The bucket of a route is ``route >> shift``."""
 
     routes: Routes
     shift: int

@@ -17,13 +17,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.llm.arrays import flat_bytes
 from crewledger.llm.components import contract_to_stars
 from crewledger.llm.corpus import read_table, spread_lookup, with_group_totals, without
-from crewledger.llm.rtree import merge_similar, reaches
+from crewledger.llm.rtree import SetJoin, reaches
 from crewledger.llm.shingles import shingle_profiles
 from crewledger.llm.tasks import Columns, map_groups
 from crewledger.llm.workspace import Workspace
@@ -36,6 +36,7 @@ TILE_SHINGLES = 1 << 20
 # What a document is taken to weigh in a tile besides its shingles.
 _DOCUMENT_SHINGLES = 128
 _SHINGLES_WORTH_A_TASK = 1 << 14
+_PAIRS = "doc_id long, other_id long, similarity double"
 
 
 def find_near_copies(
@@ -51,29 +52,18 @@ def find_near_copies(
     text with too few words is a single shingle; one without words links with nothing. Rows that
     repeat a ``doc_id`` count once. ``tile_shingles`` bounds a task and never changes the result.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
-    exact = Fraction(threshold).limit_denominator(1_000_000)
     with Workspace(docs.sparkSession) as workspace:
-        profiles = workspace.table(shingle_profiles(docs, shingle_words, exact))
-        suspects = profiles.select("doc_id", "digest").dropna()
-        classes = with_group_totals(suspects, ["digest"], "doc_id", class_id=F.min("doc_id"))
-        classes = workspace.table(classes.drop("digest"))
-        sets = profiles.filter(F.col("shared").isNotNull()).select("doc_id", "n_shingles", "shared")
-        leaders = profiles.join(classes.filter("doc_id = class_id"), "doc_id", "left_semi")
-
-        cells = _cells(leaders, exact, tile_shingles, workspace)
-        cells, most_tiles = workspace.measured_table(cells, F.max("tiles"))
-        stars = contract_to_stars(_links(_within_tiles(cells), sets, exact), workspace)
-        if most_tiles > 1:
-            meetings = _across_tiles(cells, stars, tile_shingles)
+        join = _Join(docs, threshold, shingle_words, tile_shingles, workspace)
+        stars = contract_to_stars(join.links(_within_tiles(join.cells)), workspace)
+        if join.most_tiles > 1:
+            meetings = _across_tiles(join.cells, stars, tile_shingles)
             meetings, pending = workspace.measured_table(meetings, F.count("*"))
             if pending:
-                stars = contract_to_stars(stars.union(_links(meetings, sets, exact)), workspace)
+                stars = contract_to_stars(stars.union(join.links(meetings)), workspace)
 
-        roots = spread_lookup(classes, stars.toDF("class_id", "root"), "class_id", "doc_id")
+        roots = spread_lookup(join.classes, stars.toDF("class_id", "root"), "class_id", "doc_id")
         return materialize(
-            profiles.join(roots, "doc_id", "left").select(
+            join.profiles.join(roots, "doc_id", "left").select(
                 "doc_id",
                 "n_shingles",
                 F.coalesce("root", "class_id", "doc_id").alias("component_id"),
@@ -81,6 +71,25 @@ def find_near_copies(
         )
 
 
+def similar_pairs(
+    docs: DataFrame,
+    threshold: float = THRESHOLD,
+    shingle_words: int = SHINGLE_WORDS,
+    tile_shingles: int = TILE_SHINGLES,
+) -> DataFrame:
+    """The links behind ``find_near_copies``: ``doc_id``, a smaller ``other_id``, ``similarity``.
+
+    Documents with identical sets are paired only with the first of them, which stands for them in
+    all other pairs. Still, a large group of near copies has very many links; to find the groups,
+    use ``find_near_copies``, which never lists them.
+    """
+    with Workspace(docs.sparkSession) as workspace:
+        join = _Join(docs, threshold, shingle_words, tile_shingles, workspace)
+        copies = join.classes.filter("doc_id != class_id").select("doc_id", "class_id", F.lit(1.0))
+        everyone = join.cells.withColumns({"label": F.col("doc_id"), "parties": F.col("tiles")})
+        return materialize(join.pairs(_visits(everyone, everyone)).distinct().union(copies))
+
+
 def drop_near_copies(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The documents, unchanged, that have the smallest id of their group of near copies."""
     return without(docs, find_near_copies(docs, threshold).filter("doc_id != component_id"))
@@ -91,6 +100,46 @@ def near_copy_report(spark: SparkSession, source: str) -> DataFrame:
     return find_near_copies(read_table(spark, source))
 
 
+class _Join:
+    """The documents' profiles, classes and cells, and the joins within *meetings* of them.
+
+    A meeting is a ``cell``, ``tile`` and ``party``. In it, each document that ``asks`` is searched
+    for among those that are ``indexed``.
+    """
+
+    def __init__(
+        self,
+        docs: DataFrame,
+        threshold: float,
+        shingle_words: int,
+        tile_shingles: int,
+        workspace: Workspace,
+    ):
+        if not 0 < threshold <= 1:
+            raise ValueError("the threshold must be above 0 and at most 1")
+        self._threshold = Fraction(threshold).limit_denominator(1_000_000)
+        self.profiles = workspace.table(shingle_profiles(docs, shingle_words, self._threshold))
+        suspects = self.profiles.select("doc_id", "digest").dropna()
+        classes = with_group_totals(suspects, ["digest"], "doc_id", class_id=F.min("doc_id"))
+        self.classes = workspace.table(classes.drop("digest"))
+        leaders = self.profiles.join(self.classes.filter("doc_id = class_id"), "doc_id", "semi")
+        cells = _cells(leaders, self._threshold, tile_shingles, workspace)
+        self.cells, self.most_tiles = workspace.measured_table(cells, F.max("tiles"))
+
+    def links(self, meetings: DataFrame) -> DataFrame:
+        """Edges between labels that connect the same as all similar pairs in the meetings would."""
+        unite = partial(_unite, self._threshold)
+        return map_groups(self._gathered(meetings), unite, "high long, low long")
+
+    def pairs(self, meetings: DataFrame) -> DataFrame:
+        """The similar pairs of each meeting."""
+        return map_groups(self._gathered(meetings), partial(_pair, self._threshold), _PAIRS)
+
+    def _gathered(self, meetings: DataFrame) -> GroupedData:
+        sets = self.profiles.select("doc_id", "n_shingles", "shared").dropna()
+        return meetings.join(sets, "doc_id").groupBy("cell", "tile", "party")
+
+
 def _cells(
     leaders: DataFrame, threshold: Fraction, tile_shingles: int, workspace: Workspace
 ) -> DataFrame:
@@ -153,13 +202,14 @@ def _across_tiles(cells: DataFrame, stars: DataFrame, tile_shingles: int) -> Dat
         )
     )
     crowd = spread_lookup(crowd, divided, "cell", "doc_id").filter("parties > 0")
-    hosts = crowd.withColumn("party", _each_of("parties")).withColumn("asks", F.lit(False))
-    outsiders = (
-        crowd.filter("label != main")
-        .withColumns({"party": _one_of("parties"), "asks": F.lit(True)})
-        .withColumn("tile", _each_of("tiles"))
-    )
-    return hosts.unionByName(outsiders).selectExpr(
+    return _visits(crowd.filter("label != main"), crowd)
+
+
+def _visits(visitors: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Split a cell's visitors into ``parties``, and let each party meet each tile of its hosts."""
+    hosts = hosts.withColumn("party", _each_of("parties")).withColumn("asks", F.lit(False))
+    visitors = visitors.withColumns({"party": _one_of("parties"), "asks": F.lit(True)})
+    return hosts.unionByName(visitors.withColumn("tile", _each_of("tiles"))).selectExpr(
         "cell", "tile", "party", "doc_id", "label", "asks", "NOT asks AS indexed"
     )
 
@@ -172,22 +222,24 @@ def _each_of(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
 
-def _links(meetings: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Edges between labels that connect the same as all similar pairs in the meetings would."""
-    gathered = meetings.join(sets, "doc_id").groupBy("cell", "tile", "party")
-    return map_groups(gathered, partial(_meet, threshold), "high long, low long")
+def _seated(meeting: pa.Table, threshold: Fraction) -> tuple[SetJoin, np.ndarray, np.ndarray]:
+    """A meeting's join, its queries and everyone's label."""
+    data, offsets = flat_bytes(meeting["shared"])
+    tokens, sizes = data.view(np.int64), meeting["n_shingles"].to_numpy()
+    members, queries = (np.flatnonzero(meeting[role].to_numpy()) for role in ("indexed", "asks"))
+    join = SetJoin(tokens, offsets // tokens.itemsize, sizes, members, threshold)
+    return join, queries, meeting["label"].to_numpy()
 
 
-def _meet(threshold: Fraction, meeting: pa.Table) -> Columns:
-    data, offsets = flat_bytes(meeting["shared"])
-    tokens, labels = data.view(np.int64), meeting["label"].to_numpy()
-    merged = merge_similar(
-        tokens,
-        offsets // tokens.itemsize,
-        meeting["n_shingles"].to_numpy(),
-        labels,
-        queries=np.flatnonzero(meeting["asks"].to_numpy()),
-        members=np.flatnonzero(meeting["indexed"].to_numpy()),
-        threshold=threshold,
-    )
-    return {"high": labels[merged != labels], "low": merged[merged != labels]}
+def _unite(threshold: Fraction, meeting: pa.Table) -> Columns:
+    join, queries, labels = _seated(meeting, threshold)
+    united = join.unite(queries, labels)
+    return {"high": labels[united != labels], "low": united[united != labels]}
+
+
+def _pair(threshold: Fraction, meeting: pa.Table) -> Columns:
+    join, queries, labels = _seated(meeting, threshold)
+    query, other, overlap = np.fromiter(join.pairs(queries, labels), (np.int64, 3)).T
+    sizes = meeting["n_shingles"].to_numpy()
+    similarity = overlap / (sizes[query] + sizes[other] - overlap)
+    return {"doc_id": labels[query], "other_id": labels[other], "similarity": similarity}

@@ -50,8 +50,8 @@ STATISTICS = (
 def text_statistics(column: pa.Array) -> np.ndarray:
     """A row of ``STATISTICS`` for each text. Most are shares, and all are 0 for an empty text."""
     data, offsets = flat_bytes(column)
-    sizes = np.diff(offsets)
-    byte_counts = np.stack([np.bincount(own, minlength=256) for own in np.split(data, offsets[1:-1])])
+    sizes, each_text = np.diff(offsets), np.split(data, offsets[1:-1])
+    byte_counts = np.stack([np.bincount(own, minlength=256) for own in each_text])
     shares = _ratio(byte_counts, sizes[:, None])
     found = {name: shares[:, list(members)].sum(axis=1) for name, members in _BYTE_CLASSES.items()}
     found["bytes"] = sizes

@@ -7,6 +7,7 @@ bounds every set inside it, so the tree discards whole boxes. Surviving pairs ar
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -65,44 +66,68 @@ def _arranged(points: np.ndarray, members: np.ndarray) -> np.ndarray:
     return np.concatenate([_arranged(points, members[:half]), _arranged(points, members[half:])])
 
 
-def merge_similar(
-    tokens: np.ndarray,
-    offsets: np.ndarray,
-    sizes: np.ndarray,
-    labels: np.ndarray,
-    queries: np.ndarray,
-    members: np.ndarray,
-    threshold: Fraction,
-) -> np.ndarray:
-    """The labels after uniting each of the ``queries`` with all ``members`` similar to it.
+class SetJoin:
+    """Joins sets to those ``members`` among them that are similar enough.
 
     Set ``i`` has ``sizes[i]`` tokens, of which those that other sets may have lie between its
-    ``offsets``. United sets take their smallest label. Sets with equal labels are never compared,
-    so a large group of near copies costs about one verification per set.
+    ``offsets``.
     """
-    labels, counts = labels.copy(), np.diff(offsets)
-    groups = min(len(tokens) // len(sizes) // _TOKENS_PER_GROUP + 1, _MAX_GROUPS)
-    points = np.bincount(owners(offsets) * groups + tokens % groups, minlength=len(sizes) * groups)
-    points = points.astype(np.min_scalar_type(points.max())).reshape(-1, groups)
-    tree = CountVectorTree(points, sizes, members)
-    distinct, codes = np.unique(tokens, return_inverse=True)
-    in_query = np.zeros(len(distinct), bool)
-
-    for query in queries:
-        wanted = labels != labels[query]
-        if not wanted.any():
-            break
-        candidates, step = tree.search(points[query], sizes[query], threshold, wanted), 2
-        own = codes[offsets[query] : offsets[query + 1]]
-        in_query[own] = True
-        while len(candidates):
-            tried, candidates, step = candidates[:step], candidates[step:], 4 * step
-            hits = in_query[codes[ranges(offsets[tried], counts[tried])]]
-            overlap = list_sums(hits, offsets_of(counts[tried]))
-            similar = tried[reaches(overlap, sizes[query], sizes[tried], threshold)]
-            if len(similar):
-                united = np.append(labels[similar], labels[query])
-                labels[np.isin(labels, united, kind="sort")] = united.min()
-                candidates = candidates[labels[candidates] != labels[query]]
-        in_query[own] = False
-    return labels
+
+    def __init__(
+        self,
+        tokens: np.ndarray,
+        offsets: np.ndarray,
+        sizes: np.ndarray,
+        members: np.ndarray,
+        threshold: Fraction,
+    ):
+        groups = min(len(tokens) // len(sizes) // _TOKENS_PER_GROUP + 1, _MAX_GROUPS)
+        cells = owners(offsets) * groups + tokens % groups
+        points = np.bincount(cells, minlength=len(sizes) * groups).reshape(-1, groups)
+        self._points = points.astype(np.min_scalar_type(points.max()))
+        self._tree = CountVectorTree(self._points, sizes, members)
+        distinct, self._codes = np.unique(tokens, return_inverse=True)
+        self._in_query = np.zeros(len(distinct), bool)
+        self._offsets, self._sizes, self._threshold = offsets, sizes, threshold
+
+    def pairs(self, queries: np.ndarray, labels: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Each query with each similar member of a smaller label, and their overlap."""
+        for query in queries:
+            similar, overlaps = self._verify(query, self._candidates(query, labels < labels[query]))
+            yield from ((query, *match) for match in zip(similar, overlaps))
+
+    def unite(self, queries: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """The labels once each query and all similar members share the smallest of theirs.
+
+        Sets with equal labels are never compared, so a large group of near copies costs about one
+        verification per set.
+        """
+        labels = labels.copy()
+        for query in queries:
+            wanted = labels != labels[query]
+            if not wanted.any():
+                break
+            candidates, step = self._candidates(query, wanted), 2
+            while len(candidates):
+                similar, _ = self._verify(query, candidates[:step])
+                candidates, step = candidates[step:], 4 * step
+                if len(similar):
+                    united = np.append(labels[similar], labels[query])
+                    labels[np.isin(labels, united, kind="sort")] = united.min()
+                    candidates = candidates[labels[candidates] != labels[query]]
+        return labels
+
+    def _candidates(self, query: int, wanted: np.ndarray) -> np.ndarray:
+        return self._tree.search(self._points[query], self._sizes[query], self._threshold, wanted)
+
+    def _verify(self, query: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the others that really are similar to the query, and their overlaps."""
+        offsets = self._offsets
+        own = self._codes[offsets[query] : offsets[query + 1]]
+        counts = offsets[others + 1] - offsets[others]
+        self._in_query[own] = True
+        hits = self._in_query[self._codes[ranges(offsets[others], counts)]]
+        self._in_query[own] = False
+        overlaps = list_sums(hits, offsets_of(counts))
+        similar = reaches(overlaps, self._sizes[query], self._sizes[others], self._threshold)
+        return others[similar], overlaps[similar]

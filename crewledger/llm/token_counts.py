@@ -92,7 +92,7 @@ class TokenTree:
         nodes[low:high] = leaves
         while low > 1:
             low, high = low // 2, (high + 1) // 2
-            np.add(nodes[2 * low : 2 * high : 2], nodes[2 * low + 1 : 2 * high : 2], nodes[low:high])
+            nodes[low:high] = nodes[2 * low : 2 * high : 2] + nodes[2 * low + 1 : 2 * high : 2]
 
 
 def _leaves(pre_tokens: np.ndarray, per_leaf: int = PRE_TOKENS_PER_LEAF) -> np.ndarray:
@@ -194,11 +194,14 @@ def apply_edits(trees: DataFrame, tokenizer: str) -> DataFrame:
 
 
 def _tree_columns(trees: list[TokenTree]) -> Columns:
-    return {"n_tokens": [tree.tokens for tree in trees], "tree": [tree.to_bytes() for tree in trees]}
+    return {
+        "n_tokens": [tree.tokens for tree in trees],
+        "tree": [tree.to_bytes() for tree in trees],
+    }
 
 
 def count_with_edits(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Each row's ``n_tokens``, its ``edited_tokens`` after its ``edits``, and the work that took."""
+    """Each row's ``n_tokens``, its ``edited_tokens`` after its ``edits``, and the work done."""
     edited = apply_edits(build_trees(docs, tokenizer, carry=["edits"]), tokenizer)
     return edited.selectExpr(
         "doc_id", "tokens_before AS n_tokens", "n_tokens AS edited_tokens", "reencoded_chars"

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections import Counter
 from math import log10
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from crewledger.crosscheck import crosscheck_sql
 from crewledger.llm.backoff import perplexity_report, score_documents
-from tests.llm.corpora import ODD_TEXTS, Rows, ascii_words, documents, stored_rows, text_of, tuples
+from tests.llm.corpora import ODD_TEXTS, Rows, ascii_words, documents, text_of, tuples
 
 
 def ngrams(tokens: list, order: int) -> Counter:
@@ -70,6 +72,10 @@ def test_an_empty_table_and_a_single_document(spark):
     assert scores(score_documents(documents(spark, [(1, None)]))) == brute_force([(1, None)])
 
 
-def test_the_report_matches_brute_force(spark, data_dir):
+def test_the_report_matches_its_sql(spark, data_dir):
     folder = data_dir / "sf0.001"
-    assert scores(perplexity_report(spark, str(folder))) == brute_force(stored_rows(folder))
+    with duckdb.connect() as connection:
+        connection.read_parquet(str(folder / "documents.parquet")).create_view("documents")
+        found = connection.sql(crosscheck_sql("llm", "backoff_scores")).fetchall()
+    expected = [(doc_id, tokens, pytest.approx(score)) for doc_id, tokens, score in sorted(found)]
+    assert scores(perplexity_report(spark, str(folder))) == expected

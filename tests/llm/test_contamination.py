@@ -73,7 +73,7 @@ def test_odd_documents_and_items_in_several_slices(spark):
     items = [(1, first), (1, first), (2, second), (3, second), (4, None), (5, "?!"), (None, "zzz")]
     rows = [
         *enumerate(ODD_TEXTS, 100),
-        *[(1, f"“{first.upper().replace(' ', ',\n')}”—{first}")] * 2,
+        *[(1, "“" + first.upper().replace(" ", ",\n") + "”—" + first)] * 2,
         (2, f"{text_of(3, 60_000)} {second.replace(' ', ' extra ', 2)}"),
         (3, second[:80]),
         (4, second[80:]),

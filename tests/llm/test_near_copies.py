@@ -10,7 +10,12 @@ import numpy as np
 import pytest
 
 from crewledger.llm.components import contract_to_stars
-from crewledger.llm.near_copies import drop_near_copies, find_near_copies, near_copy_report
+from crewledger.llm.near_copies import (
+    drop_near_copies,
+    find_near_copies,
+    near_copy_report,
+    similar_pairs,
+)
 from crewledger.llm.rtree import CountVectorTree, reaches
 from crewledger.llm.workspace import Workspace
 from tests.llm.corpora import (
@@ -25,12 +30,17 @@ from tests.llm.corpora import (
 )
 
 
-def brute_force(rows: Rows, percent: int = 80, width: int = 5) -> list[tuple]:
+def shingle_sets(rows: Rows, width: int = 5) -> dict[int, set]:
     sets = {}
     for doc_id, text in rows:
         words = ascii_words(text)
         starts = range(max(len(words) - width + 1, bool(words)))
         sets[doc_id] = {hash(tuple(words[start : start + width])) for start in starts}
+    return sets
+
+
+def brute_force(rows: Rows, percent: int = 80, width: int = 5) -> list[tuple]:
+    sets = shingle_sets(rows, width)
     component = {doc_id: doc_id for doc_id in sets}
     for (one, ours), (other, theirs) in combinations(sets.items(), 2):
         low, high = sorted((component[one], component[other]))
@@ -90,7 +100,9 @@ def test_a_similarity_of_exactly_the_threshold_links(spark):
     assert tuples(kept, "doc_id") == [(1,), (3,), (4,)]
 
 
-@pytest.mark.parametrize(("percent", "width", "tile"), [(80, 5, 1 << 20), (80, 5, 3000), (90, 2, 5000)])
+@pytest.mark.parametrize(
+    ("percent", "width", "tile"), [(80, 5, 1 << 20), (80, 5, 3000), (90, 2, 5000)]
+)
 def test_components_match_brute_force_however_cells_are_split(spread, percent, width, tile):
     rows = hard_corpus()
     docs = documents(spread, [*rows, *rows[:9], (None, rows[0][1])])
@@ -98,6 +110,18 @@ def test_components_match_brute_force_however_cells_are_split(spread, percent, w
     assert tuples(result) == brute_force(rows, percent, width)
 
 
+def test_the_pairs_are_all_links_between_different_sets_and_one_for_each_copy(spread):
+    rows, leaders, expected = hard_corpus(), {}, []
+    for doc_id, shingles in sorted(shingle_sets(rows).items()):
+        if shingles and leaders.setdefault(frozenset(shingles), doc_id) != doc_id:
+            expected.append((doc_id, leaders[frozenset(shingles)], 1.0))
+    for (ours, one), (theirs, other) in combinations(leaders.items(), 2):
+        shared = len(ours & theirs)
+        if 5 * shared >= 4 * (union := len(ours) + len(theirs) - shared):
+            expected.append((other, one, shared / union))
+    assert tuples(similar_pairs(documents(spread, rows), tile_shingles=3000)) == sorted(expected)
+
+
 def test_an_empty_table_and_texts_without_words(spark):
     assert tuples(find_near_copies(documents(spark, []))) == []
     blank = documents(spark, [(1, None), (2, ""), (3, "")])

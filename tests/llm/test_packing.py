@@ -77,7 +77,8 @@ def test_an_empty_table(spark):
 def test_the_report_packs_all_documents_with_little_padding(spark, data_dir):
     folder = data_dir / "sf0.01"
     placed = packing_report(spark, str(folder))
-    expected = [(*row[:4], zlib.crc32(row[4])) for row in expected_pieces(stored_rows(folder), 2048)]
+    pieces = expected_pieces(stored_rows(folder), 2048)
+    expected = [(*row[:4], zlib.crc32(row[4])) for row in pieces]
     assert tuples(placed, "doc_id", "start", "length", "doc_tokens", "ids_crc32") == expected
     used = sequence_lengths(placed)
     assert max(used.values()) == 2048

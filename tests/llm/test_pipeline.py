@@ -9,6 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
+from crewledger.llm.cli import main
 from crewledger.llm.corpus import with_group_totals, without
 from crewledger.llm.repeats import remove_repeats
 from crewledger.llm.workspace import Workspace
@@ -50,6 +51,12 @@ def test_a_run_packs_just_the_clean_documents(spark, tmp_path, rows):
     assert set(tuples(pieces, "doc_id")) == {(doc_id,) for doc_id, _ in rows if doc_id < 100}
 
 
+def test_the_command_line_writes_a_result(spark, tmp_path):
+    source, output = write_folder(tmp_path, [CLEAN[0], LEAK]), str(tmp_path / "found")
+    main(["contamination", "--source", source, "--output", output])
+    assert tuples(spark.read.parquet(output)) == [(400, 0, 0, 25)]
+
+
 def test_ids_are_broadcast_only_up_to_the_bound(spread):
     docs = documents(spread, [(number, "x") for number in range(6)])
     for bound, broadcast in ((4, True), (3, False)):
