@@ -11,6 +11,8 @@ from crewledger.sources.scratch import materialize_measured
 
 # Up to this many ids, about 100 MB as a hash table, are broadcast to filter a corpus in place.
 MAX_BROADCAST_IDS = 2_000_000
+# Every map task reports the salts that it saw for a key, so their number must stay modest.
+_MAX_SALTS = 1024
 
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -64,7 +66,7 @@ def with_group_totals(
 
 
 def spread_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Left-join a table with one row per key, spreading the rows of each key over all tasks."""
+    """Left-join a table with one row per key, spreading the rows of each key over many tasks."""
     salted = rows.withColumn("_salt", _salt(rows, spread_by))
     copied = salted.select(key, "_salt").distinct().join(table, key)
     return salted.join(copied, [key, "_salt"], "left").drop("_salt")
@@ -72,4 +74,4 @@ def spread_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -
 
 def _salt(rows: DataFrame, column: str) -> Column:
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.pmod(F.xxhash64(column), partitions).cast("int")
+    return F.pmod(F.xxhash64(column), min(partitions, _MAX_SALTS)).cast("int")
