@@ -97,7 +97,8 @@ class PayRun:
         """
         payments, settled = self.payments(draft), F.col("already_paid")
         invalid = ~settled & ~F.coalesce(F.col("amount") > 0, F.lit(False))
-        if not payments.filter(invalid).isEmpty():
+        any_invalid, any_settled = payments.agg(F.bool_or(invalid), F.bool_or(settled)).first()
+        if any_invalid:
             refusal = "some amounts are null or not positive"
         status = F.when(settled, "already_paid").when(invalid, "invalid")
         status = status.otherwise("blocked" if refusal else "posted")
@@ -107,7 +108,8 @@ class PayRun:
             return refusal
         numbered = draft.with_new_ids("payroll", payments, [settled, "payment_date", "employee_id"])
         draft.append("payroll", numbered.filter(~settled), report=report)
-        draft.extend_report(report, numbered.filter(settled).drop("id"))
+        if any_settled:
+            draft.extend_report(report, numbered.filter(settled).drop("id"))
         return None
 
     def post(self, draft: Draft) -> None:

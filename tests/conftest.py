@@ -18,7 +18,10 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g",
         "spark.sql.codegen.cache.maxEntries": "4000",
+        # Checksum files would double the cost of the many tiny writes.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
     # A task gets a second attempt, as it would on a cluster.
     session = build_session("local[*,2]", settings)

@@ -12,13 +12,16 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+_TABLE_PATH = re.compile(r"/(\w+)(\.parquet|/write=)")
+
 
 @dataclass
 class Cost:
-    """Rows written to shuffles, and rows read by the name of their table."""
+    """Rows written to shuffles, rows read by the name of their table, and every plan's nodes."""
 
     shuffled: int = 0
     scanned: Counter = field(default_factory=Counter)
+    nodes: list[str] = field(default_factory=list)
 
 
 @contextmanager
@@ -49,7 +52,11 @@ def measured(spark: SparkSession, folder: Path) -> Iterator[Cost]:
 
     scans = {}
     for event in map(json.loads, (folder / "events").read_text().splitlines()):
-        scans.update(_scan_counters(event.get("sparkPlanInfo")))
+        for node in _nodes(event.get("sparkPlanInfo")):
+            cost.nodes.append(node["simpleString"])
+            if table := _TABLE_PATH.search(node["metadata"].get("Location", "")):
+                counters = {metric["name"]: metric["accumulatorId"] for metric in node["metrics"]}
+                scans[counters["number of output rows"]] = table[1]
         if metrics := event.get("Task Metrics"):
             cost.shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             for counter in event["Task Info"]["Accumulables"]:
@@ -57,11 +64,11 @@ def measured(spark: SparkSession, folder: Path) -> Iterator[Cost]:
                     cost.scanned[scans[counter["ID"]]] += int(counter["Update"])
 
 
-def _scan_counters(node: dict | None) -> Iterator[tuple[int, str]]:
-    if node is None:
+def _nodes(plan: dict | None) -> Iterator[dict]:
+    """A plan's operators, each before its children."""
+    if plan is None:
         return
-    if table := re.search(r"/(\w+)(\.parquet|/write=)", node["metadata"].get("Location", "")):
-        counters = {metric["name"]: metric["accumulatorId"] for metric in node["metrics"]}
-        yield counters["number of output rows"], table[1]
-    for child in node["children"]:
-        yield from _scan_counters(child)
+    if not plan["nodeName"].startswith(("WholeStageCodegen", "InputAdapter")):
+        yield plan
+    for child in plan["children"]:
+        yield from _nodes(child)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from crewledger.reports.employee_pay import accrual_by_employee, salary_segment_
 from crewledger.reports.employees import employee_core
 from crewledger.reports.overview import latest_payments
 from crewledger.reports.turnover import headcount_monthly
+from tests.costs import measured
 from tests.results import final_plan
 
 ROWS = 120_000
@@ -104,10 +107,13 @@ def test_running_totals_spread_a_hot_group(half_on_one_key):
         salary_segment_migration,
     ],
 )
-def test_no_forced_broadcast_product_single_task_or_python(scaled_down, data_dir, report):
-    plan = final_plan(report(scaled_down, str(data_dir / "sf0.001")))
-    for operator in ("Broadcast", "CartesianProduct", "SinglePartition", "Python"):
-        assert operator not in plan
+def test_no_forced_broadcast_product_single_task_or_python(scaled_down, data_dir, tmp_path, report):
+    with measured(scaled_down, tmp_path / "log") as cost:
+        report(scaled_down, str(data_dir / "sf0.001")).collect()
+    assert cost.scanned
+    for node, child in pairwise(cost.nodes):
+        assert not node.startswith(("Broadcast", "CartesianProduct")) and "Python" not in node
+        assert "SinglePartition" not in node or "functions=[partial_" in child
 
 
 def test_period_filters_and_columns_reach_the_scan(scaled_down, data_dir):
