@@ -3,8 +3,8 @@
 Regular pay follows a level and a steady growth rate. Both are medians, so that a month with a
 mistyped amount does not carry into the forecast:
 
-* Growth is the median change from one paid month to the next. It is shrunk toward none, and the
-  more so the fewer months there are.
+* Growth is the median change over a year, which includes the yearly raises, or in a young
+  department over a month. It is shrunk toward none, the more so the fewer months there are.
 * The level is the median of all months, each carried forward by that growth. Recent months weigh
   most, but the last one alone weighs less than half.
 
@@ -28,7 +28,7 @@ from crewledger.sources.scratch import materialize
 from crewledger.sources.warehouse import Source, open_tables
 
 # No growth is believed as firmly as if it had been seen for this many months.
-_GROWTH_PRIOR_MONTHS = 6
+_GROWTH_PRIOR_MONTHS = 2
 # A month's weight in the level, relative to that of the month after it.
 _RECENCY = 0.6
 # The base of a seasonal share is shrunk this far toward a typical month's regular pay.
@@ -100,12 +100,17 @@ def _trends(past: DataFrame) -> DataFrame:
     """Per department, the monthly ``growth`` of log regular pay and its ``level`` at offset 0."""
     offset, department = F.col("offset"), Window.partitionBy("department_name")
     size = F.log("regular")
-    changes = F.count("change").over(department)
-    growth = F.median("change").over(department) * changes / (changes + _GROWTH_PRIOR_MONTHS)
+    changes = {
+        f"change_over_{span}": (size - F.lag(size, span).over(department.orderBy(offset))) / span
+        for span in (12, 1)
+    }
+    observed = F.coalesce(*(F.median(name).over(department) for name in changes))
+    paid_months = F.count(size).over(department)
+    growth = observed * paid_months / (paid_months + _GROWTH_PRIOR_MONTHS)
     weight = F.pow(_RECENCY, -offset)
     weight_up_to = F.sum(weight).over(department.orderBy("carried"))
     return (
-        past.withColumn("change", size - F.lag(size).over(department.orderBy(offset)))
+        past.withColumns(changes)
         .withColumn("growth", F.zeroifnull(growth))
         .withColumn("carried", F.zeroifnull(F.exp(size - F.col("growth") * offset)))
         .withColumn("in_upper_half", 2 * weight_up_to >= F.sum(weight).over(department))
