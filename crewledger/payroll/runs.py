@@ -80,12 +80,11 @@ class PayRun:
             slot, periods = F.trunc("payment_date", "month"), [calendar_period(d, 1) for d in days]
         else:
             slot, periods = F.col("payment_date"), [Period(day, day) for day in days]
-        paid = (
-            payments_in(tables, *periods)
-            .filter(is_of_kind)
-            .select("employee_id", slot.alias("slot"), F.lit(True).alias("already_paid"))
-            .distinct()
-        )
+        stored = payments_in(tables, *periods).filter(is_of_kind)
+        if stored.isEmpty():
+            return due.withColumn("already_paid", F.lit(False))
+        paid = stored.select("employee_id", slot.alias("slot")).distinct()
+        paid = paid.withColumn("already_paid", F.lit(True))
         joined = due.withColumn("slot", slot).join(paid, ["employee_id", "slot"], "left")
         return joined.drop("slot").fillna(False, ["already_paid"])
 

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-import json
 from collections import ChainMap
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crewledger.functions.dates import calendar_period, quarter_number, quarter_start
-from crewledger.operators.departments import pay_by_employee
+from crewledger.functions.dates import calendar_period
+from crewledger.functions.money import total_paid
+from crewledger.operators.departments import with_current_department
 from crewledger.operators.joins import union_all
 from crewledger.schema import MONEY_TOTAL
 from crewledger.sources.draft import Draft
-from crewledger.sources.scratch import materialize_measured
+from crewledger.sources.scratch import materialize
 from crewledger.sources.warehouse import Warehouse
 from crewledger.streaming.runner import Batch, maintain
 
@@ -34,7 +33,7 @@ def maintain_department_cashflow(
     The count of people paid is exact. A side table lists who has been counted in which quarter,
     and a batch adds only those who are not in it yet. It reads just the quarters that it has.
     """
-    return maintain(warehouse, "department_cashflow", payments, _prepare, _merge, interval)
+    return maintain(warehouse, "department_cashflow", payments, _prepare, _merge, interval, _totals)
 
 
 def _prepare(draft: Draft) -> None:
@@ -42,16 +41,19 @@ def _prepare(draft: Draft) -> None:
     draft.create(_PAYEES, _KEY | {"employee_id": "bigint"}, month_of="quarter_start")
 
 
-def _merge(draft: Draft, rows: DataFrame) -> None:
-    batch = Batch(rows)
-    tables = ChainMap({"employees": batch.touched(draft, "employees", "id")}, draft)
-    paid, measured = materialize_measured(
-        pay_by_employee(rows, tables, quarter_number("payment_date"))
-        .withColumn("quarter_start", quarter_start("period"))
-        .withColumnRenamed("amount", "total_amount"),
-        quarters=F.to_json(F.collect_set("quarter_start")),
+def _totals(payments: DataFrame) -> DataFrame:
+    quarter = F.trunc("payment_date", "quarter").alias("quarter_start")
+    return payments.groupBy("employee_id", quarter).agg(
+        F.count("*").alias("payments"), total_paid().alias("total_amount")
     )
-    starts = map(date.fromisoformat, json.loads(measured["quarters"]))
+
+
+def _merge(draft: Draft, totals: DataFrame) -> None:
+    batch = Batch(totals)
+    tables = ChainMap({"employees": batch.touched(draft, "employees", "id")}, draft)
+    placed = with_current_department(totals, tables)
+    paid = materialize(placed.select(*totals.columns, "department_name"))
+    starts = totals.agg(F.collect_set("quarter_start")).first()[0]
     quarters = [calendar_period(start, months=3) for start in starts]
     counted = batch.narrow(draft.in_periods(_PAYEES, quarters), "employee_id")
     newcomers = paid.select(counted.columns).join(counted, counted.columns, "left_anti")

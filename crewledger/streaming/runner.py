@@ -68,18 +68,20 @@ def maintain(
     prepare: Callable[[Draft], None],
     merge: Callable[[Draft, DataFrame], None],
     interval: str | None,
+    reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamingQuery:
     """Start or resume a stream: ``prepare`` its tables once, then ``merge`` every batch.
 
     With an ``interval`` such as ``"5 minutes"`` the query keeps running. Without one it works
-    through what has arrived and stops.
+    through what has arrived and stops. A batch is read once: what ``reduce`` makes of it is cached
+    for ``merge``. Scratch tables last only as long as their batch.
     """
     started = warehouse.run_once(f"start stream {name}", prepare)
     # A warehouse that was provisioned anew must not resume from the offsets of its former self.
     run = f"{name}-{started.version}"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = reduce(batch).persist()
         try:
             with temporary_scratch(warehouse.spark):
                 warehouse.run_batch(run, batch_id, lambda draft: merge(draft, batch))
