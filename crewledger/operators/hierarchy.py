@@ -5,20 +5,21 @@ Everyone points ``up`` at the person ``reach`` links above them. A pass follows
 a few times over, which multiplies the reach, so a chain of n links needs about log(n) passes.
 Each pass keeps at most one row per person; pairs of a person and all their ancestors are never
 listed. Passes are written to shared storage, so plans stay short and a lost executor repeats at
-most one.
+most one. The pointers converge on the top of the company, so crowded people are salted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.operators.joins import lookup, union_all
+from crewledger.operators.joins import Salting, fits_broadcast, lookup, union_all
+from crewledger.operators.skew import HotGroups, known_hot_groups
 from crewledger.operators.updates import column_types
-from crewledger.sources.scratch import materialize_measured
+from crewledger.sources.scratch import materialize, materialize_measured
 
 # How many times the reach grows per pass. Four halves the writes of plain doubling.
 _GROWTH = 4
@@ -33,9 +34,9 @@ def chain_ends(links: DataFrame) -> DataFrame:
     climbing = links.selectExpr("id", "id AS root_id", "0L AS depth", "manager_id AS up")
     ended: list[DataFrame] = []
     for passes in count(1):
-        everyone = _as_above(union_all([climbing, *ended]))
+        follow = _follower(climbing, union_all([climbing, *ended]))
         for _ in range(_GROWTH - 1):
-            climbing = lookup(climbing, everyone, "up", spread_nulls_by="id").selectExpr(
+            climbing = follow(climbing).selectExpr(
                 "id",
                 "coalesce(above.root_id, root_id) AS root_id",
                 "depth + coalesce(above.depth + 1, 0) AS depth",
@@ -69,10 +70,10 @@ def subtree_totals(people: DataFrame, measures: Sequence[str]) -> DataFrame:
     complete: list[DataFrame] = []
     for passes in count(1):
         stride, reach = _GROWTH ** (passes - 1), _GROWTH**passes
-        pointers = _as_above(working.select("id", "up"))
+        follow = _follower(working, working.select("id", "up"))
         walked = working.selectExpr("*", "array(id) AS path")
         for _ in range(_GROWTH - 1):
-            walked = lookup(walked, pointers, "up", spread_nulls_by="id").selectExpr(
+            walked = follow(walked).selectExpr(
                 "id", "concat(path, array(up)) AS path", "above.up", "levels_below", *measures
             )
         is_own = F.col("hop") == 0
@@ -108,11 +109,11 @@ def loop_members(links: DataFrame) -> DataFrame:
     state = links.selectExpr("id", "manager_id AS up", "id AS cycle_id").dropna()
     remaining = None
     while True:
-        everyone = _as_above(state)
+        follow = _follower(state, state, "inner")
         walked = state.join(state.selectExpr("up AS id").distinct(), "id", "left_semi")
         walked = walked.selectExpr("*", "cycle_id AS before")
         for _ in range(_GROWTH - 1):
-            walked = lookup(walked, everyone, "up", "inner").selectExpr(
+            walked = follow(walked).selectExpr(
                 "id", "above.up", "least(cycle_id, above.cycle_id) AS cycle_id", "before"
             )
         walked, measured = materialize_measured(
@@ -124,6 +125,27 @@ def loop_members(links: DataFrame) -> DataFrame:
         remaining = measured["remaining"]
 
 
-def _as_above(state: DataFrame) -> DataFrame:
-    """Each person's state as the struct ``above``, keyed for those who point ``up`` at them."""
-    return state.selectExpr("id AS up", "struct(* EXCEPT (id)) AS above")
+def _follower(
+    walkers: DataFrame, state: DataFrame, how: str = "left"
+) -> Callable[[DataFrame], DataFrame]:
+    """A join for the hops of one pass. It adds ``above``, the state of the person ``up``."""
+    table = state.selectExpr("id AS up", "struct(* EXCEPT (id)) AS above")
+    # Hot keys are recognised by their hash, which differs between an int and an equal bigint.
+    may_salt = walkers.select("up").dtypes == table.select("up").dtypes
+    hot = _crowded_people(walkers, table) if may_salt and not fits_broadcast(table) else None
+    if hot is None:
+        return lambda rows: lookup(rows, table, "up", how, spread_nulls_by="id")
+    salting = Salting(hot)
+    return lambda rows: lookup(
+        salting.scatter(rows), salting.copy(table), ["up", "_salt"], how, spread_nulls_by="id"
+    ).drop("_salt")
+
+
+def _crowded_people(walkers: DataFrame, table: DataFrame) -> HotGroups | None:
+    """Those whom too many walkers reach on some hop of a pass, found by walking just the counts."""
+    visits = [walkers.dropna(subset="up").groupBy("up").agg(F.count("*").alias("visitors"))]
+    for _ in range(_GROWTH - 2):
+        onward = visits[-1].join(table, "up").select("above.up", "visitors").dropna()
+        visits.append(onward.groupBy("up").agg(F.sum("visitors").alias("visitors")))
+    busiest = union_all(visits).groupBy("up").agg(F.max("visitors").alias("visitors"))
+    return known_hot_groups(materialize(busiest), ["up"], "visitors")

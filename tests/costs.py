@@ -17,9 +17,13 @@ _TABLE_PATH = re.compile(r"/(\w+)(\.parquet|/write=)")
 
 @dataclass
 class Cost:
-    """Rows written to shuffles, rows read by the name of their table, and every plan's nodes."""
+    """Rows written to shuffles, rows read by the name of their table, and every plan's nodes.
+
+    ``largest_task`` is the most rows that one task read from shuffles.
+    """
 
     shuffled: int = 0
+    largest_task: int = 0
     scanned: Counter = field(default_factory=Counter)
     nodes: list[str] = field(default_factory=list)
 
@@ -59,6 +63,8 @@ def measured(spark: SparkSession, folder: Path) -> Iterator[Cost]:
                 scans[counters["number of output rows"]] = table[1]
         if metrics := event.get("Task Metrics"):
             cost.shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            received = metrics["Shuffle Read Metrics"]["Total Records Read"]
+            cost.largest_task = max(cost.largest_task, received)
             for counter in event["Task Info"]["Accumulables"]:
                 if counter["ID"] in scans:
                     cost.scanned[scans[counter["ID"]]] += int(counter["Update"])

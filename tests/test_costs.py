@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from crewledger.catalogue import JOBS, STREAMS
+from crewledger.operators import hierarchy
 from crewledger.operators.skew import MIN_SLICE_ROWS
 from crewledger.plans.provision import provision
 from crewledger.reports.department_cost import cashflow_by_department
@@ -65,6 +66,24 @@ def test_a_new_department_does_not_make_a_report_sum_the_past_of_others(spark, c
     assert cost.shuffled < 50
 
 
+def test_walks_that_converge_on_one_person_are_spread_over_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set(MIN_SLICE_ROWS, "50")
+    # A third report to person 0. The others report to that third, and reach 0 on the second hop.
+    manager = "CASE WHEN id >= 2000 THEN id % 1999 + 1 WHEN id > 0 THEN 0 END AS manager_id"
+    links = session.range(6000).selectExpr("id", manager, "1L AS weight")
+    with measured(session, tmp_path / "log") as cost:
+        ends = hierarchy.chain_ends(links).groupBy("root_id", "depth").count().collect()
+        top = hierarchy.subtree_totals(links, ["weight"]).filter("id = 0").first()
+        loop = hierarchy.loop_members(links.fillna(1)).collect()
+    assert sorted(ends) == [(0, 0, 1), (0, 1, 1999), (0, 2, 4000)]
+    assert (top.weight, top.levels_below) == (6000, 2)
+    assert sorted(loop) == [(0, 0), (1, 0)]
+    assert cost.largest_task < 3000
+
+
 FEED_ROWS = {
     "employee_changes": lambda n, who: change(n, who, f"2026-09-0{1 + (n != who)}", salary=n),
     "dismissed_employees": lambda n, who: log_entry(n, who, "2026-03-01"),
