@@ -6,8 +6,8 @@ just above its old one. Afterwards a group holds the suffixes with one Lyndon pr
 order follows from the suffixes behind that prefix, all of which lie in lower groups.
 
 Every suffix is handed on once and emitted once. To suit numpy, consecutive groups that do not
-affect each other are taken together as a *wave*, and a wave is ordered by one sort where a scalar
-version would use buckets.
+affect each other are taken together as a *wave*. A wave is put in order by radix passes, so the
+whole construction takes linear time.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ import numpy as np
 from crewledger.llm.arrays import offsets_of, owners, run_heads
 
 _MIN_LOOKAHEAD = 64
+# Fewer keys than this are compared instead, at a cost per key that this number bounds.
+_MIN_RADIX_KEYS = 1 << 13
 
 
 def suffix_array(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -35,6 +37,16 @@ def suffix_array(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return unspaced[groups.order[len(separators) :]]
 
 
+def _ascending(keys: np.ndarray) -> np.ndarray:
+    """The order of non-negative keys. numpy's stable sort of 16-bit digits is a counting sort."""
+    if len(keys) < _MIN_RADIX_KEYS:
+        return keys.argsort()
+    order = keys.astype(np.uint16).argsort(kind="stable")
+    for shift in range(16, int(keys.max()).bit_length(), 16):
+        order = order[(keys >> shift).astype(np.uint16)[order].argsort(kind="stable")]
+    return order
+
+
 class _Groups:
     """The suffixes, ordered by group. A group is known by its first slot in ``order``.
 
@@ -99,7 +111,7 @@ class _Groups:
         ends = self._group_end[groups]
         crowded = (ends - groups > 1).nonzero()[0]
         keys = (groups * self._size + gained)[crowded]
-        descending = keys.argsort()[::-1]
+        descending = _ascending(keys)[::-1]
         keys, chosen = keys[descending], crowded[descending]
         parents, groups, index = parents[chosen], groups[chosen], np.arange(len(chosen))
         slots = ends[chosen] - 1 - index + np.maximum.accumulate(index * run_heads(groups))
@@ -128,10 +140,11 @@ class _Groups:
         major = (group[members] + self._repeats[members]) * self._size
         group_first = np.arange(len(slots)) - (slots - group[members])
         needed = np.maximum.accumulate(group[behind] * is_tied[behind])
+        ready_below = offsets_of(np.bincount(needed, minlength=self._size))
         start = 0
         while start < len(slots):
-            blocked = needed.searchsorted(slots[start])
+            blocked = ready_below[slots[start]]
             wave = slice(start, group_first[blocked] if blocked < len(slots) else len(slots))
-            ordered = members[wave][(major[wave] + rank[behind[wave]]).argsort()]
+            ordered = members[wave][_ascending(major[wave] + rank[behind[wave]])]
             self.order[slots[wave]], rank[ordered] = ordered, slots[wave]
             start = wave.stop
