@@ -91,6 +91,6 @@ def flat_lists(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return column.flatten().to_numpy(), offsets - offsets[0]
 
 
-def list_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+def list_column(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     """A column of lists from their values and offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))

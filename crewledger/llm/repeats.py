@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from crewledger.llm.arrays import (
     binary_column,
     flat_bytes,
+    list_column,
     list_sums,
     mix,
     multipliers,
@@ -50,16 +51,21 @@ _CROWDED_CONTEXTS = 1 << (_CONTEXT_BITS - 1)
 _ALONE, _SHARED, _CROWDED = range(3)
 
 _EXCERPTS_AT_ONCE = 1 << 18
-_CLEANED = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+_CLEANED = (
+    "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary,"
+    " spans array<struct<start: long, length: long>>"
+)
 
 
 def remove_repeats(docs: DataFrame, length: int = MIN_REPEAT_BYTES) -> DataFrame:
     """Remove each byte covered by ``length`` bytes that a smaller ``doc_id`` also has.
 
-    Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (the removed runs) and the
-    remaining bytes ``kept``, which are binary because a cut may fall inside a character. Strings
-    are judged on the input, never cross documents, and may repeat freely within their first
-    document. Shorter texts stay whole. Rows that repeat a ``doc_id`` count once.
+    Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, the remaining bytes ``kept`` and
+    the removed runs ``spans``, each a ``start`` from 0 and a ``length`` in bytes of the input.
+    ``kept`` is binary because a cut may fall inside a character. Strings are judged on the input,
+    never cross documents, and may repeat freely within their first document. Shorter texts stay
+    whole, and a null text is empty. Rows that repeat a ``doc_id`` count once, and rows without one
+    are left out. Other columns are not read, and an empty table gives no rows.
     """
     if length < 1:
         raise ValueError("the length must be at least 1")
@@ -79,7 +85,7 @@ def remove_repeats(docs: DataFrame, length: int = MIN_REPEAT_BYTES) -> DataFrame
 def repeat_report(spark: SparkSession, source: str) -> DataFrame:
     """How much of each document repeats earlier ones, and a digest of what remains."""
     cleaned = remove_repeats(read_table(spark, source))
-    return cleaned.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+    return cleaned.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept", "spans")
 
 
 @dataclass(frozen=True)
@@ -139,19 +145,30 @@ def _substrings(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.A
     return binary_column(rows[np.arange(widest) < sizes[:, None]], offsets_of(sizes))
 
 
+def _merged(spans: pa.Table, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, start and stop of each run of spans that overlap or touch within one text."""
+    starts, sizes = spans_of(spans)
+    order = np.argsort(starts)
+    starts, stops = starts[order], np.maximum.accumulate((starts + sizes)[order])
+    text = np.searchsorted(offsets, starts, "right") - 1
+    heads = run_heads(text)
+    heads[1:] |= starts[1:] > stops[:-1]
+    return text[heads], starts[heads], stops[np.roll(heads, -1)]
+
+
 def _cut_out(block: pa.Table, spans: pa.Table) -> Columns:
     data, offsets = flat_bytes(block["text"])
-    starts, sizes = spans_of(spans)
-    reach = np.zeros(len(data), np.int32)
-    np.maximum.at(reach, starts, (starts + sizes).astype(np.int32))
-    removed = np.maximum.accumulate(reach) > np.arange(len(data), dtype=np.int32)
-    heads = run_heads(removed)
-    heads[offsets[offsets < len(data)]] = True
-    n_bytes, n_removed = np.diff(offsets), list_sums(removed, offsets)
+    text, starts, stops = _merged(spans, offsets)
+    alternating = np.diff(np.column_stack([starts, stops]).ravel(), prepend=0, append=len(data))
+    is_kept = np.repeat(np.arange(len(alternating)) % 2 == 0, alternating)
+    runs = pa.StructArray.from_arrays([starts - offsets[text], stops - starts], ["start", "length"])
+    n_spans = np.bincount(text, minlength=len(block))
+    n_bytes, n_removed = np.diff(offsets), list_sums(stops - starts, offsets_of(n_spans))
     return {
         "doc_id": block["doc_id"],
         "n_bytes": n_bytes,
         "n_removed": n_removed,
-        "n_spans": np.diff(np.searchsorted(np.flatnonzero(heads & removed), offsets)),
-        "kept": binary_column(data[~removed], offsets_of(n_bytes - n_removed)),
+        "n_spans": n_spans,
+        "kept": binary_column(data[is_kept], offsets_of(n_bytes - n_removed)),
+        "spans": list_column(runs, offsets_of(n_spans)),
     }

@@ -31,7 +31,8 @@ def brute_force(rows: Rows, length: int = 50) -> list[tuple]:
                 removed[start : start + length] = b"\1" * length
         seen.update(windows)
         kept = bytes(byte for byte, gone in zip(data, removed) if not gone)
-        results.append((doc_id, len(data), sum(removed), len(re.findall(b"\1+", removed)), kept))
+        spans = [(run.start(), len(run[0])) for run in re.finditer(b"\1+", removed)]
+        results.append((doc_id, len(data), sum(removed), len(spans), kept, spans))
     return results
 
 
@@ -75,7 +76,7 @@ def test_fifty_bytes_are_a_repeat_and_forty_nine_are_not(spark):
     ]
     result = tuples(remove_repeats(documents(spark, rows)))
     assert [row[2:4] for row in result] == [(0, 0), (0, 0), (0, 0), (0, 0), (100, 2)]
-    assert result[-1][-1] == b"() and ()"
+    assert result[-1][4:] == (b"() and ()", [(1, 50), (58, 50)])
 
 
 @pytest.mark.parametrize("length", [3, 50])
