@@ -13,7 +13,7 @@ import numpy as np
 
 from crewledger.llm.arrays import mix, multipliers, offsets_of, owners, ranges, run_heads
 
-# Hashing this many windows at a time keeps the arrays in the processor's cache.
+# Taking this many windows at a time keeps the arrays in the processor's cache.
 _STEP = 1 << 15
 
 
@@ -30,18 +30,30 @@ class Stretches:
 
 def find_stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> Stretches:
     """The stretches of the texts between the ``offsets``, in order."""
-    seed = (length + 1) // 2
-    reach, total = length - seed + 1, max(len(data) - length + 1, 0)
-    seeds, anchors = np.empty(total + reach - 1, np.uint64), np.empty(total, np.uint64)
-    for low in range(0, total, _STEP):
-        hashes = _substring_hashes(data[low : low + _STEP + length - 1], seed)
-        seeds[low : low + len(hashes)] = hashes
-        anchors[low : low + _STEP] = _sliding_minimum(hashes, reach)
-
     window_ends = np.maximum(offsets[1:] - length + 1, offsets[:-1])
+    no_places, no_hashes = np.empty(0, np.int64), np.empty(0, np.uint64)
+    found = [(no_places, no_places, no_places, no_hashes, no_hashes)]
+    for low in range(0, len(data) - length + 1, _STEP):
+        first, last = np.searchsorted(offsets[:-1], [low, low + _STEP], "right") - 1
+        own = slice(first, last + 1)
+        part = _stretches_of_step(
+            data[low : low + _STEP + length - 1], offsets[own] - low, window_ends[own] - low, length
+        )
+        found.append((part.start + low, part.windows, part.text + first, part.anchor, part.context))
+    return Stretches(*map(np.concatenate, zip(*found)))
+
+
+def _stretches_of_step(
+    data: np.ndarray, offsets: np.ndarray, window_ends: np.ndarray, length: int
+) -> Stretches:
+    """The stretches in a slice of the data, whose first and last text may reach beyond it."""
+    seeds = _substring_hashes(data, (length + 1) // 2)
+    reach, total = length // 2 + 1, len(data) - length + 1
+    anchors = _sliding_minimum(seeds, reach)
+
     borders = np.concatenate([offsets, window_ends])
     heads = run_heads(anchors)
-    heads[borders[borders < total]] = True
+    heads[borders[(borders >= 0) & (borders < total)]] = True
     first = np.flatnonzero(heads)
     text = np.searchsorted(offsets, first, "right") - 1
     windows = np.diff(first, append=total) * (first < window_ends[text])
