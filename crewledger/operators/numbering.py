@@ -6,12 +6,14 @@ import json
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewledger.functions.columns import ColumnOrName, as_column
 from crewledger.functions.money import whole_quotient
 from crewledger.operators.joins import lookup, sized
+from crewledger.operators.skew import find_hot_groups
+from crewledger.sources.literals import inline_rows
 from crewledger.sources.scratch import materialize_measured
 
 # monotonically_increasing_id holds the partition above this many bits of row index.
@@ -40,6 +42,29 @@ def number_rows(
     return placed.withColumn(name, start + F.col("_place") % 2**_INDEX_BITS).drop("_place")
 
 
+def number_without_writing(
+    rows: DataFrame, group: str, order: Sequence[str], name: str, row_count: int, after: int = 0
+) -> DataFrame:
+    """``number_rows`` by ``group`` and ``order``, for cheap rows that come out the same each time.
+
+    ``group`` must have few values, such as the days of a calendar, and no nulls. Large groups are
+    cut into slices and the slices are counted, so each can be numbered on its own. What is
+    collected and broadcast is one row per group and per cut.
+    """
+    hot = find_hot_groups(rows, [group], order, row_count)
+    sliced, keys = rows.withColumn("_slice", hot.slice if hot else F.lit(0)), [group, "_slice"]
+    counted = sliced.groupBy(*keys).agg(F.count("*").alias("_before"))
+    sizes = sorted(counted.collect())
+    earlier = accumulate((size for *_, size in sizes), initial=after)
+    starts = [(*key, before) for (*key, _), before in zip(sizes, earlier)]
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return (
+        sliced.withColumn("_place", place)
+        .join(F.broadcast(inline_rows(rows.sparkSession, starts, dict(counted.dtypes))), keys)
+        .select(*rows.columns, (F.col("_before") + F.col("_place")).alias(name))
+    )
+
+
 def number_within(
     rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], name: str
 ) -> DataFrame:

@@ -18,6 +18,7 @@ from crewledger.functions.dates import calendar_period, each_day
 from crewledger.functions.money import percent_of
 from crewledger.functions.people import employed_on
 from crewledger.operators.joins import union_all
+from crewledger.operators.numbering import number_without_writing
 from crewledger.policy import Period
 from crewledger.schema import BONUS, MONTHLY_BONUS, PAYROLL, SALARY
 from crewledger.sources.draft import Draft
@@ -96,7 +97,8 @@ class PayRun:
         """
         payments, settled = self.payments(draft), F.col("already_paid")
         invalid = ~settled & ~F.coalesce(F.col("amount") > 0, F.lit(False))
-        any_invalid, any_settled = payments.agg(F.bool_or(invalid), F.bool_or(settled)).first()
+        checks = F.bool_or(invalid), F.bool_or(settled), F.count_if(~settled)
+        any_invalid, any_settled, count = payments.agg(*checks).first()
         if any_invalid:
             refusal = "some amounts are null or not positive"
         status = F.when(settled, "already_paid").when(invalid, "invalid")
@@ -105,10 +107,11 @@ class PayRun:
         if refusal:
             draft.add_report(report, payments.withColumn("id", F.lit(None).cast("bigint")))
             return refusal
-        numbered = draft.with_new_ids("payroll", payments, [settled, "payment_date", "employee_id"])
-        draft.append("payroll", numbered.filter(~settled), report=report)
+        due, last = payments.filter(~settled), draft.last_id("payroll")
+        numbered = number_without_writing(due, "payment_date", ["employee_id"], "id", count, last)
+        draft.append("payroll", numbered, report=report)
         if any_settled:
-            draft.extend_report(report, numbered.filter(settled).drop("id"))
+            draft.extend_report(report, payments.filter(settled))
         return None
 
     def post(self, draft: Draft) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -9,6 +11,7 @@ import pytest
 from crewledger.catalogue import JOBS, STREAMS
 from crewledger.operators import hierarchy
 from crewledger.operators.skew import MIN_SLICE_ROWS
+from crewledger.payroll.runs import salary_run
 from crewledger.plans.provision import provision
 from crewledger.reports.department_cost import cashflow_by_department
 from crewledger.sources.scratch import scratch_path
@@ -66,15 +69,34 @@ def test_a_new_department_does_not_make_a_report_sum_the_past_of_others(spark, c
     assert cost.shuffled < 50
 
 
-def test_walks_that_converge_on_one_person_are_spread_over_tasks(spark, tmp_path):
+@pytest.fixture(scope="module")
+def sliced(spark):
+    """A session in which joins shuffle, shuffles keep their tasks and small groups are sliced."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set(MIN_SLICE_ROWS, "50")
+    return session
+
+
+def test_a_pay_run_numbers_a_day_in_many_tasks_and_needs_no_scratch(sliced, company, tmp_path):
+    people, days = range(-500, 2500), [date(2026, 2, 5), date(2026, 1, 5)]
+    source = company(employees=map(employee, people))
+    scratch = Path(scratch_path(sliced, "any")).parent
+    before = set(scratch.glob("*"))
+    with measured(sliced, tmp_path / "log") as cost:
+        paid = salary_run(sliced, source, str(tmp_path / "warehouse"), calendars=[days])
+    expected = [(n, *key) for n, key in enumerate(product(sorted(days), people), start=1)]
+    assert sorted(paid.select("payment_id", "payment_date", "employee_id").collect()) == expected
+    assert cost.largest_task < len(people)
+    assert set(scratch.glob("*")) == before
+
+
+def test_walks_that_converge_on_one_person_are_spread_over_tasks(sliced, tmp_path):
     # A third report to person 0. The others report to that third, and reach 0 on the second hop.
     manager = "CASE WHEN id >= 2000 THEN id % 1999 + 1 WHEN id > 0 THEN 0 END AS manager_id"
-    links = session.range(6000).selectExpr("id", manager, "1L AS weight")
-    with measured(session, tmp_path / "log") as cost:
+    links = sliced.range(6000).selectExpr("id", manager, "1L AS weight")
+    with measured(sliced, tmp_path / "log") as cost:
         ends = hierarchy.chain_ends(links).groupBy("root_id", "depth").count().collect()
         top = hierarchy.subtree_totals(links, ["weight"]).filter("id = 0").first()
         loop = hierarchy.loop_members(links.fillna(1)).collect()
