@@ -1,8 +1,12 @@
 """Minimizers: a way to send equal strings to one place without listing every string.
 
-A *window* is a string of ``length`` bytes inside one text. Its *anchor* is the smallest hash of
-its half-length substrings, so equal windows have equal anchors. Neighbouring windows mostly share
-their anchor, and such a run of windows is a *stretch*.
+A *window* is a string of ``length`` bytes inside one text. Its *anchor* is the hash of a *seed*, a
+substring of over half its length that is chosen by content, so equal windows have equal anchors.
+Neighbouring windows mostly share their anchor, and such a run of windows is a *stretch*.
+
+Seeds are mod-minimizers (Groot Koerkamp and Pibiri, WABI 2024): the seed ends with the window's
+smallest short gram if there is room for that, and otherwise starts with it. Stretches are then
+longer than if the smallest seed were taken, and only the chosen seeds need a hash.
 """
 
 from __future__ import annotations
@@ -15,11 +19,13 @@ from crewledger.llm.arrays import mix, multipliers, offsets_of, owners, ranges,
 
 # Taking this many windows at a time keeps the arrays in the processor's cache.
 _STEP = 1 << 15
+_GRAM_BYTES = 3
+_GRAM_FACTOR = 0x9E3779B1
 
 
 @dataclass(frozen=True)
 class Stretches:
-    """Parallel arrays that cover every window once. ``context`` hashes the stretch's bytes."""
+    """Parallel arrays that cover every window once. ``context`` hashes the stretch's ends."""
 
     start: np.ndarray
     windows: np.ndarray
@@ -47,14 +53,21 @@ def _stretches_of_step(
     data: np.ndarray, offsets: np.ndarray, window_ends: np.ndarray, length: int
 ) -> Stretches:
     """The stretches in a slice of the data, whose first and last text may reach beyond it."""
-    seeds = _substring_hashes(data, (length + 1) // 2)
-    reach, total = length // 2 + 1, len(data) - length + 1
-    anchors = _sliding_minimum(seeds, reach)
-
+    gram, total = min(_GRAM_BYTES, length), len(data) - length + 1
+    reach = (length - gram) // 2 + 1
+    seed = length - reach + 1
+    words = np.ndarray(len(data), "<u8", np.append(data, np.zeros(7, np.uint8)), strides=1).copy()
+
+    smallest = _smallest_grams(words, gram, length)
+    has_room = smallest >= np.arange(reach, total + reach, dtype=np.uint32)
+    seed_starts = smallest - has_room * np.uint32(reach)
     borders = np.concatenate([offsets, window_ends])
-    heads = run_heads(anchors)
-    heads[borders[(borders >= 0) & (borders < total)]] = True
-    first = np.flatnonzero(heads)
+    is_border = np.zeros(total, bool)
+    is_border[borders[(borders >= 0) & (borders < total)]] = True
+    moves = np.flatnonzero(run_heads(seed_starts) | is_border)
+    anchors = mix(_substring_hashes(words, seed_starts[moves].astype(np.int64), seed))
+    heads = run_heads(anchors) | is_border[moves]
+    first, anchors = moves[heads], anchors[heads]
     text = np.searchsorted(offsets, first, "right") - 1
     windows = np.diff(first, append=total) * (first < window_ends[text])
 
@@ -62,19 +75,26 @@ def _stretches_of_step(
     parts = -(-windows // reach)
     run, skipped = owners(offsets_of(parts)), ranges(0, parts) * reach
     start, windows = first[run] + skipped, np.minimum(windows[run] - skipped, reach)
-    last = start + windows + reach - 2
-    context = mix(mix(mix(seeds[start]) + seeds[(start + last) // 2]) + seeds[last])
-    return Stretches(start, windows, text[run], mix(anchors[start]), context)
+    head, tail = (_substring_hashes(words, at, seed) for at in (start, start + windows + reach - 2))
+    return Stretches(start, windows, text[run], anchors[run], mix(mix(head) + tail))
+
+
+def _smallest_grams(words: np.ndarray, gram: int, length: int) -> np.ndarray:
+    """For each window, where the first of its grams with the smallest hash starts."""
+    # The shift pushes out the bytes behind a gram. The low bits of a hash give way to its place.
+    grams = words[: len(words) - gram + 1].astype(np.uint32) << np.uint32(32 - 8 * gram)
+    place_bits = np.uint32((1 << (_STEP + length).bit_length()) - 1)
+    ranked = grams * np.uint32(_GRAM_FACTOR) & ~place_bits | np.arange(len(grams), dtype=np.uint32)
+    return _sliding_minimum(ranked, length - gram + 1) & place_bits
 
 
-def _substring_hashes(data: np.ndarray, size: int) -> np.ndarray:
-    padded = np.concatenate([data, np.zeros(7, np.uint8)])
+def _substring_hashes(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` bytes from each start, given the eight bytes from every place."""
     mask = np.uint64((1 << 8 * min(size, 8)) - 1)
-    words = np.ndarray(len(data), "<u8", padded, strides=1) & mask
-    count, shifts = len(data) - size + 1, [*range(0, size - 8, 8), max(size - 8, 0)]
-    hashes = np.zeros(count, np.uint64)
+    shifts = [*range(0, size - 8, 8), max(size - 8, 0)]
+    hashes = np.zeros(len(starts), np.uint64)
     for shift, factor in zip(shifts, multipliers(len(shifts))):
-        hashes += words[shift : shift + count] * factor
+        hashes += (words[shift:][starts] & mask) * factor
     return hashes
 
 

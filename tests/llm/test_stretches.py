@@ -7,6 +7,7 @@ import random
 import pytest
 
 from crewledger.llm.stretches import find_stretches
+from tests.llm.corpora import text_of
 from tests.llm.test_repeats import flat
 
 
@@ -25,3 +26,13 @@ def test_long_inputs_are_covered_once_with_one_anchor_per_window(length):
         for text, (low, high) in enumerate(zip(offsets, offsets[1:]))
         for start in range(low, high - length + 1)
     ]
+
+
+@pytest.mark.parametrize(
+    "text", [text_of(0, 20_000), "x" * 100_000, "la " * 30_000], ids=["prose", "run", "periodic"]
+)
+def test_stretches_are_longer_than_those_of_the_smallest_seed(text):
+    windows = find_stretches(*flat([text.encode()]), 50).windows
+    # The smallest of a window's 26 half-length seeds would last for 13.5 windows on average.
+    assert windows.mean() > 15
+    assert windows.max() <= 25
