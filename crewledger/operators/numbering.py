@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
-from itertools import accumulate
+from bisect import bisect_right
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, groupby
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import ColumnOrName, as_column
-from crewledger.functions.money import whole_quotient
+from crewledger.functions.columns import ColumnOrName, count_up_to
 from crewledger.operators.joins import lookup, sized
 from crewledger.operators.skew import find_hot_groups
-from crewledger.sources.literals import inline_rows
+from crewledger.sources.literals import inline_rows, literal_rows
 from crewledger.sources.scratch import materialize_measured
 
 # monotonically_increasing_id holds the partition above this many bits of row index.
@@ -51,16 +51,15 @@ def number_without_writing(
     cut into slices and the slices are counted, so each can be numbered on its own. What is
     collected and broadcast is one row per group and per cut.
     """
-    hot = find_hot_groups(rows, [group], order, row_count)
-    sliced, keys = rows.withColumn("_slice", hot.slice if hot else F.lit(0)), [group, "_slice"]
-    counted = sliced.groupBy(*keys).agg(F.count("*").alias("_before"))
-    sizes = sorted(counted.collect())
+    sliced, sizes = _counted_slices(rows, group, order, row_count)
+    keys = [group, "_slice"]
+    types = dict(sliced.select(keys).dtypes, _before="bigint")
     earlier = accumulate((size for *_, size in sizes), initial=after)
     starts = [(*key, before) for (*key, _), before in zip(sizes, earlier)]
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return (
         sliced.withColumn("_place", place)
-        .join(F.broadcast(inline_rows(rows.sparkSession, starts, dict(counted.dtypes))), keys)
+        .join(F.broadcast(inline_rows(rows.sparkSession, starts, types)), keys)
         .select(*rows.columns, (F.col("_before") + F.col("_place")).alias(name))
     )
 
@@ -80,11 +79,53 @@ def number_within(
     )
 
 
-def equal_group(number: ColumnOrName, size: ColumnOrName, groups: int) -> Column:
-    """SQL's ``ntile`` from a row number: the earlier groups take one leftover row each."""
-    index, size = as_column(number) - 1, as_column(size)
-    small, leftover = whole_quotient(size, F.lit(groups)), size % groups
-    group = F.when(index < leftover * (small + 1), whole_quotient(index, small + 1)).otherwise(
-        whole_quotient(index - leftover, small)
+def with_tiles(
+    rows: DataFrame, group: str, order: Sequence[str], tiles: int, name: str, row_count: int
+) -> DataFrame:
+    """Add ``name``, SQL's ``ntile`` within each ``group``, without sorting or moving the rows.
+
+    ``rows`` should be a stored table. ``group`` must have few values, the ascending ``order`` no
+    ties, and neither any nulls. The sizes of the slices tell in which of them each tile begins.
+    Only those slices are sorted, and every row is compared with the tiles' first rows.
+    """
+    if tiles < 1:
+        raise ValueError("there must be at least one tile")
+    sliced, sizes = _counted_slices(rows, group, order, row_count)
+    beginnings = dict(_tile_beginnings(sizes, tiles))
+    if not beginnings:
+        return rows.withColumn(name, F.lit(1))
+
+    keys, ranked_by = [group, "_slice"], [group, *order]
+    key_types = dict(sliced.select(keys).dtypes)
+    slices = literal_rows(dict.fromkeys(beginning[:2] for beginning in beginnings), key_types)
+    places = literal_rows(beginnings, dict(key_types, _place="int"))
+    first_rows = (
+        sliced.filter(F.array_contains(slices, F.struct(*keys)))
+        .withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        .filter(F.array_contains(places, F.struct(*keys, "_place")))
+        .select(ranked_by)
     )
-    return (group + 1).cast("int")
+    firsts = literal_rows(sorted(first_rows.collect()), dict(first_rows.dtypes))
+    numbers = literal_rows(zip(beginnings.values()), {"tile": "int"})["tile"]
+    return rows.withColumn(name, F.get(numbers, count_up_to(firsts, F.struct(*ranked_by)) - 1))
+
+
+def _counted_slices(
+    rows: DataFrame, group: str, order: Sequence[str], row_count: int
+) -> tuple[DataFrame, list[Row]]:
+    """The rows with their ``_slice``, and the group, number and size of every slice, in order."""
+    hot = find_hot_groups(rows, [group], order, row_count)
+    sliced = rows.withColumn("_slice", hot.slice if hot else F.lit(0))
+    return sliced, sorted(sliced.groupBy(group, "_slice").count().collect())
+
+
+def _tile_beginnings(sizes: Sequence[Row], tiles: int) -> Iterator[tuple[tuple, int]]:
+    """The group, slice and place there of each tile's first row, with the tile's number."""
+    for value, own in groupby(sizes, lambda size: size[0]):
+        _, slices, counts = zip(*own)
+        starts = list(accumulate(counts, initial=0))
+        small, leftover = divmod(starts[-1], tiles)
+        for index in range(min(tiles, starts[-1])):
+            before = index * small + min(index, leftover)
+            at = bisect_right(starts, before) - 1
+            yield (value, slices[at], before - starts[at] + 1), index + 1

@@ -17,12 +17,12 @@ from crewledger.functions.dates import (
 )
 from crewledger.functions.money import growth, ratio, total_paid, whole_units
 from crewledger.functions.people import full_name, is_active
-from crewledger.operators.departments import with_department
+from crewledger.operators.departments import current_positions, with_department
 from crewledger.operators.joins import lookup, sized
-from crewledger.operators.numbering import equal_group, number_rows, number_within
+from crewledger.operators.numbering import number_within, with_tiles
 from crewledger.operators.windows import running_totals
 from crewledger.policy import Period
-from crewledger.sources.scratch import materialize
+from crewledger.sources.scratch import materialize, materialize_measured
 from crewledger.sources.snapshot import payments_in
 from crewledger.sources.warehouse import Source, open_tables
 
@@ -54,24 +54,29 @@ def accrual_by_employee(
         )
         .withColumn("quarter_total", whole_units("now"))
         .filter(F.col("quarter_total") > 0)
+        .join(current_positions(tables), "employee_id")
     )
+    paid, measured = materialize_measured(
+        with_department(earned, tables, "left").select(
+            "employee_id",
+            "department_name",
+            "position_name",
+            "quarter_total",
+            growth("now", "before").alias("qoq_rate"),
+            F.lit(current.first).alias("quarter"),
+        ),
+        rows=F.count("*"),
+    )
+    ranked = _with_segments(paid, "quarter_total", len(segments), "segment", measured["rows"])
+    budgets = paid.groupBy("department_name").agg(F.sum("quarter_total").alias("budget"))
     people = tables["employees"].select(
         F.col("id").alias("employee_id"),
         full_name().alias("full_name"),
         calendar_years("hire_date", today).alias("seniority_years"),
-        "position_id",
     )
-    best_paid_first = [F.desc("quarter_total"), "employee_id"]
-    ranked = number_rows(
-        with_department(earned.join(people, "employee_id"), tables, "left"),
-        best_paid_first,
-        "place",
-    )
-
-    budgets = ranked.groupBy("department_name").agg(F.sum("quarter_total").alias("budget"))
-    segment = equal_group("place", F.lit(ranked.count()), len(segments))
     return (
         lookup(ranked, sized(budgets), "department_name", match_nulls=True)
+        .join(people, "employee_id")
         .select(
             "employee_id",
             "full_name",
@@ -79,14 +84,20 @@ def accrual_by_employee(
             "position_name",
             "seniority_years",
             "quarter_total",
-            growth("now", "before").alias("qoq_rate"),
-            F.element_at(F.lit(list(segments)), segment).alias("salary_segment"),
+            "qoq_rate",
+            F.element_at(F.lit(list(segments)), F.col("segment")).alias("salary_segment"),
             ratio("quarter_total", "budget").alias("dept_budget_share"),
         )
-        .orderBy("department_name", *best_paid_first)
+        .orderBy("department_name", F.desc("quarter_total"), "employee_id")
     )
 
 
+def _with_segments(paid: DataFrame, amount: str, segments: int, name: str, rows: int) -> DataFrame:
+    """Split each ``quarter``'s people into equal segments, the best paid and lower ids first."""
+    signed = paid.withColumn("negated", -F.col(amount))
+    return with_tiles(signed, "quarter", ["negated", "employee_id"], segments, name, rows)
+
+
 def salary_segment_migration(
     spark: SparkSession, source: Source, *, segments: int = len(policy.PAY_SEGMENTS)
 ) -> DataFrame:
@@ -95,19 +106,19 @@ def salary_segment_migration(
     Segment 1 is the best paid. ``from_segment`` is 0 for people who earned nothing in the
     quarter before.
     """
-    earned = (
+    earned, measured = materialize_measured(
         open_tables(spark, source)["payroll"]
         .groupBy("employee_id", accrual_quarter_number("payment_date").alias("quarter"))
         .agg(whole_units(total_paid()).alias("earned"))
-        .filter(F.col("earned") > 0)
+        .filter(F.col("earned") > 0),
+        rows=F.count("*"),
     )
-    ranked = number_within(earned, ["quarter"], [F.desc("earned"), "employee_id"], "place")
 
     career = Window.partitionBy("employee_id").orderBy("quarter")
     follows_on = F.lag("quarter").over(career) == F.col("quarter") - 1
     from_segment = F.when(follows_on, F.lag("to_segment").over(career)).otherwise(0)
     return (
-        ranked.withColumn("to_segment", equal_group("place", "group_size", segments))
+        _with_segments(earned, "earned", segments, "to_segment", measured["rows"])
         .withColumn("from_segment", from_segment)
         .groupBy(quarter_start("quarter").alias("quarter_start"), "from_segment", "to_segment")
         .agg(F.count("*").alias("people"), F.sum("earned").alias("total_amount"))

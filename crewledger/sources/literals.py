@@ -1,21 +1,25 @@
-"""Parameter lists as DataFrames."""
+"""Parameter lists as columns and DataFrames."""
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.sources.snapshot import schema_ddl
 
 
+def literal_rows(rows: Iterable[Sequence[object]], types: Mapping[str, str]) -> Column:
+    """A few typed rows as one literal of the plan, an array of structs."""
+    records = [dict(zip(types, row, strict=True)) for row in rows]
+    text = F.lit(json.dumps(records, default=str))
+    return F.from_json(text, f"array<struct<{schema_ddl(types)}>>", {"mode": "FAILFAST"})
+
+
 def inline_rows(
     spark: SparkSession, rows: Iterable[Sequence[object]], types: Mapping[str, str]
 ) -> DataFrame:
-    """A few typed rows as one literal of the plan, which needs no Python workers to run."""
-    records = [dict(zip(types, row, strict=True)) for row in rows]
-    text = F.lit(json.dumps(records, default=str))
-    parsed = F.from_json(text, f"array<struct<{schema_ddl(types)}>>", {"mode": "FAILFAST"})
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+    """``literal_rows`` as a frame, which needs no Python workers to run."""
+    return spark.range(1, numPartitions=1).select(F.inline(literal_rows(rows, types)))

@@ -7,9 +7,11 @@ from itertools import product
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from crewledger.catalogue import JOBS, STREAMS
 from crewledger.operators import hierarchy
+from crewledger.operators.numbering import with_tiles
 from crewledger.operators.skew import MIN_SLICE_ROWS
 from crewledger.payroll.runs import salary_run
 from crewledger.plans.provision import provision
@@ -92,6 +94,15 @@ def test_a_pay_run_numbers_a_day_in_many_tasks_and_needs_no_scratch(sliced, comp
     assert set(scratch.glob("*")) == before
 
 
+def test_quartiles_move_only_the_slices_in_which_they_begin(sliced, tmp_path):
+    people = sliced.range(60_000).selectExpr("id", "id div 60000 AS quarter", "id div 20000 AS pay")
+    with measured(sliced, tmp_path / "log") as cost:
+        tiled = with_tiles(people, "quarter", ["pay", "id"], 4, "tile", 60_000)
+        extents = tiled.groupBy("tile").agg(F.min("id"), F.count("*")).collect()
+    assert sorted(extents) == [(index + 1, index * 15_000, 15_000) for index in range(4)]
+    assert cost.shuffled < 60_000 / 4
+
+
 def test_walks_that_converge_on_one_person_are_spread_over_tasks(sliced, tmp_path):
     # A third report to person 0. The others report to that third, and reach 0 on the second hop.
     manager = "CASE WHEN id >= 2000 THEN id % 1999 + 1 WHEN id > 0 THEN 0 END AS manager_id"

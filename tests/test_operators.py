@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from crewledger.operators import hierarchy
 from crewledger.operators.id_sets import IdCensus, id_census, rows_not_stored
-from crewledger.operators.numbering import equal_group, number_rows, number_within
+from crewledger.operators.numbering import number_rows, number_within, with_tiles
 from crewledger.operators.timeline import with_version_in_force
 from crewledger.operators.updates import conform, update_from, update_where
 from crewledger.operators.windows import running_totals, with_neighbours
 from crewledger.sources.literals import inline_rows
-from crewledger.sources.scratch import materialize_measured
+from crewledger.sources.scratch import materialize, materialize_measured
 from tests.results import by_key, rows
 
 
@@ -80,14 +80,20 @@ def test_rows_are_numbered_within_groups(cluster_like, grouped_rows):
     }
 
 
-@pytest.mark.parametrize("groups", [1, 4, 10])
-def test_equal_groups_are_those_of_ntile(spark, groups):
-    places = [(number, size) for size in range(1, 45) for number in range(1, size + 1)]
-    compared = longs(spark, places, "number", "size").select(
-        equal_group("number", "size", groups).alias("ours"),
-        F.ntile(groups).over(Window.partitionBy("size").orderBy("number")).alias("builtin"),
+@pytest.mark.parametrize("tiles", [1, 4, 10])
+def test_tiles_are_those_of_ntile(cluster_like, tiles):
+    sizes = [*range(1, 45), 1001]
+    made = [(size, number * 7 % 3, -number) for size in sizes for number in range(size)]
+    frame = materialize(longs(cluster_like, made, "size", "tied", "id"))
+    compared = with_tiles(frame, "size", ["tied", "id"], tiles, "ours", len(made)).select(
+        "ours", F.ntile(tiles).over(Window.partitionBy("size").orderBy("tied", "id"))
     )
-    assert all(ours == builtin for ours, builtin in compared.collect())
+    assert [ours == builtin for ours, builtin in compared.collect()] == [True] * len(made)
+
+
+def test_an_empty_table_has_no_tiles(spark):
+    tiled = with_tiles(longs(spark, [], "g", "id"), "g", ["id"], 4, "tile", 0)
+    assert tiled.dtypes[-1] == ("tile", "int") and tiled.isEmpty()
 
 
 def test_running_totals_carry_across_slices(cluster_like, grouped_rows):
