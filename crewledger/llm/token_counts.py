@@ -141,6 +141,29 @@ def _regions(text: str, tree: TokenTree, edits: list[dict] | None) -> tuple[str,
     return "".join([*whole, text[cursor:]]), regions
 
 
+def _trees_of(encoder: Encoder, column: pa.Array) -> list[TokenTree]:
+    return [TokenTree.over(_leaves(pre_tokens)) for pre_tokens in _measured(encoder, column)]
+
+
+def _edit_trees(encoder: Encoder, batch: pa.RecordBatch, trees: list[TokenTree]) -> Columns:
+    """Bring the trees in line with the batch's edits. Returns the new texts and the counts."""
+    before = [tree.tokens for tree in trees]
+    old_texts, edits = batch["text"].to_pylist(), batch["edits"].to_pylist()
+    edited, regions = zip(*map(_regions, old_texts, trees, edits))
+    changed = [["".join(region.parts) for region in own] for own in regions]
+    measured = _measured(encoder, pa.array(chain.from_iterable(changed), pa.string()))
+    for tree, own in zip(reversed(trees), reversed(regions)):
+        for region in reversed(own):
+            tree.replace(region.first, region.last, measured.pop())
+    return {
+        "doc_id": batch["doc_id"],
+        "text": edited,
+        "tokens_before": before,
+        "n_tokens": [tree.tokens for tree in trees],
+        "reencoded_chars": [sum(map(len, own)) for own in changed],
+    }
+
+
 def build_trees(docs: DataFrame, tokenizer: str, carry: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, ``text``, ``n_tokens``, ``tree`` and the columns in ``carry``, for every row.
 
@@ -149,8 +172,7 @@ def build_trees(docs: DataFrame, tokenizer: str, carry: Sequence[str] = ()) -> D
     definition, rows = share_tokenizer(docs.sparkSession, tokenizer), texts(docs, *carry)
 
     def build(batch: pa.RecordBatch) -> Columns:
-        measured = _measured(encoder_for(definition.value), batch["text"])
-        trees = [TokenTree.over(_leaves(pre_tokens)) for pre_tokens in measured]
+        trees = _trees_of(encoder_for(definition.value), batch["text"])
         return {**dict(zip(batch.column_names, batch.columns)), **_tree_columns(trees)}
 
     schema = StructType([*StructType.fromDDL(_TREES), *(rows.schema[name] for name in carry)])
@@ -172,22 +194,8 @@ def apply_edits(trees: DataFrame, tokenizer: str) -> DataFrame:
 
     def edit(batch: pa.RecordBatch) -> Columns:
         trees = [TokenTree.from_bytes(stored) for stored in batch["tree"].to_pylist()]
-        before = [tree.tokens for tree in trees]
-        old_texts, edits = batch["text"].to_pylist(), batch["edits"].to_pylist()
-        edited, regions = zip(*map(_regions, old_texts, trees, edits))
-        changed = [["".join(region.parts) for region in own] for own in regions]
-        column = pa.array(chain.from_iterable(changed), pa.string())
-        measured = _measured(encoder_for(definition.value), column)
-        for tree, own in zip(reversed(trees), reversed(regions)):
-            for region in reversed(own):
-                tree.replace(region.first, region.last, measured.pop())
-        return {
-            "doc_id": batch["doc_id"],
-            "text": edited,
-            **_tree_columns(trees),
-            "tokens_before": before,
-            "reencoded_chars": [sum(map(len, own)) for own in changed],
-        }
+        edited = _edit_trees(encoder_for(definition.value), batch, trees)
+        return {**edited, **_tree_columns(trees)}
 
     rows = texts(trees, "tree", F.col("edits").cast(EDITS))
     return map_portions(rows, edit, f"{_TREES}, tokens_before long, reencoded_chars long")
@@ -201,8 +209,17 @@ def _tree_columns(trees: list[TokenTree]) -> Columns:
 
 
 def count_with_edits(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Each row's ``n_tokens``, its ``edited_tokens`` after its ``edits``, and the work done."""
-    edited = apply_edits(build_trees(docs, tokenizer, carry=["edits"]), tokenizer)
-    return edited.selectExpr(
-        "doc_id", "tokens_before AS n_tokens", "n_tokens AS edited_tokens", "reencoded_chars"
-    )
+    """Each row's ``n_tokens``, its ``edited_tokens`` after its ``edits``, and the work done.
+
+    This is ``build_trees`` and then ``apply_edits``, with their rules for odd rows and edits, in
+    one pass: a task needs a single tokenizer, and neither trees nor texts leave it.
+    """
+    definition = share_tokenizer(docs.sparkSession, tokenizer)
+
+    def count(batch: pa.RecordBatch) -> Columns:
+        encoder = encoder_for(definition.value)
+        return _edit_trees(encoder, batch, _trees_of(encoder, batch["text"]))
+
+    schema = "doc_id long, tokens_before long, n_tokens long, reencoded_chars long"
+    counts = map_portions(texts(docs, F.col("edits").cast(EDITS)), count, schema)
+    return counts.toDF("doc_id", "n_tokens", "edited_tokens", "reencoded_chars")
