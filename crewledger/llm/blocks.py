@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from crewledger.llm.arrays import run_heads
 from crewledger.llm.corpus import measure, texts
 from crewledger.llm.routing import Routes
-from crewledger.llm.tasks import Columns, map_cogroups, map_groups
+from crewledger.llm.tasks import Columns, in_fixed_order, map_cogroups, map_groups
 
 # Session setting: bytes of text in a block. A task needs about fifty times as much memory.
 BLOCK_BYTES = "spark.crewledger.llm.blockBytes"
@@ -53,7 +53,7 @@ class Blocks:
 
 
 def _settled(rows: pa.Table) -> pa.Table:
-    ordered = rows.sort_by([(name, "ascending") for name in rows.column_names])
+    ordered = in_fixed_order(rows)
     return ordered.filter(run_heads(ordered["doc_id"].to_numpy()))
 
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
-from crewledger.llm.tasks import Columns, dealt_out, map_cogroups, map_groups
+from crewledger.llm.tasks import Columns, dealt_out, in_fixed_order, map_cogroups, map_groups
 
 # Session setting: the most partners of a task, a power of two.
 FAN_OUT = "spark.crewledger.llm.fanOut"
@@ -40,7 +40,10 @@ class Service(Protocol):
         """At a relay: the parcels for the given next hop."""
 
     def relay(self, parcels: pa.Table, replies: pa.Table) -> Sequence[bytes]:
-        """At a relay: the answer to each parcel, from the replies to those it forwarded."""
+        """At a relay: the answer to each parcel, from the replies to those it forwarded.
+
+        The parcels are in the same order as they were for ``forward``.
+        """
 
     def answer(self, parcels: pa.Table) -> Sequence[bytes]:
         """At a bucket: the answer to each parcel."""
@@ -79,16 +82,19 @@ class Routes:
         def replies(received: pa.Table, answers: Sequence[bytes]) -> Columns:
             return {"answer": answers} | {end: received[end] for end in ("sender", "receiver")}
 
+        def forward(received: pa.Table) -> Columns:
+            return service.forward(in_fixed_order(received), hop + 1)
+
+        def relay(received: pa.Table, answered: pa.Table) -> Columns:
+            ordered = in_fixed_order(received)
+            return replies(ordered, service.relay(ordered, answered))
+
         delivered = self.gather(parcels, "receiver")
         if hop == self.hops:
             return map_groups(delivered, lambda own: replies(own, service.answer(own)), _REPLIES)
-        onward = map_groups(delivered, lambda own: service.forward(own, hop + 1), service.PARCELS)
-        return map_cogroups(
-            delivered,
-            self.gather(self.ask(onward, service, hop + 1), "sender"),
-            lambda own, answered: replies(own, service.relay(own, answered)),
-            _REPLIES,
-        )
+        onward = map_groups(delivered, forward, service.PARCELS)
+        returned = self.gather(self.ask(onward, service, hop + 1), "sender")
+        return map_cogroups(delivered, returned, relay, _REPLIES)
 
 
 def pack(values: np.ndarray) -> bytes:

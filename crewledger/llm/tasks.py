@@ -92,6 +92,11 @@ def map_cogroups(
     return left.cogroup(right).applyInArrow(run, schema)
 
 
+def in_fixed_order(group: pa.Table) -> pa.Table:
+    """Sort by all columns, since a shuffle may deliver a group in another order at each read."""
+    return group.sort_by([(name, "ascending") for name in group.column_names])
+
+
 def _prepare(spark: SparkSession, schema: str | StructType) -> Callable[[Columns], pa.RecordBatch]:
     """Make this package importable in tasks, and return the conversion of their results."""
     _ship_package(spark.sparkContext)

@@ -11,10 +11,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from crewledger.llm import routing
 from crewledger.llm.arrays import offsets_of
 from crewledger.llm.repeats import remove_repeats, repeat_report
 from crewledger.llm.stretches import find_stretches
 from crewledger.llm.suffix_array import suffix_array
+from crewledger.llm.tasks import map_cogroups
 from tests.llm.corpora import ODD_TEXTS, Rows, documents, stored_rows, text_of, tuples
 
 STRINGS = st.lists(st.lists(st.sampled_from(b"aab\x00\xff"), max_size=40).map(bytes), max_size=8)
@@ -97,6 +99,16 @@ def test_boilerplate_in_thousands_of_contexts_is_removed_exactly(spread):
     assert tuples(remove_repeats(documents(spread, rows))) == brute_force(rows)
 
 
+def test_relays_do_not_depend_on_the_order_in_which_a_shuffle_delivers(spread, monkeypatch):
+    def delivered_backwards(left, right, work, schema):
+        return map_cogroups(left, right, lambda ours, theirs: work(ours[::-1], theirs), schema)
+
+    # On one machine a shuffle is always read in the same order, but between executors it is not.
+    monkeypatch.setattr(routing, "map_cogroups", delivered_backwards)
+    rows = [(seed, f"{text_of(seed + 100, 40)} {text_of(seed % 70, 60)}") for seed in range(200)]
+    assert tuples(remove_repeats(documents(spread, rows))) == brute_force(rows)
+
+
 def test_an_empty_table_and_a_table_without_repeats(spark):
     assert tuples(remove_repeats(documents(spark, []))) == []
     for rows in ([(1, None)], [(1, text_of(1, 50)), (2, text_of(2, 50))]):
