@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from crewledger import policy
 from crewledger.functions.dates import month_number, month_start
 from crewledger.functions.money import ratio
+from crewledger.operators.partitions import tasks_for_rows
 from crewledger.operators.timeline import overlaps, stretches_in_force
 from crewledger.operators.windows import running_totals
 from crewledger.policy import Period
@@ -54,9 +55,12 @@ def prorated_salaries(
     # greatest and least skip nulls, so an open end falls back on the other bound.
     start = F.greatest("hire_date", first)
     end = F.least("dismiss_date", last)
+    people = tables["employees"].filter(start <= end)
+    months = people.agg(F.sum(month_number(end) - month_number(start) + 1)).first()[0]
+    tasks = tasks_for_rows(spark, months or 0)
+    # People are shuffled before they turn into months, which stay in place for the join and sum.
     employed = (
-        tables["employees"]
-        .filter(start <= end)
+        people.repartition(tasks, "id")
         .withColumn("month", F.explode(F.sequence(month_number(start), month_number(end))))
         .select(
             F.col("id").alias("employee_id"),
@@ -74,7 +78,7 @@ def prorated_salaries(
     days = F.when(F.col("version_id").isNotNull(), shared).otherwise(0)
     days_employed = F.datediff("last_day", "first_day") + 1
     return (
-        employed.join(stretches, applies, "left")
+        employed.join(stretches.repartition(tasks, "owner"), applies, "left")
         .groupBy(*employed.columns)
         .agg(F.sum(days).alias("covered"), F.sum(days * F.col("salary_amount")).alias("weighted"))
         .select(

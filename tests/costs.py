@@ -19,11 +19,13 @@ _TABLE_PATH = re.compile(r"/(\w+)(\.parquet|/write=)")
 class Cost:
     """Rows written to shuffles, rows read by the name of their table, and every plan's nodes.
 
-    ``largest_task`` is the most rows that one task read from shuffles.
+    ``largest_task`` is the most rows that one task read from shuffles, and ``most_groups`` the
+    most that one aggregate put out in one task.
     """
 
     shuffled: int = 0
     largest_task: int = 0
+    most_groups: int = 0
     scanned: Counter = field(default_factory=Counter)
     nodes: list[str] = field(default_factory=list)
 
@@ -54,13 +56,15 @@ def measured(spark: SparkSession, folder: Path) -> Iterator[Cost]:
         context.removeSparkListener(log)
         log.stop()
 
-    scans = {}
+    scans, aggregates = {}, set()
     for event in map(json.loads, (folder / "events").read_text().splitlines()):
         for node in _nodes(event.get("sparkPlanInfo")):
             cost.nodes.append(node["simpleString"])
+            counters = {metric["name"]: metric["accumulatorId"] for metric in node["metrics"]}
             if table := _TABLE_PATH.search(node["metadata"].get("Location", "")):
-                counters = {metric["name"]: metric["accumulatorId"] for metric in node["metrics"]}
                 scans[counters["number of output rows"]] = table[1]
+            if node["nodeName"].endswith("Aggregate"):
+                aggregates.add(counters["number of output rows"])
         if metrics := event.get("Task Metrics"):
             cost.shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             received = metrics["Shuffle Read Metrics"]["Total Records Read"]
@@ -68,6 +72,8 @@ def measured(spark: SparkSession, folder: Path) -> Iterator[Cost]:
             for counter in event["Task Info"]["Accumulables"]:
                 if counter["ID"] in scans:
                     cost.scanned[scans[counter["ID"]]] += int(counter["Update"])
+                if counter["ID"] in aggregates:
+                    cost.most_groups = max(cost.most_groups, int(counter["Update"]))
 
 
 def _nodes(plan: dict | None) -> Iterator[dict]:
