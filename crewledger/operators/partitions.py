@@ -9,9 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crewledger.operators.skew import estimated_rows
+
 # Session setting: how many rows one task of such a shuffle should get.
 TASK_ROWS = "spark.crewledger.taskRows"
 _DEFAULT_TASK_ROWS = 400_000
+# Spark takes a source of unknown size, such as an RDD or JDBC, to have 2 ** 63 bytes.
+_IMPLAUSIBLE_ROWS = 1 << 50
+# A task with so many times its share holds about as much as one that buffers a whole input split.
+_MOST_SHARES = 8
 
 
 def tasks_for_rows(spark: SparkSession, row_count: int) -> int:
@@ -19,3 +25,15 @@ def tasks_for_rows(spark: SparkSession, row_count: int) -> int:
     task_rows = int(spark.conf.get(TASK_ROWS, str(_DEFAULT_TASK_ROWS)))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(-(-row_count // task_rows), min(spark.sparkContext.defaultParallelism, partitions))
+
+
+def tasks_for_table(table: DataFrame) -> int:
+    """``tasks_for_rows`` by the size of a table's files. Only if that is unknown is it read.
+
+    To write to more partitions than its bypass threshold, Spark buffers all that a scan task
+    reads. So the count rests at that threshold for as long as larger tasks need less memory.
+    """
+    spark, rows = table.sparkSession, estimated_rows(table)
+    tasks = tasks_for_rows(spark, rows if rows < _IMPLAUSIBLE_ROWS else table.count())
+    unbuffered = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return unbuffered if unbuffered < tasks <= _MOST_SHARES * unbuffered else tasks

@@ -18,6 +18,7 @@ from crewledger.operators.departments import (
     with_department,
 )
 from crewledger.operators.joins import Salting
+from crewledger.operators.partitions import tasks_for_table
 from crewledger.operators.timeline import covers, of_latest_version, with_version_in_force
 from crewledger.policy import Indexation, Period
 from crewledger.sources.snapshot import payments_in
@@ -114,7 +115,7 @@ def cost_by_historical_department(spark: SparkSession, source: Source) -> DataFr
     # This one shuffle of the payments serves the sum per day and both joins.
     paydays = (
         salting.scatter(tables["payroll"])
-        .repartition(*key)
+        .repartition(tasks_for_table(tables["payroll"]), *key)
         .groupBy(*key, "payment_date")
         .agg(F.count("*").alias("payments"), total_paid().alias("amount"))
     )

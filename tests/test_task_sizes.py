@@ -6,7 +6,10 @@ from datetime import date
 
 import pytest
 
+from crewledger.operators.partitions import tasks_for_table
 from crewledger.payroll.statements import prorated_salaries
+from crewledger.reports.cost_breakdown import cost_by_historical_department
+from crewledger.sources.warehouse import open_tables
 from tests.costs import measured
 
 ROWS_PER_TASK = 1000
@@ -40,6 +43,18 @@ def staff(spark, people):
     }
 
 
+def payroll(spark, people):
+    """A salary for each of so many employees on each of 24 days in one quarter."""
+    return spark.range(0, 24 * people, numPartitions=2).selectExpr(
+        "id",
+        "id div 24 AS employee_id",
+        "'Salary' AS payment_type",
+        "CAST(100 AS decimal(18,2)) AS amount",
+        "date_add(DATE '2025-01-01', int(id % 24)) AS payment_date",
+        "bigint(NULL) AS bonus_type_id",
+    )
+
+
 @pytest.mark.parametrize("people", [250, 1000])
 def test_prorating_holds_a_bounded_number_of_months_in_a_task(narrow, tmp_path, people):
     with measured(narrow, tmp_path / "log") as cost:
@@ -47,3 +62,28 @@ def test_prorating_holds_a_bounded_number_of_months_in_a_task(narrow, tmp_path,
         assert earned.toArrow()["earned"].to_pylist() == [100] * 24 * people
     assert 0 < cost.most_groups < 2 * ROWS_PER_TASK
     assert cost.shuffled < 12 * people
+
+
+@pytest.mark.parametrize("people", [250, 1000])
+def test_past_costs_hold_a_bounded_number_of_paydays_in_a_task(narrow, company, tmp_path, people):
+    tables = {**open_tables(narrow, company()), **staff(narrow, people)}
+    tables["payroll"] = payroll(narrow, people)
+    with measured(narrow, tmp_path / "log") as cost:
+        charged = cost_by_historical_department(narrow, tables).collect()
+    assert charged == [("Board", date(2025, 1, 1), 24 * people, 2400 * people, 0)]
+    assert 0 < cost.most_groups < 2 * ROWS_PER_TASK
+
+
+def test_a_payroll_of_unknown_size_is_shared_out_by_its_count(narrow, company, tmp_path):
+    payments = payroll(narrow, 250)
+    tables = {**open_tables(narrow, company()), **staff(narrow, 250)}
+    tables["payroll"] = narrow.createDataFrame(payments.rdd, payments.schema)
+    with measured(narrow, tmp_path / "log") as cost:
+        assert cost_by_historical_department(narrow, tables).first().payments == 6000
+    assert 0 < cost.most_groups < 2 * ROWS_PER_TASK
+
+
+def test_the_number_of_tasks_follows_the_rows_but_rests_at_the_bypass_threshold(narrow):
+    shares = [50, 300, 1600, 1601, 50_000]
+    counts = [tasks_for_table(narrow.range(share * ROWS_PER_TASK)) for share in shares]
+    assert counts == [50, 200, 200, 1601, 50_000]
