@@ -13,7 +13,8 @@ from crewledger.functions.columns import first_match
 from crewledger.functions.dates import calendar_period, each_day, within
 from crewledger.functions.money import total_paid
 from crewledger.functions.people import employed_on
-from crewledger.operators.joins import fits_broadcast, salted_lookup
+from crewledger.operators.joins import Salting, fits_broadcast, salted_lookup
+from crewledger.operators.partitions import tasks_for_table
 from crewledger.operators.timeline import versions_on
 from crewledger.schema import BONUS, MONEY_TOTAL, MONTHLY_BONUS, PAYROLL, SALARY
 from crewledger.sources.scratch import materialize
@@ -23,14 +24,24 @@ from crewledger.sources.warehouse import Source, open_tables
 
 def duplicate_payments(spark: SparkSession, source: Source) -> DataFrame:
     """Find payments that were entered more than once under different ids, and the excess paid."""
-    values = PAYROLL.columns[1:]
+    payroll, values = open_tables(spark, source)["payroll"], PAYROLL.columns[1:]
+    tasks, salting = tasks_for_table(payroll), Salting.sampled(payroll, values)
+
+    def merged(entries: DataFrame, *key: str) -> DataFrame:
+        # Most payments are unique, so merging before the shuffle would hold all that a task reads.
+        groups = entries.repartition(tasks, *key).groupBy(*key)
+        return groups.agg(F.min("id").alias("id"), F.sum("copies").alias("copies"))
+
+    entries, is_repeated = payroll.withColumn("copies", F.lit(1)), F.col("copies") > 1
+    if salting.hot:
+        # A payment with too many copies for one task is merged in parts first.
+        parts = merged(salting.scatter(entries), *values, "_salt")
+        entries = parts.filter(is_repeated | salting.hot.is_hot)
     excess = (F.col("amount") * (F.col("copies") - 1)).cast(MONEY_TOTAL)
     return (
-        open_tables(spark, source)["payroll"]
-        .groupBy(*values)
-        .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
-        .filter(F.col("copies") > 1)
-        .select("first_id", *values, "copies", excess.alias("excess_amount"))
+        merged(entries, *values)
+        .filter(is_repeated)
+        .select(F.col("id").alias("first_id"), *values, "copies", excess.alias("excess_amount"))
     )
 
 

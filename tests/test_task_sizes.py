@@ -5,10 +5,14 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from crewledger.operators.partitions import tasks_for_table
+from crewledger.operators.skew import MIN_SLICE_ROWS
+from crewledger.payroll.audits import duplicate_payments
 from crewledger.payroll.statements import prorated_salaries
 from crewledger.reports.cost_breakdown import cost_by_historical_department
+from crewledger.sources.scratch import materialize
 from crewledger.sources.warehouse import open_tables
 from tests.costs import measured
 
@@ -83,6 +87,32 @@ def test_a_payroll_of_unknown_size_is_shared_out_by_its_count(narrow, company, t
     assert 0 < cost.most_groups < 2 * ROWS_PER_TASK
 
 
+@pytest.mark.parametrize("people", [250, 1000])
+def test_finding_duplicates_holds_a_bounded_number_of_payments_in_a_task(narrow, tmp_path, people):
+    payments = payroll(narrow, people)
+    again = payments.filter("id = 24").withColumn("id", F.col("id") + 10**6)
+    with measured(narrow, tmp_path / "log") as cost:
+        found = duplicate_payments(narrow, {"payroll": payments.union(again)}).collect()
+    assert found == [(24, 1, "Salary", 100, date(2025, 1, 1), None, 2, 100)]
+    assert 0 < cost.most_groups < 2 * ROWS_PER_TASK
+
+
+def test_very_many_copies_of_one_payment_are_spread_and_all_counted(spark, tmp_path):
+    session, day = spark.newSession(), date(2025, 1, 1)
+    session.conf.set("spark.crewledger.taskRows", str(ROWS_PER_TASK))
+    session.conf.set(MIN_SLICE_ROWS, "500")
+    pooled = F.expr("CASE WHEN id >= 12000 THEN -1 WHEN id = 9 THEN 8 ELSE id END")
+    payments = payroll(session, 1000).withColumn("payment_date", F.lit(day))
+    tables = {"payroll": materialize(payments.withColumn("employee_id", pooled))}
+    with measured(session, tmp_path / "log") as cost:
+        found = duplicate_payments(session, tables).collect()
+    assert sorted(found) == [
+        (8, 8, "Salary", 100, day, None, 2, 100),
+        (12_000, -1, "Salary", 100, day, None, 12_000, 1_199_900),
+    ]
+    assert cost.largest_task < 4 * ROWS_PER_TASK
+
+
 def test_the_number_of_tasks_follows_the_rows_but_rests_at_the_bypass_threshold(narrow):
     shares = [50, 300, 1600, 1601, 50_000]
     counts = [tasks_for_table(narrow.range(share * ROWS_PER_TASK)) for share in shares]
