@@ -63,7 +63,7 @@ def measured(spark: SparkSession, folder: Path) -> Iterator[Cost]:
             counters = {metric["name"]: metric["accumulatorId"] for metric in node["metrics"]}
             if table := _TABLE_PATH.search(node["metadata"].get("Location", "")):
                 scans[counters["number of output rows"]] = table[1]
-            if node["nodeName"].endswith("Aggregate"):
+            if node["nodeName"].endswith("Aggregate") and "number of output rows" in counters:
                 aggregates.add(counters["number of output rows"])
         if metrics := event.get("Task Metrics"):
             cost.shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
