Stop monthly_payroll_close from rereading the past every month

Symptom: Every month of a close read the whole stored payroll for its highest id, read the closed salary versions six times, and worked out its new changes and who was already paid several times over.
Evidence: With 200,000 employees and 6.9 million payments, five months read 76.2 million rows: 37.2 million to find highest ids and 13.7 million to close open versions.
Fix: Stored files are searched only for ids above those already given out and for versions late enough to block a change, so Parquet statistics skip them; closing versions leaves out files without open ones; new changes and the join with stored payments are computed once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2022 -> 1479 s, shuffle 2.32 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 4.89 -> 2.60 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 232 -> 232 MB; at 6 GB of input CPU 6286 -> 4471 s, shuffle 20.69 -> 17.23 GB, spill 0.00 -> 0.00 GB, read 30.19 -> 15.33 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 437 -> 369 MB; with hot keys, at 1 GB of input CPU 1805 -> 1450 s, shuffle 2.26 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 2.57 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 232 -> 232 MB.

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from crewledger.history import replay
 from crewledger.history.versions import record_versions
 from crewledger.operators.joins import not_yet_seen
-from crewledger.schema import SALARY_HISTORY
+from crewledger.schema import EMPLOYEE_CHANGES, SALARY_HISTORY
 from crewledger.sources.draft import Draft
-from crewledger.sources.scratch import materialize
+from crewledger.sources.scratch import materialize, materialize_measured
 from crewledger.sources.warehouse import Source, open_tables, open_warehouse
 
 JUDGED_CHANGES = "judged_changes"
@@ -34,8 +34,17 @@ def merge_changes(draft: Draft, changes: DataFrame) -> None:
 
     Every change is appended to ``judged_changes``, the rejected ones with their ``reason``.
     """
-    fresh = not_yet_seen(changes, draft.get(JUDGED_CHANGES))
-    screened = materialize(replay.screen(fresh, replay.starting_points(draft), draft))
+    fresh, measured = materialize_measured(
+        not_yet_seen(changes, draft.get(JUDGED_CHANGES)).select(*EMPLOYEE_CHANGES.columns),
+        first_day=F.min(F.unix_date(F.col("changed_at").cast("date"))),
+    )
+    # A version that starts before all these changes stands in the way of none of them.
+    first_day = F.date_from_unix_date(F.lit(measured["first_day"]))
+    start = {
+        "employees": draft["employees"],
+        "salary_history": draft["salary_history"].filter(F.col("date_from") >= first_day),
+    }
+    screened = materialize(replay.screen(fresh, replay.starting_points(start), draft))
     versions = draft.with_new_ids(
         "salary_history", replay.accepted_versions(screened), ["changed_at", "change_id"]
     )

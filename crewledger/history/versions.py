@@ -33,12 +33,17 @@ def open_versions(employees: DataFrame, date_from: Column) -> DataFrame:
     )
 
 
+def closed_versions(history: DataFrame) -> DataFrame:
+    """The versions that have an end, which new ones never change."""
+    return history.filter(~F.expr(_IS_OPEN))
+
+
 def with_versions(history: DataFrame, versions: DataFrame, earliest: DataFrame) -> DataFrame:
-    """The history with ``versions`` added and the open versions that they follow closed.
+    """The open versions of a history with ``versions`` added, and closed where those follow them.
 
     ``earliest`` holds the first new version of each employee. Their open versions end the day
-    before it, except that one which starts on that very day is superseded. Closed versions,
-    which are most of a history, take no part in the join.
+    before it, except that one which starts on that very day is superseded. The history's
+    ``closed_versions``, which are most of it, are left out.
     """
     starts = earliest.select("employee_id", F.col("date_from").alias("next_from"))
     formerly_open = (
@@ -47,11 +52,11 @@ def with_versions(history: DataFrame, versions: DataFrame, earliest: DataFrame)
         .withColumn("date_to", F.date_sub("next_from", 1))
         .drop("next_from")
     )
-    return union_all([history.filter(~F.expr(_IS_OPEN)), formerly_open, versions])
+    return union_all([formerly_open, versions])
 
 
 def record_versions(draft: Draft, versions: DataFrame, earliest: DataFrame) -> None:
     """Apply ``with_versions`` to ``salary_history``. Closed versions are not rewritten."""
-    changed = with_versions(draft["salary_history"].filter(_IS_OPEN), versions, earliest)
+    changed = with_versions(draft.rows_where("salary_history", _IS_OPEN), versions, earliest)
     draft.replace_where("salary_history", _IS_OPEN, changed.filter(_IS_OPEN))
-    draft.append("salary_history", changed.filter(~F.expr(_IS_OPEN)))
+    draft.append("salary_history", closed_versions(changed))

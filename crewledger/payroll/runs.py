@@ -23,6 +23,7 @@ from crewledger.policy import Period
 from crewledger.schema import BONUS, MONTHLY_BONUS, PAYROLL, SALARY
 from crewledger.sources.draft import Draft
 from crewledger.sources.literals import inline_rows
+from crewledger.sources.scratch import materialize
 from crewledger.sources.snapshot import Tables, payments_in
 from crewledger.sources.warehouse import Source, open_warehouse, step_name
 
@@ -87,7 +88,8 @@ class PayRun:
         paid = stored.select("employee_id", slot.alias("slot")).distinct()
         paid = paid.withColumn("already_paid", F.lit(True))
         joined = due.withColumn("slot", slot).join(paid, ["employee_id", "slot"], "left")
-        return joined.drop("slot").fillna(False, ["already_paid"])
+        # Checking, numbering and reporting the run would each repeat the join with the payroll.
+        return materialize(joined.drop("slot").fillna(False, ["already_paid"]))
 
     def attempt(self, draft: Draft, report: str, refusal: str | None = None) -> str | None:
         """Append what is due to ``payroll``, or else return why nothing was.

@@ -98,7 +98,7 @@ class Draft(Tables):
 
         The other rows stay in their files. The condition must never be null.
         """
-        table, rest = self._settled(self._tables[name]), f"NOT ({condition})"
+        table, rest = self._settled(self._tables[name]), _negated(condition)
         if any(part.supersedes or part.only not in (None, condition, rest) for part in table.parts):
             self.replace(name, self[name].filter(rest))
         else:
@@ -113,11 +113,17 @@ class Draft(Tables):
             self.replace(name, self[name])
 
     def last_id(self, name: str) -> int:
-        """A table's highest id, 0 if it is empty. Only parts written elsewhere are scanned."""
+        """A table's highest id, 0 if it is empty.
+
+        Only parts written elsewhere are searched, and only for ids above those noted while
+        writing. Once ids have been given out, the files' statistics answer that without a row read.
+        """
         table = self._settled(self._tables[name])
-        highest = [part.last_id for part in table.parts]
+        highest = [part.last_id for part in table.parts if part.last_id is not None]
         if foreign := tuple(part for part in table.parts if part.last_id is None):
             rows = StoredTable(table.types, foreign).read(self.spark)
+            if highest:
+                rows = rows.filter(F.col("id") > max(highest))
             highest.append(rows.agg(F.max("id")).first()[0])
         return max((value for value in highest if value is not None), default=0)
 
@@ -132,6 +138,12 @@ class Draft(Tables):
         """A table, without the files of months that lie outside all the periods."""
         return self._settled(self._tables[name]).read(self.spark, periods)
 
+    def rows_where(self, name: str, condition: str) -> DataFrame:
+        """The rows that meet a SQL condition, skipping files where ``replace_where`` left none."""
+        table = self._settled(self._tables[name])
+        parts = tuple(part for part in table.parts if part.only != _negated(condition))
+        return replace(table, parts=parts).read(self.spark).filter(condition)
+
     def narrowed(self, name: str, narrow: Narrowing) -> DataFrame:
         """``narrow(self[name])``, for a selection by the table's key. No other rows move."""
         return self._settled(self._tables[name]).read(self.spark, narrow=narrow)
@@ -224,6 +236,10 @@ class Draft(Tables):
         return replace(table, parts=tuple(part for part in parts if part))
 
 
+def _negated(condition: str) -> str:
+    return f"NOT ({condition})"
+
+
 def _is_small(part: Part) -> bool:
     is_plain = not part.supersedes and (part.by_month or not part.base_path)
     return is_plain and part.rows is not None and part.rows < SMALL_PART_ROWS

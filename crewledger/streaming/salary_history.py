@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crewledger.history import replay
 from crewledger.history.upkeep import JUDGED_CHANGES
-from crewledger.history.versions import TRACKED, with_versions
+from crewledger.history.versions import TRACKED, closed_versions, with_versions
 from crewledger.operators.joins import not_yet_seen, union_all
 from crewledger.operators.numbering import number_rows
 from crewledger.operators.updates import update_from
@@ -102,7 +102,8 @@ def merge_changes(draft: Draft, rows: DataFrame) -> None:
     remembered = remembered.withColumnsRenamed({"id": "version_id", "change_id": "id"})
     changes = union_all([screened, remembered])
     versions = materialize(replay.accepted_versions(changes).withColumnRenamed("version_id", "id"))
-    history = with_versions(start["salary_history"], versions, versions.filter("is_first"))
+    recent = with_versions(start["salary_history"], versions, versions.filter("is_first"))
+    history = union_all([closed_versions(start["salary_history"]), recent])
     values = replay.with_final_values(start["employees"], changes, versions)
     employees = update_from(
         batch.touched(draft, "employees", "id"), values.select("id", *replay.ASSIGNABLE), "id"
