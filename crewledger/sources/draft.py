Read and write employees once per batch in stream_employee_records

Symptom: Updates and dismissals each read the present employees and each wrote them back, so every batch left two more upserts for all later reads to sift.
Evidence: With 200,000 employees and three batches, reading the present employees took 36 table scans, and Spark found the batch's keys anew for each of them; the last such read alone ran 26 stages.
Fix: Both feeds are applied to one read of the employees they touch, who are then written once, and a table with upserts is matched with the batch's keys after its files are combined instead of upsert by upsert.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1259 -> 1107 s, shuffle 1.33 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 12.03 -> 7.10 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 197 -> 197 MB; at 6 GB of input CPU 3896 -> 3126 s, shuffle 20.42 -> 16.80 GB, spill 0.00 -> 0.00 GB, read 85.21 -> 43.80 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 621 -> 621 MB; with hot keys, at 1 GB of input CPU 1245 -> 1103 s, shuffle 1.21 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 11.91 -> 7.06 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 306 -> 306 MB.

@@ -109,9 +109,13 @@ class Draft(Tables):
     def upsert(self, name: str, rows: DataFrame, key: str) -> None:
         """Put ``rows`` in place of the stored rows with the same ``key``, writing only them."""
         self._add_part(name, rows, supersedes=key)
-        if sum(bool(part.supersedes) for part in self._tables[name].parts) > MAX_UPSERT_PARTS:
+        if self.upsert_count(name) > MAX_UPSERT_PARTS:
             self.replace(name, self[name])
 
+    def upsert_count(self, name: str) -> int:
+        """How many upserts a table has had since it was last rewritten."""
+        return sum(bool(part.supersedes) for part in self._tables[name].parts)
+
     def last_id(self, name: str) -> int:
         """A table's highest id, 0 if it is empty.
 

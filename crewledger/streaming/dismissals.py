@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crewledger.operators.joins import flag_unknown, not_yet_seen
+from crewledger.operators.joins import flag_unknown, not_yet_seen, sized
+from crewledger.operators.updates import update_where
 from crewledger.schema import DISMISSED_EMPLOYEES
 from crewledger.sources.draft import Draft
 from crewledger.sources.scratch import materialize
@@ -31,7 +30,15 @@ def maintain_dismissals(
     batch writes only the employees it touches. Entries of unknown people are appended to
     ``rejected_dismissals``.
     """
-    merge = partial(merge_dismissals, check_reasons=False)
+
+    def merge(draft: Draft, rows: DataFrame) -> None:
+        batch = Batch(rows)
+        if not batch.size:
+            return
+        employees = materialize(batch.touched(draft, "employees", "id"))
+        dated = merge_dismissals(draft, batch, employees, check_reasons=False)
+        draft.upsert("employees", dated, "id")
+
     return maintain(warehouse, "dismissals", log, prepare_dismissals, merge, interval)
 
 
@@ -49,15 +56,20 @@ def prepare_dismissals(draft: Draft) -> None:
             draft.create(name, DISMISSED_EMPLOYEES.types | extra)
 
 
-def merge_dismissals(draft: Draft, rows: DataFrame, check_reasons: bool = True) -> None:
-    """Take one batch of log entries into the log and onto the employees."""
-    batch = Batch(rows)
+def merge_dismissals(
+    draft: Draft, batch: Batch, employees: DataFrame, check_reasons: bool = True
+) -> DataFrame:
+    """Take a batch of entries into the log, and return ``employees`` with their new dates.
+
+    ``employees`` holds the present rows of at least those whom the batch touches, and should be
+    cheap to scan. The caller writes the result.
+    """
     if not batch.size:
-        return
-    log, employees = draft[_LOG], materialize(batch.touched(draft, "employees", "id"))
+        return employees
+    log = draft[_LOG]
     judged = log.select("id").union(draft[REJECTED_DISMISSALS].select("id"))
-    fresh = not_yet_seen(rows, batch.narrow(judged, "id", key="id"))
-    checked = flag_unknown(fresh, "employee_id", employees, "stranger")
+    fresh = not_yet_seen(batch.rows, batch.narrow(judged, "id", key="id"))
+    checked = flag_unknown(fresh, "employee_id", employees, "stranger", among=batch.rows)
     reason = F.when(F.col("stranger"), "unknown_employee")
     if check_reasons:
         checked = flag_unknown(checked, "dismissal_reason_id", draft["dismissal_reasons"], "vague")
@@ -68,5 +80,7 @@ def merge_dismissals(draft: Draft, rows: DataFrame, check_reasons: bool = True)
     draft.append(REJECTED_DISMISSALS, checked.dropna(subset="reason"))
 
     latest = latest_log_entries(batch.narrow(log, "employee_id").union(accepted))
-    dated = employees.join(latest.selectExpr("employee_id AS id", "logged_date"), "id")
-    draft.upsert("employees", dated.withColumn("dismiss_date", F.col("logged_date")), "id")
+    dates = latest.selectExpr("employee_id AS id", "logged_date", "true AS is_logged")
+    joined = employees.join(sized(dates), "id", "left")
+    dated = update_where(joined, F.col("is_logged"), {"dismiss_date": F.col("logged_date")})
+    return dated.select(*employees.columns)

@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from crewledger.history.replay import ASSIGNABLE
 from crewledger.operators.joins import union_all
 from crewledger.sources.draft import Draft
+from crewledger.sources.scratch import materialize
 from crewledger.sources.snapshot import Tables
 from crewledger.sources.warehouse import Warehouse
 from crewledger.streaming.dismissals import merge_dismissals, prepare_dismissals
-from crewledger.streaming.runner import maintain
+from crewledger.streaming.runner import Batch, maintain
 from crewledger.streaming.salary_history import following_other_jobs, merge_changes, prepare_changes
 
 
@@ -55,6 +56,13 @@ def _prepare(draft: Draft) -> None:
 
 
 def _merge(draft: Draft, rows: DataFrame) -> None:
+    """Read the employees whom either feed touches once, apply both feeds, and write them once."""
+    both = Batch(rows.selectExpr("coalesce(change.employee_id, entry.employee_id) AS employee_id"))
+    if not both.size:
+        return
+    changes = Batch(rows.dropna(subset="change").select("change.*"))
+    entries = Batch(rows.dropna(subset="entry").select("entry.*"))
     with following_other_jobs(draft):
-        merge_changes(draft, rows.dropna(subset="change").select("change.*"))
-        merge_dismissals(draft, rows.dropna(subset="entry").select("entry.*"))
+        employees = materialize(both.touched(draft, "employees", "id"))
+        dated = merge_dismissals(draft, entries, employees)
+        draft.upsert("employees", merge_changes(draft, changes, dated), "id")

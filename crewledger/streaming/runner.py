@@ -35,21 +35,26 @@ class Batch:
         self.size, *ranges = rows.agg(F.count("*"), *ends).first()
         self._ranges = dict(zip(keys, ranges, strict=True))
 
-    def narrow(self, table: DataFrame, column: str, key: str = "employee_id") -> DataFrame:
+    def narrow(
+        self, table: DataFrame, column: str, key: str = "employee_id", how: str = "left_semi"
+    ) -> DataFrame:
         """The rows of ``table`` whose ``column`` has one of this batch's values of ``key``.
 
         Files outside the range of those values are skipped, and unless the batch is huge the
-        table is filtered where it lies, without a shuffle.
+        table is filtered where it lies, without a shuffle. The values are distinct, so ``how`` may
+        also be ``"inner"``, which gives the same rows.
         """
         keys = self.rows.select(F.col(key).alias(column)).distinct()
         if self.size <= MAX_BROADCAST_KEYS:
             keys = F.broadcast(keys)
         in_range = table.filter(F.col(column).between(*self._ranges[key]))
-        return lookup(in_range, keys, column, "left_semi")
+        return lookup(in_range, keys, column, how)
 
     def touched(self, draft: Draft, name: str, column: str, key: str = "employee_id") -> DataFrame:
         """``narrow`` for a table that may have had upserts by ``column``."""
-        return draft.narrowed(name, lambda rows: self.narrow(rows, column, key))
+        # Spark would copy a semi join onto every upsert's files, and find the keys anew for each.
+        how = "inner" if draft.upsert_count(name) else "left_semi"
+        return draft.narrowed(name, lambda rows: self.narrow(rows, column, key, how))
 
 
 def read_feed(

@@ -47,8 +47,12 @@ def maintain_salary_history(
     """
 
     def merge(draft: Draft, rows: DataFrame) -> None:
+        batch = Batch(rows)
+        if not batch.size:
+            return
         with following_other_jobs(draft):
-            merge_changes(draft, rows)
+            employees = batch.touched(draft, "employees", "id")
+            draft.upsert("employees", merge_changes(draft, batch, employees), "id")
 
     return maintain(warehouse, "salary_history", changes, prepare_changes, merge, interval)
 
@@ -72,11 +76,14 @@ def following_other_jobs(draft: Draft) -> Iterator[None]:
         draft.clone(_LEFT.format(name), name)
 
 
-def merge_changes(draft: Draft, rows: DataFrame) -> None:
-    """Take in one batch of changes, within ``following_other_jobs``."""
-    batch = Batch(rows)
+def merge_changes(draft: Draft, batch: Batch, employees: DataFrame) -> DataFrame:
+    """Take a batch of changes into the history, and return ``employees`` with their new values.
+
+    ``employees`` holds the present rows of at least those whom the batch touches. The caller
+    writes the result, all within ``following_other_jobs``.
+    """
     if not batch.size:
-        return
+        return employees
     found_staff, found_history = map(_FOUND.format, _KEPT_CURRENT)
     start = {
         "employees": materialize(batch.touched(draft, found_staff, "id")),
@@ -86,7 +93,7 @@ def merge_changes(draft: Draft, rows: DataFrame) -> None:
         "positions": draft["positions"],
         "employees": batch.touched(draft, found_staff, "id", key="manager_id"),
     }
-    fresh = not_yet_seen(rows, batch.touched(draft, JUDGED_CHANGES, "id", key="id"))
+    fresh = not_yet_seen(batch.rows, batch.touched(draft, JUDGED_CHANGES, "id", key="id"))
     # Each change reserves the id that its version gets, should it ever make one.
     screened = number_rows(
         replay.screen(fresh, replay.starting_points(start), known),
@@ -105,9 +112,6 @@ def merge_changes(draft: Draft, rows: DataFrame) -> None:
     recent = with_versions(start["salary_history"], versions, versions.filter("is_first"))
     history = union_all([closed_versions(start["salary_history"]), recent])
     values = replay.with_final_values(start["employees"], changes, versions)
-    employees = update_from(
-        batch.touched(draft, "employees", "id"), values.select("id", *replay.ASSIGNABLE), "id"
-    )
     draft.upsert(JUDGED_CHANGES, replay.with_rejection(changes, versions), "id")
     draft.upsert("salary_history", history, "employee_id")
-    draft.upsert("employees", employees, "id")
+    return update_from(employees, values.select("id", *replay.ASSIGNABLE), "id")

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import count
 
 import pytest
 
+from crewledger.catalogue import STREAMS
 from crewledger.history.upkeep import JUDGED_CHANGES, apply_changes
 from crewledger.plans.closing import monthly_payroll_close
 from crewledger.sources.warehouse import open_tables, open_warehouse
+from crewledger.streaming.dismissals import REJECTED_DISMISSALS
+from crewledger.streaming.records import employee_records
+from crewledger.streaming.runner import Batch, read_feed
 from tests.costs import measured
-from tests.records import change, employee, payment, version
+from tests.records import change, employee, log_entry, payment, version, write_table
 from tests.results import lines, rows
 
 PEOPLE = range(1, 21)
@@ -25,6 +30,23 @@ def shuffling(spark):
     return session
 
 
+@pytest.fixture
+def deliver(shuffling, target, tmp_path):
+    """Streams one more batch, given as a list of rows per feed, and returns what it cost."""
+    numbers = count()
+
+    def run(name: str, source: str, *batch: list[dict]):
+        stream, number = STREAMS[name], next(numbers)
+        for table, landed in zip(stream.feeds, batch, strict=True):
+            write_table(tmp_path / table.name / f"{number}.parquet", table, landed)
+        feeds = [read_feed(shuffling, str(tmp_path / t.name), t) for t in stream.feeds]
+        with measured(shuffling, tmp_path / f"log-{number}") as cost:
+            stream.start(*feeds, open_warehouse(shuffling, source, target)).awaitTermination()
+        return cost
+
+    return run
+
+
 def test_a_close_does_not_reread_the_past_every_month(shuffling, company, target, tmp_path):
     years = range(2000, 2020)
     history = [version(n * 9999 + y, n, f"{y}-01-01", f"{y}-12-31") for n in PEOPLE for y in years]
@@ -80,3 +102,43 @@ def test_a_merge_copes_with_nulls_repeats_and_nothing_new(spark, company, target
         ]
     judged = lines(open_tables(spark, target)[JUDGED_CHANGES], "id", "reason")
     assert judged == ["1 not_after_last_version", "2 -", "3 unknown_employee", "4 -"]
+
+
+def test_both_feeds_share_one_read_and_one_write_of_the_employees(spark, company, target, deliver):
+    source = company(employees=[employee(n, dismiss_date="2025-01-01") for n in PEOPLE])
+    changes = [change(n, who, "2026-09-01", salary=2000) for n, who in enumerate((1, 2, None))]
+    log = [
+        log_entry(1, 2, "2026-09-30"),
+        log_entry(2, 3, None),
+        log_entry(3, 4, "2026-09-30", dismissal_reason_id=99),
+        log_entry(4, 99, "2026-09-30"),
+        log_entry(5, None, "2026-09-30"),
+    ]
+    cost = deliver("stream_employee_records", source, changes * 2, log * 2)
+    deliver("stream_employee_records", source, [], [])
+    tables = open_tables(spark, target)
+    assert lines(employee_records(tables))[:5] == [
+        "1 2000.00 10.00 101 - 2025-01-01 0 1 2026-09-01",
+        "2 2000.00 10.00 101 - 2026-09-30 1 1 2026-09-01",
+        "3 1000.00 10.00 101 - - 1 0 -",
+        "4 1000.00 10.00 101 - 2025-01-01 0 0 -",
+        "5 1000.00 10.00 101 - 2025-01-01 0 0 -",
+    ]
+    assert rows(tables[REJECTED_DISMISSALS], "id") == [3, 4]
+    assert [part.rows for part in tables.stored["employees"].parts if part.supersedes] == [4]
+    assert cost.scanned["employees"] <= 3 * len(PEOPLE)
+
+
+def test_a_batch_does_not_find_its_keys_again_for_every_upsert(
+    shuffling, company, target, tmp_path
+):
+    warehouse = open_warehouse(shuffling, company(employees=map(employee, PEOPLE)), target)
+    keys = shuffling.range(1000).selectExpr("explode(array(id, id, NULL)) AS employee_id").persist()
+    with warehouse.change() as draft:
+        for number in PEOPLE[:4]:
+            draft.upsert("employees", shuffling.range(number, number + 2), "id")
+        with measured(shuffling, tmp_path / "log") as cost:
+            found = rows(Batch(keys).touched(draft, "employees", "id"), "id")
+    keys.unpersist()
+    assert found == list(PEOPLE)
+    assert cost.shuffled < 3 * 1000
