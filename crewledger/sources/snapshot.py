Search earlier changes once per batch in stream_salary_history

Symptom: Every batch worked out its new changes three times and looked up the remembered ones three times, each time scanning tables that grow for as long as the stream lives.
Evidence: With 307,200 changes in three batches, 2.4 million rows were read from judged_changes and 0.9 million from the remembered changes; screening the last batch took 49 stages.
Fix: The new and the remembered changes are each selected once per batch into a scratch table, a table's oldest part is no longer scanned for rows that it could supersede, and the employees' starting values are copied without their other columns.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1071 -> 966 s, shuffle 1.41 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 3.76 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 172 -> 172 MB; at 6 GB of input CPU 3042 -> 2856 s, shuffle 19.43 -> 16.01 GB, spill 0.00 -> 0.00 GB, read 36.91 -> 21.46 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 377 -> 377 MB; with hot keys, at 1 GB of input CPU 1127 -> 924 s, shuffle 1.28 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 4.65 -> 3.70 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -127,6 +127,8 @@ def _without_superseded(
     """The rows of all layers, but for those whose key turns up in a later, keyed layer."""
     layers = [layer.withColumn("_layer", F.lit(age)) for age, layer in enumerate(layers)]
     rows = narrow(union_all(layers))
+    # The oldest layer has nothing to supersede.
+    keys = [None, *keys[1:]]
     for key in sorted(set(filter(None, keys))):
         keyed = union_all(layer for layer, own in zip(layers, keys, strict=True) if own == key)
         newest = narrow(keyed).groupBy(key).agg(F.max("_layer").alias("_newest"))

@@ -85,15 +85,22 @@ def merge_changes(draft: Draft, batch: Batch, employees: DataFrame) -> DataFrame
     if not batch.size:
         return employees
     found_staff, found_history = map(_FOUND.format, _KEPT_CURRENT)
+    staff = batch.touched(draft, found_staff, "id").select("id", *replay.ASSIGNABLE)
     start = {
-        "employees": materialize(batch.touched(draft, found_staff, "id")),
+        "employees": materialize(staff),
         "salary_history": materialize(batch.touched(draft, found_history, "employee_id")),
     }
     known = {
         "positions": draft["positions"],
         "employees": batch.touched(draft, found_staff, "id", key="manager_id"),
     }
-    fresh = not_yet_seen(batch.rows, batch.touched(draft, JUDGED_CHANGES, "id", key="id"))
+    # The stream's own tables grow with every batch, so each is searched only once.
+    judged = batch.touched(draft, JUDGED_CHANGES, "id", key="id")
+    fresh = materialize(not_yet_seen(batch.rows, judged).select(*EMPLOYEE_CHANGES.columns))
+    remembered = batch.touched(draft, _CONTENDERS, "employee_id")
+    if draft.row_count(_CONTENDERS):
+        remembered = materialize(remembered)
+
     # Each change reserves the id that its version gets, should it ever make one.
     screened = number_rows(
         replay.screen(fresh, replay.starting_points(start), known),
@@ -101,7 +108,6 @@ def merge_changes(draft: Draft, batch: Batch, employees: DataFrame) -> DataFrame
         "version_id",
         after=draft.last_id(_CONTENDERS) or max(draft.last_id(found_history), 0),
     )
-    remembered = batch.touched(draft, _CONTENDERS, "employee_id")
     contenders = union_all([replay.contenders(screened), replay.last_manager_changes(screened)])
     contenders = contenders.withColumnsRenamed({"id": "change_id", "version_id": "id"})
     draft.append(_CONTENDERS, contenders)

@@ -8,7 +8,7 @@ from itertools import count
 import pytest
 
 from crewledger.catalogue import STREAMS
-from crewledger.history.upkeep import JUDGED_CHANGES, apply_changes
+from crewledger.history.upkeep import JUDGED_CHANGES, apply_changes, versions_by_origin
 from crewledger.plans.closing import monthly_payroll_close
 from crewledger.sources.warehouse import open_tables, open_warehouse
 from crewledger.streaming.dismissals import REJECTED_DISMISSALS
@@ -142,3 +142,25 @@ def test_a_batch_does_not_find_its_keys_again_for_every_upsert(
     keys.unpersist()
     assert found == list(PEOPLE)
     assert cost.shuffled < 3 * 1000
+
+
+def test_a_batch_searches_the_earlier_changes_once(spark, company, target, deliver):
+    history = [version(1, 1, "2020-01-01", "2020-12-31"), version(2, 1, "2021-01-01")]
+    source = company(employees=map(employee, PEOPLE), salary_history=history)
+    first = [change(n, n, "2026-09-01T12:00", salary=2000) for n in PEOPLE]
+    late = change(21, 1, "2026-09-01T08:00", bonus_percent=None)
+    nobodys = change(22, None, "2026-09-01", salary=2000)
+    deliver("stream_salary_history", source, first)
+    cost = deliver("stream_salary_history", source, [late, late, nobodys, *first[:2]])
+    tables = open_tables(spark, target)
+    own = versions_by_origin(tables["salary_history"]).filter("employee_id <= 2")
+    assert lines(own, "origin", "origin_id", "salary_amount", "bonus_percent", "date_to") == [
+        "change 2 2000.00 10.00 -",
+        "change 21 1000.00 - -",
+        "stored 1 1000.00 10.00 2020-12-31",
+        "stored 2 1000.00 10.00 2026-08-31",
+    ]
+    rejected = lines(tables[JUDGED_CHANGES].dropna(subset="reason"), "id", "reason")
+    assert rejected == ["1 not_after_last_version", "22 unknown_employee"]
+    assert cost.scanned[JUDGED_CHANGES] == len(first)
+    assert cost.scanned["change_stream_contenders"] == len(first)
